@@ -1,0 +1,46 @@
+"""Exact quantiles of groups of any size.
+
+Spark's ``percentile`` gathers the distinct values of a group in the memory of one task. Here they
+are counted first, and the quantiles are read off the running counts.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spikesieve.functions.measures import is_finite
+from spikesieve.operators.chunks import with_running_sums
+from spikesieve.scratch import materialize
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Count how often (``weight``) each finite ``value`` of each ``measure`` occurs in a group."""
+    values = [F.col(name).cast("double").alias(name) for name in measures]
+    counts = (
+        rows.unpivot(list(keys), values, "measure", "value")
+        .where(is_finite(F.col("value")))
+        .groupBy(*keys, "measure", "value")
+        .agg(F.count("*").alias("weight"))
+    )
+    return materialize(counts, "value-counts")
+
+
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], **quantiles: float) -> DataFrame:
+    """Give named quantiles per group and measure of ``value_counts``.
+
+    Quantile q lies at zero-based position q * (n - 1), interpolated linearly between neighbours.
+    """
+    group = [*keys, "measure"]
+    sizes = counts.groupBy(*group).agg(F.sum("weight").alias("size"))
+    ranked = with_running_sums(counts, group, ["value"], reached=F.col("weight")).join(sizes, group)
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("reached") > position, F.col("value")))
+
+    def quantile(share: float) -> Column:
+        position = (F.col("size") - 1) * share
+        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+        return lower + (upper - lower) * F.max(position - F.floor(position))
+
+    return ranked.groupBy(*group).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))

@@ -1,0 +1,52 @@
+"""A landing table that takes in batches of logs and knows where its readings lie."""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from spikesieve.functions.times import parse_time
+from spikesieve.operators.cleaning import clean_logs
+from spikesieve.operators.facts import with_minute
+from spikesieve.schemas import FACT_GRAIN, FACT_SCHEMA, LOG_SCHEMA, extended
+from spikesieve.sources.batch_log import BATCH_ID, BatchLog
+
+_CENSUS_SCHEMA = extended(StructType([FACT_SCHEMA[n] for n in FACT_GRAIN]), readings=LongType())
+
+
+class LandingLog:
+    """Uncleaned logs by batch and date of measurement, with a census of readings per minute group.
+
+    The readings next to a late one may lie days away. The census is far smaller than the logs and
+    tells which minutes hold them, so a recomputation opens only the dates that it needs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        measured_at = parse_time(F.col("timestamp_text"))
+        self._logs = BatchLog(spark, f"{path}/logs", LOG_SCHEMA, dated_by=measured_at)
+        self._census = BatchLog(spark, f"{path}/census", _CENSUS_SCHEMA)
+
+    def next_batch_id(self) -> int:
+        """The number after that of the last complete batch."""
+        return max(self._census.batch_ids(), default=-1) + 1
+
+    def write(self, logs: DataFrame, batch_id: int) -> None:
+        """Store a batch. It counts once its census is written."""
+        self._logs.write(logs, batch_id)
+        readings = with_minute(clean_logs(self.batch(batch_id)))
+        census = readings.groupBy(*FACT_GRAIN).agg(F.count("*").alias("readings"))
+        self._census.write(census, batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """Return the rows of one batch."""
+        return self._logs.read([batch_id]).drop(BATCH_ID)
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """Return all landed rows, or those measured on some dates."""
+        return self._logs.read(self._census.batch_ids(), dates).drop(BATCH_ID)
+
+    def census(self, batch_id: int | None = None) -> DataFrame:
+        """Return the number of ``readings`` per group and batch, for one batch or for all."""
+        return self._census.read(None if batch_id is None else [batch_id])
