@@ -73,8 +73,8 @@ class WeightedMean(Recurrence):
         return np.arange(len(values)), [means.to_numpy()[1:]]
 
     def summarise(self, values: np.ndarray) -> tuple[float, float]:
-        _, (from_zero,) = self.run(values, 0.0)
-        return (1 - self.weight) ** len(values), from_zero[-1]
+        decays = (1 - self.weight) ** np.arange(len(values), -1, -1)
+        return decays[0], self.weight * np.sum(decays[1:] * values)
 
     def advance(self, summary: tuple[float, float], state: float) -> float:
         decay, own_part = summary

@@ -1,44 +1,67 @@
-"""Strict splitting and typing of CSV lines.
+"""Checking and typing lines of CSV text against a schema.
 
-Spark's CSV reader closes an open quote silently, knows one spelling of null and takes text such as
-``1d`` for a number. A landing job must instead tell exactly which lines are damaged.
+Spark's CSV parser closes an open quote silently, knows one spelling of null and takes text such as
+``1d`` for a number. So a pattern decides whether a line is sound, and the parser only splits it.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructType
+
+from spikesieve.functions.columns import all_of
 
 # The ways in which testers spell a missing value.
-NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+NULL_SPELLINGS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null"]
 
 # Possessive quantifiers keep long fields from exhausting the regular expression stack.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_NUMBER_PATTERNS = {
-    DoubleType(): r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
-    LongType(): r"\A[+-]?\d++\z",
-}
-
-
-def split_fields(line: Column) -> Column:
-    """Split a line at the commas outside quotes. Quotes stay; an unclosed one gives null."""
-    closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:{_FIELD},)++\z"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"))
-    )
+_ANY_FIELD = r'(?:(?!")|"[^"]*+(?:""[^"]*+)*+")[^,]*+'
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_INTEGER = r"[+-]?+\d++"
+_SHORT_INTEGER = r"[+-]?+\d{1,18}+"
 
 
-def field_text(field: Column) -> Column:
-    """The text of a field without its quoting, or null if it spells a missing value."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    quoted_nulls = [f'"{spelling}"' for spelling in NULL_SPELLINGS]
-    return F.when(field.startswith('"'), F.when(~field.isin(*quoted_nulls), unquoted)).when(
-        ~field.isin(*NULL_SPELLINGS), field
-    )
+def split_line(line: Column, schema: StructType) -> Column:
+    """The unquoted texts of a line's fields, as a struct with the names of the schema."""
+    return F.from_csv(line, ", ".join(f"{name} string" for name in schema.names), {"escape": '"'})
 
 
 def typed_field(text: Column, kind: DataType) -> Column:
-    """Convert a field's text to its column type; null if it is no such value."""
-    pattern = _NUMBER_PATTERNS.get(kind)
-    return text if pattern is None else F.when(text.rlike(pattern), text.try_cast(kind))
+    """Convert the text of a sound field to its type; null if it spells a missing value."""
+    return F.when(~_is_missing(text), text.try_cast(kind))
+
+
+def line_defect(line: Column, schema: StructType) -> Column:
+    """Say why a line does not fit a schema, or null if it does.
+
+    ``bad_fields`` is an open quote or a wrong number of fields. ``bad_number`` is text that is
+    neither a missing value nor a number of its column's type.
+    """
+
+    def has_numbers(integer: str) -> Column:
+        numbers = {DoubleType(): _number_field(_DECIMAL), LongType(): _number_field(integer)}
+        return _consists_of(line, (numbers.get(field.dataType, _ANY_FIELD) for field in schema))
+
+    # Only the rare line with an integer of over 18 digits is split to see whether it fits 64 bits.
+    integers = (split_line(line, schema)[f.name] for f in schema if f.dataType == LongType())
+    fit = all_of(_is_missing(text) | text.try_cast("long").isNotNull() for text in integers)
+    return (
+        F.when(has_numbers(_SHORT_INTEGER), None)
+        .when(~_consists_of(line, [_ANY_FIELD] * len(schema)), "bad_fields")
+        .when(~(has_numbers(_INTEGER) & fit), "bad_number")
+    )
+
+
+def _is_missing(text: Column) -> Column:
+    return text.isNull() | F.array_contains(F.lit(NULL_SPELLINGS), text)
+
+
+def _number_field(number: str) -> str:
+    content = "|".join([number, *map(re.escape, NULL_SPELLINGS)])
+    return f'(?:{content}|"(?:{content})")'
+
+
+def _consists_of(line: Column, fields: Iterable[str]) -> Column:
+    return line.rlike(r"\A" + ",".join(fields) + r"\z")

@@ -20,7 +20,6 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikesieve.functions.columns import holds
 from spikesieve.scratch import is_small
 from spikesieve.session import cached
 
@@ -35,7 +34,7 @@ MAX_CUTS = 250_000
 # Marks per chunk for each row of context, which keeps context to a twentieth of a chunk.
 MARKS_PER_CONTEXT_ROW = 20
 
-# The number of a row's chunk: from 1 in a series that is cut, 0 in one that is not.
+# The number of a row's chunk within its series.
 CHUNK = "_chunk"
 # False for the copy of a row that a neighbouring chunk holds as context.
 OWN = "_own"
@@ -70,21 +69,19 @@ class SeriesChunks:
         self.keys = list(keys)
         self.order = list(order)
         self.chunk_keys = [*keys, CHUNK]
+        self._input = rows
         self._before = before
         self._after = after
 
-        cuts, most_cuts = (None, 0) if is_small(rows) else self._choose_cuts(rows)
-        self.is_cut = most_cuts > 0
+        self._cuts, self._most_cuts = (None, 0) if is_small(rows) else self._choose_cuts(rows)
+        self.is_cut = self._cuts is not None
         if self.is_cut:
-            self._placed = self._place(rows, cuts, most_cuts)
+            placed, partition = self._place(rows), self.chunk_keys
         else:
-            self._placed = rows.withColumns({CHUNK: F.lit(0), OWN: F.lit(True)})
+            placed, partition = rows.withColumns({CHUNK: F.lit(0), OWN: F.lit(True)}), self.keys
 
         # Spark sorts by the first bytes of the first column, and machine names all begin alike.
-        partition = self.chunk_keys if self.is_cut else self.keys
-        self.rows = self._placed.repartition(*partition).withColumn(
-            _SORT_PREFIX, F.xxhash64(*partition)
-        )
+        self.rows = placed.repartition(*partition).withColumn(_SORT_PREFIX, F.xxhash64(*partition))
         self.window_keys = [_SORT_PREFIX, *partition]
         self.window = Window.partitionBy(*self.window_keys).orderBy(*order)
 
@@ -92,6 +89,10 @@ class SeriesChunks:
         """Drop the context copies and the helper columns, once all windows are computed."""
         return rows.where(F.col(OWN)).drop(CHUNK, OWN, _SORT_PREFIX)
 
+    def cut_series_only(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of those series that have several chunks. Requires ``is_cut``."""
+        return rows.join(F.broadcast(self._cuts.select(*self.keys)), self.keys, "semi")
+
     def running_sum(self, rows: DataFrame, **terms: Column) -> DataFrame:
         """Add the sums of non-null terms from the start of the series up to each own row.
 
@@ -123,7 +124,8 @@ class SeriesChunks:
         )
         # One row per chunk of a series that is cut, so at most twice MAX_CUTS.
         carried = (
-            self._placed.where(F.col(OWN) & (F.col(CHUNK) > 0))
+            self._place(self.cut_series_only(self._input))
+            .where(F.col(OWN))
             .groupBy(*self.chunk_keys)
             .agg(*(aggregate(term).alias(carries[name]) for name, term in terms.items()))
             .withColumns({name: aggregate(name).over(earlier_chunks) for name in carries.values()})
@@ -157,49 +159,51 @@ class SeriesChunks:
             fixed = cuts.toArrow()
         if fixed.num_rows == 0:
             return None, 0
-        most_cuts = max(fixed["_cut_count"].to_pylist())
-        return spark.createDataFrame(fixed, cuts.schema).drop("_cut_count"), most_cuts
+        return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_starts"]))
 
     def _cuts_among(self, marks: DataFrame, spacing: int) -> DataFrame:
         """Cut at every ``spacing``-th mark, noting where the context on either side ends."""
         in_series = Window.partitionBy(*self.keys).orderBy(*self.order)
         place = F.struct(*self.order)
         cut = F.struct(
-            place.alias("start"),
-            F.lag(place, self._before).over(in_series).alias("since"),
-            F.lead(place, self._after - 1).over(in_series).alias("until"),
+            place.alias("_starts"),
+            F.lag(place, self._before).over(in_series).alias("_since"),
+            F.lead(place, self._after - 1).over(in_series).alias("_until"),
         )
         position = F.row_number().over(in_series) - 1
         is_cut = (position > 0) & (position % spacing == 0)
         return (
             marks.select(*self.keys, cut.alias("cut"), is_cut.alias("is_cut"))
-            .where(F.col("is_cut") & F.col("cut.until").isNotNull())
+            .where(F.col("is_cut") & F.col("cut._until").isNotNull())
             .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-            .withColumn("_cut_count", F.size("_cuts"))
+            .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+            .select(*self.keys, "cuts._starts", "cuts._since", "cuts._until")
         )
 
-    def _place(self, rows: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    def _place(self, rows: DataFrame) -> DataFrame:
         """Give each row to its own chunk and to the neighbours that need it as context."""
-        place = F.struct(*self.order)
-        passed = F.col("_cuts_passed")
-        located = rows.join(F.broadcast(cuts), self.keys, "left")
-        located = located.withColumn("_cuts_passed", F.lit(0))
-        for bit in reversed(range(most_cuts.bit_length())):
-            probe = passed + (1 << bit)
-            reached = F.get("_cuts", probe - 1)["start"] <= place
-            located = located.withColumn("_cuts_passed", F.when(reached, probe).otherwise(passed))
-
-        home = passed + F.col("_cuts").isNotNull().cast("int")
-        first = home - holds(F.get("_cuts", passed - 1)["until"] >= place).cast("int")
-        last = home + holds(F.get("_cuts", passed)["since"] <= place).cast("int")
-        return (
-            located.select(
-                *rows.columns, home.alias("_home"), first.alias("_first"), last.alias("_last")
+        place, home = F.col("_place"), F.col("_home")
+        located = rows.join(F.broadcast(self._cuts), self.keys, "left").withColumns(
+            {"_place": F.struct(*self.order), "_home": F.lit(0)}
+        )
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            step = 1 << bit
+            reached = F.get("_starts", home + (step - 1)) <= place
+            located = located.withColumn("_home", F.when(reached, home + step).otherwise(home))
+
+        def copies(*offsets: int) -> Column:
+            return F.array(
+                *(F.struct((home + n).alias(CHUNK), F.lit(n == 0).alias(OWN)) for n in offsets)
             )
-            .withColumn(CHUNK, F.explode(F.sequence("_first", "_last")))
-            .select(*rows.columns, CHUNK, (F.col(CHUNK) == F.col("_home")).alias(OWN))
+
+        # The search leaves only through a generator. A filter on its result could otherwise be
+        # pushed down through all the steps above, tripling in size with each.
+        destinations = (
+            F.when(place <= F.get("_until", home - 1), copies(-1, 0))
+            .when(place >= F.get("_since", home), copies(0, 1))
+            .otherwise(copies(0))
         )
+        return located.select(*rows.columns, F.inline(destinations))
 
 
 def _chunk_rows(total_rows: int, cores: int) -> int:

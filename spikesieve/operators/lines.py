@@ -1,11 +1,10 @@
 """From delivered lines of CSV text to log rows, and checks on a delivery as a whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from spikesieve.functions.columns import any_of, evaluated_once, whole_quotient
-from spikesieve.functions.csv_fields import field_text, split_fields, typed_field
+from spikesieve.functions.columns import evaluated_once, whole_quotient
+from spikesieve.functions.csv_fields import line_defect, split_line, typed_field
 from spikesieve.operators.chunks import with_running_sums
 from spikesieve.schemas import LANDED_LINE_SCHEMA, LOG_FIELD_SCHEMA, LOG_FIELDS
 from spikesieve.scratch import reusable
@@ -22,26 +21,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Empty lines and header lines are skipped wherever they stand. Values are typed, not cleaned.
     """
     line = F.col("line_text")
-    split = lines.where((line != "") & ~line.startswith(HEADER_START)).withColumn(
-        "fields", evaluated_once(split_fields(line))
-    )
-    texts = split.withColumns(
-        {name: field_text(F.get("fields", place)) for place, name in enumerate(LOG_FIELDS)}
-    )
-
-    numeric = [field for field in LOG_FIELD_SCHEMA if field.dataType != StringType()]
-    converted = F.struct(*(typed_field(F.col(f.name), f.dataType).alias(f.name) for f in numeric))
-    numbers = {field.name: F.col("numbers")[field.name] for field in numeric}
-    unreadable = any_of(F.col(name).isNotNull() & value.isNull() for name, value in numbers.items())
-    complete = F.size("fields").eqNullSafe(len(LOG_FIELDS))
+    fields = {f.name: typed_field(F.col("texts")[f.name], f.dataType) for f in LOG_FIELD_SCHEMA}
     return (
-        texts.withColumn("numbers", evaluated_once(converted))
-        .withColumn("reason", F.when(~complete, "bad_fields").when(unreadable, "bad_number"))
-        .withColumns(numbers)
-        .drop("fields", "numbers")
+        lines.where(_holds_data(line))
+        .withColumn("reason", line_defect(line, LOG_FIELD_SCHEMA))
+        .withColumn("texts", split_line(line, LOG_FIELD_SCHEMA))
+        .withColumns(fields)
+        .drop("texts")
     )
 
 
+def _holds_data(line: Column) -> Column:
+    return (line != "") & ~line.startswith(HEADER_START)
+
+
 def landed_lines(parsed: DataFrame) -> DataFrame:
     """Keep the parsed lines that land, as rows of the landing table."""
     return parsed.where(F.col("reason").isNull()).select(*LANDED_LINE_SCHEMA.names)
@@ -56,9 +49,11 @@ def audit_delivery(
     lines: DataFrame, announced: DataFrame, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Compare the rows loaded and rejected per file with what the sender announced."""
-    outcomes = parse_lines(lines.distinct()).select("file_id", F.isnull("reason").alias("lands"))
+    line = F.col("line_text")
+    lands = F.when(_holds_data(line), line_defect(line, LOG_FIELD_SCHEMA).isNull())
     counts = (
-        outcomes.unionByName(lines.select("file_id"), allowMissingColumns=True)
+        lines.select("file_id", "line_no", lands.alias("lands"))
+        .distinct()
         .groupBy("file_id")
         .agg(
             F.count_if(F.col("lands")).alias("loaded_rows"),

@@ -53,11 +53,10 @@ def run_recurrence(
     identity = [*chunks.keys, *chunks.order]
     ordering = [(name, "ascending") for name in chunks.order]
     inputs = rows.where(F.col(OWN)).select(*identity, CHUNK, value.alias("value"))
-    inputs = inputs.where(F.col("value").isNotNull())
     schema = StructType(inputs.select(*identity).schema.fields + recurrence.output_schema.fields)
 
     def run_from(chunk: pa.Table, state: Any) -> pa.Table:
-        chunk = chunk.sort_by(ordering)
+        chunk = chunk.drop_null().sort_by(ordering)
         positions, outputs = recurrence.run(chunk["value"].to_numpy(), state)
         return pa.table([*chunk.select(identity).take(positions).columns, *outputs], schema.names)
 
@@ -72,18 +71,18 @@ def run_recurrence(
     by_chunk = inputs.groupBy(*chunks.chunk_keys)
     if not chunks.is_cut:
         return by_chunk.applyInArrow(run_whole, schema)
-    entries = _entry_states(inputs, chunks.keys, ordering, recurrence).groupBy(*chunks.chunk_keys)
-    return by_chunk.cogroup(entries).applyInArrow(run_chunk, schema)
+    entries = _entry_states(chunks.cut_series_only(inputs), chunks.keys, ordering, recurrence)
+    return by_chunk.cogroup(entries.groupBy(*chunks.chunk_keys)).applyInArrow(run_chunk, schema)
 
 
 def _entry_states(
     inputs: DataFrame, keys: list[str], ordering: list[tuple[str, str]], recurrence: Recurrence
 ) -> DataFrame:
-    """Give each chunk of a series that is cut the state ``carried`` in from earlier chunks."""
+    """Give each chunk the state that is ``carried`` in from the earlier chunks of its series."""
     schema = extended(inputs.select(*keys, CHUNK).schema.toNullable(), carried=BinaryType())
 
     def summarise(chunk: pa.Table) -> pa.Table:
-        summary = recurrence.summarise(chunk.sort_by(ordering)["value"].to_numpy())
+        summary = recurrence.summarise(chunk.drop_null().sort_by(ordering)["value"].to_numpy())
         named = chunk.select([*keys, CHUNK]).slice(0, 1)
         return named.append_column("carried", pa.array([pickle.dumps(summary)]))
 
@@ -99,8 +98,7 @@ def _entry_states(
             yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
     return (
-        inputs.where(F.col(CHUNK) > 0)
-        .groupBy(*keys, CHUNK)
+        inputs.groupBy(*keys, CHUNK)
         .applyInArrow(summarise, schema)
         .repartition(*keys)
         .sortWithinPartitions(*keys, CHUNK)

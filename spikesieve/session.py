@@ -1,5 +1,6 @@
 """Creating a Spark session and running work on it."""
 
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,13 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """Start a session on this machine. On a cluster, use the one that ``spark-submit`` sets up."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("spikesieve")
         .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.sql.shuffle.partitions", os.cpu_count() if cores == "*" else cores)
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 1024)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spikesieve.functions.columns import whole_quotient
 from spikesieve.sources.files import MissingSourceError
 
 # Only a line feed ends a line, so that a stray carriage return cannot cut one in two.
@@ -18,8 +19,8 @@ _EXPORT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# A file whose values may span lines is read by one task, so exported files are kept short.
-_EXPORT_ROWS_PER_FILE = 1_000_000
+# One task writes a file, and one reads it if values may span lines, so files are kept short.
+_ROWS_PER_FILE = 200_000
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -66,10 +67,11 @@ def unpack_delivery(lines: DataFrame, target: str) -> None:
     """
     (
         lines.distinct()
-        .repartitionByRange("file_id", "line_no")
+        .repartition("file_id", whole_quotient(F.col("line_no"), _ROWS_PER_FILE))
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", "line_text")
         .write.partitionBy("file_id")
+        .option("maxRecordsPerFile", _ROWS_PER_FILE)
         .text(target)
     )
 
@@ -80,7 +82,7 @@ def write_export(rows: DataFrame, target: str, *folder_columns: str) -> None:
     writer.options(
         **_EXPORT_OPTIONS,
         emptyValue="",
-        maxRecordsPerFile=_EXPORT_ROWS_PER_FILE,
+        maxRecordsPerFile=_ROWS_PER_FILE,
         partitionOverwriteMode="static",
     ).csv(target)
 
