@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikesieve.operators.cleaning import clean_logs
-from spikesieve.operators.facts import downsample, validate_groups, with_minute
+from spikesieve.operators.facts import accepted_facts, downsample, validate_groups, with_minute
 from spikesieve.operators.reach import affected_minutes
 from spikesieve.operators.repeats import unlanded_logs
 from spikesieve.operators.scoring import flag_readings
 from spikesieve.plans.fact_load import screened
 from spikesieve.rules import STANDARD_RULES, FlagRules
 from spikesieve.schemas import SERIES_MINUTE
-from spikesieve.session import cached
+from spikesieve.scratch import temporary_folder
 from spikesieve.sources.batch_log import BATCH_ID, dates_of
 from spikesieve.sources.fact_table import FactTable
 from spikesieve.sources.landing_log import LandingLog
+from spikesieve.sources.tables import replace_table
 
 
 @contextmanager
@@ -27,7 +28,8 @@ def rebuilt_groups(
     """Provide the validated groups of every minute that readings in ``touched`` minutes reach."""
     census = landing.census()
     minute = F.col("window_timestamp")
-    with cached(affected_minutes(census, touched, rules.preceding_rows)) as minutes:
+    with temporary_folder(census.sparkSession, "minutes") as folder:
+        minutes = replace_table(affected_minutes(census, touched, rules.preceding_rows), folder)
         dates = dates_of(minutes, minute)
         readings = with_minute(clean_logs(landing.read(dates))).join(minutes, list(SERIES_MINUTE))
         groups = downsample(flag_readings(readings, rules).where("stale"), rules.version)
@@ -49,7 +51,7 @@ def backfill(
     batch_id = landing.next_batch_id()
     landing.write(unlanded_logs(batch, landing.read()), batch_id)
     with (
-        rebuilt_groups(landing, with_minute(clean_logs(batch)), rules) as groups,
-        screened(landing.batch(batch_id), groups, f"{quarantine}/{BATCH_ID}={batch_id}") as facts,
+        rebuilt_groups(landing, with_minute(clean_logs(batch)), rules) as rebuilt,
+        screened(landing.batch(batch_id), rebuilt, f"{quarantine}/{BATCH_ID}={batch_id}") as groups,
     ):
-        table.upsert(facts)
+        table.upsert(accepted_facts(groups))

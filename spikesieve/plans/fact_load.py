@@ -13,25 +13,28 @@ from spikesieve.operators.facts import (
     revised_groups,
 )
 from spikesieve.rules import STANDARD_RULES, FlagRules
-from spikesieve.session import cached, run_together
+from spikesieve.scratch import temporary_folder
+from spikesieve.session import run_together
 from spikesieve.sources.fact_table import FactTable
 from spikesieve.sources.tables import replace_table
 
 
 @contextmanager
 def screened(logs: DataFrame, groups: DataFrame, quarantine: str) -> Iterator[DataFrame]:
-    """Set aside what a load cannot store, and provide the facts that remain.
+    """Compute validated groups once, set aside what a load cannot store, and provide the groups.
 
     Log rows that are no readings go to ``rows`` below ``quarantine``, and groups that failed
-    validation to ``groups``. The groups are computed once for all that happens in the block.
+    validation to ``groups``.
     """
-    with cached(groups):
-        run_together(
-            logs.sparkSession,
-            lambda: replace_table(rejected_groups(groups), f"{quarantine}/groups"),
+    spark = logs.sparkSession
+    with temporary_folder(spark, "groups") as folder:
+        computed, _ = run_together(
+            spark,
+            lambda: replace_table(groups, folder),
             lambda: replace_table(rejected_logs(logs), f"{quarantine}/rows"),
         )
-        yield accepted_facts(groups)
+        replace_table(rejected_groups(computed), f"{quarantine}/groups")
+        yield computed
 
 
 def load_facts(
@@ -41,8 +44,8 @@ def load_facts(
 
     Running the same load again, also after a stop, changes nothing but ``updated_at``.
     """
-    with screened(logs, minute_groups(clean_logs(logs), rules), quarantine) as facts:
-        table.upsert(facts)
+    with screened(logs, minute_groups(clean_logs(logs), rules), quarantine) as groups:
+        table.upsert(accepted_facts(groups))
 
 
 def recompute_facts(
@@ -56,5 +59,5 @@ def recompute_facts(
 
     The result is a table of its own, to be judged before the live table is touched.
     """
-    with screened(logs, revised_groups(clean_logs(logs), rules, old_rules), quarantine) as facts:
-        return replace_table(facts, target)
+    with screened(logs, revised_groups(clean_logs(logs), rules, old_rules), quarantine) as groups:
+        return replace_table(accepted_facts(groups), target)

@@ -12,7 +12,8 @@ from spikesieve.operators.repeats import distinct_measurements, unlanded_logs
 from spikesieve.schemas import LANDED_LINE_SCHEMA
 from spikesieve.session import run_together
 from spikesieve.sources.csv_files import read_lines
-from spikesieve.sources.files import require_apart
+from spikesieve.sources.files import Location, MissingSourceError, require_apart
+from spikesieve.sources.landing_log import LandingLog
 from spikesieve.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -71,6 +72,17 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_LINE_SCHEMA).parquet(path).withColumn("line_id", line_id)
 
 
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Read any landing table: a ``LandingLog``, Parquet files of numbered logs, or landed lines."""
+    if not Location(spark, path).exists():
+        raise MissingSourceError(f"the landing table {path} does not exist")
+    landing_log = LandingLog(spark, path)
+    if landing_log.next_batch_id() > 0:
+        return landing_log.read()
+    table = spark.read.parquet(path)
+    return table if "log_id" in table.columns else read_landed_lines(spark, path)
+
+
 def write_delivery_audit(lines: DataFrame, announced: DataFrame, target: str) -> DataFrame:
     """Write and return the audit of a delivery. Files that never came are logged, not fatal."""
     seen = Observation()

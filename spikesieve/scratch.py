@@ -1,20 +1,22 @@
 """Intermediate results in the shared folder that ``spark.checkpoint.dir`` names.
 
-They are written tables, so they outlive any executor, and they go when the application ends.
+They are written tables, so they outlive any executor.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spikesieve.sources.files import WorkFolder
+from spikesieve.sources.tables import replace_table
 
 SMALL_INPUT_SETTING = "spark.spikesieve.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new folder that every executor can reach, and return its path."""
+def _new_folder(spark: SparkSession, label: str) -> WorkFolder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -22,17 +24,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spikesieve-"))
         root = context.getCheckpointDir()
-    folder = WorkFolder(spark, root, label)
+    return WorkFolder(spark, root, label)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Create a folder that every executor can reach and that lasts as long as the application."""
+    folder = _new_folder(spark, label)
     folder.remove_on_exit()
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``scratch_folder``, for one block only, so that a long stream does not fill the disk."""
+    folder = _new_folder(spark, label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to a scratch table and read them back, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return replace_table(rows, scratch_folder(rows.sparkSession, label))
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -47,6 +47,14 @@ def read_folders(
     return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the Parquet files that arrive anywhere below a folder as a stream, oldest first."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table, in place of its earlier content, and return what it holds."""
     rows.write.mode("overwrite").parquet(path)

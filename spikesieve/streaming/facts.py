@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from spikesieve.operators.dashboard import figures_of_all_views, per_view, tally_facts, view_figures
-from spikesieve.operators.facts import rejected_groups
+from spikesieve.operators.facts import accepted_facts, rejected_groups
 from spikesieve.plans.backfill import rebuilt_groups
 from spikesieve.plans.fact_load import screened
 from spikesieve.rules import STANDARD_COSTS, STANDARD_RULES, CostModel, FlagRules
@@ -47,10 +47,10 @@ class FactUpdater(StreamJob):
         self.landing.write(batch, batch_id)
         quarantine = f"{self.folder}/quarantine/{BATCH_ID}={batch_id}"
         with (
-            rebuilt_groups(self.landing, self.landing.census(batch_id), self._rules) as groups,
-            screened(self.landing.batch(batch_id), groups, quarantine) as facts,
+            rebuilt_groups(self.landing, self.landing.census(batch_id), self._rules) as rebuilt,
+            screened(self.landing.batch(batch_id), rebuilt, quarantine) as groups,
         ):
-            self.table.upsert(facts, FACT_SCHEMA.names, withdrawn=rejected_groups(groups))
+            self.table.upsert(accepted_facts(groups), FACT_SCHEMA.names, rejected_groups(groups))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,10 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spikesieve.session import settings
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables below one folder.
@@ -14,6 +17,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Settings that the query starts with unless the session has its own.
+    default_settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -38,11 +43,14 @@ class StreamJob(ABC):
         arrived and then stops.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .start()
         )
+        conf = self.spark.conf
+        unset = {k: v for k, v in self.default_settings.items() if conf.get(k, None) is None}
+        with settings(self.spark, unset):
+            return writer.start()

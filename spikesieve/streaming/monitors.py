@@ -17,6 +17,13 @@ from spikesieve.schemas import READING_IDENTITY, SERIES, SERIES_MINUTE, extended
 from spikesieve.sources.batch_log import BATCH_ID, BatchLog, dates_of
 from spikesieve.streaming.job import StreamJob
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SERIES_SCHEMA = schema_of(machine_id=StringType(), channel_id=StringType())
 _MINUTE_SCHEMA = extended(
     _SERIES_SCHEMA,
@@ -52,10 +59,11 @@ class MinuteSignals(StreamJob):
     """Counts each channel's readings and warning signs per minute, however late they come.
 
     Each batch appends the minutes that it changed to ``minutes``; the latest row of a minute holds.
-    The state has one small row per channel and minute.
+    The state has one small row per channel and minute, and is kept on disk rather than on the heap.
     """
 
     output_mode = "update"
+    default_settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, rules: FlagRules = STANDARD_RULES) -> None:
         super().__init__(spark, folder)

@@ -9,6 +9,7 @@ from spikesieve.functions.columns import whole_quotient
 from spikesieve.functions.times import time_cell
 from spikesieve.scratch import scratch_folder
 from spikesieve.sources.files import Location
+from spikesieve.sources.tables import stream_table
 from spikesieve.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
@@ -28,8 +29,7 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, batches: int = REPLAY_
     rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder.path}/waiting")
 
     folder.make("arrived")
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    stream = reader.parquet(f"{folder.path}/arrived")
+    stream = stream_table(spark, f"{folder.path}/arrived", rows.schema)
     for number in range(batches):
         if folder.exists(f"waiting/part={number}"):
             folder.move(f"waiting/part={number}", f"arrived/{number}")

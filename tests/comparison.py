@@ -1,5 +1,6 @@
 """Comparing Spark results with those of DuckDB or of plain Python."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
@@ -7,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spikesieve.queries.catalogue import expand_sql
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
@@ -44,3 +47,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def grouped_rows(statement: str, data_dir: str, *keys: str) -> dict[tuple, list[dict]]:
+    """Run SQL, which may include the shared statements, and gather its rows in order by keys."""
+    groups = defaultdict(list)
+    for row in run_sql(expand_sql(statement), data_dir).to_pylist():
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def flagged_series(data_dir: str, condition: str = "true") -> dict[tuple, list[dict]]:
+    """The flagged readings of each series that meet a condition, computed without Spark."""
+    statement = f"SELECT * FROM ($shared/landed_flags) WHERE {condition} ORDER BY place"
+    return grouped_rows(statement, data_dir, "machine_id", "channel_id")
