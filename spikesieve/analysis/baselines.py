@@ -68,30 +68,33 @@ def _trim_in_task(channel: pa.Table, sigmas: float) -> pa.Table:
 def _trim_by_jobs(counts: DataFrame, channels: DataFrame, sigmas: float) -> list[DataFrame]:
     """Trim all given channels at once. What is kept is always one interval, ``low`` to ``high``."""
     value, weight, centre = F.col("value"), F.col("weight"), F.col("centre")
-    start = {"low": F.lit(-np.inf), "high": F.lit(np.inf), "centre": F.lit(0.0)}
-    unsettled = channels.select(*SERIES, "size").withColumns(start)
-
-    # Distances to the previous centre keep the sums of squares well conditioned.
-    kept, linear = F.sum(weight), F.sum(weight * (value - centre))
-    squares = F.greatest(F.sum(weight * (value - centre) ** 2) - linear**2 / kept, F.lit(0.0))
-    varies = F.min(value) < F.max(value)
-    figures = [
-        kept.alias("kept"),
-        F.when(varies, F.max(centre) + linear / kept).otherwise(F.min(value)).alias("centre"),
-        F.when(varies, F.sqrt(squares / (kept - 1))).when(kept > 1, 0.0).alias("sigma"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    ]
+    unbounded = {"low": F.lit(-np.inf), "high": F.lit(np.inf)}
+    unsettled = channels.select(*SERIES, "size").withColumns(unbounded)
+
+    mean = F.sum(weight * value) / F.sum(weight)
+    variance = F.try_divide(F.sum(weight * (value - centre) ** 2), F.sum(weight) - 1)
     margin = F.col("sigma") * sigmas
     low, high = F.greatest("low", centre - margin), F.least("high", centre + margin)
     trims = (low > F.col("low")) | (high < F.col("high"))
 
     settled = []
     while not unsettled.isEmpty():
-        within = counts.join(unsettled, list(SERIES))
-        within = within.where(value.between(F.col("low"), F.col("high")))
-        state = materialize(within.groupBy(*SERIES, "size").agg(*figures), "trim")
+        kept = counts.join(unsettled, list(SERIES)).where("value BETWEEN low AND high")
+        centres = kept.groupBy(*SERIES).agg(
+            F.when(F.min(value) < F.max(value), mean).otherwise(F.min(value)).alias("centre")
+        )
+        spreads = (
+            kept.join(centres, list(SERIES))
+            .groupBy(*SERIES, "size", "centre")
+            .agg(
+                F.sum(weight).alias("kept"),
+                F.sqrt(variance).alias("sigma"),
+                F.min(value).alias("low"),
+                F.max(value).alias("high"),
+            )
+        )
+        state = materialize(spreads, "trim")
         totals = {"rounds": F.lit(len(settled)), "removed": F.col("size") - F.col("kept")}
         settled.append(state.where(~trims).withColumns(totals).select(*SERIES, *_FIGURES))
-        unsettled = state.where(trims).withColumns({"low": low, "high": high})
+        unsettled = state.where(trims).select(*SERIES, "size", low.alias("low"), high.alias("high"))
     return settled

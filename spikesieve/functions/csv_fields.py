@@ -16,6 +16,10 @@ from spikesieve.functions.columns import all_of
 # The ways in which testers spell a missing value.
 NULL_SPELLINGS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null"]
 
+# Inner quotes are doubled. Spark would also take NUL to escape such a quote and then drop it, so
+# that role goes to a code point that Unicode reserves as a non-character.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\ufffe"}
+
 # Possessive quantifiers keep long fields from exhausting the regular expression stack.
 _ANY_FIELD = r'(?:(?!")|"[^"]*+(?:""[^"]*+)*+")[^,]*+'
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
@@ -25,7 +29,7 @@ _SHORT_INTEGER = r"[+-]?+\d{1,18}+"
 
 def split_line(line: Column, schema: StructType) -> Column:
     """The unquoted texts of a line's fields, as a struct with the names of the schema."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in schema.names), {"escape": '"'})
+    return F.from_csv(line, ", ".join(f"{name} string" for name in schema.names), QUOTING)
 
 
 def typed_field(text: Column, kind: DataType) -> Column:

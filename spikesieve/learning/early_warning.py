@@ -1,10 +1,11 @@
 """A model that warns of a hardware failure while the voltage is still within its limit."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spikesieve.functions.columns import holds, total
-from spikesieve.learning.trees import binned, first_test_date, train_tree, with_chances
+from spikesieve.learning.training import binned, first_test_date, train, with_chances
 from spikesieve.operators.chunks import with_running_sums
 from spikesieve.operators.scoring import chunk_readings
 from spikesieve.rules import STANDARD_RULES, TRUE_FAIL, FlagRules
@@ -12,28 +13,29 @@ from spikesieve.schemas import READING_IDENTITY, SERIES
 from spikesieve.scratch import materialize, reusable
 from spikesieve.sources.tables import replace_table
 
-# The earlier readings, by their distance, that show what just happened and what was usual before.
-_RECENT = (1, 2, 3)
-_EARLIER = (20, 25, 30)
+# How many readings back a sign of strain still counts, and the values above which there is one.
+MEMORY_ROWS = 100
+STRAIN_LEVELS = {"test_duration_ms": 250, "current_amps": 1.4}
 
 
 def _features(series: WindowSpec) -> dict[str, Column]:
-    """A reading's measures and how they have moved; nothing that is known only later."""
+    """How strained a reading is, and how long ago its channel last was; nothing known only later.
 
-    def before(name: str, distances: tuple[int, ...]) -> list[Column]:
-        return [F.lag(name, distance).over(series) for distance in distances]
-
-    def rise(name: str) -> Column:
-        return F.col(name) - F.least(*before(name, _EARLIER))
-
-    return {
-        "voltage_bin": binned(F.col("voltage"), 5.0, 8.0, 0.5),
-        "recent_peak_bin": binned(F.greatest(*before("voltage", _RECENT)), 5.0, 8.0, 1.0),
-        "voltage_rise_bin": binned(rise("voltage"), 0.0, 1.0, 0.1),
-        "current_rise_bin": binned(rise("current_amps"), 0.0, 0.4, 0.05),
-        "temperature_rise_bin": binned(rise("temperature"), 0.0, 10.0, 1.0),
-        "duration_bin": binned(F.col("test_duration_ms"), 180.0, 400.0, 20.0),
+    Some failures build up over the readings before them. Others come at once, but mostly on a
+    channel that was in trouble shortly before.
+    """
+    place = F.col("place")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    features = {
+        "duration_bin": binned(F.col("test_duration_ms"), 200.0, 360.0, 20.0),
+        "current_bin": binned(F.col("current_amps"), 1.25, 1.55, 0.05),
+        "temperature_bin": binned(F.col("temperature"), 48.0, 60.0, 2.0),
     }
+    for name, level in STRAIN_LEVELS.items():
+        since = place - F.max(F.when(F.col(name) > level, place)).over(so_far)
+        calm_rows = F.coalesce(since, F.lit(MEMORY_ROWS))
+        features[f"calm_{name}_bin"] = binned(calm_rows, 0, MEMORY_ROWS, MEMORY_ROWS / 5)
+    return features
 
 
 def warn_of_failures(
@@ -49,11 +51,14 @@ def warn_of_failures(
     ``model``, ``predictions`` and ``report`` (area under the ROC curve) below ``target``.
     """
     failed_on = F.when(F.col("anomaly_type") == TRUE_FAIL, F.col("measured_at").cast("date"))
-    chunks = chunk_readings(readings.withColumn("failed_on", failed_on), max(_EARLIER), horizon)
+    chunks = chunk_readings(readings.withColumn("failed_on", failed_on), MEMORY_ROWS, horizon)
     features = _features(chunks.window)
-    fails_on = F.min("failed_on").over(chunks.window.rowsBetween(1, horizon))
+    ahead = (F.lead("failed_on", n).over(chunks.window) for n in range(1, horizon + 1))
+    placed = chunks.rows.withColumns(
+        {"place": F.row_number().over(chunks.window), "fails_on": F.array_min(F.array(*ahead))}
+    )
     candidates = (
-        chunks.own_rows(chunks.rows.withColumns({**features, "fails_on": fails_on}))
+        chunks.own_rows(placed.withColumns(features))
         .where(F.col("voltage") <= rules.voltage_limit)
         .select(*READING_IDENTITY, "fails_on", *features)
     )
@@ -63,10 +68,8 @@ def warn_of_failures(
 
     label = holds(F.col("fails_on") < test_from).cast("int")
     examples = candidates.where(~is_test).withColumn("label", label)
-    model = f"{target}/model"
-    train_tree(
-        examples, list(features), 2, model, maxDepth=5, impurity="entropy", minInstancesPerNode=5
-    )
+    learner = LogisticRegression(tol=1e-4)
+    model = train(learner, examples, list(features), 2, f"{target}/model")
 
     predictions = with_chances(candidates.where(is_test), list(features), model).select(
         "log_id",

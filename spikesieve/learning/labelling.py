@@ -1,9 +1,10 @@
 """A classifier that learns the engineers' labels from the signals alone."""
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from spikesieve.learning.trees import binned, first_test_date, train_tree, with_chances
+from spikesieve.learning.training import binned, first_test_date, train, with_chances
 from spikesieve.operators.scoring import chunk_readings
 from spikesieve.rules import LABELS
 from spikesieve.scratch import materialize
@@ -43,8 +44,8 @@ def label_latest_readings(readings: DataFrame, target: str, test_days: int = 2)
     examples = described.where(~is_test & F.col("anomaly_type").isin(*LABELS)).withColumn(
         "label", F.array_position(labels, F.col("anomaly_type")) - 1
     )
-    model = f"{target}/model"
-    train_tree(examples, list(features), len(LABELS), model, maxDepth=6, impurity="entropy")
+    tree = DecisionTreeClassifier(maxDepth=6, impurity="entropy", seed=0)
+    model = train(tree, examples, list(features), len(LABELS), f"{target}/model")
 
     confidence = F.array_max("chances")
     predicted = F.element_at(labels, F.array_position("chances", confidence).cast("int"))

@@ -1,13 +1,13 @@
-"""Decision trees on readings, trained on the earlier dates and tested on the latest.
+"""Classifiers on readings, trained on the earlier dates and tested on the latest.
 
 Features are cut into coarse bins, so that billions of readings collapse into a few thousand
-weighted cases. Every reading counts in the fit, yet the tree passes over the cases only.
+weighted cases. Every reading counts in the fit, yet the learner passes over the cases only.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from spikesieve.session import cached
 from spikesieve.sources.batch_log import dates_of
 
-_MAX_BINS = 64
-# A fixed layout of the cases makes the tree independent of how the input was partitioned.
+# A fixed layout of the cases makes the model independent of how the input was partitioned.
 _CASE_PARTITIONS = 4
 
 
 def binned(value: Column, low: float, high: float, step: float) -> Column:
     """Number the bin of a value from 0, with outer bins open-ended, and give null the bin -1."""
-    clamped = F.least(F.greatest(value, F.lit(low)), F.lit(high))
-    return F.when(value.isNotNull(), ((clamped - low) / step).cast("int")).otherwise(-1)
+    edges = round((high - low) / step) - 1
+    number = F.width_bucket(value, F.lit(low + step), F.lit(high), edges)
+    return F.coalesce(number.cast("int"), F.lit(-1))
 
 
 def first_test_date(readings: DataFrame, test_days: int) -> date:
@@ -35,10 +35,14 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
-def train_tree(
-    examples: DataFrame, features: Sequence[str], classes: int, path: str, **settings: float
-) -> None:
-    """Fit a tree to binned features and a ``label`` from 0, and save it in place of an earlier one.
+def train(
+    learner: ProbabilisticClassifier,
+    examples: DataFrame,
+    features: Sequence[str],
+    classes: int,
+    path: str,
+) -> ProbabilisticClassificationModel:
+    """Fit binned features to a ``label`` from 0, save the model, and return it as loaded back.
 
     Each class also gets one all but weightless case. That way the model knows every class, and
     without any examples it finds them all equally likely.
@@ -51,13 +55,15 @@ def train_tree(
         .repartition(_CASE_PARTITIONS, *features)
         .sortWithinPartitions(*cases.columns)
     )
-    tree = DecisionTreeClassifier(weightCol="weight", maxBins=_MAX_BINS, seed=0, **settings)
     with cached(_with_vector(ordered, features)) as training:
-        tree.fit(training).write().overwrite().save(path)
+        model = learner.fit(training, {learner.weightCol: "weight"})
+    model.write().overwrite().save(path)
+    return model.load(path)
 
 
-def with_chances(rows: DataFrame, features: Sequence[str], path: str) -> DataFrame:
-    """Add ``chances``, the probability of each class by the tree saved at a path."""
-    model = DecisionTreeClassificationModel.load(path).setPredictionCol("").setRawPredictionCol("")
+def with_chances(
+    rows: DataFrame, features: Sequence[str], model: ProbabilisticClassificationModel
+) -> DataFrame:
+    """Add ``chances``, the probability of each class."""
     scored = model.transform(_with_vector(rows, features))
     return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))

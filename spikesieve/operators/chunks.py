@@ -133,7 +133,7 @@ class SeriesChunks:
         return (
             within_chunk.join(F.broadcast(carried), self.chunk_keys, "left")
             .withColumns({name: combine(F.col(name), F.col(carries[name])) for name in terms})
-            .drop(*carries.values())
+            .select(*within_chunk.columns)
         )
 
     def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:

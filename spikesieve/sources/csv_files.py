@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spikesieve.functions.columns import whole_quotient
+from spikesieve.functions.csv_fields import QUOTING
 from spikesieve.sources.files import MissingSourceError
 
 # Only a line feed ends a line, so that a stray carriage return cannot cut one in two.
@@ -14,7 +15,7 @@ _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _EXPORT_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
+    **QUOTING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -113,6 +113,16 @@ def test_export_keeps_every_digit(spark, tmp_path):
     assert list(map(repr, found)) == list(map(repr, voltages))
 
 
+def test_export_keeps_any_text(spark, tmp_path):
+    chance = random.Random(4)
+    rows = [
+        log(**{name: "".join(chance.choices(' ,"\\#\r\n\0é', k=4)) for name in LOG_FIELDS[::12]})
+        for _ in range(500)
+    ]
+    logs = logs_frame(spark, rows)
+    assert_same_rows(export_logs(logs, str(tmp_path / "out")), logs.select(*LOG_FIELDS))
+
+
 def test_the_loader_reads_what_the_export_writes(spark, tmp_path, paths):
     export_logs(logs_frame(spark, [log(machine_id="earlier export")]), paths[0])
     rows = [log(error_code='E1; "a", b', lot_id=" L ", voltage=1e-5), log(test_station=None)]
