@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikesieve.operators.quantiles import value_counts
+from spikesieve.operators.distributions import describe_values, value_counts
 from spikesieve.schemas import SERIES
 from spikesieve.scratch import materialize
 
@@ -67,34 +67,24 @@ def _trim_in_task(channel: pa.Table, sigmas: float) -> pa.Table:
 
 def _trim_by_jobs(counts: DataFrame, channels: DataFrame, sigmas: float) -> list[DataFrame]:
     """Trim all given channels at once. What is kept is always one interval, ``low`` to ``high``."""
-    value, weight, centre = F.col("value"), F.col("weight"), F.col("centre")
     unbounded = {"low": F.lit(-np.inf), "high": F.lit(np.inf)}
     unsettled = channels.select(*SERIES, "size").withColumns(unbounded)
-
-    mean = F.sum(weight * value) / F.sum(weight)
-    variance = F.try_divide(F.sum(weight * (value - centre) ** 2), F.sum(weight) - 1)
-    margin = F.col("sigma") * sigmas
-    low, high = F.greatest("low", centre - margin), F.least("high", centre + margin)
-    trims = (low > F.col("low")) | (high < F.col("high"))
+    centre, margin = F.col("mean_value"), F.zeroifnull("std_value") * sigmas
+    low, high = F.greatest("min_value", centre - margin), F.least("max_value", centre + margin)
+    trims = (low > F.col("min_value")) | (high < F.col("max_value"))
 
     settled = []
     while not unsettled.isEmpty():
         kept = counts.join(unsettled, list(SERIES)).where("value BETWEEN low AND high")
-        centres = kept.groupBy(*SERIES).agg(
-            F.when(F.min(value) < F.max(value), mean).otherwise(F.min(value)).alias("centre")
-        )
-        spreads = (
-            kept.join(centres, list(SERIES))
-            .groupBy(*SERIES, "size", "centre")
-            .agg(
-                F.sum(weight).alias("kept"),
-                F.sqrt(variance).alias("sigma"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-            )
+        state = materialize(describe_values(kept, [*SERIES, "size"]), "trim")
+        final = state.where(~trims).select(
+            *SERIES,
+            F.lit(len(settled)).alias("rounds"),
+            F.col("value_count").alias("kept"),
+            (F.col("size") - F.col("value_count")).alias("removed"),
+            centre.alias("centre"),
+            F.col("std_value").alias("sigma"),
         )
-        state = materialize(spreads, "trim")
-        totals = {"rounds": F.lit(len(settled)), "removed": F.col("size") - F.col("kept")}
-        settled.append(state.where(~trims).withColumns(totals).select(*SERIES, *_FIGURES))
+        settled.append(final)
         unsettled = state.where(trims).select(*SERIES, "size", low.alias("low"), high.alias("high"))
     return settled

@@ -11,6 +11,9 @@ from spikesieve.operators.chunks import with_running_sums
 from spikesieve.schemas import FACT_ORDER, SERIES
 from spikesieve.scratch import materialize
 
+# Points meet their segment by blocks of this many, so that a long series is not one join key.
+_BLOCK_ROWS = 1024
+
 
 def steady_segments(
     facts: DataFrame, min_facts: int = 5, min_gain: float = 0.25, max_depth: int = 8
@@ -78,8 +81,14 @@ def _examine(points: DataFrame, segments: DataFrame, min_facts: int, min_gain: f
     gain = F.floor(square_millivolts + 0.5) / 1e6
     worthwhile = (F.least(left, right) >= min_facts) & (gain > min_gain)
     offer = F.when(worthwhile, F.struct(gain.alias("gain"), right.alias("earliness"), "here"))
+
+    def block(sums: str) -> Column:
+        return whole_quotient(F.col(sums)["position"], _BLOCK_ROWS)
+
+    spanned = segments.withColumn("block", F.explode(F.sequence(block("start"), block("end"))))
     return (
-        points.join(segments, list(SERIES))
+        points.withColumn("block", block("here"))
+        .join(spanned, [*SERIES, "block"])
         .where((left > 0) & (right >= 0))
         .where((left == 1) | (right == 0) | worthwhile)
         .groupBy(*SERIES, "start", "end")

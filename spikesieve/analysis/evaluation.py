@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikesieve.functions.columns import holds
+from spikesieve.functions.columns import evaluated_once, holds
 from spikesieve.functions.flags import (
     above_limit,
     flag_totals,
@@ -19,7 +19,7 @@ from spikesieve.operators.chunks import OWN
 from spikesieve.operators.facts import with_minute
 from spikesieve.operators.scoring import chunk_readings, frame_readings, with_flags
 from spikesieve.rules import FAIL, NOISE, STANDARD_RULES, TRUE_FAIL, FlagRules
-from spikesieve.schemas import SERIES_MINUTE
+from spikesieve.schemas import READING_IDENTITY, SERIES_MINUTE
 
 
 def compare_with_fixed_limit(flagged: DataFrame, rules: FlagRules = STANDARD_RULES) -> DataFrame:
@@ -33,6 +33,31 @@ def compare_with_fixed_limit(flagged: DataFrame, rules: FlagRules = STANDARD_RUL
     return counts.select(*counts.drop("suspects").columns, unflagged.alias("unflagged"), "suspects")
 
 
+def blind_spots(readings: DataFrame, rules: FlagRules = STANDARD_RULES) -> DataFrame:
+    """List the readings above the voltage limit that get no flag, with the first ``cause``:
+
+    - ``unknown_neighbour``: it is a spike, but a neighbour that would decide its kind is missing.
+    - ``masked``: an earlier high voltage in the frame has inflated the deviation.
+    - ``short_frame``: the frame lacks voltages, at the start of a series or after a disconnect.
+    - ``restless_frame``: the frame is complete and low, but varies too much.
+    """
+    earlier = F.col("earlier_volts")
+    cause = (
+        F.when(F.col("z_size") > rules.sigma, "unknown_neighbour")
+        .when(F.array_max(earlier) >= rules.neighbour_limit, "masked")
+        .when(F.exists(earlier, F.isnull), "short_frame")
+        .otherwise("restless_frame")
+    )
+    is_flagged = (F.col("z_size") > rules.sigma) & (is_isolated(rules) | is_sustained(rules))
+    return (
+        frame_readings(readings, rules.preceding_rows)
+        .where(above_limit(rules))
+        .withColumn("z_size", evaluated_once(spike_score(rules)))
+        .where(~holds(is_flagged))
+        .select(*READING_IDENTITY, "voltage", "z_size", "anomaly_type", cause.alias("cause"))
+    )
+
+
 def effect_of_noise(flagged: DataFrame) -> DataFrame:
     """Give the mean voltage with and without noise, for each channel and minute that has noise."""
     return (

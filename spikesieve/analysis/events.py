@@ -11,7 +11,7 @@ from spikesieve.functions.times import elapsed
 from spikesieve.operators.chunks import SeriesChunks
 from spikesieve.operators.runs import at_run_end, find_runs
 from spikesieve.operators.scoring import chunk_readings, number_and_flag_readings, with_flags
-from spikesieve.rules import STANDARD_RULES, FlagRules
+from spikesieve.rules import PASS, STANDARD_RULES, FlagRules
 from spikesieve.schemas import MEASURES, READING_IDENTITY, SERIES
 from spikesieve.scratch import reusable
 
@@ -45,6 +45,25 @@ def sensor_outages(readings: DataFrame) -> DataFrame:
     return runs.select(*_RUN_COLUMNS, "recovered_at")
 
 
+def frozen_stretches(readings: DataFrame, at_least: int = 10) -> DataFrame:
+    """List the runs of ``at_least`` readings that merely repeat the voltage before them.
+
+    A live sensor jitters. A frozen one passes every rule while it measures nothing, so the units
+    tested in such a stretch were not really tested.
+    """
+    chunks = chunk_readings(readings, 2, 1)
+    repeats = F.col("voltage") == F.lag("voltage").over(chunks.window)
+    runs = find_runs(
+        chunks,
+        chunks.rows.withColumn("repeats", repeats),
+        F.col("repeats"),
+        sums={"passed_readings": holds(F.col("pass_fail") == PASS).cast("int")},
+        maxima={"frozen_voltage": F.col("voltage")},
+    )
+    long_runs = runs.where(F.col("readings") >= at_least)
+    return long_runs.select(*_RUN_COLUMNS, "passed_readings", "frozen_voltage")
+
+
 def fault_recoveries(
     readings: DataFrame,
     rules: FlagRules = STANDARD_RULES,
@@ -114,19 +133,19 @@ def anomaly_surroundings(
     far from any anomaly are dropped before the costlier sliding frame.
     """
     chunks = chunk_readings(readings, rules.preceding_rows + reach, reach + 1)
-    so_far = chunks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.col("place")
     is_anomaly = F.col("is_true_anomaly") == 1
     latest = F.max(F.when(is_anomaly, place)).over(
         chunks.window.rowsBetween(Window.unboundedPreceding, reach)
     )
     anomaly = F.when(is_anomaly, F.struct("log_id", "place"))
+    around = F.collect_list(anomaly).over(chunks.window.rowsBetween(-reach, reach))
     near = (
         with_flags(chunks, rules)
-        .withColumn("place", F.row_number().over(so_far))
+        .withColumn("place", F.row_number().over(chunks.window))
         .withColumn("latest_anomaly", latest)
         .where(place - F.col("latest_anomaly") <= reach)
-        .withColumn("around", F.collect_list(anomaly).over(chunks.window.rowsBetween(-reach, reach)))
+        .withColumn("around", around)
     )
     return (
         chunks.own_rows(near)

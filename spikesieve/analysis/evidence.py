@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spikesieve.functions.columns import all_of, holds
 from spikesieve.functions.flags import above_limit, is_suspect, is_sustained
+from spikesieve.operators.distributions import exact_quantiles, value_counts
 from spikesieve.operators.nearby import count_nearby
-from spikesieve.operators.quantiles import exact_quantiles, value_counts
 from spikesieve.operators.scoring import flag_readings
 from spikesieve.rules import STANDARD_RULES, FlagRules
 from spikesieve.schemas import READING_IDENTITY, SERIES

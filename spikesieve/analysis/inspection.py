@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikesieve.functions.measures import decimal_mean, is_finite, sample_deviation
-from spikesieve.operators.quantiles import exact_quantiles, value_counts
+from spikesieve.functions.measures import decimal_mean
+from spikesieve.operators.distributions import describe_values, exact_quantiles, value_counts
 from spikesieve.schemas import FACT_GRAIN, FACT_ORDER, MEASURES
 
 
@@ -24,8 +24,14 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def first_logs(logs: DataFrame, count: int = 10) -> DataFrame:
-    """Show the rows with the smallest record numbers."""
-    return logs.orderBy("log_id").limit(count)
+    """Show the rows with the smallest record numbers.
+
+    The numbers are found first, from their column alone. Parquet statistics then skip nearly all
+    of the other columns.
+    """
+    smallest = logs.select("log_id").orderBy("log_id").limit(count)
+    (last,) = smallest.agg(F.max("log_id")).first()
+    return logs.where(F.col("log_id") <= last).orderBy("log_id").limit(count)
 
 
 def label_counts(logs: DataFrame) -> DataFrame:
@@ -36,23 +42,20 @@ def label_counts(logs: DataFrame) -> DataFrame:
 
 def profile_measures(logs: DataFrame) -> DataFrame:
     """Describe the finite values of each measure: count, mean, deviation, extremes, quartiles."""
-    summaries = []
-    for name in MEASURES:
-        value = F.when(is_finite(F.col(name)), F.col(name))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("measure"),
-                F.count(value).alias("value_count"),
-                F.avg(value).alias("mean_value"),
-                sample_deviation(value).alias("std_value"),
-                F.min(value).alias("min_value"),
-                F.max(value).alias("max_value"),
-            )
-        )
-    moments = logs.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-    quartiles = exact_quantiles(value_counts(logs, [], MEASURES), [], p25=0.25, p50=0.5, p75=0.75)
-    return moments.join(quartiles, "measure", "left").select(
-        *moments.drop("max_value").columns, "p25", "p50", "p75", "max_value"
+    counts = value_counts(logs, [], MEASURES)
+    quartiles = exact_quantiles(counts, [], p25=0.25, p50=0.5, p75=0.75)
+    measures = logs.sparkSession.range(1).select(F.explode(F.lit(list(MEASURES))).alias("measure"))
+    described = describe_values(counts, ["measure"]).join(quartiles, "measure")
+    return measures.join(described, "measure", "left").select(
+        "measure",
+        F.zeroifnull("value_count").alias("value_count"),
+        "mean_value",
+        "std_value",
+        "min_value",
+        "p25",
+        "p50",
+        "p75",
+        "max_value",
     )
 
 

@@ -91,7 +91,9 @@ def adopt(spark: SparkSession, source: str, facts: str) -> None:
     FactTable(spark, facts).adopt(read_facts(spark, source))
 
 
-def refresh(spark: SparkSession, facts: str, views: str, target: str, costs: CostModel) -> DataFrame:
+def refresh(
+    spark: SparkSession, facts: str, views: str, target: str, costs: CostModel
+) -> DataFrame:
     """Write the dashboard's data sets for all saved views and show their key figures."""
     require_apart(spark, facts, views, target)
     return refresh_dashboard(spark, facts, spark.read.parquet(views), target, costs)["key_figures"]

@@ -4,6 +4,8 @@ They read ``voltage``, ``prev_volt``, ``next_volt`` and ``earlier_volts`` (neare
 ``operators.scoring.with_frames`` provides.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,21 +18,24 @@ def frame_z_score(preceding_rows: int) -> Column:
 
     Sums are taken of the distances to the reading itself, which keeps them well conditioned.
     """
+    voltage = F.col("voltage")
+    earlier = F.slice("earlier_volts", 1, preceding_rows)
 
-    def moments(count: Column, linear: Column, square: Column) -> Column:
-        return F.struct(count.alias("n"), linear.alias("linear"), square.alias("square"))
-
-    def add(sums: Column, earlier: Column) -> Column:
-        gap = F.col("voltage") - earlier
-        return moments(sums.n + 1, sums.linear + gap, sums.square + gap * gap)
+    def sum_over_gaps(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(earlier, F.lit(0.0), lambda s, v: F.coalesce(s + term(voltage - v), s))
 
-    def finish(sums: Column) -> Column:
+    def z_score(sums: Column) -> Column:
         above_mean = sums.linear / sums.n
-        variance = (sums.square - sums.linear * above_mean) / (sums.n - 1)
-        return F.when(sums.square > 0, above_mean / F.sqrt(variance)).otherwise(0.0)
+        return above_mean / F.sqrt((sums.square - sums.linear * above_mean) / (sums.n - 1))
 
-    frame = F.array_compact(F.slice("earlier_volts", 1, preceding_rows))
-    return F.aggregate(frame, moments(F.lit(1), F.lit(0.0), F.lit(0.0)), add, finish)
+    frame_sums = F.struct(
+        (F.size(F.array_compact(earlier)) + 1).alias("n"),
+        sum_over_gaps(lambda gap: gap).alias("linear"),
+        sum_over_gaps(lambda gap: gap * gap).alias("square"),
+    )
+    varies = (F.array_min(earlier) < voltage) | (F.array_max(earlier) > voltage)
+    # Passing the sums through a one-element array computes each of them only once.
+    return F.when(varies, F.transform(F.array(frame_sums), z_score)[0]).otherwise(0.0)
 
 
 def above_limit(rules: FlagRules) -> Column:

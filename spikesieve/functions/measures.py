@@ -29,7 +29,7 @@ def is_disconnected() -> Column:
 
 
 def sample_deviation(value: Column) -> Column:
-    """Aggregate to the sample deviation, without the rounding residue that equal values can leave."""
+    """Aggregate to the sample deviation: exactly 0 for equal values, free of rounding residue."""
     return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 

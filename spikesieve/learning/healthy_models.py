@@ -3,12 +3,12 @@
 Each model follows from a few sums per machine or channel, so fitting it is one aggregation.
 """
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikesieve.functions.columns import all_of
+from spikesieve.functions.columns import all_of, evaluated_once
 from spikesieve.rules import NORMAL, PASS, STANDARD_RULES, FlagRules
 from spikesieve.schemas import MEASURES, READING_IDENTITY, SERIES
 from spikesieve.scratch import materialize
@@ -70,32 +70,48 @@ def unusual_combinations(
     ``t_squared`` is the squared Mahalanobis distance from the channel's healthy readings.
     """
     used = readings.dropna(subset=list(MEASURES))
-    # Correlation i is that of the two measures other than measure i.
-    pairs = list(combinations(MEASURES, 2))[::-1]
-    correlations = (F.try_divide(F.covar_samp(a, b), F.stddev(a) * F.stddev(b)) for a, b in pairs)
-    r = [F.col("correlations")[i] for i in range(3)]
-    determinant = 1 + 2 * r[0] * r[1] * r[2] - sum(value * value for value in r)
-    models = (
-        used.where(_is_healthy())
-        .groupBy(*SERIES)
-        .agg(
-            _is_learnable(*MEASURES).alias("learnable"),
-            F.array(*map(F.avg, MEASURES)).alias("means"),
-            F.array(*map(F.stddev, MEASURES)).alias("deviations"),
-            F.array(*correlations).alias("correlations"),
-        )
-        .where(F.col("learnable") & (determinant >= MIN_DETERMINANT))
-    )
-
-    # The inverse of the correlation matrix is its adjugate divided by its determinant.
-    z = [(F.col(n) - F.col("means")[i]) / F.col("deviations")[i] for i, n in enumerate(MEASURES)]
-    adjugate_form = sum(
-        (1 - r[i] * r[i]) * z[i] * z[i] + 2 * (r[j] * r[k] - r[i]) * z[j] * z[k]
-        for i, j, k in ((0, 1, 2), (1, 0, 2), (2, 0, 1))
+    z = [(F.col(n) - F.col(f"mean_{n}")) * F.col(f"scale_{n}") for n in MEASURES]
+    axes = range(len(MEASURES))
+    distance = sum(
+        F.col(f"weight_{i}{j}") * F.col(f"z{i}") * F.col(f"z{j}")
+        for i, j in combinations_with_replacement(axes, 2)
     )
     return (
         used.where(F.col("voltage") <= rules.voltage_limit)
-        .join(materialize(models, "models"), list(SERIES))
-        .select(*READING_IDENTITY, (adjugate_form / determinant).alias("t_squared"))
+        .join(materialize(_fit_spreads(used.where(_is_healthy())), "spreads"), list(SERIES))
+        .withColumns({f"z{i}": z[i] for i in axes})
+        .select(*READING_IDENTITY, evaluated_once(distance).alias("t_squared"))
         .where(F.col("t_squared") > limit)
     )
+
+
+def _fit_spreads(healthy: DataFrame) -> DataFrame:
+    """Give each channel what standardises its measures, and the weights of their products.
+
+    The weights come from the inverse correlation matrix: its adjugate divided by its determinant.
+    """
+    correlations = (
+        F.try_divide(F.covar_samp(a, b), F.stddev(a) * F.stddev(b)).alias(f"r{i}{j}")
+        for (i, a), (j, b) in combinations(enumerate(MEASURES), 2)
+    )
+    r01, r02, r12 = F.col("r01"), F.col("r02"), F.col("r12")
+    determinant = 1 + 2 * r01 * r02 * r12 - r01 * r01 - r02 * r02 - r12 * r12
+    adjugate = {
+        "weight_00": 1 - r12 * r12,
+        "weight_11": 1 - r02 * r02,
+        "weight_22": 1 - r01 * r01,
+        "weight_01": 2 * (r02 * r12 - r01),
+        "weight_02": 2 * (r01 * r12 - r02),
+        "weight_12": 2 * (r01 * r02 - r12),
+    }
+    return (
+        healthy.groupBy(*SERIES)
+        .agg(
+            _is_learnable(*MEASURES).alias("learnable"),
+            *(F.avg(name).alias(f"mean_{name}") for name in MEASURES),
+            *(F.try_divide(F.lit(1), F.stddev(name)).alias(f"scale_{name}") for name in MEASURES),
+            *correlations,
+        )
+        .where(F.col("learnable") & (determinant >= MIN_DETERMINANT))
+        .withColumns({name: entry / determinant for name, entry in adjugate.items()})
+    )

@@ -34,9 +34,10 @@ def cluster_facts(facts: DataFrame, target: str, modes: int = 4, seed: int = 0)
     points = complete.select("metric_pk", "machine_id", F.array(*standardised).alias("point"))
 
     centres = _fit(points, modes, seed) if any(deviations) else np.zeros((1, len(values)))
-    in_units = [(mode, *centre) for mode, centre in enumerate((centres * deviations + means).tolist())]
+    in_units = (centres * deviations + means).tolist()
+    rows = [(mode, *centre) for mode, centre in enumerate(in_units)]
     schema = ", ".join(["mode_id int", *(f"{name} double" for name in FACT_MEASURES)])
-    replace_table(facts.sparkSession.createDataFrame(in_units, schema), target)
+    replace_table(facts.sparkSession.createDataFrame(rows, schema), target)
 
     nearest = F.array_min("distances")
     return points.withColumn("distances", F.array(*map(_squared_distance, centres))).select(

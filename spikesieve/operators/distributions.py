@@ -1,4 +1,4 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles and moments of groups of any size.
 
 Spark's ``percentile`` gathers the distinct values of a group in the memory of one task. Here they
 are counted first, and the quantiles are read off the running counts.
@@ -26,6 +26,27 @@ def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
     return materialize(counts, "value-counts")
 
 
+def describe_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the number, mean, sample deviation and extremes of counted values per group.
+
+    The mean is found in a pass of its own, so the deviation is exact whatever the values' size.
+    """
+    value, weight = F.col("value"), F.col("weight")
+    mean = F.when(F.min(value) < F.max(value), F.sum(weight * value) / F.sum(weight))
+    means = counts.groupBy(*keys).agg(mean.otherwise(F.min(value)).alias("mean_value"))
+    variance = F.try_divide(F.sum(weight * (value - F.col("mean_value")) ** 2), F.sum(weight) - 1)
+    return (
+        counts.join(means, list(keys))
+        .groupBy(*keys, "mean_value")
+        .agg(
+            F.sum(weight).alias("value_count"),
+            F.sqrt(variance).alias("std_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+    )
+
+
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], **quantiles: float) -> DataFrame:
     """Give named quantiles per group and measure of ``value_counts``.
 

@@ -6,6 +6,7 @@ unless the fact table cannot hold it; then it carries a ``reason`` and goes to q
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from spikesieve.functions.columns import any_of
 from spikesieve.functions.flags import flag_columns
@@ -65,6 +66,10 @@ def downsample(flagged: DataFrame, version: str, *extra: Column) -> DataFrame:
     )
 
 
+def _capacity(kind: DecimalType) -> int:
+    return 10 ** (kind.precision - kind.scale)
+
+
 def validate_groups(groups: DataFrame, all_groups: DataFrame | None = None) -> DataFrame:
     """Add the ``reason`` why the fact table cannot hold a group, or null if it can.
 
@@ -84,9 +89,7 @@ def validate_groups(groups: DataFrame, all_groups: DataFrame | None = None) -> D
         counted = groups.join(shared, "metric_pk", "left")
 
     too_long = any_of(F.length(name) > limit for name, limit in FACT_TEXT_LIMITS.items())
-    overflows = any_of(
-        F.abs(name) >= 10 ** (kind.precision - kind.scale) for name, kind in _MEASURE_TYPES.items()
-    )
+    overflows = any_of(F.abs(name) >= _capacity(kind) for name, kind in _MEASURE_TYPES.items())
     reason = (
         F.when(F.col("sharers") > 1, "key_collision")
         .when(too_long, "text_too_long")
@@ -100,6 +103,20 @@ def minute_groups(readings: DataFrame, rules: FlagRules = STANDARD_RULES) -> Dat
     return validate_groups(downsample(flag_readings(readings, rules), rules.version))
 
 
+def unstorable_groups(readings: DataFrame, rules: FlagRules = STANDARD_RULES) -> DataFrame:
+    """List the groups that a load would quarantine, as a rule without sorting any series.
+
+    Flags bear on validation only through the mean voltage. That overflows without the peak doing so
+    only if a voltage is hugely negative, so otherwise they need not be computed.
+    """
+    if readings.where(F.col("voltage") < 1 - _capacity(_MEASURE_TYPES["avg_voltage"])).isEmpty():
+        flagged = readings.withColumns(dict.fromkeys(FLAGS, F.lit(0)))
+    else:
+        flagged = flag_readings(readings, rules)
+    rejected = rejected_groups(validate_groups(downsample(flagged, rules.version)))
+    return rejected.select(*FACT_GRAIN, "metric_pk", "total_raw_points", "reason")
+
+
 def revised_groups(readings: DataFrame, new: FlagRules, old: FlagRules) -> DataFrame:
     """Like ``minute_groups`` under new rules, with ``old_noise`` and ``old_anomalies`` beside."""
     old_flags = flag_columns(old)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def number_sessions(spans: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
-    """Add ``session_no`` to spans (``started_at``, ``ended_at``); a longer pause starts the next."""
+    """Add ``session_no`` to spans (``started_at``, ``ended_at``), split at longer pauses."""
     in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -67,7 +67,7 @@ def _replace_and_count(rows: DataFrame, path: str) -> int:
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of landed lines. ``line_id``, a row's place in the table, tells repeats apart."""
+    """Read a table of landed lines. ``line_id``, a row's place in it, tells repeats apart."""
     line_id = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     return spark.read.schema(LANDED_LINE_SCHEMA).parquet(path).withColumn("line_id", line_id)
 

@@ -16,6 +16,11 @@ def disconnect_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.sensor_outages(readings_of(spark, data_dir))
 
 
+def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches in which a voltage sensor was stuck, so that no rule could see a fault."""
+    return events.frozen_stretches(readings_of(spark, data_dir))
+
+
 def auto_recovery_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every over-voltage or disconnect, and mark those that ended without a stop."""
     return events.fault_recoveries(readings_of(spark, data_dir))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spikesieve.analysis import feed_quality, inspection, rollups
-from spikesieve.operators.facts import accepted_facts, minute_groups, rejected_groups
+from spikesieve.operators.facts import accepted_facts, minute_groups, unstorable_groups
 from spikesieve.operators.merge import preview_merge
 from spikesieve.plans.backfill import backfill
 from spikesieve.plans.end_to_end import process_delivery
@@ -13,7 +13,6 @@ from spikesieve.plans.exports import export_snapshot
 from spikesieve.plans.fact_load import load_facts, recompute_facts
 from spikesieve.queries.inputs import delivery_of, facts_of, logs_of, readings_of
 from spikesieve.rules import FlagRules
-from spikesieve.schemas import FACT_GRAIN
 from spikesieve.scratch import scratch_folder
 from spikesieve.session import run_together
 from spikesieve.sources.fact_table import FactTable
@@ -82,8 +81,7 @@ def fact_recompute_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_fact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the minute groups with colliding keys, overlong ids or overflowing values."""
-    rejected = rejected_groups(minute_groups(readings_of(spark, data_dir)))
-    return rejected.select(*FACT_GRAIN, "metric_pk", "total_raw_points", "reason")
+    return unstorable_groups(readings_of(spark, data_dir))
 
 
 def fact_time_range_lookup(

@@ -39,6 +39,11 @@ def static_threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluation.compare_with_fixed_limit(flagged_of(spark, data_dir))
 
 
+def unflagged_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, for each reading above the voltage limit that got no flag, why it got none."""
+    return evaluation.blind_spots(readings_of(spark, data_dir))
+
+
 def noise_filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far noise would have pulled each minute's mean voltage."""
     return evaluation.effect_of_noise(flagged_of(spark, data_dir))

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -52,6 +52,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``settings``, but leave alone those that the session has a value of its own for."""
+    return settings(spark, {k: v for k, v in values.items() if spark.conf.get(k, None) is None})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions read them. Lost blocks are recomputed."""

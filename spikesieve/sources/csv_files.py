@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from spikesieve.functions.columns import whole_quotient
 from spikesieve.functions.csv_fields import QUOTING
-from spikesieve.sources.files import MissingSourceError
+from spikesieve.sources.files import MissingSourceError, require_replaceable
 
 # Only a line feed ends a line, so that a stray carriage return cannot cut one in two.
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -48,7 +48,7 @@ def stream_lines(spark: SparkSession, source: str, files_per_batch: int) -> Data
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    """Name each line's file: by the number in a folder ``file_id=N``, else by a hash of its path."""
+    """Name each line's file: by the N of a folder ``file_id=N``, else by a hash of its path."""
     path = F.col("_metadata.file_path")
     numbered = F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1)
     file_id = F.when(path.contains("/file_id="), numbered.try_cast("long"))
@@ -79,6 +79,7 @@ def unpack_delivery(lines: DataFrame, target: str) -> None:
 
 def write_export(rows: DataFrame, target: str, *folder_columns: str) -> None:
     """Write CSV files with a header in place of an earlier export. Null is an empty field."""
+    require_replaceable(rows.sparkSession, target)
     writer = rows.write.mode("overwrite").partitionBy(*folder_columns)
     writer.options(
         **_EXPORT_OPTIONS,

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The names of the data files and partition folders that Spark writes.
+_JOB_OUTPUT = re.compile(r"part-|\w+=")
+
 
 class MissingSourceError(FileNotFoundError):
     """A job's input does not exist or holds no data."""
@@ -27,6 +31,10 @@ class Location:
         """Tell whether this location, or the entry ``name`` below it, exists."""
         return self._system.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Tell whether this location is a file rather than a folder or nothing."""
+        return self.exists() and self._system.getFileStatus(self._root).isFile()
+
     def matching(self, pattern: str) -> list[str]:
         """List the entries that match a glob pattern, as sorted paths relative to this folder."""
         found = self._system.globStatus(self._at(pattern)) or []
@@ -83,6 +91,16 @@ class WorkFolder(Location):
         self._system.deleteOnExit(self._root)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but the finished or abandoned output of an earlier job."""
+    place = Location(spark, path)
+    if place.exists("_SUCCESS"):
+        return
+    foreign = [name for name in place.matching("[^_.]*") if not _JOB_OUTPUT.match(name)]
+    if foreign or place.is_file():
+        raise ValueError(f"{place.path} is not the output of a job and will not be replaced")
+
+
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths that lie within each other, since replacing one would destroy the other."""
     places = sorted((Location(spark, path) for path in paths), key=lambda place: f"{place.path}/")

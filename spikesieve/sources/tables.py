@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spikesieve.schemas import FACT_SCHEMA, LOG_SCHEMA
+from spikesieve.sources.files import require_replaceable
 
 RAW_LOGS = "raw_machine_logs"
 LATE_LOGS = "late_machine_logs"
@@ -52,10 +53,12 @@ def stream_table(
 ) -> DataFrame:
     """Read the Parquet files that arrive anywhere below a folder as a stream, oldest first."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit)
+    return reader.parquet(folder)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table, in place of its earlier content, and return what it holds."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return read_folders(rows.sparkSession, rows.schema, [path])

@@ -64,7 +64,9 @@ class AlertOutbox(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.routes = {name: BatchLog(spark, f"{folder}/{name}", _MESSAGE_SCHEMA) for name in ROUTES}
+        self.routes = {
+            name: BatchLog(spark, f"{folder}/{name}", _MESSAGE_SCHEMA) for name in ROUTES
+        }
 
     def transform(self, stream: DataFrame) -> DataFrame:
         content = F.struct("metric_pk", *FACT_GRAIN, *FACT_MEASURES, *ROUTES.values())

@@ -122,14 +122,15 @@ class ReadingFlagger(StreamJob):
         return punctual.select(*late.columns, *FLAGS).unionByName(late, allowMissingColumns=True)
 
     def _settle(self, readings: DataFrame, horizon: int) -> DataFrame:
-        """Flag readings, and mark those whose flags are ``final`` and those no frame needs again."""
+        """Flag readings; mark ``final`` flags, and ``spent`` readings that no frame needs."""
         frame = self._rules.preceding_rows
         chunks = chunk_readings(readings, frame, frame + 1)
 
         def is_fixed(places_ahead: int) -> Column:
             return holds(F.lead("fixed", places_ahead).over(chunks.window))
 
-        framed = with_frames(chunks, frame).withColumn("fixed", _tick(F.col("measured_at")) < horizon)
+        before_horizon = _tick(F.col("measured_at")) < horizon
+        framed = with_frames(chunks, frame).withColumn("fixed", before_horizon)
         marked = framed.withColumns({"final": is_fixed(1), "spent": is_fixed(frame + 1)})
         flagged = chunks.own_rows(marked).withColumns(flag_columns(self._rules))
         return flagged.select(*readings.columns, *FLAGS, "final", "spent")
@@ -147,4 +148,5 @@ class ReadingFlagger(StreamJob):
         if batch_id < 0:
             return read_folders(self.spark, _HELD_SCHEMA, []), 0
         slot = self._slot(batch_id)
-        return read_folders(self.spark, _HELD_SCHEMA, [slot.path]), int(slot.read_text(_HORIZON_FILE))
+        horizon = int(slot.read_text(_HORIZON_FILE))
+        return read_folders(self.spark, _HELD_SCHEMA, [slot.path]), horizon

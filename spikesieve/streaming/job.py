@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spikesieve.session import settings
+from spikesieve.session import default_settings
 
 
 class StreamJob(ABC):
@@ -18,7 +18,7 @@ class StreamJob(ABC):
 
     output_mode = "append"
     # Settings that the query starts with unless the session has its own.
-    default_settings: ClassVar[dict[str, str]] = {}
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -50,7 +50,5 @@ class StreamJob(ABC):
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
         )
-        conf = self.spark.conf
-        unset = {k: v for k, v in self.default_settings.items() if conf.get(k, None) is None}
-        with settings(self.spark, unset):
+        with default_settings(self.spark, self.settings):
             return writer.start()

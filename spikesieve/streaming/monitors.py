@@ -14,6 +14,7 @@ from spikesieve.operators.facts import with_minute
 from spikesieve.operators.sessions import number_sessions
 from spikesieve.rules import STANDARD_RULES, FlagRules
 from spikesieve.schemas import READING_IDENTITY, SERIES, SERIES_MINUTE, extended, schema_of
+from spikesieve.session import cached
 from spikesieve.sources.batch_log import BATCH_ID, BatchLog, dates_of
 from spikesieve.streaming.job import StreamJob
 
@@ -63,7 +64,7 @@ class MinuteSignals(StreamJob):
     """
 
     output_mode = "update"
-    default_settings = _STATE_ON_DISK
+    settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, rules: FlagRules = STANDARD_RULES) -> None:
         super().__init__(spark, folder)
@@ -120,14 +121,18 @@ class ChannelSessions(StreamJob):
             F.count_if(F.isnull("voltage")).alias("no_voltage"),
             F.max("voltage").alias("peak_voltage"),
         )
+        earlier = self.sessions.read(self.sessions.batch_ids(before=batch_id))
+        with cached(cells):
+            self.sessions.write(self._changed_sessions(cells, earlier), batch_id)
+
+    def result(self) -> DataFrame:
+        return _current_sessions(self.sessions.read())
+
+    def _changed_sessions(self, cells: DataFrame, earlier: DataFrame) -> DataFrame:
         reach = cells.groupBy(*SERIES).agg((F.min("started_at") - self._pause).alias("reach"))
-        within_reach = (
-            self.sessions.read(self.sessions.batch_ids(before=batch_id))
-            .join(reach, list(SERIES))
-            .where(F.col("ended_at") >= F.col("reach"))
-        )
+        within_reach = earlier.join(reach, list(SERIES)).where(F.col("ended_at") >= F.col("reach"))
         spans = cells.unionByName(_current_sessions(within_reach), allowMissingColumns=True)
-        changed = (
+        return (
             number_sessions(spans, SERIES, self._pause)
             .groupBy(*SERIES, "session_no")
             .agg(
@@ -140,10 +145,6 @@ class ChannelSessions(StreamJob):
             )
             .where(F.col("new_cells") > 0)
         )
-        self.sessions.write(changed, batch_id)
-
-    def result(self) -> DataFrame:
-        return _current_sessions(self.sessions.read())
 
 
 def _current_sessions(versions: DataFrame) -> DataFrame:
@@ -190,7 +191,9 @@ class SuspectEscalation(StreamJob):
         suspects = signs.where(~F.col("is_breach")).select(
             *SERIES, F.explode(F.array(cell, cell + 1)).alias("cell"), sign.alias("suspect")
         )
-        breaches = signs.where("is_breach").select(*SERIES, cell.alias("cell"), sign.alias("breach"))
+        breaches = signs.where("is_breach").select(
+            *SERIES, cell.alias("cell"), sign.alias("breach")
+        )
         pairs = (
             suspects.join(breaches, [*SERIES, "cell"])
             .where(F.greatest(f"suspect.{BATCH_ID}", f"breach.{BATCH_ID}") == batch_id)

@@ -1,4 +1,4 @@
-"""Replaying a stored table through a streaming job, to rebuild its tables or to try it on history."""
+"""Replaying a stored table through a streaming job, to rebuild its output or try it out."""
 
 from datetime import timedelta
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spikesieve.functions.columns import whole_quotient
 from spikesieve.functions.times import time_cell
 from spikesieve.scratch import scratch_folder
+from spikesieve.session import default_settings
 from spikesieve.sources.files import Location
 from spikesieve.sources.tables import stream_table
 from spikesieve.streaming.job import StreamJob
@@ -30,7 +31,11 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, batches: int = REPLAY_
 
     folder.make("arrived")
     stream = stream_table(spark, f"{folder.path}/arrived", rows.schema)
+    # Adaptive execution cannot merge partitions that hold state, so there is one for each core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for number in range(batches):
         if folder.exists(f"waiting/part={number}"):
             folder.move(f"waiting/part={number}", f"arrived/{number}")
-            job.start(stream).awaitTermination()
+            with default_settings(spark, partitions):
+                query = job.start(stream)
+            query.awaitTermination()

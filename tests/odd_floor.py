@@ -26,6 +26,7 @@ _SCHEMAS = {
     tables.FACTS: FACT_SCHEMA,
     tables.VIEWS: schema_of(view_id=LongType(), machine_id=StringType(), lot_id=StringType()),
 }
+_CODES = ["", "NA", " E1 ", 'E2; "a", b\\', '"', "E3;\nb\r\nc\rd", "#", ";", "E4;" + "x," * 9000]
 _CHANNELS = [("M1", "C1"), ("M1", "C2"), ("m1 ", "C1"), ("TST-00007", "通道")]
 
 
@@ -84,14 +85,11 @@ def odd_logs(chance: random.Random) -> list[dict]:
     rows += [log(machine_id="HOT", temperature=999.995), log(60, machine_id="HOT", voltage=1e5)]
     rows += series([nan, inf, -inf, None, -0.0, 0.0], machine_id="VOID", current_amps=0.0)
     rows += series([5.0004, 5.0006, 5.0005], machine_id="FINE", current_amps=-1.0005)
-    rows += [log(machine_id="TEXT", pass_fail="FAIL", error_code=code) for code in _ODD_TEXTS]
+    rows += [log(machine_id="TEXT", pass_fail="FAIL", error_code=code) for code in _CODES]
     chance.shuffle(rows)
     return rows
 
 
-_ODD_TEXTS = ["", "NA", " E1 ", 'E2; "a", b\\', '"', "E3;\nb\r\nc\rd", "#", ";", "E4;" + "x," * 9000]
-
-
 def _run(chance: random.Random, start: float, **ids: str) -> list[dict]:
     noise = {"voltage": 9.0, "pass_fail": "FAIL", "error_code": "E1;x", "anomaly_type": "noise"}
     failure = noise | {"current_amps": 2.5, "temperature": 80.0, "test_duration_ms": 500}
@@ -126,7 +124,8 @@ def _run(chance: random.Random, start: float, **ids: str) -> list[dict]:
 
 
 def _late_logs(chance: random.Random, landed: list[dict]) -> list[dict]:
-    new = [log(18.2, voltage=9.0), log(14 * HOUR - 1), log(-HOUR, voltage=None), log(machine_id=None)]
+    new = [log(18.2, voltage=9.0), log(14 * HOUR - 1), log(-HOUR, voltage=None)]
+    new.append(log(machine_id=None))
     new += series([5.0] * 11 + [9.0, 5.0], machine_id="OFFLINE")
     new += [log(machine_id="FIN", channel_id="EC1"), landed[0] | {"log_id": log()["log_id"]}]
     return new + new[:3] + chance.sample(landed, 5) + [landed[1] | {"voltage": 9.9}]

@@ -27,7 +27,8 @@ def skewed_rows(spark, count: int):
 @pytest.mark.parametrize(("before", "after"), [(0, 0), (1, 0), (0, 3), (10, 1), (25, 25)])
 def test_frames_equal_those_of_a_plain_window(spark, tiny_chunks, before, after):
     def with_frame(rows, window):
-        return rows.withColumn("seen", F.collect_list("id").over(window.rowsBetween(-before, after)))
+        frame = window.rowsBetween(-before, after)
+        return rows.withColumn("seen", F.collect_list("id").over(frame))
 
     rows = skewed_rows(spark, 900)
     chunks = SeriesChunks(rows, ["key"], ORDER, before, after)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikesieve.functions.measures import exact_mean
-from spikesieve.operators.facts import accepted_facts, minute_groups
+from spikesieve.operators.facts import accepted_facts, minute_groups, unstorable_groups
 from spikesieve.operators.reach import affected_minutes
 from spikesieve.plans.backfill import backfill
 from spikesieve.plans.fact_load import load_facts
@@ -62,6 +62,11 @@ def test_groups_that_the_table_cannot_hold(spark):
     assert found == {(n, reason) for n, (_, reason) in enumerate(cases)}
 
 
+def test_a_mean_that_overflows_only_without_its_noise(spark):
+    readings = readings_frame(spark, series([-100_000.0] * 10 + [9.0, -100_000.0]))
+    assert [row.reason for row in unstorable_groups(readings).collect()] == ["overflow"]
+
+
 def test_a_load_accounts_for_every_row(spark, tmp_path):
     rows = series([5.0] * 3) + [log(machine_id=None), log(60, temperature=1372.0)]
     table = FactTable(spark, f"{tmp_path}/facts")

@@ -13,6 +13,7 @@ from spikesieve.plans.exports import export_logs
 from spikesieve.plans.landing import load_landing, read_landed_lines
 from spikesieve.schemas import LOG_FIELDS
 from spikesieve.sources.files import MissingSourceError
+from spikesieve.sources.tables import replace_table
 from tests.builders import HEADER, csv_line, log, logs_frame, series
 from tests.comparison import assert_same_rows
 
@@ -106,6 +107,15 @@ def test_a_target_around_the_source_is_refused(spark, tmp_path, paths):
     assert (tmp_path / "in" / "a.csv").exists()
 
 
+@pytest.mark.parametrize("target", ["in", "in/notes.txt"])
+def test_only_job_output_is_written_over(spark, tmp_path, paths, target):
+    (tmp_path / "in" / "notes.txt").write_text("keep me")
+    for write in (export_logs, replace_table):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            write(logs_frame(spark, [log()]), str(tmp_path / target))
+    assert (tmp_path / "in" / "notes.txt").read_text() == "keep me"
+
+
 def test_export_keeps_every_digit(spark, tmp_path):
     voltages = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, -0.0, inf, -inf, nan, None]
     exported = export_logs(logs_frame(spark, series(voltages)), str(tmp_path / "out"))

@@ -85,7 +85,8 @@ def test_warning_uses_neither_held_out_labels_nor_later_readings(
     assert_same_rows(in_range.select("log_id", "fails_soon"), expected)
 
     ends = [r for rows in channels.values() for r in rows[-25:] if r["measured_at"].date() > start]
-    shortened = readings_of(spark, odd_dir).where(~F.col("log_id").isin([r["log_id"] for r in ends]))
+    is_at_end = F.col("log_id").isin([row["log_id"] for row in ends])
+    shortened = readings_of(spark, odd_dir).where(~is_at_end)
     hidden = F.when(F.col("measured_at").cast("date") < start, F.col("anomaly_type"))
     again = warn_of_failures(shortened.withColumn("anomaly_type", hidden), str(tmp_path))
     assert_same_rows(

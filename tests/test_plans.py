@@ -24,7 +24,8 @@ def operators(plan: str) -> list[str]:
 
 def test_flags_take_one_scan_shuffle_sort_and_window(spark, floor_dir, either_layout):
     plan = plan_of(QUERIES["reading_flags"](spark, floor_dir))
-    assert [operators(plan).count(name) for name in ("Scan", "Exchange", "Sort", "Window")] == [1] * 4
+    for name in ("Scan", "Exchange", "Sort", "Window"):
+        assert operators(plan).count(name) == 1, name
     assert plan.count("RLIKE") == 1
     assert "error_code" not in plan
     assert "Python" not in plan
@@ -43,7 +44,8 @@ def test_dashboard_filters_reach_the_scan(spark, floor_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["fact_filtered", "kpi_all_filters", "alert_context", "repeat_suspects", "control_chart"]
+    "name",
+    ["fact_filtered", "kpi_all_filters", "alert_context", "repeat_suspects", "control_chart"],
 )
 def test_no_row_is_tested_against_all_others(spark, floor_dir, name):
     found = set(operators(plan_of(QUERIES[name](spark, floor_dir))))

@@ -140,7 +140,8 @@ def test_change_points(spark, data_dir):
 
 
 @pytest.mark.parametrize("depth", [1, 2])
-def test_change_points_take_the_earliest_tie_and_stop_at_their_depth(spark, depth):
+def test_change_points_take_the_earliest_tie_and_stop_at_their_depth(spark, monkeypatch, depth):
+    monkeypatch.setattr("spikesieve.analysis.change_points._BLOCK_ROWS", 4)
     rows = [fact(n, avg_voltage=5.0 + n // 5 % 2) for n in range(25)]
     segments = steady_segments(facts_frame(spark, rows), max_depth=depth)
     assert_same_rows(segments, describe(("M1", "C1"), split(rows, depth)))

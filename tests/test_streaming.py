@@ -103,7 +103,8 @@ def test_csv_landing_resumes_and_reports_each_batch(spark, odd_dir, tmp_path):
     rejected = run_sql(equivalent_sql("csv_rejected_lines"), odd_dir).drop_columns("line_no")
     assert_same_rows(job.result(), landed)
     assert_same_rows(job.quarantine.read().select(rejected.column_names), rejected)
-    totals = job.reports.read().agg(F.count("seconds"), F.sum("loaded_rows"), F.sum("rejected_rows"))
+    reports = job.reports.read()
+    totals = reports.agg(F.count("seconds"), F.sum("loaded_rows"), F.sum("rejected_rows"))
     assert tuple(totals.first()) == (3, landed.num_rows, rejected.num_rows)
 
 
