@@ -50,7 +50,8 @@ def cluster_facts(facts: DataFrame, target: str, modes: int = 4, seed: int = 0)
 
 def _fit(points: DataFrame, modes: int, seed: int) -> np.ndarray:
     """Return the centres, ordered so that a higher mode has a higher mean voltage."""
-    k_means = KMeans(k=modes, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    # A far outlier can use up a whole step of the seeding, so there is one step for each mode.
+    k_means = KMeans(k=modes, initSteps=modes, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     with cached(points.select(array_to_vector("point").alias("features"))) as features:
         return np.array(sorted(map(tuple, k_means.fit(features).clusterCenters())))
 

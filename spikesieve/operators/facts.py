@@ -11,7 +11,6 @@ from pyspark.sql.types import DecimalType
 from spikesieve.functions.columns import any_of
 from spikesieve.functions.flags import flag_columns
 from spikesieve.functions.measures import exact_mean
-from spikesieve.functions.times import start_of
 from spikesieve.operators.scoring import flag_readings, frame_readings
 from spikesieve.rules import STANDARD_RULES, FlagRules
 from spikesieve.schemas import (
@@ -38,7 +37,7 @@ def metric_key() -> Column:
 
 def with_minute(readings: DataFrame) -> DataFrame:
     """Add ``window_timestamp``, the start of the minute in which a reading was measured."""
-    return readings.withColumn("window_timestamp", start_of("minute", F.col("measured_at")))
+    return readings.withColumn("window_timestamp", F.window("measured_at", "1 minute")["start"])
 
 
 def downsample(flagged: DataFrame, version: str, *extra: Column) -> DataFrame:

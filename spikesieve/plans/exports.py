@@ -24,7 +24,10 @@ def export_logs(logs: DataFrame, target: str) -> DataFrame:
 
 
 def control_totals(facts: DataFrame) -> DataFrame:
-    """Sum facts per date to figures by which a copy can be checked."""
+    """Sum facts per date to figures by which a copy can be checked.
+
+    CSV turns an empty machine name into null, so the two count as the same machine.
+    """
     return facts.groupBy(F.col("window_timestamp").cast("date").alias("work_date")).agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct(F.coalesce("machine_id", F.lit(""))).alias("machines"),

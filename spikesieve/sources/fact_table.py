@@ -19,7 +19,7 @@ from spikesieve.functions.times import MICROSECOND, plant_time
 from spikesieve.operators.merge import RECOMPUTED_COLUMNS, merge_facts
 from spikesieve.schemas import FACT_SCHEMA
 from spikesieve.sources.files import Location, MissingSourceError, WorkFolder
-from spikesieve.sources.tables import conform, read_folders
+from spikesieve.sources.tables import conform, read_folders, replace_table
 
 _DATE = "window_date"
 _LOADS = "_loads"
@@ -77,6 +77,7 @@ class FactTable:
 
         Args:
             facts: The facts to insert or update. They get the current time as ``updated_at``.
+                They are read twice, so costly ones should come from a written table.
             refreshed: The columns that are overwritten where a key is stored already.
             withdrawn: Key and minute of facts that are to leave the table.
 
@@ -99,6 +100,7 @@ class FactTable:
 
         staging = WorkFolder(self._spark, f"{self.path}/{_LOADS}", "load")
         self._stage(rows, staging)
+        # A date that has lost its last fact is staged as an empty folder.
         for name in stored:
             staging.make(name)
         staging.write_text(_COMPLETE)
@@ -112,13 +114,15 @@ class FactTable:
     def _put_in_place(self, load: str) -> None:
         """Make the table's own folders hold a complete load. Safe to repeat after a stop."""
         staged, stored = self._dates_below(f"{load}/"), self._dates_below("")
-        for name in sorted(staged.keys() - stored.keys()):
-            self._folder.move(f"{load}/{name}", name)
-        replaced = sorted(staged.keys() & stored.keys())
-        emptied = [name for name in replaced if not self._folder.matching(f"{load}/{name}/part-*")]
-        for name in emptied:
-            self._read([]).write.mode("overwrite").parquet(stored[name])
-        self._overwrite_dates([staged[name] for name in replaced if name not in emptied])
+        to_copy = []
+        for name, path in staged.items():
+            if name not in stored and self._folder.moves_atomically():
+                self._folder.move(f"{load}/{name}", name)
+            elif self._folder.matching(f"{load}/{name}/part-*"):
+                to_copy.append(path)
+            else:
+                replace_table(self._read([]), f"{self.path}/{name}")
+        self._overwrite_dates(to_copy)
 
     def _overwrite_dates(self, staged_folders: list[str]) -> None:
         if staged_folders:

@@ -68,6 +68,10 @@ class Location:
         finally:
             stream.close()
 
+    def moves_atomically(self) -> bool:
+        """Tell whether a folder moves in one step here. Object stores copy it file by file."""
+        return self._system.getScheme() in ("file", "hdfs", "viewfs")
+
     def move(self, name: str, new_name: str) -> None:
         """Move an entry to a place below this folder that is still free."""
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampNTZType
 
@@ -168,6 +168,8 @@ class SuspectEscalation(StreamJob):
         rules: FlagRules = STANDARD_RULES,
         within: timedelta = timedelta(seconds=60),
     ) -> None:
+        if not timedelta(0) < within <= timedelta(days=1):
+            raise ValueError("within must be positive and at most a day")
         super().__init__(spark, folder)
         self._rules = rules
         self._within = within
@@ -184,28 +186,45 @@ class SuspectEscalation(StreamJob):
         time, within = F.col("measured_at"), self._within
         dates = dates_of(self.signs.read([batch_id]), time - within, time, time + within)
         signs = self.signs.read(self.signs.batch_ids(before=batch_id + 1), dates)
-
-        # A breach lies in the same cell of time as its suspect or in the next one.
-        cell = time_cell(time, within)
-        sign = F.struct("log_id", time, BATCH_ID)
-        suspects = signs.where(~F.col("is_breach")).select(
-            *SERIES, F.explode(F.array(cell, cell + 1)).alias("cell"), sign.alias("suspect")
-        )
-        breaches = signs.where("is_breach").select(
-            *SERIES, cell.alias("cell"), sign.alias("breach")
-        )
-        pairs = (
-            suspects.join(breaches, [*SERIES, "cell"])
-            .where(F.greatest(f"suspect.{BATCH_ID}", f"breach.{BATCH_ID}") == batch_id)
-            .select(
-                F.col("suspect.log_id").alias("suspect_log_id"),
-                F.col("breach.log_id").alias("breach_log_id"),
+        suspects, breaches = (
+            signs.where(F.col("is_breach") == (role == "breach")).select(
                 *SERIES,
-                elapsed(F.col("suspect.measured_at"), F.col("breach.measured_at")).alias("lead_us"),
+                F.struct(time, BATCH_ID).alias(role),
+                F.col("log_id").alias(f"{role}_log_id"),
             )
-            .where(F.col("lead_us").between(1, within // MICROSECOND))
+            for role in ("suspect", "breach")
+        )
+        pairs = (
+            self._new_moment_pairs(suspects, breaches, batch_id)
+            .join(suspects, [*SERIES, "suspect"])
+            .join(breaches, [*SERIES, "breach"])
         )
         self.pairs.write(pairs, batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop(BATCH_ID)
+
+    def _new_moment_pairs(
+        self, suspects: DataFrame, breaches: DataFrame, batch_id: int
+    ) -> DataFrame:
+        """Match distinct times rather than readings, so that a stuck clock costs one comparison."""
+
+        def moments(rows: DataFrame, role: str, *cells_ahead: int) -> DataFrame:
+            cell = time_cell(F.col(role)["measured_at"], self._within)
+            cells = F.explode(F.array(*(cell + n for n in cells_ahead)))
+            return rows.select(*SERIES, role).distinct().withColumn("cell", cells)
+
+        def is_new(role: str) -> Column:
+            return F.col(role)[BATCH_ID] == batch_id
+
+        # A breach lies in the same cell of time as its suspect or in the next one.
+        earlier, later = moments(suspects, "suspect", 0, 1), moments(breaches, "breach", 0)
+        on = [*SERIES, "cell"]
+        by_new_suspect = earlier.where(is_new("suspect")).join(later, on)
+        by_new_breach = earlier.where(~is_new("suspect")).join(later.where(is_new("breach")), on)
+        lead = elapsed(F.col("suspect.measured_at"), F.col("breach.measured_at"))
+        return (
+            by_new_suspect.union(by_new_breach)
+            .withColumn("lead_us", lead)
+            .where(F.col("lead_us").between(1, self._within // MICROSECOND))
+        )

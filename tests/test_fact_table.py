@@ -119,6 +119,14 @@ def test_a_load_that_stops_while_replacing_dates_loses_nothing(
     assert spark.read.parquet(table.path).count() == len(MERGED) + 1
 
 
+def test_a_store_without_atomic_moves_gets_copies(spark, table, monkeypatch):
+    monkeypatch.setattr(Location, "moves_atomically", lambda _: False)
+    monkeypatch.delattr(Location, "move")
+    for rows in (STORED, LOAD):
+        table.upsert(facts_frame(spark, rows))
+    assert_holds(spark, table, MERGED)
+
+
 def test_lookup_opens_only_its_dates(spark, table):
     wanted = [fact(DAY - 600), fact(2 * DAY - 601)]
     others = [fact(DAY - 601), fact(2 * DAY - 600), fact(DAY, machine_id="m1")]
