@@ -240,6 +240,8 @@ def _parser() -> argparse.ArgumentParser:
                     _flag(option.name),
                     type={int: int, datetime: datetime.fromisoformat}.get(option.annotation, str),
                     choices=choices.get(option.name),
+                    metavar=option.name.upper(),
+                    help="one of: %(choices)s" if option.name in choices else None,
                     required=option.default is option.empty,
                     default=option.default,
                 )

@@ -144,6 +144,8 @@ class SeriesChunks:
         stride = max(min_rows // (MARKS_PER_CONTEXT_ROW * context), 1)
         spacing = max(min_rows // stride, context)
 
+        # Marks are drawn as densely as the smallest chunks need, and thinned once their number has
+        # revealed the size of the input. That takes a single scan.
         draw = F.xxhash64(*self.keys, self.order[-1])
         candidates = rows.select(*self.keys, *self.order).where(F.pmod(draw, F.lit(stride)) == 0)
         with cached(candidates):
@@ -156,6 +158,7 @@ class SeriesChunks:
                 marks = candidates.where(F.pmod(draw, F.lit(stride * thinning)) == 0)
                 mark_count = marks.count()
             cuts = self._cuts_among(marks, max(spacing, ceil(mark_count / MAX_CUTS)))
+            # At most MAX_CUTS. Fixing them here gives every later pass and retry the same chunks.
             fixed = cuts.toArrow()
         if fixed.num_rows == 0:
             return None, 0

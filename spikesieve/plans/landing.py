@@ -12,7 +12,7 @@ from spikesieve.operators.repeats import distinct_measurements, unlanded_logs
 from spikesieve.schemas import LANDED_LINE_SCHEMA
 from spikesieve.session import run_together
 from spikesieve.sources.csv_files import read_lines
-from spikesieve.sources.files import Location, MissingSourceError, require_apart
+from spikesieve.sources.files import require_apart, require_source
 from spikesieve.sources.landing_log import LandingLog
 from spikesieve.sources.tables import replace_table
 
@@ -74,8 +74,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Read any landing table: a ``LandingLog``, Parquet files of numbered logs, or landed lines."""
-    if not Location(spark, path).exists():
-        raise MissingSourceError(f"the landing table {path} does not exist")
+    require_source(spark, path)
     landing_log = LandingLog(spark, path)
     if landing_log.next_batch_id() > 0:
         return landing_log.read()
@@ -94,6 +93,9 @@ def write_delivery_audit(lines: DataFrame, announced: DataFrame, target: str) ->
 
 
 def merge_resend(landed: DataFrame, batch: DataFrame, target: str) -> DataFrame:
-    """Write and return a table that holds each measurement of the landed logs and a batch once."""
+    """Write and return a table that holds each measurement of the landed logs and a batch once.
+
+    The landed logs stay as they are, as the record of what came, so a second run changes nothing.
+    """
     together = landed.unionByName(unlanded_logs(batch, landed))
     return replace_table(distinct_measurements(together), target)

@@ -11,6 +11,7 @@ from spikesieve.operators import dashboard
 from spikesieve.rules import STANDARD_COSTS, CostModel
 from spikesieve.session import run_together
 from spikesieve.sources.fact_table import read_facts
+from spikesieve.sources.files import MissingSourceError
 from spikesieve.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def refresh_dashboard(
         facts = read_facts(spark, fact_path)
         if facts.isEmpty():
             logger.warning("the fact table %s is empty; has a load run yet?", fact_path)
-    except (PySparkException, Py4JJavaError) as error:
+    except (MissingSourceError, PySparkException, Py4JJavaError) as error:
         raise UnreadableFactsError(f"cannot read the fact table {fact_path}") from error
 
     data_sets = {

@@ -1,13 +1,12 @@
 """CSV files: the testers' deliveries on the way in, and exports on the way out."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spikesieve.functions.columns import whole_quotient
 from spikesieve.functions.csv_fields import QUOTING
-from spikesieve.sources.files import MissingSourceError, require_replaceable
+from spikesieve.sources.files import MissingSourceError, require_replaceable, require_source
 
 # Only a line feed ends a line, so that a stray carriage return cannot cut one in two.
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -30,12 +29,8 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     Raises:
         MissingSourceError: If no file is there.
     """
-    try:
-        text = spark.read.options(**_LINE_OPTIONS).text(source)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingSourceError(f"the source {source} does not exist") from None
+    require_source(spark, source)
+    text = spark.read.options(**_LINE_OPTIONS).text(source)
     if text.isEmpty():
         raise MissingSourceError(f"the source {source} holds no lines")
     return _with_origin(text)

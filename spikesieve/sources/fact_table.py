@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spikesieve.functions.times import MICROSECOND, plant_time
 from spikesieve.operators.merge import RECOMPUTED_COLUMNS, merge_facts
 from spikesieve.schemas import FACT_SCHEMA
-from spikesieve.sources.files import Location, MissingSourceError, WorkFolder
+from spikesieve.sources.files import Location, MissingSourceError, WorkFolder, require_source
 from spikesieve.sources.tables import conform, read_folders, replace_table
 
 _DATE = "window_date"
@@ -159,6 +159,7 @@ class FactTable:
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``FactTable``, or any other Parquet table that has the fact columns."""
+    require_source(spark, path)
     table = FactTable(spark, path)
     return table.read() if table.exists() else conform(spark.read.parquet(path), FACT_SCHEMA)
 

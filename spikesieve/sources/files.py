@@ -95,6 +95,12 @@ class WorkFolder(Location):
         self._system.deleteOnExit(self._root)
 
 
+def require_source(spark: SparkSession, path: str) -> None:
+    """Raise ``MissingSourceError`` unless a path, which may be a glob pattern, names something."""
+    if not Location(spark, path).matching(""):
+        raise MissingSourceError(f"{path} does not exist")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over anything but the finished or abandoned output of an earlier job."""
     place = Location(spark, path)
