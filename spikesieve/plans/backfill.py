@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spikesieve.operators.cleaning import clean_logs
 from spikesieve.operators.facts import accepted_facts, downsample, validate_groups, with_minute
@@ -13,9 +12,8 @@ from spikesieve.operators.repeats import unlanded_logs
 from spikesieve.operators.scoring import flag_readings
 from spikesieve.plans.fact_load import screened
 from spikesieve.rules import STANDARD_RULES, FlagRules
-from spikesieve.schemas import SERIES_MINUTE
 from spikesieve.scratch import temporary_folder
-from spikesieve.sources.batch_log import BATCH_ID, dates_of
+from spikesieve.sources.batch_log import BATCH_ID
 from spikesieve.sources.fact_table import FactTable
 from spikesieve.sources.landing_log import LandingLog
 from spikesieve.sources.tables import replace_table
@@ -27,13 +25,12 @@ def rebuilt_groups(
 ) -> Iterator[DataFrame]:
     """Provide the validated groups of every minute that readings in ``touched`` minutes reach."""
     census = landing.census()
-    minute = F.col("window_timestamp")
     with temporary_folder(census.sparkSession, "minutes") as folder:
         minutes = replace_table(affected_minutes(census, touched, rules.preceding_rows), folder)
-        dates = dates_of(minutes, minute)
-        readings = with_minute(clean_logs(landing.read(dates))).join(minutes, list(SERIES_MINUTE))
-        groups = downsample(flag_readings(readings, rules).where("stale"), rules.version)
-        yield validate_groups(groups, census.where(minute.cast("date").isin(dates)))
+        flagged = flag_readings(landing.readings_in(minutes), rules)
+        # Keys end in their minute, so only a group of the same minute can share one.
+        contemporaries = census.join(minutes.select("window_timestamp"), "window_timestamp", "semi")
+        yield validate_groups(downsample(flagged.where("stale"), rules.version), contemporaries)
 
 
 def backfill(

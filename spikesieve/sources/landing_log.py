@@ -1,8 +1,5 @@
 """A landing table that takes in batches of logs and knows where its readings lie."""
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -10,7 +7,7 @@ from pyspark.sql.types import LongType, StructType
 from spikesieve.functions.times import parse_time
 from spikesieve.operators.cleaning import clean_logs
 from spikesieve.operators.facts import with_minute
-from spikesieve.schemas import FACT_GRAIN, FACT_SCHEMA, LOG_SCHEMA, extended
+from spikesieve.schemas import FACT_GRAIN, FACT_SCHEMA, LOG_SCHEMA, SERIES_MINUTE, extended
 from spikesieve.sources.batch_log import BATCH_ID, BatchLog
 
 _CENSUS_SCHEMA = extended(StructType([FACT_SCHEMA[n] for n in FACT_GRAIN]), readings=LongType())
@@ -20,7 +17,7 @@ class LandingLog:
     """Uncleaned logs by batch and date of measurement, with a census of readings per minute group.
 
     The readings next to a late one may lie days away. The census is far smaller than the logs and
-    tells which minutes hold them, so a recomputation opens only the dates that it needs.
+    tells which minutes hold them, so a recomputation opens only the batches and dates it needs.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -43,9 +40,17 @@ class LandingLog:
         """Return the rows of one batch."""
         return self._logs.read([batch_id]).drop(BATCH_ID)
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """Return all landed rows, or those measured on some dates."""
-        return self._logs.read(self._census.batch_ids(), dates).drop(BATCH_ID)
+    def read(self) -> DataFrame:
+        """Return all landed rows."""
+        return self._logs.read(self._census.batch_ids()).drop(BATCH_ID)
+
+    def readings_in(self, minutes: DataFrame) -> DataFrame:
+        """Join distinct minutes of series to their readings, opening only where those lie."""
+        holders = self.census().join(minutes, list(SERIES_MINUTE), "semi")
+        date = F.col("window_timestamp").cast("date")
+        batch_ids, dates = holders.agg(F.collect_set(BATCH_ID), F.collect_set(date)).first()
+        logs = self._logs.read(batch_ids, dates).drop(BATCH_ID)
+        return with_minute(clean_logs(logs)).join(minutes, list(SERIES_MINUTE))
 
     def census(self, batch_id: int | None = None) -> DataFrame:
         """Return the number of ``readings`` per group and batch, for one batch or for all."""

@@ -3,7 +3,7 @@
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
@@ -12,7 +12,7 @@ from spikesieve.operators.lines import landed_lines, parse_lines, rejected_lines
 from spikesieve.plans.landing import LoadReport
 from spikesieve.schemas import LANDED_LINE_SCHEMA, LOG_FIELD_SCHEMA, LOG_FIELDS, SERIES, schema_of
 from spikesieve.session import run_together
-from spikesieve.sources.batch_log import BATCH_ID, BatchLog, dates_of
+from spikesieve.sources.batch_log import BATCH_ID, BatchLog
 from spikesieve.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -57,30 +57,29 @@ class ResendFilter(StreamJob):
     """Appends each measurement of a log stream to ``measurements`` once, however late its copies.
 
     No watermark could bound a state store for that, so the written table itself is the memory.
-    A copy has the time of its original, and a batch is compared only with the stored rows of the
-    dates, channels and minutes that it mentions.
+    A copy falls into the same *slot*, channel and minute, as its original. The table ``slots``
+    tells which earlier batches share one with a new batch, and only those are opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._time = parse_time(F.col("timestamp_text"))
-        self.measurements = BatchLog(spark, f"{folder}/measurements", LOG_FIELD_SCHEMA, self._time)
+        self.measurements = BatchLog(spark, f"{folder}/measurements", LOG_FIELD_SCHEMA)
+        self._slots = BatchLog(spark, f"{folder}/slots", schema_of(slot=LongType()))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*LOG_FIELDS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        minute = F.xxhash64(*SERIES, F.substring_index("timestamp_text", ":", 2)).alias("minute")
-        earlier = self.measurements.batch_ids(before=batch_id)
-        stored = (
-            self.measurements.read(earlier, dates_of(batch, self._time))
-            .select(*LOG_FIELDS, minute)
-            .join(batch.select(minute).distinct(), "minute", "semi")
-        )
+        self._slots.write(batch.select(_slot()).distinct(), batch_id)
+        slots = self._slots.read([batch_id]).drop(BATCH_ID)
+        earlier = self._slots.read(self._slots.batch_ids(before=batch_id))
+        (batch_ids,) = earlier.join(slots, "slot", "semi").agg(F.collect_set(BATCH_ID)).first()
+        stored = self.measurements.read(batch_ids).select(*LOG_FIELDS, _slot())
+        stored = stored.join(slots, "slot", "semi").drop("slot")
         # Grouping, unlike a join, merges a flood of copies before the shuffle.
         fresh = (
             batch.withColumn("known", F.lit(False))
-            .unionByName(stored.drop("minute").withColumn("known", F.lit(True)))
+            .unionByName(stored.withColumn("known", F.lit(True)))
             .groupBy(*LOG_FIELDS)
             .agg(F.bool_or("known").alias("known"))
             .where(~F.col("known"))
@@ -89,3 +88,11 @@ class ResendFilter(StreamJob):
 
     def result(self) -> DataFrame:
         return self.measurements.read().drop(BATCH_ID)
+
+
+def _slot() -> Column:
+    """A hash that copies share. A row without a valid time has a slot to itself and its copies."""
+    text = F.col("timestamp_text")
+    by_minute = F.xxhash64(*SERIES, F.substring_index(text, ":", 2))
+    has_time = parse_time(text).isNotNull()
+    return F.when(has_time, by_minute).otherwise(F.xxhash64(*LOG_FIELDS)).alias("slot")

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikesieve.functions.measures import exact_mean
-from spikesieve.operators.facts import accepted_facts, minute_groups, unstorable_groups
+from spikesieve.operators.facts import accepted_facts, minute_groups, unstorable_groups, with_minute
 from spikesieve.operators.reach import affected_minutes
 from spikesieve.plans.backfill import backfill
 from spikesieve.plans.fact_load import load_facts
+from spikesieve.schemas import SERIES_MINUTE
 from spikesieve.sources.fact_table import FactTable
 from spikesieve.sources.landing_log import LandingLog
 from tests.builders import at, fact, log, logs_frame, readings_frame, series
@@ -89,6 +90,19 @@ def test_new_readings_reach_only_nearby_minutes(spark):
     assert sorted(row.window_timestamp.minute for row in minutes if not row.stale) == [7, 8, 13]
 
 
+def test_a_recomputation_opens_only_the_batches_and_dates_it_needs(spark, tmp_path):
+    landing = LandingLog(spark, str(tmp_path))
+    wanted = log(60)
+    landing.write(logs_frame(spark, [log(0), log(60, channel_id="C2")]), 0)
+    landing.write(logs_frame(spark, [wanted, log(120), log(DAY)]), 1)
+
+    minutes = with_minute(readings_frame(spark, [wanted])).select(*SERIES_MINUTE)
+    found = landing.readings_in(minutes)
+
+    assert [row.log_id for row in found.collect()] == [wanted["log_id"]]
+    assert all("batch_id=1/measured_date=2026-03-28" in path for path in found.inputFiles())
+
+
 def test_backfill_changes_flags_days_away_and_survives_a_stop(spark, tmp_path, monkeypatch):
     landing, table = LandingLog(spark, f"{tmp_path}/landing"), FactTable(spark, f"{tmp_path}/facts")
 

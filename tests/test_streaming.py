@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result whatever the batches, the order and the point of a stop."""
 
 import json
+from math import nan
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,6 +74,16 @@ def test_resend_filter_resumes(spark, odd_dir, tmp_path):
     assert_same_rows(job.result(), run_sql(equivalent_sql("stream_resend_dedup"), odd_dir))
 
 
+def test_copies_of_odd_rows_are_dropped_batches_later(spark, tmp_path):
+    job = ResendFilter(spark, str(tmp_path))
+    odd = [{"voltage": nan}, {"timestamp_text": None, "voltage": nan}, {"machine_id": None}]
+    first = [log(**changes) for changes in odd] + [log(timestamp_text="", voltage=0.0)]
+    again = [log(**changes) for changes in odd] + [log(timestamp_text="", voltage=-0.0)]
+    for batch_id, rows in enumerate([first, [log(3600)], again]):
+        job.write_batch(job.transform(logs_frame(spark, rows)), batch_id)
+    assert sorted(row.batch_id for row in job.measurements.read().collect()) == [0, 0, 0, 0, 1]
+
+
 def test_key_figures_resume(spark, odd_dir, tmp_path):
     job = KeyFigureUpdater(spark, f"{tmp_path}/job", views_of(spark, odd_dir))
     assert {row.fact_rows for row in job.result().collect()} == {0}
