@@ -27,15 +27,16 @@ from spikesieve.streaming.facts import AlertOutbox, FactUpdater, KeyFigureUpdate
 from spikesieve.streaming.flags import ReadingFlagger
 from spikesieve.streaming.landing import CsvLanding, ResendFilter
 from spikesieve.streaming.monitors import ChannelSessions, MinuteSignals, SuspectEscalation
+from spikesieve.streaming.replay import REPLAY_BATCHES, replay
 
 logger = logging.getLogger(__name__)
 
 _LOG_STREAMS = {
-    "resends": ResendFilter,
+    "resends": lambda spark, folder, _: ResendFilter(spark, folder),
     "flags": ReadingFlagger,
     "facts": FactUpdater,
     "signals": MinuteSignals,
-    "sessions": ChannelSessions,
+    "sessions": lambda spark, folder, _: ChannelSessions(spark, folder),
     "escalations": SuspectEscalation,
 }
 _SHOWN_ROWS = 50
@@ -148,13 +149,28 @@ def stream_logs(
     job: str,
     source: str,
     target: str,
+    rules: FlagRules,
     every: str | None = None,
     files_per_batch: int = _FILES_PER_BATCH,
 ) -> None:
     """Run a streaming job on the Parquet files of numbered logs that arrive in a folder."""
     require_apart(spark, source, target)
     logs = stream_table(spark, source, LOG_SCHEMA, files_per_batch)
-    _LOG_STREAMS[job](spark, target).start(logs, every).awaitTermination()
+    _LOG_STREAMS[job](spark, target, rules).start(logs, every).awaitTermination()
+
+
+def replay_logs(
+    spark: SparkSession,
+    job: str,
+    landing: str,
+    target: str,
+    rules: FlagRules,
+    batches: int = REPLAY_BATCHES,
+) -> DataFrame:
+    """Try a streaming job on a stored table of numbered logs, in their order of arrival."""
+    require_apart(spark, landing, target)
+    logs = read_landing(spark, landing)
+    return replay(_LOG_STREAMS[job](spark, target, rules), logs, "received_at", batches)
 
 
 def stream_facts(
@@ -204,6 +220,7 @@ _COMMANDS = (
     snapshot,
     stream_csv,
     stream_logs,
+    replay_logs,
     stream_facts,
     query,
 )

@@ -16,7 +16,7 @@ def unlanded_logs(batch: DataFrame, landed: DataFrame) -> DataFrame:
     The landed ids are first narrowed to those of the batch, so a small batch needs no shuffle of
     the landing table.
     """
-    known = landed.select("log_id").join(batch.select("log_id"), "log_id", "semi")
+    known = landed.select("log_id").join(batch.select("log_id").distinct(), "log_id", "semi")
     return batch.dropDuplicates(["log_id"]).join(known, "log_id", "anti")
 
 

@@ -29,7 +29,8 @@ def rebuilt_groups(
         minutes = replace_table(affected_minutes(census, touched, rules.preceding_rows), folder)
         flagged = flag_readings(landing.readings_in(minutes), rules)
         # Keys end in their minute, so only a group of the same minute can share one.
-        contemporaries = census.join(minutes.select("window_timestamp"), "window_timestamp", "semi")
+        times = minutes.select("window_timestamp").distinct()
+        contemporaries = census.join(times, "window_timestamp", "semi")
         yield validate_groups(downsample(flagged.where("stale"), rules.version), contemporaries)
 
 

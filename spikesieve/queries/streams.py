@@ -29,55 +29,46 @@ def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop retries and re-sent rows from the stream of landed and late logs."""
     job = ResendFilter(spark, scratch_folder(spark, "resend-filter"))
     logs = logs_of(spark, data_dir).unionByName(read_table(spark, data_dir, LATE_LOGS))
-    replay(job, logs, "received_at")
-    return job.result()
+    return replay(job, logs, "received_at")
 
 
 def stream_reading_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings as they arrive, waiting ten minutes for stragglers."""
     job = ReadingFlagger(spark, scratch_folder(spark, "flagger"))
-    replay(job, logs_of(spark, data_dir), "received_at")
-    job.finish()
-    return job.result()
+    return replay(job, logs_of(spark, data_dir), "received_at")
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the minute fact table current from the log stream, late rows included."""
     job = FactUpdater(spark, scratch_folder(spark, "fact-updater"))
-    replay(job, logs_of(spark, data_dir), "received_at")
-    return job.result().drop("updated_at")
+    return replay(job, logs_of(spark, data_dir), "received_at").drop("updated_at")
 
 
 def stream_minute_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor signal quality live, per channel and minute."""
     job = MinuteSignals(spark, scratch_folder(spark, "minute-signals"))
-    replay(job, logs_of(spark, data_dir), "received_at")
-    return job.result()
+    return replay(job, logs_of(spark, data_dir), "received_at")
 
 
 def stream_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the test runs of each channel live, split by pauses of over thirty seconds."""
     job = ChannelSessions(spark, scratch_folder(spark, "sessions"))
-    replay(job, logs_of(spark, data_dir), "received_at")
-    return job.result()
+    return replay(job, logs_of(spark, data_dir), "received_at")
 
 
 def stream_suspect_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escalate suspect readings live when their channel breaks the limit within a minute."""
     job = SuspectEscalation(spark, scratch_folder(spark, "escalation"))
-    replay(job, logs_of(spark, data_dir), "received_at")
-    return job.result()
+    return replay(job, logs_of(spark, data_dir), "received_at")
 
 
 def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each flagged fact once to the alert outbox and once to the review queue."""
     job = AlertOutbox(spark, scratch_folder(spark, "outbox"))
-    replay(job, facts_of(spark, data_dir), "updated_at")
-    return job.result()
+    return replay(job, facts_of(spark, data_dir), "updated_at")
 
 
 def stream_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the key figures of each saved view as facts arrive."""
     job = KeyFigureUpdater(spark, scratch_folder(spark, "key-figures"), views_of(spark, data_dir))
-    replay(job, facts_of(spark, data_dir), "updated_at")
-    return job.result()
+    return replay(job, facts_of(spark, data_dir), "updated_at")

@@ -32,6 +32,9 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date with one batch."""
 
+    def finish(self) -> None:
+        """Deliver what the job still holds back when its input has ended. Most hold nothing."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """Return the outcome of all batches so far, from the written tables."""

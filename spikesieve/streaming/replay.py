@@ -16,12 +16,16 @@ from spikesieve.streaming.job import StreamJob
 REPLAY_BATCHES = 3
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES) -> None:
-    """Feed all rows, unchanged, to a job in the order of the time column ``arrival``.
+def replay(
+    job: StreamJob, rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Feed all rows, unchanged, to a job in the order of their ``arrival``; return its result.
 
     The span of arrival times is divided into equal parts. Each part appears as files in the folder
     that the job watches, and the job resumes from its checkpoint to take it in as one batch.
     """
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
     spark = rows.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
     second = time_cell(F.col(arrival), timedelta(seconds=1))
@@ -39,3 +43,5 @@ def replay(job: StreamJob, rows: DataFrame, arrival: str, batches: int = REPLAY_
             with default_settings(spark, partitions):
                 query = job.start(stream)
             query.awaitTermination()
+    job.finish()
+    return job.result()

@@ -36,6 +36,10 @@ def test_rule_options(spark, command, delivery, tmp_path):
     stored = FactTable(spark, f"{tmp_path}/facts").read().first()
     assert (stored.is_noise_intercepted, stored.data_version) == (0, "v2")
 
+    command("recompute --landing @landing --target @trial --quarantine @bad --preceding-rows 5")
+    trial = spark.read.parquet(f"{tmp_path}/trial").first()
+    assert (trial.is_noise_intercepted, trial.old_noise) == (0, 1)
+
 
 def test_a_missing_source_fails_before_any_write(command, tmp_path, caplog):
     assert command("run --source @in --landing @landing --facts @facts --quarantine @bad") == 1
@@ -49,6 +53,10 @@ def test_commands_on_an_adopted_fact_table(command, odd_dir, capsys):
     assert "|12|0|0|0|0.0|0|0|0|" in capsys.readouterr().out.replace(" ", "")
     command("lookup --facts @facts --machine FLAT --start 2026-03-28 --end 2026-03-28T10:03")
     assert capsys.readouterr().out.count("FLAT") == 3
+    command(f"refresh --facts @facts --views {table_path(odd_dir, VIEWS)} --target @dashboard")
+    assert "noise_rate_pct" in capsys.readouterr().out
+    command("snapshot --facts @facts --target @snapshot")
+    assert "2026-03-28" in capsys.readouterr().out
 
 
 def test_streams_work_off_what_has_arrived(spark, command, delivery, odd_dir, tmp_path):
@@ -64,6 +72,18 @@ def test_streams_work_off_what_has_arrived(spark, command, delivery, odd_dir, tm
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in tables} == tables
 
 
+def test_jobs_on_numbered_logs(spark, command, tmp_path, capsys):
+    pq.write_to_dataset(arrow_table(series([5.0, 7.0]), LOG_SCHEMA), tmp_path / "logs")
+
+    command("backfill --batch @logs --landing-log @landing --facts @facts --quarantine @bad")
+    command("export-logs --landing @landing --target @export")
+    command("replay-logs --job signals --landing @landing --target @live --voltage-limit 6")
+
+    assert "|M1|C1|2026-03-2810:00:00|2|0|1|0|6.0|7.0|" in capsys.readouterr().out.replace(" ", "")
+    assert FactTable(spark, f"{tmp_path}/facts").read().first().avg_voltage == 6
+    assert spark.read.csv(f"{tmp_path}/export", header=True).count() == 2
+
+
 def test_a_query_by_name(spark, command, odd_dir, tmp_path):
     assert command(f"query --name raw_head --data {odd_dir} --output @head") == 0
     assert spark.read.parquet(f"{tmp_path}/head").count() == 10

@@ -1,16 +1,19 @@
 """Streaming jobs give the batch result whatever the batches, the order and the point of a stop."""
 
 import json
+import random
 from math import nan
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from spikesieve.operators.facts import accepted_facts, minute_groups
+from spikesieve.operators.scoring import flag_readings
 from spikesieve.queries.catalogue import equivalent_sql
 from spikesieve.queries.inputs import delivery_of, facts_of, logs_of, views_of
 from spikesieve.queries.streams import stream_alert_outbox
-from spikesieve.schemas import FACT_SCHEMA
+from spikesieve.schemas import FACT_SCHEMA, FLAGS
 from spikesieve.sources.batch_log import BatchLog
 from spikesieve.sources.csv_files import stream_lines
 from spikesieve.sources.tables import LATE_LOGS, read_table, stream_table
@@ -18,7 +21,8 @@ from spikesieve.streaming.facts import AlertOutbox, FactUpdater, KeyFigureUpdate
 from spikesieve.streaming.flags import ReadingFlagger
 from spikesieve.streaming.landing import CsvLanding, ResendFilter
 from spikesieve.streaming.monitors import ChannelSessions, MinuteSignals, SuspectEscalation
-from tests.builders import at, fact, facts_frame, log, logs_frame, series, suspect
+from spikesieve.streaming.replay import replay
+from tests.builders import at, fact, facts_frame, log, logs_frame, readings_frame, series, suspect
 from tests.comparison import assert_same_rows, run_sql
 
 MESSAGES_SQL = """
@@ -67,6 +71,40 @@ def test_log_jobs_resume_in_any_order(spark, odd_dir, tmp_path, kind, query):
     assert_same_rows(job.result().drop("updated_at"), run_sql(equivalent_sql(query), odd_dir))
 
 
+def sparse_spiky_logs() -> list[dict]:
+    """Many channels with few readings a minute, so that frames reach over many minutes."""
+    chance = random.Random(11)
+    rows = []
+    for channel in range(150):
+        seconds = 0
+        for _ in range(60):
+            seconds += chance.choice([0, 5, 40, 70, 300])
+            voltage = chance.choice([5.0] * 20 + [9.0, 9.0, 7.0, None])
+            arrival = at(seconds + chance.choice([-5, 0, 0, 200, 600]))
+            rows.append(log(seconds, channel_id=str(channel), voltage=voltage, received_at=arrival))
+    return rows
+
+
+def test_scattered_late_readings_give_the_facts_of_a_full_build(spark, tmp_path):
+    rows = sparse_spiky_logs()
+    random.Random(12).shuffle(rows)
+    job = FactUpdater(spark, str(tmp_path))
+    for batch_id, batch in enumerate([rows[300:], rows[:300]]):
+        job.write_batch(logs_frame(spark, batch), batch_id)
+
+    assert job.result().select("updated_at").distinct().count() == 2
+    expected = accepted_facts(minute_groups(readings_frame(spark, rows)))
+    assert_same_rows(job.result().drop("updated_at"), expected)
+
+
+def test_flags_survive_batches_shorter_than_a_frame(spark, tmp_path):
+    rows = sparse_spiky_logs()
+    job = ReadingFlagger(spark, str(tmp_path))
+    streamed = replay(job, logs_frame(spark, rows), "received_at", batches=9)
+    expected = flag_readings(readings_frame(spark, rows))
+    assert_same_rows(streamed.select("log_id", *FLAGS), expected.select("log_id", *FLAGS))
+
+
 def test_resend_filter_resumes(spark, odd_dir, tmp_path):
     job = ResendFilter(spark, f"{tmp_path}/job")
     logs = logs_of(spark, odd_dir).union(read_table(spark, odd_dir, LATE_LOGS))
