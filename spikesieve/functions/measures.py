@@ -49,7 +49,7 @@ def rounded_ratio(amount: Column, count: Column, scale: int) -> Column:
     """
     halves = whole_quotient(F.abs(amount), F.lit(Decimal(5).scaleb(-scale - 1)))
     units = whole_quotient(halves + count, count * 2)
-    return F.when(count > 0, F.when(amount < 0, -units).otherwise(units) / 10**scale)
+    return F.when(count > 0, F.signum(amount) * units / 10**scale)
 
 
 def decimal_mean(name: str) -> Column:
