@@ -5,49 +5,50 @@ Components in MapReduce and Beyond" (2014). The number of edges never grows, and
 passes grows only logarithmically with the length of a chain.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikesieve.scratch import materialize
+from spikesieve.operators.joins import join_summary
+from spikesieve.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to ``component``, the smallest node that it is connected to.
 
-    ``edges`` has two columns of nodes. The smallest node of a component gets no row of its own.
+    ``edges`` has two columns of nodes; an edge with a null end links nothing. The smallest node of
+    a component gets no row of its own.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct(), "links")
-    while True:
-        seen = Observation()
-        moved = _small_star(_large_star(links)).observe(seen, F.count_if("moved").alias("links"))
-        links = materialize(moved.drop("moved"), "links")
-        if not seen.get["links"]:
-            return links.toDF("node", "component")
+    work, passes = Workspace(edges.sparkSession, "components"), 0
+    links = work.table(links.where(F.col("high") != F.col("low")).distinct(), "pass-0")
+    while not _only_stars(links):
+        links = work.table(_small_star(_large_star(links)), f"pass-{passes + 1}")
+        work.drop(f"pass-{passes}")
+        passes += 1
+    return links.toDF("node", "component")
 
 
-def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+def _only_stars(links: DataFrame) -> bool:
+    """Tell whether every node that has a lower neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    return not nodes.where((F.col("is_high") == 1) & (F.col("links") > 1)).count()
+
+
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return join_summary(links, lowest, end, how="left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the higher neighbours of each node over to its lowest neighbour."""
-    return links.join(_lowest_neighbours(links, "low"), "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
-    )
+    handed = _with_lowest_neighbour(links, "low")
+    return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand the other lower neighbours of each node over to its lowest neighbour."""
-    stays = F.col("low") == F.col("lowest")
-    return (
-        links.join(_lowest_neighbours(links, "high"), "high")
-        .select(
-            F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("lowest").alias("low"),
-            (F.col("moved") | ~stays).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    handed = _with_lowest_neighbour(links, "high")
+    return handed.select(high.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -9,12 +9,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spikesieve.session import settings
 from spikesieve.sources.files import WorkFolder
-from spikesieve.sources.tables import replace_table
+from spikesieve.sources.tables import read_folders
 
 SMALL_INPUT_SETTING = "spark.spikesieve.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
+# Once a table is written, nothing needs the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _new_folder(spark: SparkSession, label: str) -> WorkFolder:
     context = spark.sparkContext
@@ -44,9 +48,34 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
+class Workspace:
+    """Named scratch tables. They go with the application, or at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = _new_folder(spark, label)
+        self._folder.remove_on_exit()
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows under a new name and read them back, which cuts their lineage."""
+        path = f"{self._folder.path}/{name}"
+        with settings(rows.sparkSession, _FREE_SHUFFLES):
+            rows.write.parquet(path)
+        return read_folders(rows.sparkSession, rows.schema, [path])
+
+    def drop(self, name: str) -> None:
+        """Free a table that is no longer needed."""
+        self._folder.remove(name)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a scratch table and read them back, which cuts their lineage."""
-    return replace_table(rows, scratch_folder(rows.sparkSession, label))
+    """Write rows to a scratch table that lasts as long as the application, and read them back."""
+    return Workspace(rows.sparkSession, label).table(rows, "rows")
 
 
 def input_bytes(rows: DataFrame) -> int:
