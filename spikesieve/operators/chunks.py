@@ -20,7 +20,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikesieve.scratch import is_small
+from spikesieve.operators.positions import with_position
+from spikesieve.scratch import Workspace, is_small
 from spikesieve.session import cached
 
 MIN_CHUNK_SETTING = "spark.spikesieve.minChunkRows"
@@ -148,7 +149,7 @@ class SeriesChunks:
         # revealed the size of the input. That takes a single scan.
         draw = F.xxhash64(*self.keys, self.order[-1])
         candidates = rows.select(*self.keys, *self.order).where(F.pmod(draw, F.lit(stride)) == 0)
-        with cached(candidates):
+        with cached(candidates), Workspace(spark, "marks") as work:
             mark_count = candidates.count()
             if mark_count <= spacing:
                 return None, 0
@@ -157,29 +158,36 @@ class SeriesChunks:
             if (thinning := chunk_rows // min_rows) > 1:
                 marks = candidates.where(F.pmod(draw, F.lit(stride * thinning)) == 0)
                 mark_count = marks.count()
-            cuts = self._cuts_among(marks, max(spacing, ceil(mark_count / MAX_CUTS)))
+            cuts = self._cuts_among(marks, max(spacing, ceil(mark_count / MAX_CUTS)), work)
             # At most MAX_CUTS. Fixing them here gives every later pass and retry the same chunks.
             fixed = cuts.toArrow()
         if fixed.num_rows == 0:
             return None, 0
         return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_starts"]))
 
-    def _cuts_among(self, marks: DataFrame, spacing: int) -> DataFrame:
-        """Cut at every ``spacing``-th mark, noting where the context on either side ends."""
-        in_series = Window.partitionBy(*self.keys).orderBy(*self.order)
-        place = F.struct(*self.order)
-        cut = F.struct(
-            place.alias("_starts"),
-            F.lag(place, self._before).over(in_series).alias("_since"),
-            F.lead(place, self._after - 1).over(in_series).alias("_until"),
-        )
-        position = F.row_number().over(in_series) - 1
-        is_cut = (position > 0) & (position % spacing == 0)
+    def _cuts_among(self, marks: DataFrame, spacing: int, work: Workspace) -> DataFrame:
+        """Cut at every ``spacing``-th mark, noting where the context on either side ends.
+
+        Marks are numbered across all series by a range sort. A cut stands if all marks that it
+        needs, and the one a whole chunk before it, belong to the same series.
+        """
+        offsets = {
+            "_previous": -spacing,
+            "_since": -self._before,
+            "_starts": 0,
+            "_until": self._after - 1,
+        }
+        offset, place = F.col("_offset"), F.struct(*self.order)
         return (
-            marks.select(*self.keys, cut.alias("cut"), is_cut.alias("is_cut"))
-            .where(F.col("is_cut") & F.col("cut._until").isNotNull())
+            with_position(marks, "mark_no", work, *self.keys, *self.order)
+            .withColumn("_offset", F.explode(F.lit(sorted(set(offsets.values())))))
+            .withColumn("_cut_no", F.col("mark_no") - offset)
+            .where(F.col("_cut_no") % spacing == 0)
+            .groupBy(*self.keys, "_cut_no")
+            .agg(*(F.max(F.when(offset == n, place)).alias(name) for name, n in offsets.items()))
+            .dropna(subset=list(offsets))
             .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+            .agg(F.sort_array(F.collect_list(F.struct(*offsets))).alias("cuts"))
             .select(*self.keys, "cuts._starts", "cuts._since", "cuts._until")
         )
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from spikesieve.operators import chunks as chunking
 from spikesieve.operators.chunks import CHUNK, MIN_CHUNK_SETTING, SeriesChunks, with_running_sums
+from spikesieve.operators.positions import with_position
+from spikesieve.scratch import Workspace
 from spikesieve.session import settings
 from tests.comparison import assert_same_rows
 
@@ -91,3 +93,11 @@ def test_the_plan_stays_small_with_tens_of_thousands_of_cuts(spark, tiny_chunks,
 def test_short_series_are_left_whole(spark, tiny_chunks):
     rows = spark.range(100).withColumn("key", F.col("id"))
     assert not SeriesChunks(rows, ["key"], ["id"]).is_cut
+
+
+def test_positions_run_on_across_partitions(spark):
+    apart = settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with apart, Workspace(spark, "numbers") as work:
+        numbered = with_position(spark.range(1000), "place", work, F.desc("id"))
+        assert len(numbered.inputFiles()) > 1
+        assert_same_rows(numbered, [(n, 999 - n) for n in range(1000)])
