@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikesieve.functions.columns import total
-from spikesieve.llm.frames import spare_name, uniform_hash, with_position
-from spikesieve.scratch import materialize
+from spikesieve.llm.frames import spare_name, uniform_hash
+from spikesieve.operators.positions import with_position
+from spikesieve.scratch import Workspace
 
 
 @dataclass(frozen=True)
@@ -87,11 +88,11 @@ def mix_sources(
 
 
 def _with_weights(sizes: DataFrame, weights: Mapping | Sequence) -> DataFrame:
-    source = F.col("source")
+    source, work = F.col("source"), Workspace(sizes.sparkSession, "sources")
     if isinstance(weights, Mapping):
         named = (F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items())
-        return materialize(sizes, "sources").withColumn("weight", F.coalesce(*named, F.lit(0.0)))
-    numbered = with_position(sizes, "position", source.asc_nulls_last())
+        return work.table(sizes, "sizes").withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    numbered = with_position(sizes, "position", work, source.asc_nulls_last())
     turn = (F.col("position") % len(weights)).cast("int")
     return numbered.withColumn("weight", F.lit([float(value) for value in weights])[turn])
 

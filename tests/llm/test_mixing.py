@@ -9,10 +9,8 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from spikesieve.llm.frames import with_position
 from spikesieve.llm.mixing import Recipe, mix_sources, plan_mix
 from spikesieve.llm.queries import source_mix
-from spikesieve.session import settings
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "doc_id long, text string, source string"
@@ -69,12 +67,6 @@ def test_a_hot_source_is_thinned_and_a_rare_one_repeated_in_any_layout(spark):
     assert again["copies"].tolist() == planned["copies"].tolist()
 
 
-def test_positions_run_on_across_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = with_position(spark.range(1000), "place", F.col("id").desc()).collect()
-    assert sorted(map(tuple, numbered)) == [(n, 999 - n) for n in range(1000)]
-
-
 @pytest.mark.parametrize("wrong", [{"weights": ()}, {"weights": {"a": -1}}, {"volume": math.nan}])
 def test_impossible_recipes_are_refused(wrong):
     with pytest.raises(ValueError):
