@@ -1,6 +1,6 @@
 """Charts with memory, which notice small lasting shifts that no single reading would reveal."""
 
-from collections import deque
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
 from spikesieve.functions.measures import thousandths
+from spikesieve.operators.jumps import ends_of_ways, way_from
 from spikesieve.operators.recurrence import Recurrence, run_recurrence
 from spikesieve.operators.scoring import chunk_readings, with_flags
 from spikesieve.rules import NOMINAL_VOLTAGE, STANDARD_RULES, FlagRules
 from spikesieve.schemas import READING_IDENTITY, schema_of
 
-# An instrument's overload code, such as 9.9e37 volts, saturates here so that sums fit 64 bits.
-_MAX_MILLIVOLTS = 1e11
-
 
 def smooth_voltages(
     readings: DataFrame,
@@ -44,23 +42,30 @@ def shift_alarms(
     """List the alarms of a two-sided cumulative sum chart that leaves noise out.
 
     What lies more than ``slack_mv`` above or below the nominal voltage is summed, and a sum above
-    ``limit_mv`` raises an alarm and restarts the chart.
+    ``limit_mv`` raises an alarm and restarts the chart. ``sum_mv`` is null if it exceeds 64 bits,
+    as after an instrument's overload code of 9.9e37 volts; the alarm is listed all the same.
     """
     chart = CumulativeSums(round(NOMINAL_VOLTAGE * 1000), slack_mv, limit_mv)
-    direction = F.when(F.col("upwards"), "up").otherwise("down")
-    return _follow(readings, rules, thousandths(F.col("voltage")), chart).select(
-        *READING_IDENTITY, "alarm_no", direction.alias("direction"), "sum_mv"
+    voltage = F.col("voltage")
+    excess = F.abs(voltage.try_cast("decimal(24,3)") * 1000 - chart.target) - slack_mv
+    return _follow(readings, rules, thousandths(voltage), chart, "voltage").select(
+        *READING_IDENTITY,
+        "alarm_no",
+        F.when(F.col("upwards"), "up").otherwise("down").alias("direction"),
+        (F.col("sum_before") + excess).try_cast("long").alias("sum_mv"),
     )
 
 
-def _follow(readings: DataFrame, rules: FlagRules, value: Column, chart: Recurrence) -> DataFrame:
+def _follow(
+    readings: DataFrame, rules: FlagRules, value: Column, chart: Recurrence, *kept: str
+) -> DataFrame:
     chunks = chunk_readings(readings, rules.preceding_rows, 1)
     without_noise = F.when(F.col("is_noise") == 0, value)
-    return run_recurrence(chunks, with_flags(chunks, rules), without_noise, chart)
+    return run_recurrence(chunks, with_flags(chunks, rules), without_noise, chart, kept)
 
 
 class WeightedMean(Recurrence):
-    """An exponentially weighted mean. A chunk scales the mean before it and adds its own part."""
+    """An exponentially weighted mean. A stretch scales the mean before it and adds its own part."""
 
     output_schema = schema_of(smoothed=DoubleType())
 
@@ -68,101 +73,131 @@ class WeightedMean(Recurrence):
         self.weight = weight
         self.initial_state = start
 
-    def run(self, values: np.ndarray, state: float) -> tuple[np.ndarray, list[np.ndarray]]:
-        means = pd.Series(np.append(state, values)).ewm(alpha=self.weight, adjust=False).mean()
-        return np.arange(len(values)), [means.to_numpy()[1:]]
+    def run(self, values: np.ndarray, state: float) -> tuple[np.ndarray, list[np.ndarray], float]:
+        weighted = pd.Series(np.append(state, values)).ewm(alpha=self.weight, adjust=False)
+        means = weighted.mean().to_numpy()
+        return np.arange(len(values)), [means[1:]], means[-1]
 
     def summarise(self, values: np.ndarray) -> tuple[float, float]:
         decays = (1 - self.weight) ** np.arange(len(values), -1, -1)
         return decays[0], self.weight * np.sum(decays[1:] * values)
 
+    def combine(self, first: tuple, second: tuple) -> tuple[float, float]:
+        return first[0] * second[0], self.advance(second, first[1])
+
     def advance(self, summary: tuple[float, float], state: float) -> float:
         decay, own_part = summary
         return decay * state + own_part
 
 
-class CumulativeSums(Recurrence):
-    """Two cumulative sums that restart after each alarm. The state is (high, low, alarms so far).
+class _Stretch(NamedTuple):
+    """What some values do to the state of a cumulative sum chart.
+
+    The entry state decides only where the first alarm falls; from there on the stretch runs the
+    same for all. It falls where it would from zero, or earlier where a running total sets a new
+    record, which happens at most ``limit`` times per side.
 
-    The entry state decides only where a chunk's first alarm falls; from there on the chunk runs
-    the same for all. It can fall where it would from zero, or earlier where a running total sets a
-    new record, which happens at most ``limit`` times per side. The summary lists those places with
-    the state in which the chunk then ends.
+    Attributes:
+        records: The highest running totals of both sides, at each place where one of them rises.
+        endings: The final state if the first alarm falls at that place, and last if at none.
+        totals: The sums of all steps of both sides.
     """
 
+    records: np.ndarray
+    endings: np.ndarray
+    totals: np.ndarray
+
+
+class CumulativeSums(Recurrence):
+    """Two cumulative sums that restart after each alarm. The state is (high, low, alarms)."""
+
     initial_state = (0, 0, 0)
-    output_schema = schema_of(alarm_no=LongType(), upwards=BooleanType(), sum_mv=LongType())
+    output_schema = schema_of(alarm_no=LongType(), upwards=BooleanType(), sum_before=LongType())
 
     def __init__(self, target: int, slack: int, limit: int) -> None:
         self.target = target
         self.slack = slack
         self.limit = limit
 
-    def _steps(self, values: np.ndarray) -> np.ndarray:
-        """What each value adds to the high sum (first row) and to the low sum (second row)."""
-        offsets = np.clip(values, -_MAX_MILLIVOLTS, _MAX_MILLIVOLTS).astype(np.int64) - self.target
-        return np.stack([offsets, -offsets]) - self.slack
-
-    def run(self, values: np.ndarray, state: tuple) -> tuple[np.ndarray, list[np.ndarray]]:
-        high, low, count = map(int, state)
-        alarms = []
-        for position, (up, down) in enumerate(zip(*self._steps(values).tolist())):
-            high, low = max(0, high + up), max(0, low + down)
-            if high > self.limit or low > self.limit:
-                count += 1
-                alarms.append((position, count, high > low, max(high, low)))
-                high = low = 0
-        positions, numbers, upwards, sums = np.array(alarms, np.int64).reshape(-1, 4).T
-        return positions, [numbers, upwards.astype(bool), sums]
-
-    def summarise(self, values: np.ndarray) -> dict[str, np.ndarray]:
-        totals = np.pad(np.cumsum(self._steps(values), axis=1), ((0, 0), (1, 0)))
-        next_alarm = np.minimum(*(_next_excess(side.tolist(), self.limit) for side in totals))
-        last_restart, further_alarms = _follow_to_end(next_alarm)
-        lowest_ahead = np.minimum.accumulate(totals[:, ::-1], axis=1)[:, ::-1]
-        endings = np.vstack([totals[:, -1:] - lowest_ahead[:, last_restart], further_alarms]).T
-
-        records = np.maximum.accumulate(totals[:, : next_alarm[0]], axis=1)
-        early = np.flatnonzero(np.diff(records).any(axis=0)) + 1
-        return {
-            "early_totals": totals.T[early],
-            "early_endings": endings[early] + (0, 0, 1),
-            "ending_from_zero": endings[0],
-            "totals": totals[:, -1],
-        }
-
-    def advance(self, summary: dict[str, np.ndarray], state: tuple) -> tuple:
+    def run(self, values: np.ndarray, state: tuple) -> tuple[np.ndarray, list[np.ndarray], tuple]:
         *sums, count = state
-        early = np.flatnonzero((summary["early_totals"] + sums > self.limit).any(axis=1))
-        ending = summary["early_endings"][early[0]] if len(early) else summary["ending_from_zero"]
-        high, low, alarms = ending
-        if alarms == 0:
-            high, low = np.maximum((high, low), summary["totals"] + sums)
-        return high, low, count + alarms
-
-
-def _next_excess(totals: list[int], limit: int) -> np.ndarray:
-    """For a restart at each place, find where the totals first rise above their low by ``limit``.
-
-    The result is ``len(totals)`` where they never do.
+        # The entry sums act as a first step from a restart.
+        totals = np.vstack([np.negative(sums), self._totals(values)])
+        restarts = way_from(0, self._next_alarms(totals))
+        alarms, lows = restarts[1:], np.minimum.reduceat(totals, restarts)
+        upwards = totals[alarms, 0] - lows[:-1, 0] > self.limit
+        before = np.where(upwards, *(totals[alarms - 1] - lows[:-1]).T)
+        outputs = [count + np.arange(1, len(restarts)), upwards, before]
+        return alarms - 2, outputs, (*(totals[-1] - lows[-1]), count + len(alarms))
+
+    def summarise(self, values: np.ndarray) -> _Stretch:
+        totals = self._totals(values)
+        next_alarms = self._next_alarms(totals)
+        last_restarts, further_alarms = ends_of_ways(next_alarms)
+        lowest_ahead = np.minimum.accumulate(totals[::-1])[::-1]
+        endings = np.column_stack([totals[-1] - lowest_ahead[last_restarts], further_alarms])
+        early = slice(1, next_alarms[0])
+        endings = np.vstack([endings[early] + (0, 0, 1), endings[0]])
+        return _stretch(totals[early], endings, totals[-1])
+
+    def combine(self, first: _Stretch, second: _Stretch) -> _Stretch:
+        *sums, alarms = first.endings[-1]
+        still_early = 0 if alarms else self._first_alarms(second, np.array([sums]))[0]
+        onward = self._advance_all(second, first.endings)
+        return _stretch(
+            np.vstack([first.records, first.totals + second.records[:still_early]]),
+            np.vstack([onward[:-1], second.endings[:still_early], onward[-1]]),
+            first.totals + second.totals,
+        )
+
+    def advance(self, summary: tuple, state: tuple) -> tuple:
+        return tuple(self._advance_all(_Stretch(*summary), np.array([state]))[0].tolist())
+
+    def _advance_all(self, stretch: _Stretch, states: np.ndarray) -> np.ndarray:
+        endings = stretch.endings[self._first_alarms(stretch, states)]
+        undisturbed = np.maximum(endings[:, :2], stretch.totals + states[:, :2])
+        sums = np.where(endings[:, 2:] == 0, undisturbed, endings[:, :2])
+        return np.column_stack([sums, states[:, 2] + endings[:, 2]])
+
+    def _first_alarms(self, stretch: _Stretch, states: np.ndarray) -> np.ndarray:
+        room = self.limit - states
+        sides = (np.searchsorted(stretch.records[:, n], room[:, n], "right") for n in (0, 1))
+        return np.minimum(*sides)
+
+    def _totals(self, values: np.ndarray) -> np.ndarray:
+        """Running totals from 0 of what is added to the high and to the low sum.
+
+        All steps that exceed the limit by themselves act alike, so they are capped just above it.
+        """
+        decisive = self.limit + self.slack + 1
+        offsets = np.clip(values - self.target, -decisive, decisive).astype(np.int64)
+        steps = np.column_stack([offsets, -offsets]) - self.slack
+        return np.vstack([(0, 0), steps.cumsum(axis=0)])
+
+    def _next_alarms(self, totals: np.ndarray) -> np.ndarray:
+        """For a restart at each place, find the next alarm, or ``len(totals)`` if there is none."""
+        rises = np.minimum(*(_first_rise(side, self.limit) for side in totals.T))
+        return np.minimum.accumulate(rises[::-1])[::-1]
+
+
+def _stretch(early_totals: np.ndarray, endings: np.ndarray, totals: np.ndarray) -> _Stretch:
+    """Keep those of the early places at which a total sets a record."""
+    records = np.maximum.accumulate(np.maximum(early_totals, 0))
+    rises = np.diff(records, axis=0, prepend=0).any(axis=1)
+    return _Stretch(records[rises], endings[np.append(rises, True)], totals)
+
+
+def _first_rise(totals: np.ndarray, limit: int) -> np.ndarray:
+    """Find for each total the first later one that is higher by more than ``limit``.
+
+    From every place at once, ever shorter spans are skipped as long as their maximum stays low.
     """
-    found = np.full(len(totals), len(totals))
-    lows, unresolved = deque(), 0
-    for place, total in enumerate(totals):
-        while lows and totals[lows[-1]] >= total:
-            lows.pop()
-        lows.append(place)
-        while total - totals[lows[0]] > limit:
-            resolved = lows.popleft() + 1
-            found[unresolved:resolved] = place
-            unresolved = resolved
-    return found
-
-
-def _follow_to_end(next_alarm: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From each place, give the last restart and the number of alarms, by pointer doubling."""
-    alarms = (next_alarm < len(next_alarm)).astype(np.int64)
-    reached = np.where(alarms, next_alarm, np.arange(len(next_alarm)))
-    while alarms[reached].any():
-        alarms, reached = alarms + alarms[reached], reached[reached]
-    return reached, alarms
+    maxima = [np.append(totals, np.iinfo(np.int64).max)]
+    while (span := 1 << (len(maxima) - 1)) <= len(totals):
+        wider = maxima[-1].copy()
+        np.maximum(wider[:-span], maxima[-1][span:], out=wider[:-span])
+        maxima.append(wider)
+    places, ceilings = np.arange(len(totals)), totals + limit
+    for level in reversed(range(len(maxima))):
+        places += (maxima[level][places] <= ceilings) * (1 << level)
+    return places

@@ -3,21 +3,26 @@
 Each step of a recurrence needs the state that the previous one left, which no window function can
 express. Chunks still run in parallel: each first condenses into a small *summary* of what it does
 to any state. A pass over the summaries gives every chunk its true entry state, from which it runs.
+Python sees a chunk only as a stream of Arrow batches.
 """
 
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
+from spikesieve.operators.batches import sorted_groups
 from spikesieve.operators.chunks import CHUNK, OWN, SeriesChunks
-from spikesieve.schemas import extended
+from spikesieve.scratch import materialize
+
+# Null on the rows of a chunk. One further row holds its summary here, and later its entry state.
+_CARRIED = "_carried"
 
 
 class Recurrence(ABC):
@@ -27,80 +32,100 @@ class Recurrence(ABC):
     output_schema: StructType
 
     @abstractmethod
-    def run(self, values: np.ndarray, state: Any) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Return the positions that give output, and their columns of ``output_schema``."""
+    def run(self, values: np.ndarray, state: Any) -> tuple[np.ndarray, list[np.ndarray], Any]:
+        """Return the positions that give output, their output columns, and the state afterwards."""
 
     @abstractmethod
-    def summarise(self, values: np.ndarray) -> Any:
+    def summarise(self, values: np.ndarray) -> tuple:
         """Condense values to something of bounded size that ``advance`` can use in their place."""
 
     @abstractmethod
-    def advance(self, summary: Any, state: Any) -> Any:
-        """Return the state after the summarised values."""
+    def combine(self, first: tuple, second: tuple) -> tuple:
+        """Return the summary of two consecutive stretches."""
+
+    @abstractmethod
+    def advance(self, summary: tuple, state: Any) -> Any:
+        """Return the state after the summarised values. The summary comes as a plain tuple."""
 
 
 def run_recurrence(
-    chunks: SeriesChunks, rows: DataFrame, value: Column, recurrence: Recurrence
+    chunks: SeriesChunks,
+    rows: DataFrame,
+    value: Column,
+    recurrence: Recurrence,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
-    """Run a recurrence over the non-null values of each series.
+    """Run a recurrence over the non-null values of each series. ``rows`` are computed once.
 
     Args:
         rows: ``chunks.rows``, with any further columns that ``value`` needs.
 
     Returns:
-        The key and order columns of each row that gives output, and that output.
+        The key, order and ``kept`` columns of each row that gives output, and that output.
     """
-    identity = [*chunks.keys, *chunks.order]
-    ordering = [(name, "ascending") for name in chunks.order]
-    inputs = rows.where(F.col(OWN)).select(*identity, CHUNK, value.alias("value"))
-    schema = StructType(inputs.select(*identity).schema.fields + recurrence.output_schema.fields)
-
-    def run_from(chunk: pa.Table, state: Any) -> pa.Table:
-        chunk = chunk.drop_null().sort_by(ordering)
-        positions, outputs = recurrence.run(chunk["value"].to_numpy(), state)
-        return pa.table([*chunk.select(identity).take(positions).columns, *outputs], schema.names)
-
-    def run_whole(series: pa.Table) -> pa.Table:
-        return run_from(series, recurrence.initial_state)
-
-    def run_chunk(chunk: pa.Table, entry: pa.Table) -> pa.Table:
-        if entry.num_rows == 0:
-            return run_whole(chunk)
-        return run_from(chunk, pickle.loads(entry["carried"][0].as_py()))
-
-    by_chunk = inputs.groupBy(*chunks.chunk_keys)
-    if not chunks.is_cut:
-        return by_chunk.applyInArrow(run_whole, schema)
-    entries = _entry_states(chunks.cut_series_only(inputs), chunks.keys, ordering, recurrence)
-    return by_chunk.cogroup(entries.groupBy(*chunks.chunk_keys)).applyInArrow(run_chunk, schema)
-
-
-def _entry_states(
-    inputs: DataFrame, keys: list[str], ordering: list[tuple[str, str]], recurrence: Recurrence
-) -> DataFrame:
-    """Give each chunk the state that is ``carried`` in from the earlier chunks of its series."""
-    schema = extended(inputs.select(*keys, CHUNK).schema.toNullable(), carried=BinaryType())
-
-    def summarise(chunk: pa.Table) -> pa.Table:
-        summary = recurrence.summarise(chunk.drop_null().sort_by(ordering)["value"].to_numpy())
-        named = chunk.select([*keys, CHUNK]).slice(0, 1)
-        return named.append_column("carried", pa.array([pickle.dumps(summary)]))
-
-    def hand_on(summaries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        series, state = None, None
-        for batch in summaries:
-            entries = []
-            for row in batch.to_pylist():
-                if series != (current := [row[key] for key in keys]):
-                    series, state = current, recurrence.initial_state
-                entries.append(row | {"carried": pickle.dumps(state)})
-                state = recurrence.advance(pickle.loads(row["carried"]), state)
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
-
-    return (
-        inputs.groupBy(*keys, CHUNK)
-        .applyInArrow(summarise, schema)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, CHUNK)
-        .mapInArrow(hand_on, schema)
+    passed, chunk_keys = [*chunks.keys, *chunks.order, *kept], chunks.chunk_keys
+    inputs = (
+        rows.sortWithinPartitions(*chunks.window_keys, *chunks.order)
+        .where(F.col(OWN))
+        .select(*passed, CHUNK, value.alias("value"), F.lit(None).cast("binary").alias(_CARRIED))
     )
+    if chunks.is_cut:
+        stored = materialize(_with_summaries(inputs, chunk_keys, recurrence), "recurrence")
+        is_summary = F.col(_CARRIED).isNotNull()
+        entries = _entry_states(stored.where(is_summary), chunks.keys, recurrence)
+        inputs = stored.where(~is_summary).union(entries).repartition(*chunk_keys)
+        # The entry state has nulls in the order columns, and so comes first in its chunk.
+        inputs = inputs.sortWithinPartitions(F.xxhash64(*chunk_keys), *chunk_keys, *chunks.order)
+    schema = StructType(inputs.select(*passed).schema.fields + recurrence.output_schema.fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in sorted_groups(batches, chunk_keys):
+            state = recurrence.initial_state
+            for piece in pieces:
+                if entry := piece[_CARRIED][0].as_py():
+                    state = pickle.loads(entry)
+                if piece := _with_values(piece):
+                    positions, outputs, state = recurrence.run(piece["value"].to_numpy(), state)
+                    columns = piece.select(passed).take(positions).columns
+                    yield pa.record_batch([*columns, *outputs], schema.names)
+
+    return inputs.mapInArrow(run, schema)
+
+
+def _with_values(piece: pa.RecordBatch) -> pa.RecordBatch:
+    return piece.filter(piece["value"].is_valid())
+
+
+def _with_summaries(inputs: DataFrame, chunk_keys: list[str], recurrence: Recurrence) -> DataFrame:
+    """Pass on the rows that have a value, and after each chunk its summary."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, pieces in sorted_groups(batches, chunk_keys):
+            summary = None
+            for piece in filter(len, map(_with_values, pieces)):
+                own = recurrence.summarise(piece["value"].to_numpy())
+                summary = own if summary is None else recurrence.combine(summary, own)
+                piece = pa.record_batch(piece.columns, piece.column_names)
+                yield piece
+            if summary is not None:
+                row = chunk | {_CARRIED: pickle.dumps(tuple(summary))}
+                yield pa.RecordBatch.from_pylist([row], piece.schema)
+
+    return inputs.mapInArrow(summarise, inputs.schema.toNullable())
+
+
+def _entry_states(summaries: DataFrame, keys: list[str], recurrence: Recurrence) -> DataFrame:
+    """Replace each chunk's summary by the state that the earlier chunks of its series leave."""
+
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in sorted_groups(batches, keys):
+            state = recurrence.initial_state
+            for piece in pieces:
+                entries = []
+                for summary in piece[_CARRIED]:
+                    entries.append(pickle.dumps(state))
+                    state = recurrence.advance(pickle.loads(summary.as_py()), state)
+                yield piece.drop_columns(_CARRIED).append_column(_CARRIED, pa.array(entries))
+
+    in_order = summaries.repartition(*keys).sortWithinPartitions(*keys, CHUNK)
+    return in_order.mapInArrow(hand_on, summaries.schema)

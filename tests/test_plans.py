@@ -31,6 +31,20 @@ def test_flags_take_one_scan_shuffle_sort_and_window(spark, floor_dir, either_la
     assert "Python" not in plan
 
 
+def test_a_recurrence_flags_once(spark, odd_dir, either_layout, monkeypatch):
+    plans = []
+
+    def recorded(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("spikesieve.operators.recurrence.materialize", recorded)
+    plans.append(plan_of(QUERIES["cusum_shifts"](spark, odd_dir)))
+    found = [name for plan in plans for name in operators(plan)]
+    assert found.count("Window") == 1
+    assert not any("Groups" in name for name in found)
+
+
 def test_a_series_filter_passes_the_windows(spark, floor_dir):
     plan = plan_of(flagged_of(spark, floor_dir).where("machine_id = 'M1'"))
     assert "EqualTo(machine_id,M1)" in plan
