@@ -1,90 +1,175 @@
 """Baseline control limits from which the faults themselves have been trimmed.
 
 Each pass removes the voltages beyond the limits of those that remain, until none is left to remove.
-The passes work on counts per distinct voltage. An instrument's resolution keeps these few, so one
-task trims a channel to the end; a channel with more of them is trimmed by one Spark job per pass.
+Passes only eat into the two ends of a channel's distribution, so a channel is condensed to its
+exact sums and its outermost distinct voltages, and trimmed from those. If that uses up an end, the
+channel is condensed again from what is left. All decisions are exact on the decimal forms of the
+voltages, so one that lies right on a limit stays.
 """
 
+import math
+import pickle
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from decimal import MAX_PREC, Decimal, localcontext
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 
-from spikesieve.operators.distributions import describe_values, value_counts
-from spikesieve.schemas import SERIES
+from spikesieve.operators.batches import sorted_groups
+from spikesieve.operators.distributions import value_counts
+from spikesieve.schemas import SERIES, extended
 from spikesieve.scratch import materialize
 
-VALUES_PER_TASK = 200_000
+# The distinct voltages kept of each end. This bounds memory and has no bearing on the result.
+END_VALUES = 4096
 
-_FIGURES = ("rounds", "kept", "removed", "centre", "sigma")
-_RESULT_SCHEMA = (
-    "machine_id string, channel_id string, "
-    "rounds int, kept bigint, removed bigint, centre double, sigma double"
-)
+# Enough to tell apart any two doubles, from the largest down to the smallest.
+_DIGITS = 700
+# What trimming reports: the final figures once it has settled, and else the range that is left.
+_TRIM_COLUMNS = {
+    "settled": BooleanType(),
+    "rounds": IntegerType(),
+    "size": LongType(),
+    "kept": LongType(),
+    "centre": DoubleType(),
+    "sigma": DoubleType(),
+    "low": DoubleType(),
+    "high": DoubleType(),
+}
 
 
 def trimmed_limits(
-    readings: DataFrame, sigmas: float = 3.0, values_per_task: int = VALUES_PER_TASK
+    readings: DataFrame, sigmas: float = 3.0, end_values: int = END_VALUES
 ) -> DataFrame:
     """Give each channel the centre, deviation and limits of its voltages after trimming."""
-    if sigmas < 1:
-        raise ValueError("limits below one sigma could remove every voltage")
-    counts = value_counts(readings, SERIES, ["voltage"])
-    wide = (
-        counts.groupBy(*SERIES)
-        .agg(F.count("*").alias("values"), F.sum("weight").alias("size"))
-        .where(F.col("values") > values_per_task)
+    if sigmas < 1 or end_values < 1:
+        raise ValueError("sigmas and end_values must be at least 1")
+    counts = value_counts(readings, SERIES, ["voltage"]).select(*SERIES, "value", "weight")
+    steps = [materialize(_trim(counts, sigmas, end_values), "trim")]
+    while not (unsettled := steps[-1].where(~F.col("settled"))).isEmpty():
+        left = counts.join(unsettled, list(SERIES)).where("value BETWEEN low AND high")
+        steps.append(materialize(_trim(left.select(*counts.columns), sigmas, end_values), "trim"))
+
+    centre, margin = F.col("centre"), F.col("sigma") * sigmas
+    return (
+        reduce(DataFrame.union, steps)
+        .groupBy(*SERIES)
+        .agg(
+            F.sum("rounds").cast("int").alias("rounds"),
+            F.max("kept").alias("kept"),
+            (F.max("size") - F.max("kept")).alias("removed"),
+            F.max("centre").alias("centre"),
+            F.max("sigma").alias("sigma"),
+        )
+        .withColumns({"lower_limit": centre - margin, "upper_limit": centre + margin})
     )
-    narrow = counts.join(wide, list(SERIES), "anti").groupBy(*SERIES)
 
-    def trim(channel: pa.Table) -> pa.Table:
-        return _trim_in_task(channel, sigmas)
 
-    parts = [narrow.applyInArrow(trim, _RESULT_SCHEMA), *_trim_by_jobs(counts, wide, sigmas)]
-    centre, margin = F.col("centre"), F.col("sigma") * sigmas
-    limits = {"lower_limit": centre - margin, "upper_limit": centre + margin}
-    return reduce(DataFrame.unionByName, parts).withColumns(limits)
+def _trim(counts: DataFrame, sigmas: float, end_values: int) -> DataFrame:
+    """Condense each channel, first within tasks, and trim it as far as its ends reach."""
+    schema = extended(counts.select(*SERIES).schema, **_TRIM_COLUMNS)
+
+    def merged(parts: Iterator[_Ends]) -> _Ends:
+        return reduce(lambda whole, part: whole.joined(part, end_values), parts, _Ends.of([], []))
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for channel, pieces in sorted_groups(batches, SERIES):
+            ends = merged(_Ends.of(p["value"].to_numpy(), p["weight"].to_numpy()) for p in pieces)
+            yield pa.RecordBatch.from_pylist([channel | {"ends": pickle.dumps(vars(ends))}])
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for channel, pieces in sorted_groups(batches, SERIES):
+            parts = (_Ends(**pickle.loads(own.as_py())) for p in pieces for own in p["ends"])
+            figures = _trim_ends(merged(parts), Fraction(str(sigmas)))
+            yield pa.RecordBatch.from_pylist([channel | figures], to_arrow_schema(schema))
+
+    return (
+        counts.sortWithinPartitions(*SERIES)
+        .mapInArrow(condense, "machine_id string, channel_id string, ends binary")
+        .repartition(*SERIES)
+        .sortWithinPartitions(*SERIES)
+        .mapInArrow(trim, schema)
+    )
+
+
+@dataclass(frozen=True)
+class _Ends:
+    """The number, sum and sum of squares of voltages, and the outermost of them with weights."""
 
+    count: int
+    total: Fraction
+    squares: Fraction
+    values: np.ndarray
+    weights: np.ndarray
 
-def _trim_in_task(channel: pa.Table, sigmas: float) -> pa.Table:
-    channel = channel.sort_by("value")
-    values, weights = channel["value"].to_numpy(), channel["weight"].to_numpy()
-    size, passes = weights.sum(), 0
+    @classmethod
+    def of(cls, values: np.ndarray, weights: np.ndarray) -> "_Ends":
+        """Take all of some distinct voltages."""
+        values, weights = np.asarray(values, float), np.asarray(weights, np.int64)
+        terms = list(zip(map(Decimal, map(repr, values.tolist())), weights.tolist()))
+        with localcontext() as exact:
+            exact.prec = MAX_PREC
+            total = sum(value * weight for value, weight in terms)
+            squares = sum(value * value * weight for value, weight in terms)
+        return cls(int(weights.sum()), Fraction(total), Fraction(squares), values, weights)
+
+    def joined(self, other: "_Ends", end_values: int) -> "_Ends":
+        """Add other voltages, and keep so many at each end."""
+        values = np.append(self.values, other.values)
+        weights = np.append(self.weights, other.weights)
+        outer = np.delete(np.argsort(values), slice(end_values, -end_values))
+        return replace(self._plus(other, 1), values=values[outer], weights=weights[outer])
+
+    def without(self, removed: np.ndarray) -> "_Ends":
+        """Take out those of the listed voltages that a mask selects."""
+        rest = self._plus(_Ends.of(self.values[removed], self.weights[removed]), -1)
+        return replace(rest, values=self.values[~removed], weights=self.weights[~removed])
+
+    def moments(self) -> tuple[Fraction, Fraction]:
+        """The mean and the sample variance, which is 0 for a single voltage."""
+        mean = self.total / self.count
+        return mean, (self.squares - self.total * mean) / max(self.count - 1, 1)
+
+    def _plus(self, other: "_Ends", sign: int) -> "_Ends":
+        sums = ("count", "total", "squares")
+        return replace(self, **{n: getattr(self, n) + sign * getattr(other, n) for n in sums})
+
+
+def _trim_ends(ends: _Ends, sigmas: Fraction) -> dict:
+    """Trim until nothing is beyond the limits, or until they may pass voltages not listed."""
+    size, passes, middle = ends.count, 0, len(ends.values) // 2
+    unlisted = ends.values[middle - 1 : middle + 1] if ends.weights.sum() < size else []
     while True:
-        kept = weights.sum()
-        centre = values[0] + np.average(values - values[0], weights=weights)
-        sigma = np.sqrt(np.sum(weights * (values - centre) ** 2) / max(kept - 1, 1))
-        beyond = np.abs(values - centre) > sigmas * sigma
+        mean, variance = ends.moments()
+        low, high = (_last_within(mean, sigmas**2 * variance, side) for side in (-1, 1))
+        beyond = (ends.values < low) | (ends.values > high)
+        if any(not low <= edge <= high for edge in unlisted):
+            low, high = max(low, ends.values[0]), min(high, ends.values[-1])
+            return {"settled": False, "rounds": passes + 1, "size": size, "low": low, "high": high}
         if not beyond.any():
-            break
-        values, weights, passes = values[~beyond], weights[~beyond], passes + 1
-    deviation = pa.array([sigma if kept > 1 else None], pa.float64())
-    figures = [[np.int32(passes)], [kept], [size - kept], [centre], deviation]
-    return pa.table([*channel.select(SERIES).slice(0, 1).columns, *figures], [*SERIES, *_FIGURES])
-
-
-def _trim_by_jobs(counts: DataFrame, channels: DataFrame, sigmas: float) -> list[DataFrame]:
-    """Trim all given channels at once. What is kept is always one interval, ``low`` to ``high``."""
-    unbounded = {"low": F.lit(-np.inf), "high": F.lit(np.inf)}
-    unsettled = channels.select(*SERIES, "size").withColumns(unbounded)
-    centre, margin = F.col("mean_value"), F.zeroifnull("std_value") * sigmas
-    low, high = F.greatest("min_value", centre - margin), F.least("max_value", centre + margin)
-    trims = (low > F.col("min_value")) | (high < F.col("max_value"))
-
-    settled = []
-    while not unsettled.isEmpty():
-        kept = counts.join(unsettled, list(SERIES)).where("value BETWEEN low AND high")
-        state = materialize(describe_values(kept, [*SERIES, "size"]), "trim")
-        final = state.where(~trims).select(
-            *SERIES,
-            F.lit(len(settled)).alias("rounds"),
-            F.col("value_count").alias("kept"),
-            (F.col("size") - F.col("value_count")).alias("removed"),
-            centre.alias("centre"),
-            F.col("std_value").alias("sigma"),
-        )
-        settled.append(final)
-        unsettled = state.where(trims).select(*SERIES, "size", low.alias("low"), high.alias("high"))
-    return settled
+            sigma = float(_root(variance)) if ends.count > 1 else None
+            final = {"kept": ends.count, "centre": float(mean), "sigma": sigma}
+            return {"settled": True, "rounds": passes, "size": size} | final
+        ends, passes = ends.without(beyond), passes + 1
+
+
+def _last_within(mean: Fraction, squared_reach: Fraction, side: int) -> float:
+    """The outermost double on one side whose decimal form is within reach of the mean."""
+    with localcontext() as precise:
+        precise.prec = _DIGITS
+        limit = float(Decimal(mean.numerator) / mean.denominator + side * _root(squared_reach))
+    limit = math.nextafter(limit, side * math.inf)
+    while math.isinf(limit) or max(side * (Fraction(repr(limit)) - mean), 0) ** 2 > squared_reach:
+        limit = math.nextafter(limit, -side * math.inf)
+    return limit
+
+
+def _root(square: Fraction) -> Decimal:
+    return (Decimal(square.numerator) / square.denominator).sqrt()

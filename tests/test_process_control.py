@@ -3,6 +3,7 @@
 import random
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 from statistics import mean, stdev
 
@@ -11,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from spikesieve import session
 from spikesieve.analysis.baselines import trimmed_limits
 from spikesieve.analysis.change_points import steady_segments
 from spikesieve.analysis.drift import CumulativeSums, shift_alarms
@@ -54,22 +56,43 @@ def test_cumulative_sums(spark, data_dir):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.integers(-12, 12), max_size=60), st.integers(0, 20), st.integers(0, 20))
-def test_a_summary_advances_any_state_like_its_values(values, high, low):
-    chart = CumulativeSums(target=0, slack=1, limit=20)
-    advanced = chart.advance(chart.summarise(np.array(values, float)), (high, low, 3))
-
-    alarms = 3
-    for value in values:
+@given(
+    st.lists(st.integers(-12, 12) | st.integers(-3, 4) | st.integers(-30, 30), min_size=1),
+    st.tuples(st.integers(0, 20), st.integers(0, 20), st.just(3)),
+    st.integers(1, 20),
+)
+def test_pieces_advance_any_state_like_their_values(values, state, size):
+    (high, low, count), expected = state, []
+    for place, value in enumerate(values):
+        before = high if value > 0 else low
         high, low = max(0, high + value - 1), max(0, low - value - 1)
         if max(high, low) > 20:
-            high, low, alarms = 0, 0, alarms + 1
-    assert advanced == (high, low, alarms)
+            high, low, count = 0, 0, count + 1
+            expected.append((place, count, value > 0, before))
+
+    chart, found = CumulativeSums(target=0, slack=1, limit=20), []
+    pieces = np.split(np.array(values, float), range(size, len(values), size))
+    summary = reduce(chart.combine, map(chart.summarise, pieces))
+    assert chart.advance(summary, state) == (high, low, count)
+    for number, piece in enumerate(pieces):
+        places, outputs, state = chart.run(piece, state)
+        found += zip(places + number * size, *outputs)
+    assert (found, state) == (expected, (high, low, count))
+
+
+def test_an_alarm_reports_its_true_sum(spark):
+    rows = series([5.35, 1e9, -9e15, 9.9e37, 5.0])
+    assert_same_rows(
+        shift_alarms(readings_frame(spark, rows)).select("alarm_no", "direction", "sum_mv"),
+        [(1, "up", 999_999_994_850), (2, "down", 9_000_000_000_000_004_750), (3, "up", None)],
+    )
 
 
-def test_a_steady_shift_keeps_its_rhythm_over_many_chunks(spark, tiny_chunks):
+def test_a_steady_shift_keeps_its_rhythm_over_many_chunks_and_batches(spark, either_layout):
     rows = series([5.3495] * 1000)
-    alarms = shift_alarms(readings_frame(spark, rows)).select("log_id", "alarm_no", "sum_mv")
+    readings = readings_frame(spark, rows)
+    with session.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        alarms = shift_alarms(readings).select("log_id", "alarm_no", "sum_mv").toArrow()
     assert_same_rows(alarms, [(rows[101 * n - 1]["log_id"], n, 10_100) for n in range(1, 10)])
 
 
@@ -92,8 +115,8 @@ def test_trimmed_limits(spark, data_dir):
     assert_same_rows(process_control.trimmed_control_limits(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("values_per_task", [0, 2])
-def test_trimming_channels_with_too_many_voltages_for_a_task(spark, values_per_task):
+@pytest.mark.parametrize("end_values", [1, 2, 1000])
+def test_trimming_does_not_depend_on_how_much_of_the_ends_is_kept(spark, end_values):
     chance = random.Random(5)
     channels = {
         "spread": [chance.gauss(5, 0.1) for _ in range(300)] + [6.0, 9.0, 9.5],
@@ -101,11 +124,13 @@ def test_trimming_channels_with_too_many_voltages_for_a_task(spark, values_per_t
         "overloaded": [4.9, 5.1] * 15 + [9.9e37],
         "single": [5.1],
     }
+    expected = [trim(("M1", name), values) for name, values in channels.items()]
+    for centre in (0.3, 4.9, 5.0, 5.3, 7.7):
+        low, high = round(centre - 0.3, 1), round(centre + 0.3, 1)
+        channels[f"on the limit {centre}"] = [centre] * 17 + [low, high]
+        expected.append(("M1", f"on the limit {centre}", 0, 19, 0, centre, 0.1, low, high))
     rows = [row for name, values in channels.items() for row in series(values, channel_id=name)]
-    assert_same_rows(
-        trimmed_limits(readings_frame(spark, rows), values_per_task=values_per_task),
-        [trim(("M1", name), values) for name, values in channels.items()],
-    )
+    assert_same_rows(trimmed_limits(readings_frame(spark, rows), end_values=end_values), expected)
 
 
 def split(rows: list[dict], depth: int) -> list[list[dict]]:
