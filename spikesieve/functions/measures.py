@@ -11,6 +11,8 @@ from spikesieve.schemas import MEASURES
 
 _EXACT_TYPE = "decimal(36,18)"
 _EXACT_RANGE = 1e6
+_WHOLE_FROM = 2.0**53
+_DECIMAL_RANGE = 1e38
 
 
 def is_finite(value: Column) -> Column:
@@ -62,12 +64,30 @@ def exact_mean(value: Column, scale: int) -> Column:
 
     A floating-point sum would round ties one way or the other depending on the order of rows.
     Decimal sums are exact but several times slower, so values of up to three decimals, which is
-    what testers send, are summed as integers. A mean beyond any fact column is left unrounded.
+    what testers send, are summed as integers. Huge values have no fraction and are summed apart, so
+    that they may cancel. No value is skipped: where a sum exceeds 38 digits, or the mean is beyond
+    any fact column, the result is the unrounded floating-point mean.
     """
-    plain = _has_three_decimals(value) & (F.abs(value) < _EXACT_RANGE)
-    plain_sum = total(F.when(plain, F.rint(value * 1000).cast("long"))) * Decimal("0.001")
-    other_sum = F.try_sum(F.when(~plain, value.try_cast(_EXACT_TYPE))).try_cast(_EXACT_TYPE)
-    amount = plain_sum.cast(_EXACT_TYPE) + F.coalesce(other_sum, F.lit(0).cast(_EXACT_TYPE))
-    rough = F.avg(value)
-    exact = rounded_ratio(amount, F.count(value), scale)
-    return F.when(F.abs(rough) < _EXACT_RANGE, exact).otherwise(rough)
+    is_plain = _has_three_decimals(value) & (F.abs(value) < _EXACT_RANGE)
+    is_huge = F.abs(value) >= _WHOLE_FROM
+    plain_sum = total(F.when(is_plain, F.rint(value * 1000).cast("long"))) * Decimal("0.001")
+    amount = (
+        plain_sum.cast(_EXACT_TYPE)
+        + _decimal_sum(value, ~is_plain & ~is_huge, _EXACT_TYPE)
+        + _decimal_sum(_short_form(value), is_huge, "decimal(38,0)")
+    )
+    count = F.count(value)
+    is_exact = (F.max(F.abs(value)) < _DECIMAL_RANGE) & (F.abs(amount) < _EXACT_RANGE * count)
+    return F.when(is_exact, rounded_ratio(amount, count, scale)).otherwise(F.avg(value))
+
+
+def _short_form(value: Column) -> Column:
+    """A double as text of 15 digits if those are enough. Java 17 itself spells 2e23 with 17."""
+    short = F.format_string("%.14e", value)
+    return F.when(short.try_cast("double") == value, short).otherwise(value.cast("string"))
+
+
+def _decimal_sum(value: Column, chosen: Column, kind: str) -> Column:
+    """Sum the chosen values in a decimal type: 0 without any, and null if the sum overflows."""
+    summed = F.try_sum(F.when(chosen, value.try_cast(kind))).try_cast(_EXACT_TYPE)
+    return F.when(F.bool_or(chosen), summed).otherwise(F.lit(0).cast(_EXACT_TYPE))
