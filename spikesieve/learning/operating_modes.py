@@ -14,6 +14,8 @@ from spikesieve.sources.tables import replace_table
 _MAX_ITERATIONS = 100
 # Fitting ends when no centre moves further than this many standard deviations.
 _TOLERANCE = 0.01
+# Centres are then refined until another step would lower the squared distances by at most this.
+_LEAST_GAIN = 0.005
 
 
 def cluster_facts(facts: DataFrame, target: str, modes: int = 4, seed: int = 0) -> DataFrame:
@@ -33,27 +35,48 @@ def cluster_facts(facts: DataFrame, target: str, modes: int = 4, seed: int = 0)
     )
     points = complete.select("metric_pk", "machine_id", F.array(*standardised).alias("point"))
 
-    centres = _fit(points, modes, seed) if any(deviations) else np.zeros((1, len(values)))
+    centres = np.zeros((1, len(values)))
+    if any(deviations):
+        with cached(points.select("point")) as fitted:
+            centres = _settle(fitted, _fit(fitted, modes, seed))
     in_units = (centres * deviations + means).tolist()
     rows = [(mode, *centre) for mode, centre in enumerate(in_units)]
     schema = ", ".join(["mode_id int", *(f"{name} double" for name in FACT_MEASURES)])
     replace_table(facts.sparkSession.createDataFrame(rows, schema), target)
 
+    return _with_nearest(points, centres).drop("point")
+
+
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     nearest = F.array_min("distances")
     return points.withColumn("distances", F.array(*map(_squared_distance, centres))).select(
-        "metric_pk",
-        "machine_id",
+        *points.columns,
         (F.array_position("distances", nearest) - 1).cast("int").alias("mode_id"),
         nearest.alias("squared_distance"),
     )
 
 
 def _fit(points: DataFrame, modes: int, seed: int) -> np.ndarray:
-    """Return the centres, ordered so that a higher mode has a higher mean voltage."""
     # A far outlier can use up a whole step of the seeding, so there is one step for each mode.
     k_means = KMeans(k=modes, initSteps=modes, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    with cached(points.select(array_to_vector("point").alias("features"))) as features:
-        return np.array(sorted(map(tuple, k_means.fit(features).clusterCenters())))
+    features = points.select(array_to_vector("point").alias("features"))
+    return np.array(k_means.fit(features).clusterCenters())
+
+
+def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move centres to their members' means while that pays, and order them by mean voltage."""
+    means = F.array(*(F.avg(F.col("point")[axis]) for axis in range(centres.shape[1])))
+    while True:
+        members = _with_nearest(points, centres).groupBy("mode_id")
+        clusters = members.agg(means, F.count("*"), F.sum("squared_distance")).collect()
+        moved, gain, spread = centres.copy(), 0.0, 0.0
+        for mode, mean, size, own in clusters:
+            moved[mode] = mean
+            gain += size * np.sum((moved[mode] - centres[mode]) ** 2)
+            spread += own
+        if gain <= _LEAST_GAIN * spread or np.allclose(moved, centres, rtol=0, atol=1e-12):
+            return np.array(sorted(map(tuple, centres)))
+        centres = moved
 
 
 def _squared_distance(centre: np.ndarray) -> Column:
