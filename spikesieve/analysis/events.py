@@ -12,7 +12,7 @@ from spikesieve.operators.chunks import SeriesChunks
 from spikesieve.operators.runs import at_run_end, find_runs
 from spikesieve.operators.scoring import chunk_readings, number_and_flag_readings, with_flags
 from spikesieve.rules import PASS, STANDARD_RULES, FlagRules
-from spikesieve.schemas import MEASURES, READING_IDENTITY, SERIES
+from spikesieve.schemas import LOG_FIELDS, MEASURES, READING_IDENTITY, SERIES
 from spikesieve.scratch import reusable
 
 _RUN_COLUMNS = ("first_log_id", *SERIES, "started_at", "ended_at", "readings")
@@ -49,9 +49,12 @@ def frozen_stretches(readings: DataFrame, at_least: int = 10) -> DataFrame:
     """List the runs of ``at_least`` readings that merely repeat the voltage before them.
 
     A live sensor jitters. A frozen one passes every rule while it measures nothing, so the units
-    tested in such a stretch were not really tested.
+    tested in such a stretch were not really tested. A tester's retries of one measurement are equal
+    in every log field, and count as one reading.
     """
-    chunks = chunk_readings(readings, 2, 1)
+    measurements = readings.groupBy(*LOG_FIELDS, "measured_at").agg(F.min("log_id").alias("log_id"))
+    measurements = measurements.select(*READING_IDENTITY, "voltage", "pass_fail")
+    chunks = chunk_readings(reusable(measurements, "measurements"), 2, 1)
     repeats = F.col("voltage") == F.lag("voltage").over(chunks.window)
     runs = find_runs(
         chunks,

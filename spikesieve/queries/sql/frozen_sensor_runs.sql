@@ -1,5 +1,8 @@
-WITH repeats AS (
-    SELECT * FROM ($shared/landed_readings)
+WITH logs AS (
+    SELECT * FROM raw_machine_logs
+    QUALIFY row_number() OVER (PARTITION BY $shared/log_fields ORDER BY log_id) = 1
+), repeats AS (
+    SELECT * FROM ($shared/readings)
     QUALIFY voltage = lag(voltage) OVER (PARTITION BY machine_id, channel_id ORDER BY place)
 ), numbered AS (
     SELECT *, place - row_number() OVER (PARTITION BY machine_id, channel_id ORDER BY place) AS run
