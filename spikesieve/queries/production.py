@@ -1,9 +1,14 @@
 """Queries on units, lots and stations."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spikesieve.analysis import production, sketches
+from spikesieve.analysis import line_stops, production, sketches
 from spikesieve.queries.inputs import facts_of, flagged_of, readings_of
+from spikesieve.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 
 def unit_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +39,11 @@ def process_capability(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different units were tested per machine, per day and overall."""
     return sketches.estimate_units(readings_of(spark, data_dir))
+
+
+def line_stop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the machine stops of the fixed limit and of the flag rules, and log what they cost."""
+    stops = materialize(line_stops.replay_stops(flagged_of(spark, data_dir)), "stops")
+    for summary in line_stops.stop_costs(stops).collect():
+        logger.info("%s: %d stops, %d of them false, at a cost of %.0f", *summary)
+    return stops
