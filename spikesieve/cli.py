@@ -5,29 +5,36 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields, is_dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikesieve.operators import dashboard
+from spikesieve.analysis import line_stops
+from spikesieve.analysis.load_checks import FACTS_NAME, LANDING_NAME
+from spikesieve.learning import early_warning, labelling, operating_modes
+from spikesieve.operators.cleaning import clean_logs
+from spikesieve.operators.scoring import flag_readings
 from spikesieve.plans import backfill as late_batches
 from spikesieve.plans import end_to_end, exports, fact_load
-from spikesieve.plans.landing import load_landing, read_landing
-from spikesieve.plans.refresh import UnreadableFactsError, refresh_dashboard
+from spikesieve.plans import refresh as dashboard
+from spikesieve.plans.archive import logs_in_context
+from spikesieve.plans.landing import load_landing
 from spikesieve.queries.catalogue import all_queries
 from spikesieve.rules import CostModel, FlagRules
 from spikesieve.schemas import FACT_SCHEMA, LOG_SCHEMA
 from spikesieve.session import local_session
+from spikesieve.sources.claims import ConcurrentLoadError
 from spikesieve.sources.csv_files import stream_lines
 from spikesieve.sources.fact_table import FactTable, read_facts
-from spikesieve.sources.files import MissingSourceError, require_apart
-from spikesieve.sources.landing_log import LandingLog
-from spikesieve.sources.tables import stream_table
-from spikesieve.streaming.facts import AlertOutbox, FactUpdater, KeyFigureUpdater
+from spikesieve.sources.files import MissingSourceError, require_apart, require_source
+from spikesieve.sources.landing_table import LandingTable, read_landing
+from spikesieve.sources.tables import BATCH_BYTES, replace_table, stream_table
+from spikesieve.sources.versions import VersionedFolder
+from spikesieve.streaming.facts import AlertOutbox, FactFollower, FactUpdater, KeyFigureUpdater
 from spikesieve.streaming.flags import ReadingFlagger
 from spikesieve.streaming.landing import CsvLanding, ResendFilter
 from spikesieve.streaming.monitors import ChannelSessions, MinuteSignals, SuspectEscalation
-from spikesieve.streaming.replay import REPLAY_BATCHES, replay
+from spikesieve.streaming.replay import LOG_ARRIVAL, replay
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +46,13 @@ _LOG_STREAMS = {
     "sessions": lambda spark, folder, _: ChannelSessions(spark, folder),
     "escalations": SuspectEscalation,
 }
+_MODELS = {
+    "labels": labelling.label_latest_readings,
+    "warnings": early_warning.warn_of_failures,
+    "modes": operating_modes.cluster_facts,
+}
 _SHOWN_ROWS = 50
-_FILES_PER_BATCH = 1000
+_REFUSALS = (ConcurrentLoadError, MissingSourceError, dashboard.UnreadableFactsError, ValueError)
 
 
 def land(spark: SparkSession, source: str, landing: str, quarantine: str) -> None:
@@ -53,7 +65,9 @@ def load_facts(
 ) -> None:
     """Compute minute facts from a landing table and upsert them into the fact table."""
     require_apart(spark, landing, facts, quarantine)
-    fact_load.load_facts(read_landing(spark, landing), FactTable(spark, facts), quarantine, rules)
+    require_source(spark, landing)
+    logs, table = LandingTable(spark, landing), FactTable(spark, facts)
+    fact_load.load_facts(logs_in_context(logs), table, quarantine, rules, logs.cutoff())
 
 
 def run(
@@ -71,14 +85,27 @@ def run(
 
 
 def backfill(
-    spark: SparkSession, batch: str, landing_log: str, facts: str, quarantine: str, rules: FlagRules
+    spark: SparkSession, batch: str, landing: str, facts: str, quarantine: str, rules: FlagRules
 ) -> None:
-    """Add a Parquet batch of numbered logs to a landing log and update the facts it can change."""
-    require_apart(spark, batch, landing_log, facts, quarantine)
-    logs, table = LandingLog(spark, landing_log), FactTable(spark, facts)
+    """Add a Parquet batch of numbered logs to a landing table and update the facts it reaches."""
+    require_apart(spark, batch, landing, facts, quarantine)
+    logs, table = LandingTable(spark, landing), FactTable(spark, facts)
     late_batches.backfill(read_landing(spark, batch), logs, table, quarantine, rules)
 
 
+def archive(spark: SparkSession, landing: str, cutoff: datetime, rules: FlagRules) -> None:
+    """Move the logs from before a cutoff to the archive, changing no flag of those that stay."""
+    require_source(spark, landing)
+    LandingTable(spark, landing).archive(cutoff, rules.preceding_rows)
+
+
+def unused(spark: SparkSession, table: str) -> None:
+    """Print the folders of a table that its last load no longer needs."""
+    require_source(spark, table)
+    for folder in VersionedFolder(spark, table).unused_folders():
+        print(folder)
+
+
 def recompute(
     spark: SparkSession, landing: str, target: str, quarantine: str, rules: FlagRules
 ) -> None:
@@ -97,7 +124,8 @@ def refresh(
 ) -> DataFrame:
     """Write the dashboard's data sets for all saved views and show their key figures."""
     require_apart(spark, facts, views, target)
-    return refresh_dashboard(spark, facts, spark.read.parquet(views), target, costs)["key_figures"]
+    saved = spark.read.parquet(views)
+    return dashboard.refresh_dashboard(spark, facts, saved, target, costs)["key_figures"]
 
 
 def figures(
@@ -108,8 +136,57 @@ def figures(
     lot: str | None = None,
 ) -> DataFrame:
     """Show the key figures of all facts, or of one machine, one lot or both."""
-    selected = dashboard.select_facts(read_facts(spark, facts), machine, lot)
-    return dashboard.with_key_figures(dashboard.tally_facts(selected), costs)
+    stored = dashboard.open_facts(spark, facts)
+    return dashboard.dashboard_page(stored, machine, lot, costs)["key_figures"]
+
+
+def page(
+    spark: SparkSession,
+    facts: str,
+    target: str,
+    costs: CostModel,
+    machine: str | None = None,
+    lot: str | None = None,
+) -> DataFrame:
+    """Write key figures, trend and both lists for any machine and lot, and show the figures."""
+    require_apart(spark, facts, target)
+    data_sets = dashboard.dashboard_page(dashboard.open_facts(spark, facts), machine, lot, costs)
+    return dashboard.write_data_sets(spark, data_sets, target)["key_figures"]
+
+
+def sql(
+    spark: SparkSession, text: str, facts: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Answer SQL over the last finished loads, which it knows as "facts" and "landing"."""
+    if facts is not None:
+        read_facts(spark, facts).createOrReplaceTempView(FACTS_NAME)
+    if landing is not None:
+        read_landing(spark, landing).createOrReplaceTempView(LANDING_NAME)
+    return spark.sql(text)
+
+
+def stops(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    rules: FlagRules,
+    costs: CostModel,
+    stop_seconds: int = int(line_stops.STOP_LENGTH.total_seconds()),
+) -> DataFrame:
+    """Write the stops that the fixed limit and the flag rules would cause, and show their cost."""
+    require_apart(spark, landing, target)
+    flagged = flag_readings(clean_logs(read_landing(spark, landing)), rules)
+    numbered = flagged.withColumnRenamed("line_id", "log_id")
+    replayed = line_stops.replay_stops(numbered, timedelta(seconds=stop_seconds), rules)
+    return line_stops.stop_costs(replace_table(replayed, target), costs)
+
+
+def train(spark: SparkSession, model: str, source: str, target: str) -> DataFrame:
+    """Fit a model on numbered logs (modes: on facts), keep it with its report, and apply it."""
+    require_apart(spark, source, target)
+    if model == "modes":
+        return _MODELS[model](read_facts(spark, source), target)
+    return _MODELS[model](clean_logs(read_landing(spark, source)), target)
 
 
 def lookup(
@@ -136,11 +213,11 @@ def stream_csv(
     source: str,
     target: str,
     every: str | None = None,
-    files_per_batch: int = _FILES_PER_BATCH,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Land the CSV files that arrive in a folder."""
     require_apart(spark, source, target)
-    lines = stream_lines(spark, source, files_per_batch)
+    lines = stream_lines(spark, source, batch_bytes)
     CsvLanding(spark, target).start(lines, every).awaitTermination()
 
 
@@ -151,11 +228,11 @@ def stream_logs(
     target: str,
     rules: FlagRules,
     every: str | None = None,
-    files_per_batch: int = _FILES_PER_BATCH,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Run a streaming job on the Parquet files of numbered logs that arrive in a folder."""
     require_apart(spark, source, target)
-    logs = stream_table(spark, source, LOG_SCHEMA, files_per_batch)
+    logs = stream_table(spark, source, LOG_SCHEMA, batch_bytes)
     _LOG_STREAMS[job](spark, target, rules).start(logs, every).awaitTermination()
 
 
@@ -165,12 +242,18 @@ def replay_logs(
     landing: str,
     target: str,
     rules: FlagRules,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Try a streaming job on a stored table of numbered logs, in their order of arrival."""
     require_apart(spark, landing, target)
-    logs = read_landing(spark, landing)
-    return replay(_LOG_STREAMS[job](spark, target, rules), logs, "received_at", batches)
+    logs, running = read_landing(spark, landing), _LOG_STREAMS[job](spark, target, rules)
+    return replay(running, logs, *LOG_ARRIVAL, batch_bytes=batch_bytes)
+
+
+def stream_result(spark: SparkSession, job: str, target: str, rules: FlagRules) -> DataFrame:
+    """Show what a streaming job on logs has found so far."""
+    require_source(spark, target)
+    return _LOG_STREAMS[job](spark, target, rules).result()
 
 
 def stream_facts(
@@ -180,11 +263,16 @@ def stream_facts(
     target: str,
     costs: CostModel,
     every: str | None = None,
-    files_per_batch: int = _FILES_PER_BATCH,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Fill the outbox and update the key figures from Parquet files of new facts."""
+    """Fill the outbox and update the key figures from a fact table, or from files of new facts."""
     require_apart(spark, source, views, target)
-    facts = stream_table(spark, source, FACT_SCHEMA, files_per_batch)
+    table = FactTable(spark, source)
+    if table.exists():
+        FactFollower(table, target, spark.read.parquet(views), costs).catch_up(every)
+        return
+    require_source(spark, f"{source}/[^_.]*")
+    facts = stream_table(spark, source, FACT_SCHEMA, batch_bytes)
     jobs = [
         AlertOutbox(spark, f"{target}/outbox"),
         KeyFigureUpdater(spark, f"{target}/dashboard", spark.read.parquet(views), costs),
@@ -197,13 +285,9 @@ def stream_facts(
         stream.awaitTermination()
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
-    """Run a ready-made query on a data folder; show its first rows or write it as Parquet."""
-    result = all_queries()[name](spark, data)
-    if output is None:
-        return result
-    result.write.parquet(output)
-    return None
+def query(spark: SparkSession, name: str, data: str) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    return all_queries()[name](spark, data)
 
 
 _COMMANDS = (
@@ -211,16 +295,23 @@ _COMMANDS = (
     load_facts,
     run,
     backfill,
+    archive,
+    unused,
     recompute,
     adopt,
     refresh,
     figures,
+    page,
+    sql,
+    stops,
+    train,
     lookup,
     export_logs,
     snapshot,
     stream_csv,
     stream_logs,
     replay_logs,
+    stream_result,
     stream_facts,
     query,
 )
@@ -238,11 +329,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spikesieve")
     parser.add_argument("--local", metavar="CORES", help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="command")
-    choices = {"job": list(_LOG_STREAMS), "name": sorted(all_queries())}
+    choices = {"job": list(_LOG_STREAMS), "model": list(_MODELS), "name": sorted(all_queries())}
     for command in _COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
+        if inspect.signature(command).return_annotation is DataFrame:
+            options.add_argument("--output", help="write all rows to a new Parquet folder")
         for option in _options(command):
             if is_dataclass(option.annotation):
                 for field in fields(option.annotation):
@@ -282,9 +375,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         cores = given["local"]
         spark = local_session(cores) if cores else SparkSession.builder.getOrCreate()
         result = given["command"](spark, *values)
-    except (MissingSourceError, UnreadableFactsError, ValueError) as error:
+    except _REFUSALS as error:
         logger.error("%s", error)
         return 1
-    if result is not None:
+    if given.get("output"):
+        result.write.parquet(given["output"])
+    elif result is not None:
         result.show(_SHOWN_ROWS, truncate=False)
     return 0

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikesieve.session import cached
-from spikesieve.sources.batch_log import dates_of
 
 # A fixed layout of the cases makes the model independent of how the input was partitioned.
 _CASE_PARTITIONS = 4
@@ -28,7 +27,8 @@ def binned(value: Column, low: float, high: float, step: float) -> Column:
 
 def first_test_date(readings: DataFrame, test_days: int) -> date:
     """Return the earliest of the ``test_days`` latest dates on which anything was measured."""
-    return min(sorted(dates_of(readings, F.col("measured_at")))[-test_days:], default=date.max)
+    days = readings.select(F.col("measured_at").cast("date")).distinct()
+    return min(sorted(day for (day,) in days.collect())[-test_days:], default=date.max)
 
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:

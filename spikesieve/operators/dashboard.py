@@ -59,14 +59,21 @@ def _tallies() -> dict[str, Column]:
     }
 
 
+def tally_changes(changes: DataFrame, *keys: str) -> DataFrame:
+    """Sum what the ``new`` facts add to each key figure, less what the ``old`` ones had added."""
+    new, old = (changes.where(F.isnotnull(side)).select(f"{side}.*") for side in ("new", "old"))
+    taken_back = {name: -F.col(name) for name in _tallies()}
+    return tally_facts(new, *keys).union(tally_facts(old, *keys).withColumns(taken_back))
+
+
 def tally_facts(facts: DataFrame, *keys: str, **extra: Column) -> DataFrame:
     """Sum the additive key figures, and any ``extra`` terms, per group. Works on streams too."""
     terms = extra | _tallies()
     return facts.groupBy(*keys).agg(*(total(term).alias(name) for name, term in terms.items()))
 
 
-def _tally_sums() -> list[Column]:
-    return [total(name).alias(name) for name in _tallies()]
+def _tally_sums(*extra: str) -> list[Column]:
+    return [total(name).alias(name) for name in (*_tallies(), *extra)]
 
 
 def with_key_figures(tallied: DataFrame, costs: CostModel = STANDARD_COSTS) -> DataFrame:
@@ -90,11 +97,11 @@ def with_key_figures(tallied: DataFrame, costs: CostModel = STANDARD_COSTS) -> D
 
 
 def figures_of_all_views(
-    tallied: DataFrame, views: DataFrame, costs: CostModel = STANDARD_COSTS
+    tallied: DataFrame, views: DataFrame, costs: CostModel = STANDARD_COSTS, *extra: str
 ) -> DataFrame:
-    """Add up tallies that carry a ``view_id``. A view without any gets zeros."""
+    """Add up tallies, and ``extra`` counts, that carry a ``view_id``. Other views get zeros."""
     padded = tallied.unionByName(views.select("view_id"), allowMissingColumns=True)
-    return with_key_figures(padded.groupBy("view_id").agg(*_tally_sums()), costs)
+    return with_key_figures(padded.groupBy("view_id").agg(*_tally_sums(*extra)), costs)
 
 
 def view_figures(
@@ -192,3 +199,17 @@ def suspect_list(facts: DataFrame, views: DataFrame) -> DataFrame:
         "avg_temperature",
         "is_fn_suspect_flagged",
     )
+
+
+def page_sections(facts: DataFrame) -> dict[str, DataFrame]:
+    """Give the whole ``trend``, ``alert`` list and ``suspect`` list of selected facts.
+
+    All are oldest first. In the lists, ``flagged_readings`` is the count that put a fact there.
+    """
+    shown = ("metric_pk", *FACT_GRAIN, "avg_voltage", "max_voltage", "avg_temperature")
+    sections = {"trend": facts.select(*shown, F.lit(None).cast("long").alias("flagged_readings"))}
+    lists = {"alert": "is_true_anomaly_triggered", "suspect": "is_fn_suspect_flagged"}
+    for name, count in lists.items():
+        listed = facts.where(F.col(count) > 0)
+        sections[name] = listed.select(*shown, F.col(count).alias("flagged_readings"))
+    return {name: rows.orderBy(*FACT_ORDER) for name, rows in sections.items()}

@@ -24,6 +24,7 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, refreshed: Collection[st
     """Upsert: insert new keys whole, and keep the stored keys that are not among the incoming.
 
     On a matching key the ``refreshed`` columns take the incoming value, even if that is null.
+    Incoming keys are marked as ``touched``, and carry the stored fact, if any, as ``old``.
     """
 
     def merged(name: str) -> Column:
@@ -31,7 +32,12 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, refreshed: Collection[st
         value = F.when(F.col(first).isNotNull(), F.col(first)[name]).otherwise(F.col(second)[name])
         return value.alias(name)
 
-    return _paired(stored, incoming, "full").select(*map(merged, stored.columns))
+    touched = F.col("new").isNotNull()
+    return _paired(stored, incoming, "full").select(
+        *map(merged, stored.columns),
+        touched.alias("touched"),
+        F.when(touched, F.col("old")).alias("old"),
+    )
 
 
 def preview_merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ def affected_minutes(census: DataFrame, touched: DataFrame, preceding_rows: int)
     the result only supply the frames and neighbours of stale ones.
 
     The windows run over one row per minute, so the calendar bounds them, however busy a series is.
+    A census by day gives the days in the same way.
 
     Args:
         census: Counts of ``readings`` per series and minute, the new ones included.

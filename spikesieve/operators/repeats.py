@@ -13,10 +13,12 @@ from spikesieve.schemas import LOG_FIELDS, LOG_SCHEMA
 def unlanded_logs(batch: DataFrame, landed: DataFrame) -> DataFrame:
     """Return, once each, the rows of a batch whose ``log_id`` has not landed.
 
-    The landed ids are first narrowed to those of the batch, so a small batch needs no shuffle of
-    the landing table.
+    The landed ids are first narrowed to those of the batch, by a range that reaches the Parquet
+    statistics and then by a join, so a small batch needs no shuffle of the landing table.
     """
-    known = landed.select("log_id").join(batch.select("log_id").distinct(), "log_id", "semi")
+    lowest, highest = batch.agg(F.min("log_id"), F.max("log_id")).first()
+    nearby = landed.select("log_id").where(F.col("log_id").between(lowest, highest))
+    known = nearby.join(batch.select("log_id").distinct(), "log_id", "semi")
     return batch.dropDuplicates(["log_id"]).join(known, "log_id", "anti")
 
 

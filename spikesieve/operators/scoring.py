@@ -13,20 +13,25 @@ from spikesieve.rules import LONE_DEVIATION, STANDARD_RULES, FlagRules
 from spikesieve.schemas import SERIES
 
 
-def chunk_readings(readings: DataFrame, before: int, after: int) -> SeriesChunks:
-    """Lay readings out so that each sees ``before`` earlier and ``after`` later ones.
+def in_series_order(readings: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """Return the readings with all columns that order a series, and the names of those.
 
     Equal times are ordered by ``log_id``. Lines landed from CSV files have none; they are ordered
     by voltage, station and lot with nulls last, so that facts do not depend on the order of files,
     and ``line_id`` tells apart what is left.
     """
     if "log_id" in readings.columns:
-        return SeriesChunks(readings, SERIES, ("measured_at", "log_id"), before, after)
+        return readings, ("measured_at", "log_id")
     content = []
     for name in ("voltage", "test_station", "lot_id"):
         content += [F.col(name).isNull().alias(f"no_{name}"), name]
-    ranked = readings.withColumn("content", F.struct(*content))
-    return SeriesChunks(ranked, SERIES, ("measured_at", "content", "line_id"), before, after)
+    return readings.withColumn("content", F.struct(*content)), ("measured_at", "content", "line_id")
+
+
+def chunk_readings(readings: DataFrame, before: int, after: int) -> SeriesChunks:
+    """Lay readings out so that each sees ``before`` earlier and ``after`` later ones."""
+    ranked, order = in_series_order(readings)
+    return SeriesChunks(ranked, SERIES, order, before, after)
 
 
 def with_frames(chunks: SeriesChunks, preceding_rows: int) -> DataFrame:

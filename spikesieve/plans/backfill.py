@@ -4,39 +4,60 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spikesieve.functions.times import start_of
 from spikesieve.operators.cleaning import clean_logs
-from spikesieve.operators.facts import accepted_facts, downsample, validate_groups, with_minute
+from spikesieve.operators.facts import (
+    accepted_facts,
+    downsample,
+    metric_key,
+    validate_groups,
+    with_minute,
+)
 from spikesieve.operators.reach import affected_minutes
-from spikesieve.operators.repeats import unlanded_logs
 from spikesieve.operators.scoring import flag_readings
 from spikesieve.plans.fact_load import screened
 from spikesieve.rules import STANDARD_RULES, FlagRules
-from spikesieve.scratch import temporary_folder
+from spikesieve.schemas import FACT_GRAIN, SERIES, SERIES_MINUTE
+from spikesieve.scratch import Workspace
 from spikesieve.sources.batch_log import BATCH_ID
 from spikesieve.sources.fact_table import FactTable
-from spikesieve.sources.landing_log import LandingLog
-from spikesieve.sources.tables import replace_table
+from spikesieve.sources.landing_table import LandingTable
+from spikesieve.sources.versions import slices_of
+
+
+class UncoveredFactsError(ValueError):
+    """Stored facts rest on readings that the landing table lacks, so they cannot be rebuilt."""
 
 
 @contextmanager
 def rebuilt_groups(
-    landing: LandingLog, touched: DataFrame, rules: FlagRules
+    landing: LandingTable, batch: DataFrame, rules: FlagRules
 ) -> Iterator[DataFrame]:
-    """Provide the validated groups of every minute that readings in ``touched`` minutes reach."""
-    census = landing.census()
-    with temporary_folder(census.sparkSession, "minutes") as folder:
-        minutes = replace_table(affected_minutes(census, touched, rules.preceding_rows), folder)
-        flagged = flag_readings(landing.readings_in(minutes), rules)
+    """Provide the validated groups of every minute that the readings of a landed batch reach.
+
+    The reach is found among whole days first, so that only those days are opened.
+    """
+    minute, frame = F.col("window_timestamp"), rules.preceding_rows
+    with Workspace(landing.spark, "reach") as work:
+        touched = with_minute(clean_logs(batch)).select(*SERIES_MINUTE).distinct()
+        touched = work.table(touched, "touched")
+        touched_days = touched.withColumn("window_timestamp", start_of("day", minute))
+        days = affected_minutes(landing.day_census(), touched_days, frame)
+        census = landing.minute_census(slices_of(days, minute))
+        minutes = work.table(affected_minutes(census, touched, frame), "minutes")
+
+        readings = with_minute(clean_logs(landing.read_slices(slices_of(minutes, minute))))
+        flagged = flag_readings(readings.join(minutes, list(SERIES_MINUTE)), rules)
         # Keys end in their minute, so only a group of the same minute can share one.
-        times = minutes.select("window_timestamp").distinct()
-        contemporaries = census.join(times, "window_timestamp", "semi")
+        contemporaries = census.join(minutes.select(minute).distinct(), "window_timestamp", "semi")
         yield validate_groups(downsample(flagged.where("stale"), rules.version), contemporaries)
 
 
 def backfill(
     batch: DataFrame,
-    landing: LandingLog,
+    landing: LandingTable,
     table: FactTable,
     quarantine: str,
     rules: FlagRules = STANDARD_RULES,
@@ -45,11 +66,31 @@ def backfill(
 
     The minutes follow from the whole batch and not only from its new rows. A run that stopped
     after landing them therefore still updates the facts when it is started again.
+
+    Raises:
+        UncoveredFactsError: Before anything is written.
     """
-    batch_id = landing.next_batch_id()
-    landing.write(unlanded_logs(batch, landing.read()), batch_id)
+    _require_covered(batch, landing, table)
+    landing.add(batch)
+    quarantine = f"{quarantine}/{BATCH_ID}={landing.current().number}"
     with (
-        rebuilt_groups(landing, with_minute(clean_logs(batch)), rules) as rebuilt,
-        screened(landing.batch(batch_id), rebuilt, f"{quarantine}/{BATCH_ID}={batch_id}") as groups,
+        rebuilt_groups(landing, batch, rules) as rebuilt,
+        screened(batch.dropDuplicates(["log_id"]), rebuilt, quarantine) as groups,
     ):
         table.upsert(accepted_facts(groups))
+
+
+def _require_covered(batch: DataFrame, landing: LandingTable, table: FactTable) -> None:
+    """Refuse if a fact of the batch's series and times counts more readings than have landed."""
+    late = clean_logs(batch)
+    slices = slices_of(late, F.col("measured_at"))
+    stored = table.read_slices(slices).join(late.select(*SERIES).distinct(), list(SERIES), "semi")
+    landed = with_minute(clean_logs(landing.read_slices(slices))).groupBy(*FACT_GRAIN).count()
+    balances = stored.select("metric_pk", "total_raw_points").union(
+        landed.select(metric_key(), -F.col("count"))
+    )
+    lacking = balances.groupBy("metric_pk").agg(F.sum("total_raw_points").alias("readings"))
+    if uncovered := lacking.where(F.col("readings") > 0).count():
+        raise UncoveredFactsError(
+            f"{landing.path} lacks readings of {uncovered} facts in {table.path} next to the batch"
+        )

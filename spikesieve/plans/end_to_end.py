@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikesieve.operators.dashboard import machine_figures
 from spikesieve.plans.fact_load import load_facts
-from spikesieve.plans.landing import load_landing, read_landed_lines
+from spikesieve.plans.landing import load_landing
 from spikesieve.rules import STANDARD_COSTS, STANDARD_RULES, CostModel, FlagRules
 from spikesieve.sources.fact_table import FactTable
 from spikesieve.sources.files import require_apart
+from spikesieve.sources.landing_table import read_landed_lines
 
 
 def process_delivery(

@@ -2,9 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spikesieve.functions.times import plant_time
 from spikesieve.operators.cleaning import clean_logs, rejected_logs
 from spikesieve.operators.facts import (
     accepted_facts,
@@ -38,13 +41,21 @@ def screened(logs: DataFrame, groups: DataFrame, quarantine: str) -> Iterator[Da
 
 
 def load_facts(
-    logs: DataFrame, table: FactTable, quarantine: str, rules: FlagRules = STANDARD_RULES
+    logs: DataFrame,
+    table: FactTable,
+    quarantine: str,
+    rules: FlagRules = STANDARD_RULES,
+    since: datetime | None = None,
 ) -> None:
     """Clean, flag and downsample logs, and upsert the facts into a table, creating it if absent.
 
-    Running the same load again, also after a stop, changes nothing but ``updated_at``.
+    Running the same load again, also after a stop, changes nothing but ``updated_at``. Readings
+    from before ``since``, such as the context of an archive, fill frames but make no facts.
     """
-    with screened(logs, minute_groups(clean_logs(logs), rules), quarantine) as groups:
+    computed = minute_groups(clean_logs(logs), rules)
+    if since is not None:
+        computed = computed.where(F.col("window_timestamp") >= plant_time(since))
+    with screened(logs, computed, quarantine) as groups:
         table.upsert(accepted_facts(groups))
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from spikesieve.operators.lines import audit_delivery, landed_lines, parse_lines, rejected_lines
 from spikesieve.operators.repeats import distinct_measurements, unlanded_logs
-from spikesieve.schemas import LANDED_LINE_SCHEMA
-from spikesieve.session import run_together
+from spikesieve.session import cached, run_together
 from spikesieve.sources.csv_files import read_lines
-from spikesieve.sources.files import require_apart, require_source
-from spikesieve.sources.landing_log import LandingLog
+from spikesieve.sources.files import require_apart
+from spikesieve.sources.landing_table import LandingTable
 from spikesieve.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -42,19 +41,25 @@ class LoadReport:
 def load_landing(spark: SparkSession, source: str, target: str, quarantine: str) -> LoadReport:
     """Load CSV files into a landing table, in place of its earlier content.
 
-    Malformed lines go to ``quarantine`` with their file, text and reason.
+    Malformed lines go to ``quarantine`` with their file, text and reason. The text is read and
+    parsed once, and kept on the executors for the two writes.
 
     Raises:
         MissingSourceError: Before anything is written.
+        ValueError: If the table has taken in late batches or has an archive, which would be lost.
     """
     started = time.perf_counter()
     require_apart(spark, source, target, quarantine)
+    if LandingTable(spark, target).exists():
+        raise ValueError(f"{target} holds late batches or an archive and will not be replaced")
     parsed = parse_lines(read_lines(spark, source))
-    loaded, rejected = run_together(
-        spark,
-        lambda: _replace_and_count(landed_lines(parsed), target),
-        lambda: _replace_and_count(rejected_lines(parsed), quarantine),
-    )
+    bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    with cached(parsed.withColumn("line_text", bad_text)) as parsed:
+        loaded, rejected = run_together(
+            spark,
+            lambda: _replace_and_count(landed_lines(parsed), target),
+            lambda: _replace_and_count(rejected_lines(parsed), quarantine),
+        )
     report = LoadReport(loaded, rejected, time.perf_counter() - started)
     logger.info("%s: %s", target, report)
     return report
@@ -66,22 +71,6 @@ def _replace_and_count(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
-def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of landed lines. ``line_id``, a row's place in it, tells repeats apart."""
-    line_id = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    return spark.read.schema(LANDED_LINE_SCHEMA).parquet(path).withColumn("line_id", line_id)
-
-
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Read any landing table: a ``LandingLog``, Parquet files of numbered logs, or landed lines."""
-    require_source(spark, path)
-    landing_log = LandingLog(spark, path)
-    if landing_log.next_batch_id() > 0:
-        return landing_log.read()
-    table = spark.read.parquet(path)
-    return table if "log_id" in table.columns else read_landed_lines(spark, path)
-
-
 def write_delivery_audit(lines: DataFrame, announced: DataFrame, target: str) -> DataFrame:
     """Write and return the audit of a delivery. Files that never came are logged, not fatal."""
     seen = Observation()

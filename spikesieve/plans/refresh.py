@@ -35,13 +35,7 @@ def refresh_dashboard(
     Raises:
         UnreadableFactsError: Before anything is written, so the last refresh stays on show.
     """
-    try:
-        facts = read_facts(spark, fact_path)
-        if facts.isEmpty():
-            logger.warning("the fact table %s is empty; has a load run yet?", fact_path)
-    except (MissingSourceError, PySparkException, Py4JJavaError) as error:
-        raise UnreadableFactsError(f"cannot read the fact table {fact_path}") from error
-
+    facts = open_facts(spark, fact_path)
     data_sets = {
         "key_figures": dashboard.view_figures(facts, views, costs),
         "filter_options": dashboard.filter_choices(facts),
@@ -49,5 +43,42 @@ def refresh_dashboard(
         "alerts": dashboard.alert_list(facts, views),
         "suspects": dashboard.suspect_list(facts, views),
     }
+    return write_data_sets(spark, data_sets, target)
+
+
+def dashboard_page(
+    facts: DataFrame,
+    machine_id: str | None = None,
+    lot_id: str | None = None,
+    costs: CostModel = STANDARD_COSTS,
+) -> dict[str, DataFrame]:
+    """Return key figures, trend and both lists for a choice of filters that need not be saved.
+
+    The filters reach the scan. A choice that matches nothing gives zeros and empty sections.
+    """
+    selected = dashboard.select_facts(facts, machine_id, lot_id)
+    figures = dashboard.with_key_figures(dashboard.tally_facts(selected), costs)
+    return {"key_figures": figures, **dashboard.page_sections(selected)}
+
+
+def open_facts(spark: SparkSession, fact_path: str) -> DataFrame:
+    """Read the fact table, and log it if it is empty.
+
+    Raises:
+        UnreadableFactsError: If it cannot be read.
+    """
+    try:
+        facts = read_facts(spark, fact_path)
+        if facts.isEmpty():
+            logger.warning("the fact table %s is empty; has a load run yet?", fact_path)
+    except (MissingSourceError, PySparkException, Py4JJavaError) as error:
+        raise UnreadableFactsError(f"cannot read the fact table {fact_path}") from error
+    return facts
+
+
+def write_data_sets(
+    spark: SparkSession, data_sets: dict[str, DataFrame], target: str
+) -> dict[str, DataFrame]:
+    """Write data sets below ``target`` and return the written tables by name."""
     writes = (partial(replace_table, rows, f"{target}/{name}") for name, rows in data_sets.items())
     return dict(zip(data_sets, run_together(spark, *writes)))

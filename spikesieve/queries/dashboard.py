@@ -1,11 +1,13 @@
 """Queries that feed the dashboard."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesieve.analysis import rollups
 from spikesieve.operators import dashboard
-from spikesieve.plans.refresh import refresh_dashboard
+from spikesieve.plans.refresh import dashboard_page, open_facts, refresh_dashboard
 from spikesieve.queries.inputs import facts_of, views_of
 from spikesieve.scratch import scratch_folder
 from spikesieve.sources.tables import FACTS, table_path
@@ -18,6 +20,24 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(spark, table_path(data_dir, FACTS), views, target)["key_figures"]
 
 
+def dashboard_unsaved_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the pages for the machine of the newest alert in a lot, for that lot, and for both."""
+    facts = open_facts(spark, table_path(data_dir, FACTS))
+    alerts = facts.where((F.col("is_true_anomaly_triggered") > 0) & F.col("lot_id").isNotNull())
+    newest = alerts.orderBy(F.desc("window_timestamp"), "metric_pk").select(*dashboard.FILTERS)
+    machine, lot = newest.first() or (None, None)
+    if lot is None:
+        facts = facts.limit(0)
+    choices = {"machine": (machine, None), "lot": (None, lot), "both": (machine, lot)}
+    sections = (
+        rows.select(F.lit(page).alias("page"), F.lit(section).alias("section"), "*")
+        for page, choice in choices.items()
+        for section, rows in dashboard_page(facts, *choice).items()
+        if section != "key_figures"
+    )
+    return reduce(DataFrame.union, sections)
+
+
 def fact_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the fact columns that the dashboard shows, newest first."""
     newest_first = facts_of(spark, data_dir).orderBy(F.desc("window_timestamp"), "metric_pk")

@@ -7,28 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from spikesieve.analysis import feed_quality, inspection, rollups
 from spikesieve.operators.facts import accepted_facts, minute_groups, unstorable_groups
 from spikesieve.operators.merge import preview_merge
+from spikesieve.plans.archive import tier_inventory
 from spikesieve.plans.backfill import backfill
 from spikesieve.plans.end_to_end import process_delivery
 from spikesieve.plans.exports import export_snapshot
 from spikesieve.plans.fact_load import load_facts, recompute_facts
-from spikesieve.queries.inputs import delivery_of, facts_of, logs_of, readings_of
-from spikesieve.rules import FlagRules
+from spikesieve.queries.inputs import (
+    copy_of_facts,
+    copy_of_logs,
+    delivery_of,
+    facts_of,
+    logs_of,
+    readings_of,
+)
+from spikesieve.rules import STANDARD_RULES, FlagRules
 from spikesieve.scratch import scratch_folder
 from spikesieve.session import run_together
 from spikesieve.sources.fact_table import FactTable
-from spikesieve.sources.landing_log import LandingLog
 from spikesieve.sources.tables import LATE_LOGS, read_table
 
 # A frame this long lets the second and third spike of a burst be flagged too.
 LONG_FRAME_RULES = FlagRules(preceding_rows=30, version="v1.1.0")
 
 
-def _copy_of_facts(spark: SparkSession, data_dir: str) -> FactTable:
-    table = FactTable(spark, f"{scratch_folder(spark, 'facts')}/table")
-    table.adopt(facts_of(spark, data_dir))
-    return table
-
-
 def minute_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new minute fact table from the landing table: clean, flag, downsample, write."""
     table = FactTable(spark, scratch_folder(spark, "facts"))
@@ -38,7 +39,7 @@ def minute_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the facts of the landing table into a copy of the stored fact table."""
-    table = _copy_of_facts(spark, data_dir)
+    table = copy_of_facts(spark, data_dir)
     load_facts(logs_of(spark, data_dir), table, scratch_folder(spark, "quarantine"))
     return table.read().drop("updated_at")
 
@@ -53,7 +54,7 @@ def csv_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the delivered CSV files to the key figures per machine."""
     work = scratch_folder(spark, "run")
     source, table = run_together(
-        spark, lambda: delivery_of(spark, data_dir), lambda: _copy_of_facts(spark, data_dir)
+        spark, lambda: delivery_of(spark, data_dir), lambda: copy_of_facts(spark, data_dir)
     )
     return process_delivery(spark, source, f"{work}/landing", table, f"{work}/quarantine")
 
@@ -61,17 +62,25 @@ def csv_to_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table, then take in the late batch, recomputing only what it can change."""
     work = scratch_folder(spark, "backfill")
-    logs = logs_of(spark, data_dir)
-    landing, table = LandingLog(spark, f"{work}/landing"), FactTable(spark, f"{work}/facts")
-    run_together(
+    table = FactTable(spark, f"{work}/facts")
+    landing, _ = run_together(
         spark,
-        lambda: landing.write(logs, landing.next_batch_id()),
-        lambda: load_facts(logs, table, f"{work}/quarantine"),
+        lambda: copy_of_logs(spark, data_dir),
+        lambda: load_facts(logs_of(spark, data_dir), table, f"{work}/quarantine"),
     )
     backfill(read_table(spark, data_dir, LATE_LOGS), landing, table, f"{work}/late_quarantine")
     return table.read().drop("updated_at")
 
 
+def landing_archive(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 30)
+) -> DataFrame:
+    """Archive the logs from before a cutoff; list where each row lies, and flag what has stayed."""
+    landing = copy_of_logs(spark, data_dir)
+    landing.archive(cutoff, STANDARD_RULES.preceding_rows)
+    return tier_inventory(landing)
+
+
 def fact_recompute_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all facts with a frame of 31 readings, beside the counts under the old rules."""
     work = scratch_folder(spark, "revised")
@@ -92,7 +101,7 @@ def fact_time_range_lookup(
     end: datetime = datetime(2026, 3, 23),
 ) -> DataFrame:
     """Store the facts by time and machine, and fetch one machine's facts of one week."""
-    return _copy_of_facts(spark, data_dir).lookup(machine_id, start, end).drop("updated_at")
+    return copy_of_facts(spark, data_dir).lookup(machine_id, start, end).drop("updated_at")
 
 
 def raw_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

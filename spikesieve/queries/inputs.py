@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spikesieve.operators.cleaning import clean_logs
+from spikesieve.operators.repeats import unlanded_logs
 from spikesieve.operators.scoring import flag_readings
 from spikesieve.scratch import scratch_folder
 from spikesieve.sources.csv_files import unpack_delivery
-from spikesieve.sources.tables import FACTS, FILE_LINES, RAW_LOGS, VIEWS, read_table
+from spikesieve.sources.fact_table import FactTable
+from spikesieve.sources.landing_table import LandingTable
+from spikesieve.sources.tables import FACTS, FILE_LINES, LATE_LOGS, RAW_LOGS, VIEWS, read_table
 
 
 def logs_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +17,12 @@ def logs_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_LOGS)
 
 
+def enlarged_logs_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table together with the rows of the late batch that it lacks."""
+    logs = logs_of(spark, data_dir)
+    return logs.unionByName(unlanded_logs(read_table(spark, data_dir, LATE_LOGS), logs))
+
+
 def readings_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned readings of the landing table."""
     return clean_logs(logs_of(spark, data_dir))
@@ -29,6 +38,20 @@ def facts_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FACTS)
 
 
+def copy_of_facts(spark: SparkSession, data_dir: str) -> FactTable:
+    """A copy of the stored fact table that loads may change."""
+    table = FactTable(spark, scratch_folder(spark, "facts"))
+    table.adopt(facts_of(spark, data_dir))
+    return table
+
+
+def copy_of_logs(spark: SparkSession, data_dir: str) -> LandingTable:
+    """A copy of the landing table that jobs may change."""
+    landing = LandingTable(spark, scratch_folder(spark, "landing"))
+    landing.add_stream_batch(logs_of(spark, data_dir), 0)
+    return landing
+
+
 def views_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's saved filter choices."""
     return read_table(spark, data_dir, VIEWS)

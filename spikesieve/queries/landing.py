@@ -6,15 +6,11 @@ from spikesieve.analysis import feed_quality, inspection
 from spikesieve.operators.cleaning import rejected_logs
 from spikesieve.operators.lines import find_resent_files, parse_lines, rejected_lines
 from spikesieve.plans.exports import export_logs
-from spikesieve.plans.landing import (
-    load_landing,
-    merge_resend,
-    read_landed_lines,
-    write_delivery_audit,
-)
+from spikesieve.plans.landing import load_landing, merge_resend, write_delivery_audit
 from spikesieve.queries.inputs import delivery_of, logs_of
 from spikesieve.scratch import scratch_folder
 from spikesieve.sources import tables
+from spikesieve.sources.landing_table import read_landed_lines
 
 
 def csv_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,2 @@
-WITH earlier AS ($minute_fact_build),
-logs AS (
-    SELECT * FROM raw_machine_logs
-    UNION ALL
-    SELECT DISTINCT * FROM late_machine_logs ANTI JOIN raw_machine_logs USING (log_id)
-), incoming AS ($shared/facts)
+WITH earlier AS ($minute_fact_build), incoming AS ($shared/enlarged_facts)
 SELECT * FROM ($shared/upsert)

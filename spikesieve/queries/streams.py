@@ -1,27 +1,39 @@
 """Queries that replay stored tables through the streaming jobs and return what those wrote."""
 
-from math import ceil
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-
-from spikesieve.queries.inputs import delivery_of, facts_of, logs_of, views_of
-from spikesieve.scratch import scratch_folder
+from pyspark.sql import functions as F
+
+from spikesieve.operators.cleaning import clean_logs
+from spikesieve.operators.facts import accepted_facts, minute_groups
+from spikesieve.queries.inputs import (
+    copy_of_facts,
+    delivery_of,
+    enlarged_logs_of,
+    facts_of,
+    logs_of,
+    views_of,
+)
+from spikesieve.scratch import materialize, scratch_folder
 from spikesieve.sources.csv_files import stream_lines
 from spikesieve.sources.files import Location
-from spikesieve.sources.tables import LATE_LOGS, read_table
-from spikesieve.streaming.facts import AlertOutbox, FactUpdater, KeyFigureUpdater
+from spikesieve.sources.tables import BATCH_BYTES, LATE_LOGS, read_table
+from spikesieve.streaming.facts import AlertOutbox, FactFollower, FactUpdater, KeyFigureUpdater
 from spikesieve.streaming.flags import ReadingFlagger
 from spikesieve.streaming.landing import CsvLanding, ResendFilter
 from spikesieve.streaming.monitors import ChannelSessions, MinuteSignals, SuspectEscalation
-from spikesieve.streaming.replay import REPLAY_BATCHES, replay
+from spikesieve.streaming.replay import FACT_ARRIVAL, LOG_ARRIVAL, MIN_BATCHES, replay
 
 
-def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the delivered CSV files as a stream of bounded batches."""
+def stream_csv_landing(
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Land the delivered CSV files in several batches, none larger than ``batch_bytes``."""
     source = delivery_of(spark, data_dir)
-    files_per_batch = max(ceil(Location(spark, source).file_count() / REPLAY_BATCHES), 1)
+    batch_bytes = min(batch_bytes, Location(spark, source).size() // MIN_BATCHES + 1)
     job = CsvLanding(spark, scratch_folder(spark, "csv-landing"))
-    job.start(stream_lines(spark, source, files_per_batch)).awaitTermination()
+    job.start(stream_lines(spark, source, batch_bytes)).awaitTermination()
     return job.result()
 
 
@@ -29,46 +41,66 @@ def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop retries and re-sent rows from the stream of landed and late logs."""
     job = ResendFilter(spark, scratch_folder(spark, "resend-filter"))
     logs = logs_of(spark, data_dir).unionByName(read_table(spark, data_dir, LATE_LOGS))
-    return replay(job, logs, "received_at")
+    return replay(job, logs, *LOG_ARRIVAL)
 
 
 def stream_reading_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings as they arrive, waiting ten minutes for stragglers."""
     job = ReadingFlagger(spark, scratch_folder(spark, "flagger"))
-    return replay(job, logs_of(spark, data_dir), "received_at")
+    return replay(job, logs_of(spark, data_dir), *LOG_ARRIVAL)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the minute fact table current from the log stream, late rows included."""
     job = FactUpdater(spark, scratch_folder(spark, "fact-updater"))
-    return replay(job, logs_of(spark, data_dir), "received_at").drop("updated_at")
+    return replay(job, logs_of(spark, data_dir), *LOG_ARRIVAL).drop("updated_at")
 
 
 def stream_minute_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor signal quality live, per channel and minute."""
     job = MinuteSignals(spark, scratch_folder(spark, "minute-signals"))
-    return replay(job, logs_of(spark, data_dir), "received_at")
+    return replay(job, logs_of(spark, data_dir), *LOG_ARRIVAL)
 
 
 def stream_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the test runs of each channel live, split by pauses of over thirty seconds."""
     job = ChannelSessions(spark, scratch_folder(spark, "sessions"))
-    return replay(job, logs_of(spark, data_dir), "received_at")
+    return replay(job, logs_of(spark, data_dir), *LOG_ARRIVAL)
 
 
 def stream_suspect_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escalate suspect readings live when their channel breaks the limit within a minute."""
     job = SuspectEscalation(spark, scratch_folder(spark, "escalation"))
-    return replay(job, logs_of(spark, data_dir), "received_at")
+    return replay(job, logs_of(spark, data_dir), *LOG_ARRIVAL)
 
 
 def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each flagged fact once to the alert outbox and once to the review queue."""
     job = AlertOutbox(spark, scratch_folder(spark, "outbox"))
-    return replay(job, facts_of(spark, data_dir), "updated_at")
+    return replay(job, facts_of(spark, data_dir), *FACT_ARRIVAL)
 
 
 def stream_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the key figures of each saved view as facts arrive."""
     job = KeyFigureUpdater(spark, scratch_folder(spark, "key-figures"), views_of(spark, data_dir))
-    return replay(job, facts_of(spark, data_dir), "updated_at")
+    return replay(job, facts_of(spark, data_dir), *FACT_ARRIVAL)
+
+
+def stream_upsert_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the fact table through its loads, and give the live figures after each.
+
+    Load 0 is the stored table, load 1 the landed logs, 2 those with the late batch, and 3 a repeat.
+    """
+    table = copy_of_facts(spark, data_dir)
+    follower = FactFollower(table, scratch_folder(spark, "follower"), views_of(spark, data_dir))
+    landed, enlarged = (
+        materialize(accepted_facts(minute_groups(clean_logs(logs(spark, data_dir)))), "load")
+        for logs in (logs_of, enlarged_logs_of)
+    )
+    figures = []
+    for number, facts in enumerate([None, landed, enlarged, enlarged]):
+        if facts is not None:
+            table.upsert(facts)
+        follower.catch_up()
+        figures.append(follower.result().select(F.lit(number).alias("load_no"), "*"))
+    return reduce(DataFrame.union, figures)

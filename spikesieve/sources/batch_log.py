@@ -1,19 +1,16 @@
-"""Tables that grow by numbered batches."""
+"""Append-only output of a stream, as plain Parquet that any other program can read."""
 
-from collections.abc import Collection, Iterable
-from datetime import date
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from spikesieve.schemas import extended
 from spikesieve.sources.files import Location
 from spikesieve.sources.tables import conform, read_folders
 
 BATCH_ID = "batch_id"
-_DATE = "measured_date"
-_UNDATED = "undated"
 _COMPLETE = "_COMPLETE"
 
 
@@ -22,70 +19,31 @@ class BatchLog:
 
     A batch counts once it is marked as complete, and writing it again replaces it. A job that
     repeats a batch after a stop therefore neither loses nor doubles rows.
-
-    Args:
-        dated_by: If given, a batch is split into one folder for each date of this time, and
-            readers can leave out the dates that they do not need.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, dated_by: Column | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark = spark
         self._folder = Location(spark, path)
         self._schema = schema
-        self._dated_by = dated_by
 
     def write(self, rows: DataFrame, batch_id: int) -> int:
         """Store rows as the batch of that number, and return how many they were."""
         name = f"{BATCH_ID}={batch_id}"
         written = Observation()
         rows = conform(rows, self._schema).observe(written, F.count("*").alias("rows"))
-        if self._dated_by is None:
-            writer = rows.write
-        else:
-            day = F.coalesce(self._dated_by.cast("date").cast("string"), F.lit(_UNDATED))
-            writer = rows.withColumn(_DATE, day).write.partitionBy(_DATE)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self._folder.path}/{name}")
+        rows.write.mode("overwrite").parquet(f"{self._folder.path}/{name}")
         self._folder.write_text(f"{name}/{_COMPLETE}")
         return written.get["rows"]
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """List the complete batches in ascending order, all or only those before a number."""
-        found = map(_batch_of, self._folder.matching(f"{BATCH_ID}=*/{_COMPLETE}"))
-        return sorted(number for number in found if before is None or number < before)
-
-    def read(
-        self,
-        batch_ids: Collection[int] | None = None,
-        dates: Iterable[date | None] | None = None,
-    ) -> DataFrame:
-        """Return the rows of some or all batches, with their ``batch_id``.
+    def batch_ids(self) -> list[int]:
+        """List the complete batches in ascending order."""
+        marks = self._folder.matching(f"{BATCH_ID}=*/{_COMPLETE}")
+        return sorted(int(mark.partition("/")[0].partition("=")[2]) for mark in marks)
 
-        ``dates`` narrows a dated log to those dates, with ``None`` for rows that have no date.
-        """
-        wanted = set(self.batch_ids() if batch_ids is None else batch_ids)
-        if self._dated_by is None:
-            names = [f"{BATCH_ID}={number}" for number in sorted(wanted)]
-        else:
-            found = self._folder.matching(f"{BATCH_ID}=*/{_DATE}=*")
-            names = [name for name in found if _batch_of(name) in wanted]
-            if dates is not None:
-                endings = tuple(f"={day or _UNDATED}" for day in dates)
-                names = [name for name in names if name.endswith(endings)]
+    def read(self, batch_ids: Collection[int] | None = None) -> DataFrame:
+        """Return the rows of some or all batches, with their ``batch_id``."""
         root = self._folder.path
-        schema = extended(self._schema, **{BATCH_ID: LongType(), _DATE: StringType()})
-        folders = [f"{root}/{name}" for name in names]
-        options = {"basePath": root} if folders else {}
-        return read_folders(self._spark, schema, folders, **options).drop(_DATE)
-
-
-def _batch_of(name: str) -> int:
-    return int(name.partition("/")[0].partition("=")[2])
-
-
-def dates_of(rows: DataFrame, *times: Column) -> list[date | None]:
-    """List the distinct dates of one or more times. The calendar bounds their number."""
-    days = rows.select(F.explode(F.array(*(time.cast("date") for time in times))))
-    return [day for (day,) in days.distinct().collect()]
+        wanted = self.batch_ids() if batch_ids is None else batch_ids
+        folders = [f"{root}/{BATCH_ID}={number}" for number in wanted]
+        schema = extended(self._schema, **{BATCH_ID: LongType()})
+        return read_folders(self._spark, schema, folders, **({"basePath": root} if folders else {}))

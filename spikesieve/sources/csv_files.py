@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from spikesieve.functions.columns import whole_quotient
 from spikesieve.functions.csv_fields import QUOTING
 from spikesieve.sources.files import MissingSourceError, require_replaceable, require_source
+from spikesieve.sources.tables import BATCH_BYTES
 
 # Only a line feed ends a line, so that a stray carriage return cannot cut one in two.
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -36,9 +37,9 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     return _with_origin(text)
 
 
-def stream_lines(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
+def stream_lines(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that arrive in a folder."""
-    reader = spark.readStream.options(**_LINE_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**_LINE_OPTIONS, maxBytesPerTrigger=batch_bytes)
     return _with_origin(reader.text(source))
 
 
@@ -62,8 +63,9 @@ def unpack_delivery(lines: DataFrame, target: str) -> None:
     A line that was archived twice is written once. A very large file is written in parts.
     """
     (
-        lines.distinct()
-        .repartition("file_id", whole_quotient(F.col("line_no"), _ROWS_PER_FILE))
+        lines.withColumn("part", whole_quotient(F.col("line_no"), _ROWS_PER_FILE))
+        .repartition("file_id", "part")
+        .distinct()
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", "line_text")
         .write.partitionBy("file_id")

@@ -1,71 +1,84 @@
-"""The minute fact table: plain Parquet with one folder per date.
+"""The minute fact table: versioned Parquet with one folder per date or hour.
 
-Within a date, facts are sorted by machine and time, so that Parquet statistics skip other machines.
-
-Parquet has no transactions, and a stop while a date is being overwritten would lose the facts of
-earlier loads. A load therefore writes the dates it changes below ``_loads`` first, marks them as
-complete, and only then puts them in place. Without the mark a load counts for nothing; with it,
-``FactTable`` reads it as if it were in place and the next load finishes the work. One writer at a
-time is assumed.
+Within a folder, facts are sorted by machine and time, so that Parquet statistics skip other
+machines. A load writes each fact once, together with what it replaced, so its folders are at the
+same time the log of its changes.
 """
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from spikesieve.functions.times import MICROSECOND, plant_time
 from spikesieve.operators.merge import RECOMPUTED_COLUMNS, merge_facts
-from spikesieve.schemas import FACT_SCHEMA
-from spikesieve.sources.files import Location, MissingSourceError, WorkFolder, require_source
-from spikesieve.sources.tables import conform, read_folders, replace_table
+from spikesieve.schemas import FACT_SCHEMA, extended
+from spikesieve.sources.files import MissingSourceError, require_source
+from spikesieve.sources.tables import conform
+from spikesieve.sources.versions import NO_SLICE, DataSet, Version, VersionedTable, slice_of
 
-_DATE = "window_date"
-_LOADS = "_loads"
-_COMPLETE = "_COMPLETE"
-_FINISHED = "_FINISHED"
-_SCHEMA_FILE = "_schema.json"
+_FACTS = DataSet(
+    "facts",
+    extended(FACT_SCHEMA, touched=BooleanType(), old=FACT_SCHEMA),
+    "window_timestamp",
+    order=("machine_id", "window_timestamp"),
+)
+_WITHDRAWN = DataSet("withdrawn", FACT_SCHEMA, "window_timestamp")
 
 
 class InvalidKeysError(ValueError):
     """Facts to be stored lack their key or minute, or share a key."""
 
 
-class FactTable:
+class FactTable(VersionedTable):
     """A fact table at a path."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._folder = Location(spark, path)
-        self.path = self._folder.path
-
-    def exists(self) -> bool:
-        """Tell whether the table has been created."""
-        return self._folder.exists(_SCHEMA_FILE)
-
-    def create_if_absent(self) -> None:
-        """Create the table, empty and with its schema on record, unless it exists."""
+    def create_if_absent(self, hourly: bool = False) -> None:
+        """Create an empty table unless one exists. ``hourly`` folders suit frequent small loads."""
         if not self.exists():
             self._require_layout()
-            self._folder.write_text(_SCHEMA_FILE, FACT_SCHEMA.json())
+            with self.load() as load:
+                load.notes["hourly"] = hourly if load.number == 0 else _facts(load).hourly
 
     def read(self) -> DataFrame:
-        """Return all facts."""
-        return self._read(self._date_folders().values())
+        """Return all facts of the last finished load. Later loads do not change the result."""
+        return self._open().read(_FACTS).select(*FACT_SCHEMA.names)
+
+    def read_slices(self, slices: Collection[int]) -> DataFrame:
+        """Return the facts of some slices of time; none if the table does not exist."""
+        version = self.current()
+        return version.read_slices(_facts(version), slices).select(*FACT_SCHEMA.names)
 
     def lookup(self, machine_id: str, start: datetime, end: datetime) -> DataFrame:
         """Return a machine's facts from ``start`` until before ``end``, opening no other date."""
-        first, last = (f"{_DATE}={time.date()}" for time in (start, end - MICROSECOND))
-        folders = [path for name, path in self._date_folders().items() if first <= name <= last]
+        version = self._open()
+        first, last = map(_facts(version).period_at, (start, end - MICROSECOND))
+        facts = version.read(_FACTS, [p for p in version.periods(_FACTS) if first <= p <= last])
         minute = F.col("window_timestamp")
         in_range = (minute >= plant_time(start)) & (minute < plant_time(end))
-        return self._read(folders).where((F.col("machine_id") == machine_id) & in_range)
+        chosen = facts.where((F.col("machine_id") == machine_id) & in_range)
+        return chosen.select(*FACT_SCHEMA.names)
+
+    def changes(self, number: int) -> DataFrame:
+        """Return the ``old`` and ``new`` fact of each key that a version has written.
+
+        ``old`` is null for an inserted fact, and ``new`` for a withdrawn one.
+        """
+        version, fact = self.version(number), F.struct(*FACT_SCHEMA.names)
+        written = version.read_written(_FACTS).where("touched").select("old", fact.alias("new"))
+        withdrawn = version.read_written(_WITHDRAWN).select(fact.alias("old"))
+        return written.unionByName(withdrawn, allowMissingColumns=True)
 
     def adopt(self, facts: DataFrame) -> None:
-        """Create the table as a copy of facts stored elsewhere, keeping their ``updated_at``."""
-        _by_date(_balanced(conform(facts, FACT_SCHEMA))).parquet(self.path)
-        self.create_if_absent()
+        """Fill an empty table with a copy of facts from elsewhere, keeping their ``updated_at``."""
+        self._require_layout()
+        with self.load() as load:
+            if load.periods(_FACTS):
+                raise ValueError(f"{self.path} holds facts already")
+            load.append(_facts(load), _inserted(facts))
 
     def upsert(
         self,
@@ -73,7 +86,7 @@ class FactTable:
         refreshed: Collection[str] = RECOMPUTED_COLUMNS,
         withdrawn: DataFrame | None = None,
     ) -> None:
-        """Merge facts into the table by key, rewriting only the dates that they fall on.
+        """Merge facts into the table by key, rewriting only the periods that they fall in.
 
         Args:
             facts: The facts to insert or update. They get the current time as ``updated_at``.
@@ -82,80 +95,35 @@ class FactTable:
             withdrawn: Key and minute of facts that are to leave the table.
 
         Raises:
-            InvalidKeysError: Before anything is written.
+            InvalidKeysError, ConcurrentLoadError: Before anything is written.
         """
-        touched = _checked_dates(facts, withdrawn)
-        self.create_if_absent()
-        for load in self._unfinished_loads():
-            self._put_in_place(load)
-            self._folder.write_text(f"{load}/{_FINISHED}")
-        stored = {name: path for name, path in self._date_folders().items() if name in touched}
-
+        touched, any_withdrawn = _checked_slices(facts, withdrawn)
+        self._require_layout()
         rows = conform(facts.withColumn("updated_at", F.localtimestamp()), FACT_SCHEMA)
-        if stored:
-            kept = self._read(stored.values())
-            if withdrawn is not None:
-                kept = kept.join(withdrawn, "metric_pk", "anti")
-            rows = merge_facts(kept, rows, {*refreshed, "updated_at"})
-
-        staging = WorkFolder(self._spark, f"{self.path}/{_LOADS}", "load")
-        self._stage(rows, staging)
-        # A date that has lost its last fact is staged as an empty folder.
-        for name in stored:
-            staging.make(name)
-        staging.write_text(_COMPLETE)
-        self._put_in_place(f"{_LOADS}/{staging.name}")
-        staging.remove(_COMPLETE)
-        staging.remove()
-
-    def _stage(self, rows: DataFrame, staging: WorkFolder) -> None:
-        _by_date(_balanced(rows)).mode("append").parquet(staging.path)
-
-    def _put_in_place(self, load: str) -> None:
-        """Make the table's own folders hold a complete load. Safe to repeat after a stop."""
-        staged, stored = self._dates_below(f"{load}/"), self._dates_below("")
-        to_copy = []
-        for name, path in staged.items():
-            if name not in stored and self._folder.moves_atomically():
-                self._folder.move(f"{load}/{name}", name)
-            elif self._folder.matching(f"{load}/{name}/part-*"):
-                to_copy.append(path)
+        with self.load() as load:
+            data = _facts(load)
+            periods = data.periods_of(touched).intersection(load.periods(data))
+            stored = load.read(data, periods).select(*FACT_SCHEMA.names)
+            if periods and any_withdrawn:
+                leaving = stored.join(withdrawn, "metric_pk", "semi")
+                load.replace(_WITHDRAWN, leaving, load.periods(_WITHDRAWN))
+                stored = stored.join(withdrawn, "metric_pk", "anti")
+            if periods:
+                load.replace(data, merge_facts(stored, rows, {*refreshed, "updated_at"}), periods)
             else:
-                replace_table(self._read([]), f"{self.path}/{name}")
-        self._overwrite_dates(to_copy)
+                load.append(data, _inserted(rows))
 
-    def _overwrite_dates(self, staged_folders: list[str]) -> None:
-        if staged_folders:
-            writer = _by_date(self._read(staged_folders)).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def _unfinished_loads(self) -> list[str]:
-        marks = self._folder.matching(f"{_LOADS}/*/{_COMPLETE}")
-        loads = [mark.rpartition("/")[0] for mark in marks]
-        return [load for load in loads if not self._folder.exists(f"{load}/{_FINISHED}")]
-
-    def _dates_below(self, prefix: str) -> dict[str, str]:
-        found = self._folder.matching(f"{prefix}{_DATE}=*")
-        return {name.removeprefix(prefix): f"{self.path}/{name}" for name in found}
-
-    def _date_folders(self) -> dict[str, str]:
-        """Map the folder name of each date to the path that holds its current facts."""
-        if not self.exists():
+    def _open(self) -> Version:
+        version = self.current()
+        if version.number < 0:
             raise MissingSourceError(f"no fact table at {self.path}")
-        folders = self._dates_below("")
-        for load in self._unfinished_loads():
-            folders |= self._dates_below(f"{load}/")
-        return folders
+        return version
 
     def _require_layout(self) -> None:
-        """Refuse a folder of other data, which would otherwise be hidden behind the new dates."""
-        foreign = [name for name in self._folder.matching("[^_.]*") if not name.startswith(_DATE)]
-        if foreign:
+        """Refuse a folder of other data, which would otherwise be hidden behind the new facts."""
+        if foreign := self.folder.matching("[^_.]*"):
             raise ValueError(f"{self.path} holds {foreign[0]} and is no fact table")
 
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        return read_folders(self._spark, FACT_SCHEMA, folders)
-
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``FactTable``, or any other Parquet table that has the fact columns."""
@@ -164,33 +132,27 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else conform(spark.read.parquet(path), FACT_SCHEMA)
 
 
-def _date() -> Column:
-    return F.col("window_timestamp").cast("date")
-
-
-def _balanced(facts: DataFrame) -> DataFrame:
-    """Gather each date in few files; adaptive execution splits a large date over many tasks."""
-    return facts.withColumn(_DATE, _date()).hint("rebalance", _DATE)
+def _facts(version: Version) -> DataSet:
+    return replace(_FACTS, hourly=version.notes.get("hourly", False))
 
 
-def _by_date(facts: DataFrame) -> DataFrameWriter:
-    dated = facts.withColumn(_DATE, _date())
-    ordered = dated.sortWithinPartitions(_DATE, "machine_id", "window_timestamp")
-    return ordered.write.partitionBy(_DATE)
+def _inserted(facts: DataFrame) -> DataFrame:
+    return facts.withColumns({"touched": F.lit(True), "old": F.lit(None)})
 
 
-def _checked_dates(facts: DataFrame, withdrawn: DataFrame | None) -> set[str]:
-    """Check the keys of a load and return the names of the date folders that it touches."""
-    keys = facts.select("metric_pk", "window_timestamp")
+def _checked_slices(facts: DataFrame, withdrawn: DataFrame | None) -> tuple[list[int], bool]:
+    """Check the keys of a load; return the slices that it touches and whether it withdraws any."""
+    columns = "metric_pk", slice_of(F.col("window_timestamp")).alias("slice")
+    keys = facts.select(*columns, F.lit(False).alias("leaves"))
     if withdrawn is not None:
-        keys = keys.union(withdrawn.select(*keys.columns).distinct())
-    is_bad = (F.col("uses") > 1) | F.col("metric_pk").isNull() | F.col(_DATE).isNull()
-    bad_keys, dates = (
+        keys = keys.union(withdrawn.select(*columns, F.lit(True)).distinct())
+    is_bad = (F.col("uses") > 1) | F.col("metric_pk").isNull() | (F.col("slice") == NO_SLICE)
+    bad_keys, slices, leaving = (
         keys.groupBy("metric_pk")
-        .agg(F.count("*").alias("uses"), F.min(_date()).alias(_DATE))
-        .agg(F.count_if(is_bad), F.collect_set(_DATE))
+        .agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in ("slice", "leaves")))
+        .agg(F.count_if(is_bad), F.collect_set("slice"), F.count_if("leaves"))
         .first()
     )
     if bad_keys:
         raise InvalidKeysError(f"{bad_keys} keys are null, repeated or without a minute")
-    return {f"{_DATE}={date}" for date in dates}
+    return slices, leaving > 0

@@ -40,9 +40,14 @@ class Location:
         found = self._system.globStatus(self._at(pattern)) or []
         return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found)
 
-    def file_count(self) -> int:
-        """Count the files below this folder."""
-        return self._system.getContentSummary(self._root).getFileCount()
+    def size(self) -> int:
+        """Count the bytes below this folder."""
+        return self._system.getContentSummary(self._root).getLength()
+
+    def modified(self, name: str) -> float:
+        """When an entry was last written, in seconds since the epoch; 0 if it is gone."""
+        found = self._system.globStatus(self._at(name)) or []
+        return found[0].getModificationTime() / 1000 if found else 0.0
 
     def holds(self, other: Location) -> bool:
         """Tell whether another location is this one or lies below it."""
@@ -68,10 +73,6 @@ class Location:
         finally:
             stream.close()
 
-    def moves_atomically(self) -> bool:
-        """Tell whether a folder moves in one step here. Object stores copy it file by file."""
-        return self._system.getScheme() in ("file", "hdfs", "viewfs")
-
     def move(self, name: str, new_name: str) -> None:
         """Move an entry to a place below this folder that is still free."""
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):

@@ -16,6 +16,9 @@ ANNOUNCED_FILES = "log_files"
 FACTS = "fct_machine_metrics"
 VIEWS = "dashboard_views"
 
+# A batch of a stream takes files up to this size in all, and always at least one.
+BATCH_BYTES = 1 << 30
+
 _SCHEMAS = {
     RAW_LOGS: LOG_SCHEMA,
     LATE_LOGS: LOG_SCHEMA,
@@ -49,12 +52,11 @@ def read_folders(
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read the Parquet files that arrive anywhere below a folder as a stream, oldest first."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(schema).parquet(folder)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from spikesieve.operators.dashboard import figures_of_all_views, per_view, tally_facts, view_figures
+from spikesieve.operators.dashboard import (
+    FILTERS,
+    figures_of_all_views,
+    per_view,
+    tally_changes,
+    tally_facts,
+    view_figures,
+)
 from spikesieve.operators.facts import accepted_facts, rejected_groups
 from spikesieve.plans.backfill import rebuilt_groups
 from spikesieve.plans.fact_load import screened
@@ -15,9 +22,10 @@ from spikesieve.schemas import FACT_GRAIN, FACT_MEASURES, FACT_SCHEMA, SERIES, e
 from spikesieve.session import run_together
 from spikesieve.sources.batch_log import BATCH_ID, BatchLog
 from spikesieve.sources.fact_table import FactTable
-from spikesieve.sources.landing_log import LandingLog
+from spikesieve.sources.landing_table import LandingTable
 from spikesieve.sources.tables import read_folders
-from spikesieve.streaming.job import StreamJob
+from spikesieve.sources.versions import DataSet, Load, VersionedFolder, slices_of
+from spikesieve.streaming.job import STREAM_HISTORY, StreamJob
 
 # Each route of the outbox, and the count that sends a fact there.
 ROUTES = {"alert": "is_true_anomaly_triggered", "review": "is_fn_suspect_flagged"}
@@ -27,28 +35,35 @@ _MESSAGE_SCHEMA = extended(
     flagged_readings=LongType(),
     payload=StringType(),
 )
+_SENT = DataSet(
+    "sent",
+    extended(_MESSAGE_SCHEMA, lot_id=StringType(), route=StringType()),
+    "window_timestamp",
+)
+_SENT_COUNTS = {"alert": "alerts_sent", "review": "reviews_sent"}
 
 
 class FactUpdater(StreamJob):
     """Keeps ``facts`` equal to a full build over all logs seen so far, however late they come.
 
-    Each batch is appended to ``landing``, and only the minutes that it can change are rebuilt. All
-    their columns are refreshed, and a group that now fails validation leaves the table.
+    Each batch is appended to ``landing``, only the minutes that it can change are rebuilt, and only
+    their hours are rewritten. All their columns are refreshed, and a group that now fails
+    validation leaves the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: FlagRules = STANDARD_RULES) -> None:
         super().__init__(spark, folder)
         self._rules = rules
-        self.landing = LandingLog(spark, f"{folder}/landing")
+        self.landing = LandingTable(spark, f"{folder}/landing", STREAM_HISTORY)
         self.table = FactTable(spark, f"{folder}/facts")
-        self.table.create_if_absent()
+        self.table.create_if_absent(hourly=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.landing.write(batch, batch_id)
+        self.landing.add_stream_batch(batch, batch_id)
         quarantine = f"{self.folder}/quarantine/{BATCH_ID}={batch_id}"
         with (
-            rebuilt_groups(self.landing, self.landing.census(batch_id), self._rules) as rebuilt,
-            screened(self.landing.batch(batch_id), rebuilt, quarantine) as groups,
+            rebuilt_groups(self.landing, batch, self._rules) as rebuilt,
+            screened(batch, rebuilt, quarantine) as groups,
         ):
             self.table.upsert(accepted_facts(groups), FACT_SCHEMA.names, rejected_groups(groups))
 
@@ -57,7 +72,7 @@ class FactUpdater(StreamJob):
 
 
 class AlertOutbox(StreamJob):
-    """Writes one message per flagged fact to the folders ``alert`` and ``review``.
+    """Writes one message per flagged fact of a feed of new facts to ``alert`` and ``review``.
 
     Another process forwards them to the factory system; nothing is sent from here.
     """
@@ -69,15 +84,20 @@ class AlertOutbox(StreamJob):
         }
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        content = F.struct("metric_pk", *FACT_GRAIN, *FACT_MEASURES, *ROUTES.values())
-        flagged = stream.where(F.greatest(*ROUTES.values()) > 0)
-        return flagged.withColumn("payload", F.to_json(content))
+        payload = F.to_json(F.struct("metric_pk", *FACT_GRAIN, *FACT_MEASURES, *ROUTES.values()))
+        counts = F.map_from_arrays(F.lit(list(ROUTES)), F.array(*ROUTES.values()))
+        return (
+            stream.where(F.greatest(*ROUTES.values()) > 0)
+            .withColumn("payload", payload)
+            .select("*", F.explode(counts).alias("route", "flagged_readings"))
+            .where(F.col("flagged_readings") > 0)
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        writes = []
-        for route, count in ROUTES.items():
-            messages = batch.where(F.col(count) > 0).withColumn("flagged_readings", F.col(count))
-            writes.append(partial(self.routes[route].write, messages, batch_id))
+        writes = (
+            partial(messages.write, batch.where(F.col("route") == route), batch_id)
+            for route, messages in self.routes.items()
+        )
         run_together(self.spark, *writes)
 
     def result(self) -> DataFrame:
@@ -114,3 +134,58 @@ class KeyFigureUpdater(StreamJob):
     def result(self) -> DataFrame:
         latest = self.figures.batch_ids()[-1:]
         return self.figures.read(latest).drop(BATCH_ID) if latest else self._zeros
+
+
+class FactFollower(StreamJob):
+    """Keeps the outbox and the key figures in step with a fact table that loads keep rewriting.
+
+    Its input is the table's ``version_stream``, and it applies the changes of one finished load
+    after the other. A rewritten fact counts once, with its newest values, so figures can fall. A
+    fact gets one message per route, when that route's count is first positive. Both outputs have
+    the table's version as their ``batch_id``.
+    """
+
+    def __init__(
+        self, table: FactTable, folder: str, views: DataFrame, costs: CostModel = STANDARD_COSTS
+    ) -> None:
+        super().__init__(table.spark, folder)
+        self._table, self._views, self._costs = table, views, costs
+        zeros = view_figures(read_folders(self.spark, FACT_SCHEMA, []), views, costs)
+        self._zeros = zeros.withColumns(dict.fromkeys(_SENT_COUNTS.values(), F.lit(0).cast("long")))
+        self.figures = BatchLog(self.spark, f"{folder}/dashboard/key_figures", self._zeros.schema)
+        self.outbox = AlertOutbox(self.spark, f"{folder}/outbox")
+        self.memory = VersionedFolder(self.spark, f"{folder}/memory", STREAM_HISTORY)
+
+    def catch_up(self, every: str | None = None) -> None:
+        """Apply all loads that have finished, and with an interval keep doing so."""
+        self.start(self._table.version_stream(), every).awaitTermination()
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        (latest,) = batch.agg(F.max("version")).first()
+        for version in range(self._applied() + 1, latest + 1):
+            with self.memory.load() as load:
+                self._apply(version, load)
+                load.notes["applied"] = version
+
+    def result(self) -> DataFrame:
+        """Return the live key figures of each view, with the messages sent for its facts so far."""
+        applied = self._applied()
+        return self.figures.read([applied]).drop(BATCH_ID) if applied >= 0 else self._zeros
+
+    def _applied(self) -> int:
+        return self.memory.current().notes.get("applied", -1)
+
+    def _apply(self, version: int, load: Load) -> None:
+        changes = self._table.changes(version)
+        due = self.outbox.transform(changes.select("new.*"))
+        sent = load.read_slices(_SENT, slices_of(due, F.col("window_timestamp")))
+        messages = load.append(_SENT, due.join(sent, ["metric_pk", "route"], "anti"))
+        self.outbox.write_batch(messages, version)
+
+        counts = (F.count_if(F.col("route") == key).alias(n) for key, n in _SENT_COUNTS.items())
+        steps = tally_changes(changes, *FILTERS).unionByName(
+            messages.groupBy(*FILTERS).agg(*counts), allowMissingColumns=True
+        )
+        parts = per_view(steps, self._views).unionByName(self.result(), allowMissingColumns=True)
+        figures = figures_of_all_views(parts, self._views, self._costs, *_SENT_COUNTS.values())
+        self.figures.write(figures, version)

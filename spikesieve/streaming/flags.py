@@ -1,8 +1,9 @@
 """Flagging readings as they arrive."""
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -33,6 +34,8 @@ from spikesieve.sources.files import Location
 from spikesieve.sources.tables import conform, read_folders, replace_table
 from spikesieve.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 _IDENTITY_SCHEMA = schema_of(
     log_id=LongType(),
     machine_id=StringType(),
@@ -57,8 +60,11 @@ def _tick(time: Column) -> Column:
 class ReadingFlagger(StreamJob):
     """Flags a log stream that comes in order of ``received_at``, waiting for stragglers.
 
-    The *horizon* is the latest arrival minus ``wait``: no punctual reading can still be measured
-    before it. A reading goes to ``flagged`` once its next neighbour lies before the horizon.
+    The *horizon* is the time of arrival minus ``wait``: no punctual reading can still be measured
+    before it. That time is the latest that two punctual readings of a batch have reached, so no
+    single wrong stamp moves it. A reading goes to ``flagged`` once its next neighbour lies before
+    the horizon.
+
     Readings that come later than ``wait`` go to ``late`` unchanged, ready for a backfill, and rows
     that are no readings go to ``quarantine``.
 
@@ -83,15 +89,16 @@ class ReadingFlagger(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         held, old_horizon = self._held_after(batch_id - 1)
-        waited_until = F.col("received_at") - self._wait
-        horizon = max(old_horizon, batch.agg(_tick(F.max(waited_until))).first()[0] or 0)
-
+        time, waited_until = F.col("measured_at"), F.col("received_at") - self._wait
         # The second case arises only if batches come out of order; its place is taken by then.
-        time = F.col("measured_at")
         is_late = (time < waited_until) | (_tick(time) < old_horizon)
+        reached = clean_logs(batch).where(~is_late).select(_tick(waited_until).alias("tick"))
+        horizon = max([old_horizon, *(r.tick for r in reached.orderBy(F.desc("tick")).take(2)[1:])])
+
         punctual = clean_logs(batch).where(~is_late).select(*FLAG_INPUTS)
         readings = held.unionByName(punctual.withColumn("delivered", F.lit(False)))
-        late = with_measured_at(batch).where(is_reading() & is_late)
+        seen, overtaken = Observation(), F.count_if(time >= waited_until).alias("overtaken")
+        late = with_measured_at(batch).where(is_reading() & is_late).observe(seen, overtaken)
 
         with cached(self._settle(readings, horizon)) as settled:
             due = settled.where(F.col("final") & ~F.col("delivered"))
@@ -104,6 +111,8 @@ class ReadingFlagger(StreamJob):
             self._hold(kept, horizon, batch_id)
         # Written last, so that this table lists the batches that are wholly done.
         self.late.write(late, batch_id)
+        if count := seen.get["overtaken"]:
+            logger.warning("batch %d: %d punctual readings came after the horizon", batch_id, count)
 
     def finish(self) -> None:
         """Deliver the readings that still wait, as if the stream had ended.

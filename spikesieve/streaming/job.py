@@ -1,12 +1,14 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spikesieve.session import default_settings
+from spikesieve.sources.versions import Load, VersionedFolder
+
+# For so many batches after it was opened, a table that a stream keeps stays readable.
+STREAM_HISTORY = 100
 
 
 class StreamJob(ABC):
@@ -17,8 +19,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Settings that the query starts with unless the session has its own.
-    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -46,12 +46,33 @@ class StreamJob(ABC):
         arrived and then stops.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
+            .start()
         )
-        with default_settings(self.spark, self.settings):
-            return writer.start()
+
+
+class RememberingJob(StreamJob):
+    """A job that counts rows however late they come, so that no watermark could bound its state.
+
+    It keeps its ``memory`` in dated, compacted tables instead of Spark's state store. A batch opens
+    only the times that it touches, and takes effect once, together with its number.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.memory = VersionedFolder(spark, f"{folder}/memory", STREAM_HISTORY)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self.memory.load() as load:
+            if batch_id > load.notes.get("batch", -1):
+                self.take_in(batch, batch_id, load)
+                load.notes["batch"] = batch_id
+
+    @abstractmethod
+    def take_in(self, batch: DataFrame, batch_id: int, load: Load) -> None:
+        """Add a new batch to the memory."""

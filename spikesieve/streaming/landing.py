@@ -11,9 +11,10 @@ from spikesieve.functions.times import parse_time
 from spikesieve.operators.lines import landed_lines, parse_lines, rejected_lines
 from spikesieve.plans.landing import LoadReport
 from spikesieve.schemas import LANDED_LINE_SCHEMA, LOG_FIELD_SCHEMA, LOG_FIELDS, SERIES, schema_of
-from spikesieve.session import run_together
+from spikesieve.session import cached, run_together
 from spikesieve.sources.batch_log import BATCH_ID, BatchLog
-from spikesieve.streaming.job import StreamJob
+from spikesieve.sources.versions import DataSet, Load, slices_of
+from spikesieve.streaming.job import RememberingJob, StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +24,13 @@ _REJECTED_LINE_SCHEMA = schema_of(
 _REPORT_SCHEMA = schema_of(loaded_rows=LongType(), rejected_rows=LongType(), seconds=DoubleType())
 
 
+def _measured_at() -> Column:
+    return parse_time(F.col("timestamp_text"))
+
+
+_MEASUREMENTS = DataSet("measurements", LOG_FIELD_SCHEMA, _measured_at)
+
+
 class CsvLanding(StreamJob):
     """Lands a stream of CSV lines (``sources.csv_files.stream_lines``), uncleaned.
 
@@ -38,12 +46,12 @@ class CsvLanding(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
-        parsed = parse_lines(batch)
-        loaded, rejected = run_together(
-            self.spark,
-            lambda: self.landing.write(landed_lines(parsed), batch_id),
-            lambda: self.quarantine.write(rejected_lines(parsed), batch_id),
-        )
+        with cached(parse_lines(batch)) as parsed:
+            loaded, rejected = run_together(
+                self.spark,
+                lambda: self.landing.write(landed_lines(parsed), batch_id),
+                lambda: self.quarantine.write(rejected_lines(parsed), batch_id),
+            )
         report = LoadReport(loaded, rejected, time.perf_counter() - started)
         figures = {name: F.lit(value) for name, value in vars(report).items()}
         self.reports.write(self.spark.range(1, numPartitions=1).withColumns(figures), batch_id)
@@ -53,46 +61,36 @@ class CsvLanding(StreamJob):
         return self.landing.read().drop(BATCH_ID)
 
 
-class ResendFilter(StreamJob):
-    """Appends each measurement of a log stream to ``measurements`` once, however late its copies.
+class ResendFilter(RememberingJob):
+    """Appends each measurement of a log stream to its table once, however late its copies come.
 
-    No watermark could bound a state store for that, so the written table itself is the memory.
-    A copy falls into the same *slot*, channel and minute, as its original. The table ``slots``
-    tells which earlier batches share one with a new batch, and only those are opened.
+    The written table itself is the memory. A copy has the time of its original, so a batch is
+    compared only with the stored rows of its own slices of time, and of its own channels there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.measurements = BatchLog(spark, f"{folder}/measurements", LOG_FIELD_SCHEMA)
-        self._slots = BatchLog(spark, f"{folder}/slots", schema_of(slot=LongType()))
-
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*LOG_FIELDS)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._slots.write(batch.select(_slot()).distinct(), batch_id)
-        slots = self._slots.read([batch_id]).drop(BATCH_ID)
-        earlier = self._slots.read(self._slots.batch_ids(before=batch_id))
-        (batch_ids,) = earlier.join(slots, "slot", "semi").agg(F.collect_set(BATCH_ID)).first()
-        stored = self.measurements.read(batch_ids).select(*LOG_FIELDS, _slot())
-        stored = stored.join(slots, "slot", "semi").drop("slot")
+    def take_in(self, batch: DataFrame, batch_id: int, load: Load) -> None:
+        stored = load.read_slices(_MEASUREMENTS, slices_of(batch, _measured_at()))
+        slots = batch.select(_slot()).distinct()
+        stored = stored.select(*LOG_FIELDS, _slot()).join(slots, "slot", "semi").drop("slot")
         # Grouping, unlike a join, merges a flood of copies before the shuffle.
         fresh = (
-            batch.withColumn("known", F.lit(False))
-            .unionByName(stored.withColumn("known", F.lit(True)))
+            stored.withColumn("known", F.lit(True))
+            .unionByName(batch.withColumn("known", F.lit(False)))
             .groupBy(*LOG_FIELDS)
             .agg(F.bool_or("known").alias("known"))
             .where(~F.col("known"))
         )
-        self.measurements.write(fresh, batch_id)
+        load.append(_MEASUREMENTS, fresh)
 
     def result(self) -> DataFrame:
-        return self.measurements.read().drop(BATCH_ID)
+        return self.memory.current().read(_MEASUREMENTS)
 
 
 def _slot() -> Column:
     """A hash that copies share. A row without a valid time has a slot to itself and its copies."""
-    text = F.col("timestamp_text")
-    by_minute = F.xxhash64(*SERIES, F.substring_index(text, ":", 2))
-    has_time = parse_time(text).isNotNull()
+    by_minute = F.xxhash64(*SERIES, F.substring_index("timestamp_text", ":", 2))
+    has_time = _measured_at().isNotNull()
     return F.when(has_time, by_minute).otherwise(F.xxhash64(*LOG_FIELDS)).alias("slot")

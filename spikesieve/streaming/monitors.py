@@ -1,8 +1,9 @@
 """Live views of each channel: signal quality, test runs and escalations."""
 
 from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampNTZType
 
@@ -14,16 +15,9 @@ from spikesieve.operators.facts import with_minute
 from spikesieve.operators.sessions import number_sessions
 from spikesieve.rules import STANDARD_RULES, FlagRules
 from spikesieve.schemas import READING_IDENTITY, SERIES, SERIES_MINUTE, extended, schema_of
-from spikesieve.session import cached
-from spikesieve.sources.batch_log import BATCH_ID, BatchLog, dates_of
-from spikesieve.streaming.job import StreamJob
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from spikesieve.sources.batch_log import BATCH_ID, BatchLog
+from spikesieve.sources.versions import SLICE, DataSet, Load, slices_of
+from spikesieve.streaming.job import RememberingJob
 
 _SERIES_SCHEMA = schema_of(machine_id=StringType(), channel_id=StringType())
 _MINUTE_SCHEMA = extended(
@@ -33,7 +27,7 @@ _MINUTE_SCHEMA = extended(
     no_voltage=LongType(),
     above_limit=LongType(),
     suspects=LongType(),
-    mean_voltage=DoubleType(),
+    voltage_sum=DoubleType(),
     peak_voltage=DoubleType(),
 )
 _SESSION_SCHEMA = extended(
@@ -56,50 +50,55 @@ _PAIR_SCHEMA = schema_of(
 )
 
 
-class MinuteSignals(StreamJob):
+def _merged_minutes(parts: DataFrame) -> DataFrame:
+    sums = ("readings", "no_voltage", "above_limit", "suspects", "voltage_sum")
+    return parts.groupBy(*SERIES_MINUTE).agg(
+        *(F.sum(name).alias(name) for name in sums), F.max("peak_voltage").alias("peak_voltage")
+    )
+
+
+_MINUTES = DataSet("minutes", _MINUTE_SCHEMA, "window_timestamp", merge=_merged_minutes)
+_SIGNS = DataSet("signs", extended(_SIGN_SCHEMA, **{BATCH_ID: LongType()}), "measured_at")
+
+
+class MinuteSignals(RememberingJob):
     """Counts each channel's readings and warning signs per minute, however late they come.
 
-    Each batch appends the minutes that it changed to ``minutes``; the latest row of a minute holds.
-    The state has one small row per channel and minute, and is kept on disk rather than on the heap.
+    Each batch appends its own sums and reads nothing. The parts of a minute are added up when they
+    are compacted or read.
     """
 
-    output_mode = "update"
-    settings = _STATE_ON_DISK
-
     def __init__(self, spark: SparkSession, folder: str, rules: FlagRules = STANDARD_RULES) -> None:
         super().__init__(spark, folder)
         self._rules = rules
-        self.minutes = BatchLog(spark, f"{folder}/minutes", _MINUTE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_minute(clean_logs(stream))
-            .groupBy(*SERIES_MINUTE)
-            .agg(
-                F.count("*").alias("readings"),
-                F.count_if(F.isnull("voltage")).alias("no_voltage"),
-                F.count_if(above_limit(self._rules)).alias("above_limit"),
-                F.count_if(is_suspect(self._rules)).alias("suspects"),
-                F.avg("voltage").alias("mean_voltage"),
-                F.max("voltage").alias("peak_voltage"),
-            )
+        return with_minute(clean_logs(stream)).select(
+            *SERIES_MINUTE,
+            F.lit(1).alias("readings"),
+            F.isnull("voltage").cast("int").alias("no_voltage"),
+            holds(above_limit(self._rules)).cast("int").alias("above_limit"),
+            holds(is_suspect(self._rules)).cast("int").alias("suspects"),
+            F.col("voltage").alias("voltage_sum"),
+            F.col("voltage").alias("peak_voltage"),
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.minutes.write(batch, batch_id)
+    def take_in(self, batch: DataFrame, batch_id: int, load: Load) -> None:
+        load.append(_MINUTES, _merged_minutes(batch))
 
     def result(self) -> DataFrame:
-        figures = [name for name in _MINUTE_SCHEMA.names if name not in SERIES_MINUTE]
-        latest = (F.max_by(name, BATCH_ID).alias(name) for name in figures)
-        return self.minutes.read().groupBy(*SERIES_MINUTE).agg(*latest)
+        mean = F.try_divide("voltage_sum", F.col("readings") - F.col("no_voltage"))
+        minutes = _merged_minutes(self.memory.current().read(_MINUTES))
+        counts = minutes.drop("voltage_sum", "peak_voltage").columns
+        return minutes.select(*counts, mean.alias("mean_voltage"), "peak_voltage")
 
 
-class ChannelSessions(StreamJob):
+class ChannelSessions(RememberingJob):
     """Follows the test runs of each channel, which a gap longer than ``pause`` separates.
 
-    Each batch appends the sessions that it began, extended or joined to ``sessions``. Sessions only
-    grow, so a row is out of date exactly if a later one covers its time. Spark's session windows
-    would need a watermark and so drop late readings; here one may join two sessions of any age.
+    Each batch appends the fragments of sessions that it holds and reads nothing. Fragments are
+    joined when they are compacted or read. Spark's session windows would need a watermark and so
+    drop late readings; here one may join two sessions of any age.
     """
 
     def __init__(
@@ -107,12 +106,12 @@ class ChannelSessions(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._pause = pause
-        self.sessions = BatchLog(spark, f"{folder}/sessions", _SESSION_SCHEMA)
+        self._fragments = DataSet("sessions", _SESSION_SCHEMA, "started_at", merge=self._by_day)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return clean_logs(stream).select(*SERIES, "measured_at", "voltage")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def take_in(self, batch: DataFrame, batch_id: int, load: Load) -> None:
         time = F.col("measured_at")
         cells = batch.groupBy(*SERIES, time_cell(time, self._pause).alias("cell")).agg(
             F.min(time).alias("started_at"),
@@ -121,40 +120,31 @@ class ChannelSessions(StreamJob):
             F.count_if(F.isnull("voltage")).alias("no_voltage"),
             F.max("voltage").alias("peak_voltage"),
         )
-        earlier = self.sessions.read(self.sessions.batch_ids(before=batch_id))
-        with cached(cells):
-            self.sessions.write(self._changed_sessions(cells, earlier), batch_id)
+        load.append(self._fragments, self._by_day(cells))
 
     def result(self) -> DataFrame:
-        return _current_sessions(self.sessions.read())
+        return self._joined(self.memory.current().read(self._fragments), *SERIES)
 
-    def _changed_sessions(self, cells: DataFrame, earlier: DataFrame) -> DataFrame:
-        reach = cells.groupBy(*SERIES).agg((F.min("started_at") - self._pause).alias("reach"))
-        within_reach = earlier.join(reach, list(SERIES)).where(F.col("ended_at") >= F.col("reach"))
-        spans = cells.unionByName(_current_sessions(within_reach), allowMissingColumns=True)
+    def _by_day(self, spans: DataFrame) -> DataFrame:
+        dated = spans.withColumn("day", F.col("started_at").cast("date"))
+        return self._joined(dated, *SERIES, "day")
+
+    def _joined(self, spans: DataFrame, *keys: str) -> DataFrame:
         return (
-            number_sessions(spans, SERIES, self._pause)
-            .groupBy(*SERIES, "session_no")
+            number_sessions(spans, keys, self._pause)
+            .groupBy(*keys, "session_no")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
                 F.sum("readings").alias("readings"),
                 F.sum("no_voltage").alias("no_voltage"),
                 F.max("peak_voltage").alias("peak_voltage"),
-                F.count("cell").alias("new_cells"),
             )
-            .where(F.col("new_cells") > 0)
+            .select(*_SESSION_SCHEMA.names)
         )
 
 
-def _current_sessions(versions: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*SERIES).orderBy("started_at", F.desc(BATCH_ID))
-    covered_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = versions.withColumn("covered", holds(F.col("started_at") <= covered_until))
-    return marked.where(~F.col("covered")).select(*_SESSION_SCHEMA.names)
-
-
-class SuspectEscalation(StreamJob):
+class SuspectEscalation(RememberingJob):
     """Pairs each suspect reading with the breaches of the voltage limit that follow it ``within``.
 
     Either may arrive first and however late, so both are kept in the dated table ``signs`` rather
@@ -173,7 +163,6 @@ class SuspectEscalation(StreamJob):
         super().__init__(spark, folder)
         self._rules = rules
         self._within = within
-        self.signs = BatchLog(spark, f"{folder}/signs", _SIGN_SCHEMA, F.col("measured_at"))
         self.pairs = BatchLog(spark, f"{folder}/pairs", _PAIR_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -181,11 +170,11 @@ class SuspectEscalation(StreamJob):
         signs = clean_logs(stream).where(is_breach | is_suspect(self._rules))
         return signs.select(*READING_IDENTITY, is_breach.alias("is_breach"))
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.signs.write(batch, batch_id)
-        time, within = F.col("measured_at"), self._within
-        dates = dates_of(self.signs.read([batch_id]), time - within, time, time + within)
-        signs = self.signs.read(self.signs.batch_ids(before=batch_id + 1), dates)
+    def take_in(self, batch: DataFrame, batch_id: int, load: Load) -> None:
+        new = load.append(_SIGNS, batch.withColumn(BATCH_ID, F.lit(batch_id)))
+        time, steps = F.col("measured_at"), ceil(self._within / SLICE)
+        around = (time + self._within * step / steps for step in range(-steps, steps + 1))
+        signs = load.read_slices(_SIGNS, slices_of(new, *around))
         suspects, breaches = (
             signs.where(F.col("is_breach") == (role == "breach")).select(
                 *SERIES,

@@ -1,47 +1,49 @@
 """Replaying a stored table through a streaming job, to rebuild its output or try it out."""
 
-from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spikesieve.functions.columns import whole_quotient
-from spikesieve.functions.times import time_cell
-from spikesieve.scratch import scratch_folder
+from spikesieve.scratch import input_bytes, scratch_folder
 from spikesieve.session import default_settings
 from spikesieve.sources.files import Location
-from spikesieve.sources.tables import stream_table
+from spikesieve.sources.tables import BATCH_BYTES, stream_table
 from spikesieve.streaming.job import StreamJob
 
-REPLAY_BATCHES = 3
+MIN_BATCHES = 3
+LOG_ARRIVAL = ("received_at", "log_id")
+FACT_ARRIVAL = ("updated_at", "metric_pk")
 
 
 def replay(
-    job: StreamJob, rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES
+    job: StreamJob,
+    rows: DataFrame,
+    *order: str,
+    min_batches: int = MIN_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Feed all rows, unchanged, to a job in the order of their ``arrival``; return its result.
+    """Feed all rows, unchanged and in the given order, to a job; return its result.
 
-    The span of arrival times is divided into equal parts. Each part appears as files in the folder
-    that the job watches, and the job resumes from its checkpoint to take it in as one batch.
+    Rows are divided by position into batches of about ``batch_bytes`` of stored input at most. Each
+    appears as a file in the folder that the job watches, and the job resumes from its checkpoint to
+    take it in. A unique key at the end of ``order`` lets rows of one arrival time be divided too.
     """
-    if batches < 1:
-        raise ValueError("batches must be at least 1")
+    if min_batches < 1 or batch_bytes < 1:
+        raise ValueError("min_batches and batch_bytes must be positive")
     spark = rows.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
-    second = time_cell(F.col(arrival), timedelta(seconds=1))
-    first, last = rows.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-    part = F.zeroifnull(whole_quotient((second - first) * batches, last - first + 1))
-    rows.withColumn("part", part).write.partitionBy("part").parquet(f"{folder.path}/waiting")
+    stored_bytes = input_bytes(rows) if rows.inputFiles() else 0
+    batches = max(min_batches, ceil(stored_bytes / batch_bytes))
+    rows.repartitionByRange(batches, *order).write.parquet(f"{folder.path}/waiting")
 
     folder.make("arrived")
-    stream = stream_table(spark, f"{folder.path}/arrived", rows.schema)
+    stream = stream_table(spark, f"{folder.path}/arrived", rows.schema, batch_bytes)
     # Adaptive execution cannot merge partitions that hold state, so there is one for each core.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for number in range(batches):
-        if folder.exists(f"waiting/part={number}"):
-            folder.move(f"waiting/part={number}", f"arrived/{number}")
-            with default_settings(spark, partitions):
-                query = job.start(stream)
-            query.awaitTermination()
+    for number, name in enumerate(folder.matching("waiting/part-*")):
+        folder.move(name, f"arrived/{number}.parquet")
+        with default_settings(spark, partitions):
+            query = job.start(stream)
+        query.awaitTermination()
     job.finish()
     return job.result()

@@ -4,10 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from spikesieve.cli import main
+from spikesieve.operators.dashboard import view_figures
 from spikesieve.schemas import FACT_SCHEMA, LOG_SCHEMA
 from spikesieve.sources.fact_table import FactTable
-from spikesieve.sources.tables import FACTS, VIEWS, table_path
-from tests.builders import HEADER, arrow_table, csv_line, fact, series
+from spikesieve.sources.landing_table import read_landing
+from spikesieve.sources.tables import FACTS, RAW_LOGS, VIEWS, table_path
+from tests.builders import HEADER, arrow_table, csv_line, fact, facts_frame, log, series
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -66,16 +69,17 @@ def test_streams_work_off_what_has_arrived(spark, command, delivery, odd_dir, tm
 
     command("stream-csv --source @in --target @a")
     command("stream-logs --job sessions --source @logs --target @b")
+    command("stream-result --job sessions --target @b --output @sessions")
     command(f"stream-facts --source @facts --views {table_path(odd_dir, VIEWS)} --target @c")
 
-    tables = {"a/landing": 12, "b/sessions": 1, "c/outbox/alert": 1, "c/dashboard/key_figures": 6}
+    tables = {"a/landing": 12, "sessions": 1, "c/outbox/alert": 1, "c/dashboard/key_figures": 6}
     assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in tables} == tables
 
 
 def test_jobs_on_numbered_logs(spark, command, tmp_path, capsys):
     pq.write_to_dataset(arrow_table(series([5.0, 7.0]), LOG_SCHEMA), tmp_path / "logs")
 
-    command("backfill --batch @logs --landing-log @landing --facts @facts --quarantine @bad")
+    command("backfill --batch @logs --landing @landing --facts @facts --quarantine @bad")
     command("export-logs --landing @landing --target @export")
     command("replay-logs --job signals --landing @landing --target @live --voltage-limit 6")
 
@@ -87,3 +91,77 @@ def test_jobs_on_numbered_logs(spark, command, tmp_path, capsys):
 def test_a_query_by_name(spark, command, odd_dir, tmp_path):
     assert command(f"query --name raw_head --data {odd_dir} --output @head") == 0
     assert spark.read.parquet(f"{tmp_path}/head").count() == 10
+
+
+def write_logs(folder, rows):
+    pq.write_to_dataset(arrow_table(rows, LOG_SCHEMA), folder)
+
+
+def test_a_backfill_equals_an_upsert_of_a_full_build(spark, command, tmp_path, caplog):
+    landed, late = series([5.0] * 10 + [9.0, 9.0] + [5.0] * 8), [log(19.5, voltage=4.0)]
+    for name, rows in {"logs": landed, "late": late, "all": landed + late}.items():
+        write_logs(tmp_path / name, rows)
+    for landing, facts in (("logs", "facts"), ("logs", "full"), ("all", "full")):
+        command(f"load-facts --landing @{landing} --facts @{facts} --quarantine @bad")
+
+    assert command("backfill --batch @late --landing @other --facts @facts --quarantine @new") == 1
+    assert "lacks readings of 1 facts" in caplog.text
+    assert not (tmp_path / "other").exists() and not (tmp_path / "new").exists()
+
+    assert command("backfill --batch @late --landing @logs --facts @facts --quarantine @bad") == 0
+    found, full = (FactTable(spark, f"{tmp_path}/{name}").read() for name in ("facts", "full"))
+    assert_same_rows(found.drop("updated_at"), full.drop("updated_at"))
+    assert read_landing(spark, f"{tmp_path}/logs").count() == 21
+    write_logs(tmp_path / "logs", [log(30)])
+    assert read_landing(spark, f"{tmp_path}/logs").count() == 22
+
+
+def test_landed_lines_take_a_backfill_and_an_archive(command, delivery, tmp_path, capsys):
+    write_logs(tmp_path / "late", [log(10.5, voltage=7.0)])
+    places = "--landing @landing --facts @facts --quarantine @bad"
+    assert command(f"run --source @in {places}") == command(f"backfill --batch @late {places}") == 0
+    assert command(f"run --source @in {places}") == 1
+
+    text = "SELECT (SELECT count(*) FROM landing), sum(is_true_anomaly_triggered) FROM facts"
+    check = ["sql", "--text", text, f"--facts={tmp_path}/facts", f"--landing={tmp_path}/landing"]
+    main(check)
+    command("archive --landing @landing --cutoff 2026-03-29")
+    command(f"load-facts {places}")
+    main(check)
+    command("unused --table @facts")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|13|1|" in shown and "|0|1|" in shown and shown.count("period=2026-03-28") == 1
+
+
+def test_live_figures_and_alerts_follow_a_fact_table(spark, command, odd_dir, tmp_path):
+    table, views = FactTable(spark, f"{tmp_path}/facts"), table_path(odd_dir, VIEWS)
+    for rows in ([fact(0, is_true_anomaly_triggered=1)], [fact(1)], [fact(1)]):
+        table.upsert(facts_frame(spark, rows))
+        assert command(f"stream-facts --source @facts --views {views} --target @live") == 0
+
+    assert spark.read.parquet(f"{tmp_path}/live/outbox/alert").count() == 1
+    expected = view_figures(table.read(), spark.read.parquet(views))
+    live = spark.read.parquet(f"{tmp_path}/live/dashboard/key_figures").where("batch_id = 2")
+    assert_same_rows(live.select(*expected.columns), expected)
+
+
+def test_whole_results_are_written_for_any_filter(spark, command, tmp_path, capsys):
+    rows = [fact(minute, is_fn_suspect_flagged=minute % 2) for minute in range(120)]
+    FactTable(spark, f"{tmp_path}/facts").adopt(facts_frame(spark, [*rows, fact(machine_id="M2")]))
+    command("lookup --facts @facts --machine M1 --start 2026-03-28 --end 2026-03-29 --output @week")
+    command("page --facts @facts --machine M1 --lot L1 --target @page")
+    command("page --facts @facts --lot unknown --target @none")
+
+    sizes = {"week": 120, "page/trend": 120, "page/suspect": 60, "page/alert": 0, "none/trend": 0}
+    assert {name: pq.read_table(tmp_path / name).num_rows for name in sizes} == sizes
+    trend = pq.read_table(tmp_path / "page" / "trend")["window_timestamp"].to_pylist()
+    assert trend == sorted(trend)
+    assert "|0|0|0|0|0.0|0|0|0|" in capsys.readouterr().out.replace(" ", "")
+    assert command("page --facts @nothing --target @page") == 1
+
+
+def test_training_keeps_model_and_report(command, odd_dir, tmp_path):
+    logs = table_path(odd_dir, RAW_LOGS)
+    assert command(f"train --model labels --source {logs} --target @kept") == 0
+    kept = {path.name for path in (tmp_path / "kept").iterdir()}
+    assert kept == {"model", "predictions", "report"}

@@ -1,12 +1,10 @@
 """The stored fact table: upserts, stops in mid-write, lookups and snapshots."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from spikesieve.plans import exports
 from spikesieve.schemas import FACT_SCHEMA
+from spikesieve.sources.claims import ConcurrentLoadError
 from spikesieve.sources.fact_table import FactTable, InvalidKeysError
 from spikesieve.sources.files import Location, MissingSourceError
 from tests.builders import at, fact, facts_frame
@@ -39,15 +37,13 @@ def test_upsert_refreshes_measures_but_not_counts_or_version(spark, table):
     assert stamps[1] == stamps[2] != matched["updated_at"]
 
 
-def test_upsert_rewrites_only_the_dates_it_touches(spark, table, tmp_path):
+def test_upsert_rewrites_only_the_dates_it_touches(spark, table):
     table.adopt(facts_frame(spark, [fact(0), fact(DAY)]))
     before = set(table.read().inputFiles())
     table.upsert(facts_frame(spark, [fact(DAY + 1)]))
 
     (kept,) = before & set(table.read().inputFiles())
     assert "2026-03-28" in kept
-    assert not list((tmp_path / "facts" / "_loads").iterdir())
-    assert spark.read.parquet(table.path).count() == 3
 
 
 @pytest.mark.parametrize("rows", [[fact(), fact()], [fact(metric_pk=None)]], ids=["twice", "null"])
@@ -81,50 +77,61 @@ LOAD = [fact(1, max_voltage=9.0), fact(2 * DAY)]
 MERGED = [fact(0), fact(DAY), *LOAD]
 
 
-def test_a_load_that_fails_while_staging_counts_for_nothing(spark, table, monkeypatch):
+@pytest.mark.parametrize("step", [(FactTable, "_publish"), (Location, "move")])
+def test_a_load_that_stops_before_it_is_published_counts_for_nothing(
+    spark, table, monkeypatch, step
+):
     table.adopt(facts_frame(spark, STORED))
-    stage = FactTable._stage
 
-    def stage_and_fail(self, rows, staging):
-        stage(self, rows, staging)
-        stage(self, rows.where(F.raise_error("disk full").isNull()), staging)
+    def stop(*_):
+        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError)):
-        patch.setattr(FactTable, "_stage", stage_and_fail)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(*step, stop)
         table.upsert(facts_frame(spark, LOAD))
-
+    assert len(table.unused_folders()) == 2
     assert_holds(spark, table, STORED)
+
     table.upsert(facts_frame(spark, LOAD))
     assert_holds(spark, table, MERGED)
 
 
-@pytest.mark.parametrize("step", [(Location, "move"), (FactTable, "_overwrite_dates")])
-def test_a_load_that_stops_while_replacing_dates_loses_nothing(
-    spark, table, tmp_path, monkeypatch, step
-):
+def test_readers_keep_their_version_and_a_second_writer_is_refused(spark, table, monkeypatch):
     table.adopt(facts_frame(spark, STORED))
+    readers, publish = [table.read()], table._publish
 
-    def lose_a_date_and_stop(*_):
-        for path in (tmp_path / "facts" / "window_date=2026-03-28").iterdir():
-            path.unlink()
-        raise InterruptedError
+    def overlap(load):
+        rival = FactTable(spark, table.path)
+        readers.append(rival.read())
+        with pytest.raises(ConcurrentLoadError):
+            rival.upsert(facts_frame(spark, [fact(5)]))
+        publish(load)
+
+    monkeypatch.setattr(table, "_publish", overlap)
+    table.upsert(facts_frame(spark, LOAD))
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(*step, lose_a_date_and_stop)
-        table.upsert(facts_frame(spark, LOAD))
     assert_holds(spark, table, MERGED)
+    assert len(readers) == 2
+    for reader in readers:
+        assert_same_rows(reader, facts_frame(spark, STORED))
+
 
-    table.upsert(facts_frame(spark, [fact(2)]))
-    assert_holds(spark, table, [*MERGED, fact(2)])
-    assert spark.read.parquet(table.path).count() == len(MERGED) + 1
+def test_a_name_follows_the_loads_of_its_table(spark, table):
+    table.adopt(facts_frame(spark, STORED))
+    table.register("minutes")
+    table.register("minutes")
+    FactTable(spark, table.path).upsert(facts_frame(spark, LOAD))
+    assert tuple(spark.sql("SELECT count(*), max(max_voltage) FROM minutes").first()) == (4, 9)
 
 
-def test_a_store_without_atomic_moves_gets_copies(spark, table, monkeypatch):
-    monkeypatch.setattr(Location, "moves_atomically", lambda _: False)
-    monkeypatch.delattr(Location, "move")
-    for rows in (STORED, LOAD):
-        table.upsert(facts_frame(spark, rows))
-    assert_holds(spark, table, MERGED)
+def test_each_version_lists_its_changes(spark, table):
+    table.adopt(facts_frame(spark, STORED))
+    table.upsert(facts_frame(spark, LOAD), withdrawn=facts_frame(spark, [fact(DAY)]))
+    table.upsert(facts_frame(spark, LOAD[:1]))
+    expected = [[(None, 5)] * 3, [(5, 9), (None, 5), (5, None)], [(9, 9)]]
+    for version, peaks in enumerate(expected):
+        changes = table.changes(version).select("old.max_voltage", "new.max_voltage")
+        assert_same_rows(changes.toDF("old", "new"), peaks)
 
 
 def test_lookup_opens_only_its_dates(spark, table):

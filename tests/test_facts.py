@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikesieve.functions.measures import exact_mean
-from spikesieve.operators.facts import accepted_facts, minute_groups, unstorable_groups, with_minute
+from spikesieve.operators.facts import accepted_facts, minute_groups, unstorable_groups
 from spikesieve.operators.reach import affected_minutes
 from spikesieve.plans.backfill import backfill
 from spikesieve.plans.fact_load import load_facts
-from spikesieve.schemas import SERIES_MINUTE
 from spikesieve.sources.fact_table import FactTable
-from spikesieve.sources.landing_log import LandingLog
+from spikesieve.sources.landing_table import LandingTable
+from spikesieve.sources.versions import slices_of
 from tests.builders import at, fact, log, logs_frame, readings_frame, series
 
 DAY = 86_400
@@ -22,6 +22,7 @@ DAY = 86_400
 def test_means_round_like_exact_decimals(spark):
     chance = random.Random(3)
     groups = [[5.001, 5.002], [-5.001, -5.002], [1.0005], [0.0004999999999], [1e30, -1e30, 3.0]]
+    groups += [[1e18, -5e17, -5e17, 4.0004], [1e23, 2e23, -3e23, 0.01], [1e16, -5e15, -5e15, 2.0]]
     groups += [
         [round(chance.uniform(-9, 9), chance.choice([3, 3, 4, 15])) for _ in range(size)]
         for size in chance.choices([1, 2, 4], k=2000)
@@ -90,21 +91,21 @@ def test_new_readings_reach_only_nearby_minutes(spark):
     assert sorted(row.window_timestamp.minute for row in minutes if not row.stale) == [7, 8, 13]
 
 
-def test_a_recomputation_opens_only_the_batches_and_dates_it_needs(spark, tmp_path):
-    landing = LandingLog(spark, str(tmp_path))
-    wanted = log(60)
-    landing.write(logs_frame(spark, [log(0), log(60, channel_id="C2")]), 0)
-    landing.write(logs_frame(spark, [wanted, log(120), log(DAY)]), 1)
+def test_a_recomputation_reads_only_the_times_it_needs(spark, tmp_path):
+    landing = LandingTable(spark, str(tmp_path))
+    wanted = log(600)
+    landing.add_stream_batch(logs_frame(spark, [log(0), log(-DAY)]), 0)
+    landing.add_stream_batch(logs_frame(spark, [wanted, log(1200), log(DAY)]), 1)
 
-    minutes = with_minute(readings_frame(spark, [wanted])).select(*SERIES_MINUTE)
-    found = landing.readings_in(minutes)
+    found = landing.read_slices(slices_of(readings_frame(spark, [wanted]), F.col("measured_at")))
 
     assert [row.log_id for row in found.collect()] == [wanted["log_id"]]
-    assert all("batch_id=1/measured_date=2026-03-28" in path for path in found.inputFiles())
+    assert all("period=2026-03-28" in path for path in found.inputFiles())
 
 
 def test_backfill_changes_flags_days_away_and_survives_a_stop(spark, tmp_path, monkeypatch):
-    landing, table = LandingLog(spark, f"{tmp_path}/landing"), FactTable(spark, f"{tmp_path}/facts")
+    landing = LandingTable(spark, f"{tmp_path}/landing")
+    table = FactTable(spark, f"{tmp_path}/facts")
 
     def take_in(rows):
         backfill(logs_frame(spark, rows), landing, table, f"{tmp_path}/bad")

@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import datetime
 from math import nan
 
 import pytest
@@ -14,17 +15,21 @@ from spikesieve.queries.catalogue import equivalent_sql
 from spikesieve.queries.inputs import delivery_of, facts_of, logs_of, views_of
 from spikesieve.queries.streams import stream_alert_outbox
 from spikesieve.schemas import FACT_SCHEMA, FLAGS
+from spikesieve.sources import versions
 from spikesieve.sources.batch_log import BatchLog
 from spikesieve.sources.csv_files import stream_lines
+from spikesieve.sources.fact_table import FactTable
+from spikesieve.sources.files import Location
 from spikesieve.sources.tables import LATE_LOGS, read_table, stream_table
-from spikesieve.streaming.facts import AlertOutbox, FactUpdater, KeyFigureUpdater
+from spikesieve.streaming.facts import AlertOutbox, FactFollower, FactUpdater, KeyFigureUpdater
 from spikesieve.streaming.flags import ReadingFlagger
 from spikesieve.streaming.landing import CsvLanding, ResendFilter
 from spikesieve.streaming.monitors import ChannelSessions, MinuteSignals, SuspectEscalation
-from spikesieve.streaming.replay import replay
+from spikesieve.streaming.replay import FACT_ARRIVAL, LOG_ARRIVAL, replay
 from tests.builders import at, fact, facts_frame, log, logs_frame, readings_frame, series, suspect
 from tests.comparison import assert_same_rows, run_sql
 
+DAY = 86_400
 MESSAGES_SQL = """
     SELECT * FROM (
         SELECT unnest(['alert', 'review']) AS route, metric_pk, window_timestamp, machine_id,
@@ -53,7 +58,7 @@ def run_with_a_stop(job, stream) -> None:
 def scattered(rows, folder):
     """Stream rows in two batches, without regard to their time."""
     rows.repartition(2).write.parquet(f"{folder}/source")
-    return stream_table(rows.sparkSession, f"{folder}/source", rows.schema, files_per_batch=1)
+    return stream_table(rows.sparkSession, f"{folder}/source", rows.schema, batch_bytes=1)
 
 
 @pytest.mark.parametrize(
@@ -100,7 +105,7 @@ def test_scattered_late_readings_give_the_facts_of_a_full_build(spark, tmp_path)
 def test_flags_survive_batches_shorter_than_a_frame(spark, tmp_path):
     rows = sparse_spiky_logs()
     job = ReadingFlagger(spark, str(tmp_path))
-    streamed = replay(job, logs_frame(spark, rows), "received_at", batches=9)
+    streamed = replay(job, logs_frame(spark, rows), *LOG_ARRIVAL, min_batches=9)
     expected = flag_readings(readings_frame(spark, rows))
     assert_same_rows(streamed.select("log_id", *FLAGS), expected.select("log_id", *FLAGS))
 
@@ -117,9 +122,11 @@ def test_copies_of_odd_rows_are_dropped_batches_later(spark, tmp_path):
     odd = [{"voltage": nan}, {"timestamp_text": None, "voltage": nan}, {"machine_id": None}]
     first = [log(**changes) for changes in odd] + [log(timestamp_text="", voltage=0.0)]
     again = [log(**changes) for changes in odd] + [log(timestamp_text="", voltage=-0.0)]
+    counts = []
     for batch_id, rows in enumerate([first, [log(3600)], again]):
         job.write_batch(job.transform(logs_frame(spark, rows)), batch_id)
-    assert sorted(row.batch_id for row in job.measurements.read().collect()) == [0, 0, 0, 0, 1]
+        counts.append(job.result().count())
+    assert counts == [4, 5, 5]
 
 
 def test_key_figures_resume(spark, odd_dir, tmp_path):
@@ -146,7 +153,8 @@ def test_outbox_messages_name_their_fact(spark, floor_dir):
 
 def test_csv_landing_resumes_and_reports_each_batch(spark, odd_dir, tmp_path):
     job = CsvLanding(spark, str(tmp_path))
-    run_with_a_stop(job, stream_lines(spark, delivery_of(spark, odd_dir), files_per_batch=2))
+    source = delivery_of(spark, odd_dir)
+    run_with_a_stop(job, stream_lines(spark, source, batch_bytes=1))
 
     landed = run_sql(equivalent_sql("csv_landing_load"), odd_dir)
     rejected = run_sql(equivalent_sql("csv_rejected_lines"), odd_dir).drop_columns("line_no")
@@ -154,10 +162,11 @@ def test_csv_landing_resumes_and_reports_each_batch(spark, odd_dir, tmp_path):
     assert_same_rows(job.quarantine.read().select(rejected.column_names), rejected)
     reports = job.reports.read()
     totals = reports.agg(F.count("seconds"), F.sum("loaded_rows"), F.sum("rejected_rows"))
-    assert tuple(totals.first()) == (3, landed.num_rows, rejected.num_rows)
+    files = len(Location(spark, source).matching("*/part-*"))
+    assert tuple(totals.first()) == (files, landed.num_rows, rejected.num_rows)
 
 
-def test_flagger_waits_for_stragglers_and_repeats_batches_harmlessly(spark, tmp_path):
+def test_flagger_waits_for_stragglers_and_repeats_batches_harmlessly(spark, tmp_path, caplog):
     job = ReadingFlagger(spark, str(tmp_path))
 
     def deliver(batch_id, rows):
@@ -171,20 +180,33 @@ def test_flagger_waits_for_stragglers_and_repeats_batches_harmlessly(spark, tmp_
     too_late = log(9.5, received_at=at(611))
     out_of_order = log(2.5)
     broken = log(channel_id=None, received_at=at(700))
+    later = [straggler, too_late, out_of_order, broken, *series([5.0] * 2, 700, channel_id="C2")]
 
-    first = deliver(0, [*calm, spike, after, log(610.5, channel_id="C2")])
+    first = deliver(0, [*calm, spike, after, *series([5.0] * 2, 610.5, 0, channel_id="C2")])
     assert first.keys() == {row["log_id"] for row in calm}
 
     job.finish()
     assert job.result().where("is_noise = 1").first().log_id == spike["log_id"]
 
-    second = deliver(1, [straggler, too_late, out_of_order, broken])
-    assert deliver(1, [straggler, too_late, out_of_order, broken]) == second
+    second = deliver(1, later)
+    assert deliver(1, later) == second
     assert second[spike["log_id"]].is_true_anomaly == 1
     assert after["log_id"] not in second
     late = {log_id for log_id, row in second.items() if row.is_late}
     assert late == {too_late["log_id"], out_of_order["log_id"]}
     assert [row.reason for row in job.quarantine.read().collect()] == ["no_channel"]
+    assert "1 punctual readings came after the horizon" in caplog.text
+
+
+def test_wrong_arrival_times_do_not_switch_flagging_off(spark, tmp_path):
+    job, year = ReadingFlagger(spark, str(tmp_path)), 365 * DAY
+    wrong = [log(year, machine_id=None), log(year, channel_id=None), log(year, channel_id="ahead")]
+    wrong += series([5.0] * 2, channel_id="stamped", received_at=at(year))
+    for batch_id, rows in enumerate([wrong, series([5.0] * 10 + [9.0, 5.0], 60)]):
+        job.write_batch(logs_frame(spark, rows), batch_id)
+    job.finish()
+    found = job.result().where("channel_id = 'C1'").select("is_late", "is_noise")
+    assert_same_rows(found, [(False, 0)] * 11 + [(False, 1)])
 
 
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
@@ -211,3 +233,79 @@ def test_a_batch_without_its_mark_does_not_count(spark, tmp_path):
     table.write(facts_frame(spark, [fact(0)]), 0)
     facts_frame(spark, [fact(1)]).write.parquet(f"{tmp_path}/batch_id=1")
     assert [row.batch_id for row in table.read().collect()] == [0]
+
+
+@pytest.mark.parametrize(
+    ("kind", "count"),
+    [
+        (ResendFilter, 4),
+        (ReadingFlagger, 4),
+        (FactUpdater, 2),
+        (MinuteSignals, 2),
+        (ChannelSessions, 2),
+        (SuspectEscalation, 2),
+    ],
+)
+def test_readings_at_both_ends_of_the_calendar_count(spark, tmp_path, kind, count):
+    job = kind(spark, str(tmp_path))
+    suspects = ("0001-01-01 00:00:00", "9999-12-31 23:59:58")
+    breaches = ("0001-01-01 00:00:01", "9999-12-31 23:59:59.999999")
+    first = [suspect(timestamp_text=text) for text in suspects]
+    second = [log(voltage=9.0, timestamp_text=text) for text in breaches]
+    for batch_id, rows in enumerate([first, second]):
+        job.write_batch(job.transform(logs_frame(spark, rows)), batch_id)
+    job.finish()
+    assert job.result().toArrow().num_rows == count
+
+
+@pytest.mark.parametrize(
+    "kind", [ResendFilter, FactUpdater, MinuteSignals, ChannelSessions, SuspectEscalation]
+)
+def test_a_batch_opens_only_the_dates_next_to_its_own(spark, tmp_path, monkeypatch, kind):
+    job, read_folders, opened = kind(spark, str(tmp_path)), versions.read_folders, []
+
+    def recorded(session, schema, folders):
+        opened[-1] += [folder[-5:] for folder in folders if not folder.endswith(versions.UNDATED)]
+        return read_folders(session, schema, folders)
+
+    monkeypatch.setattr(versions, "read_folders", recorded)
+    for day in range(5):
+        rows = [suspect(day * DAY), *series([5.0] * 12 + [9.0], day * DAY + 1)]
+        opened.append([])
+        job.write_batch(job.transform(logs_frame(spark, rows)), day)
+    assert 0 < len(opened[2]) == len(opened[3]) == len(opened[4])
+
+
+def test_replay_divides_equal_arrival_times_and_bounds_its_batches(spark, odd_dir, tmp_path):
+    rows = [fact(minute, updated_at=at(0)) for minute in range(400)]
+    facts_frame(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/facts")
+    size = next((tmp_path / "facts").glob("part-*")).stat().st_size
+    job = KeyFigureUpdater(spark, f"{tmp_path}/job", views_of(spark, odd_dir))
+    replay(job, spark.read.parquet(f"{tmp_path}/facts"), *FACT_ARRIVAL, batch_bytes=size // 4 + 1)
+    seen = job.figures.read().groupBy("batch_id").agg(F.max("fact_rows"))
+    assert sorted(map(tuple, seen.collect())) == [(0, 100), (1, 200), (2, 300), (3, 400)]
+
+
+def test_a_follower_takes_figures_back_but_sends_no_message_twice(spark, tmp_path, monkeypatch):
+    table = FactTable(spark, f"{tmp_path}/facts")
+    views = spark.sql("SELECT 1L AS view_id, 'M1' AS machine_id, string(NULL) AS lot_id")
+    job = FactFollower(table, f"{tmp_path}/job", views)
+    edges = [fact(window_timestamp=time) for time in (datetime.min, datetime(9999, 12, 31, 23, 59))]
+    table.adopt(facts_frame(spark, [row | {"is_true_anomaly_triggered": 2} for row in edges]))
+    table.upsert(facts_frame(spark, edges[:1]), withdrawn=facts_frame(spark, edges[1:]))
+
+    def stop(_):
+        raise InterruptedError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.memory, "_publish", stop)
+        job.catch_up()
+    flags = {"is_true_anomaly_triggered": 1, "is_fn_suspect_flagged": 1}
+    table.upsert(facts_frame(spark, [row | flags for row in edges]))
+    job.catch_up()
+
+    columns = "batch_id", "fact_rows", "anomaly_total", "alerts_sent", "reviews_sent"
+    expected = [(0, 2, 4, 2, 0), (1, 1, 0, 2, 0), (2, 2, 2, 2, 2)]
+    assert_same_rows(job.figures.read().select(*columns), expected)
+    messages = job.outbox.result().select("route", "flagged_readings")
+    assert_same_rows(messages, [("alert", 2), ("review", 1)] * 2)
