@@ -11,6 +11,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from spikesieve.llm.texts import WordwiseEncoder, flat_bytes
 
 _WORDS_AT_ONCE = 4096
+_REMEMBERED_WORDS = 600_000
 
 
 class BlockTokenizer:
@@ -27,7 +28,7 @@ class BlockTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self._tokenizer)
-        self._words = WordwiseEncoder(self._encode_words)
+        self._words = WordwiseEncoder(self._encode_words, _REMEMBERED_WORDS)
 
     def largest_id(self) -> int:
         """The largest id in the vocabulary."""

@@ -22,6 +22,8 @@ from spikesieve.llm.viterbi import merge_step, split_words, unigram_step
 # What SentencePiece writes for a space.
 MARK = "▁"
 
+_REMEMBERED_WORDS = 600_000
+
 
 def encode_pieces(rows: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add the ``ids`` of each text, their number ``n_tokens``, and ``round_trip``.
@@ -107,7 +109,7 @@ class PieceCodec:
         self._step = (merge_step if model["merges"] else unigram_step)(model["scores"])
         self._ids, self._byte_ids, self._prefix = model["ids"], model["byte_ids"], model["prefix"]
         self._surfaces = pa.array(model["surfaces"], pa.large_binary())
-        self._words = WordwiseEncoder(self._encode_words)
+        self._words = WordwiseEncoder(self._encode_words, _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text. A word starts with each run of marks."""

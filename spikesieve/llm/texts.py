@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 
-_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
 
 
@@ -51,12 +50,16 @@ class WordwiseEncoder:
 
     Args:
         encode_words: Yields each of some distinct words with its ids, in any order.
+        capacity: The number of words to remember, at about 170 bytes each.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[str]], Iterable[tuple[str, Sequence[int]]]]
+        self,
+        encode_words: Callable[[list[str]], Iterable[tuple[str, Sequence[int]]]],
+        capacity: int,
     ) -> None:
         self._encode_words = encode_words
+        self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
@@ -73,9 +76,9 @@ class WordwiseEncoder:
         return pa.ListArray.from_arrays(text_offsets.astype(np.int32), ids.view(np.int32))
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
+        if len(self._known) > self._capacity:
             # Frequent words are met first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         packed = list(map(self._known.get, words))
         missing = {words[place]: place for place, ids in enumerate(packed) if ids is None}
         for word, ids in self._encode_words(list(missing)):

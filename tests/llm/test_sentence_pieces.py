@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from spikesieve.llm import texts, viterbi
+from spikesieve.llm import sentence_pieces, texts, viterbi
 from spikesieve.llm.queries import PIECE_MODEL, piece_ids
 from spikesieve.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces, read_model
 from spikesieve.llm.viterbi import split_words, unigram_step
@@ -66,7 +66,7 @@ def test_any_text_gets_the_ids_of_the_library(codec, library, batch):
 
 
 def test_forgetting_words_changes_no_id(model_path, library, monkeypatch):
-    monkeypatch.setattr(texts, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(sentence_pieces, "_REMEMBERED_WORDS", 50)
     monkeypatch.setattr(viterbi, "_REMEMBERED_PAIRS", 50)
     forgetful = PieceCodec(read_model(model_path))
     for text in (prose(200, seed) for seed in range(4)):
