@@ -5,6 +5,8 @@ last return the columns of the documents table; other columns are dropped. How n
 and ties are treated is stated by the operator that a stage calls. No rows give no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,21 @@ from spikesieve.llm.texts import tokenizer_file
 from spikesieve.llm.trigrams import fit_trigram_model
 from spikesieve.scratch import Workspace
 
+logger = logging.getLogger(__name__)
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is identified with confidence, and label them with it.
 
-    The model is fitted on the labels that the documents bring, so without any none is kept.
+    The model is fitted on the labels that the documents bring. Without any label nothing can be
+    judged; that is logged, and all documents stay as they are.
     """
     model = fit_trigram_model(docs)
+    if not model.languages:
+        logger.warning("no document has a language label, so none is rejected")
+        return docs.select(*DOCUMENT_COLUMNS)
     judged = identify_languages(docs, model, evidence(model, F.col("text"), F.col("source")))
     return judged.where("accepted").withColumn("lang", F.col("language")).select(*DOCUMENT_COLUMNS)
 
