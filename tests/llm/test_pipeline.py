@@ -60,3 +60,11 @@ def test_each_stage_takes_effect_and_run_chains_them(spark, tmp_path, corpus):
 def test_no_documents_give_no_rows(spark, name):
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
     assert dict(corpus_pipeline.STAGES)[name](spark, empty, "").collect() == []
+
+
+def test_a_corpus_without_labels_is_not_thrown_away(spark, corpus, caplog):
+    unlabelled = [row for row in corpus if row[2] is None]
+    docs = spark.createDataFrame(unlabelled, DOCUMENT_SCHEMA)
+    kept = corpus_pipeline.keep_identified(spark, docs, "").collect()
+    assert list(map(tuple, kept)) == unlabelled
+    assert "no document has a language label" in caplog.text
