@@ -4,9 +4,10 @@
 2. Nodes that share a MinHash band fall into a bucket. Each node takes its largest bucket as its
    *home*, and visits the larger homes of its bucket mates. So every candidate pair meets in exactly
    one home, and a text travels once per home rather than once per band or partner.
-3. A home is cut into parts of bounded size, and every two parts that must meet form a *tile*. A
-   large group of near copies is thus spread over all tasks.
-4. Within a tile, candidates are dropped as soon as their MinHash values make the threshold
+3. In a crowded home, every node is first compared with one central *pivot*. Those close to it form
+   a *core*, whose members are known to be linked, so a flood of near copies costs linear time.
+4. A home is cut into parts of bounded size, and every two parts that must still meet form a *tile*.
+5. Within a tile, candidates are dropped as soon as their MinHash values make the threshold
    unlikely, and the rest are verified exactly. A tile reports link counts and a spanning forest,
    so pairs are never shuffled.
 """
@@ -20,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from spikesieve.functions.columns import total
+from spikesieve.functions.columns import holds, total
 from spikesieve.llm.frames import spare_name, whole_text
 from spikesieve.llm.shingles import (
     VALUE_TYPE,
     Similarity,
     band_mates,
     jaccard,
+    jaccard_by_row,
     prune,
     shingle_sets,
     signatures,
@@ -41,6 +43,7 @@ MIN_PART_ROWS = 128
 MAX_PART_ROWS = 1024
 MAX_PART_BYTES = 4 << 20
 
+_TILE = ("host", "low", "high")
 # Turns a tile, its linked pairs of row numbers and their similarities into output rows.
 _Report = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 
@@ -57,7 +60,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with Workspace(docs.sparkSession, "jaccard") as work:
         sketches, nodes = _collapse(docs, similarity, work)
-        nodes = work.table(_with_components(docs, nodes, similarity, work), "classified")
+        # Jaccard distance is a metric, so two texts within half of it from a pivot are linked.
+        closeness = (1 + similarity.threshold) / 2 + 1e-12
+        nodes = work.table(_with_components(docs, nodes, similarity, closeness, work), "classified")
         classes = nodes.groupBy("component").agg(F.min("first.doc_id").alias("class_id"))
         classified = sketches.join(join_summary(nodes, classes, "component"), "digest")
         return materialize(classified.select("doc_id", "class_id", "links"), "classes")
@@ -71,8 +76,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key, turn = spare_name(docs, "key"), spare_name(docs, "turn")
     with Workspace(docs.sparkSession, "jaccard") as work:
         _, nodes = _collapse(docs, similarity, work)
-        classes = _with_components(docs, nodes, similarity, work).groupBy("component")
-        keepers = materialize(classes.agg(F.min("first")["key"].alias(key)).select(key), "keepers")
+        nodes = _with_components(docs, nodes, similarity, similarity.threshold, work)
+        classes = nodes.groupBy("component").agg(F.min("first")["key"].alias(key))
+        keepers = materialize(classes.select(key), "keepers")
     others = (docs[place] for place, name in enumerate(docs.columns) if name != "text")
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     keyed = docs.withColumn(key, _row_key()).withColumn(turn, F.row_number().over(repeats))
@@ -86,7 +92,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     with Workspace(docs.sparkSession, "jaccard") as work:
         _, nodes = _collapse(docs, similarity, work)
-        tiles = _tiles(docs, nodes, similarity, work)
+        no_core = F.lit(None).cast("struct<count: long, pivot: long>").alias("core")
+        stays = _stays(docs, nodes, similarity, work)
+        tiles = _tiles(stays, nodes.select("node", no_core).limit(0))
         label = docs.schema["doc_id"].dataType.simpleString()
         pairs = _compare(tiles, similarity, _list_pairs, f"a {label}, b {label}, jaccard double")
         ends = F.array_sort(F.array("a", "b"))
@@ -130,12 +138,19 @@ def _collapse(
 
 
 def _with_components(
-    docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, closeness: float, work: Workspace
 ) -> DataFrame:
-    """Give each node its ``component`` and the number of ``links`` of each of its documents."""
-    tiles = _tiles(docs, nodes, similarity, work)
+    """Give each node its ``component``, and its ``links`` if all pairs within a core count."""
+    stays = _stays(docs, nodes, similarity, work)
+    cores = work.table(_cores(stays, similarity.words, closeness), "cores")
+    tiles = _tiles(stays, cores.select("node", "core"))
     forests = _compare(tiles, similarity, _summarize_links, "node long, root long, links long")
-    forests = work.table(forests, "forests")
+
+    stars = cores.select("node", "copies", F.col("core.pivot").alias("root"))
+    sizes = stars.groupBy("root").agg(F.sum("copies").alias("size"))
+    stars = join_summary(stars, sizes, "root").selectExpr("node", "root", "size - copies")
+    forests = work.table(forests.union(stars), "forests")
+
     components = connected_components(forests.select("node", "root"))
     partners = forests.groupBy("node").agg(F.sum("links").alias("partners"))
     linked = nodes.join(components, "node", "left").join(partners, "node", "left")
@@ -147,8 +162,8 @@ def _with_components(
     )
 
 
-def _stays(nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """List each ``host`` that a node must be in, and whether it is a ``resident`` there."""
+def _stays(docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """List each node, with its text, for every ``host`` that it visits or is a ``resident`` of."""
     width = similarity.band_size * VALUE_TYPE.itemsize
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -156,47 +171,80 @@ def _stays(nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFra
     )
     members = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    home = F.max(F.struct("count", "bucket")).over(Window.partitionBy("node")).alias("home")
-    members = join_summary(members, shared, "bucket").select("node", "bucket", home)
+    own_buckets = Window.partitionBy("node")
+    members = join_summary(members, shared, "bucket").select(
+        "node",
+        "bucket",
+        F.max(F.struct("count", "bucket")).over(own_buckets).alias("home"),
+        F.sum("count").over(own_buckets).alias("centrality"),
+    )
     members = work.table(members, "members")
 
     home, host = F.col("home"), F.col("host")
     hosts = members.select("bucket", home.alias("host")).distinct()
     stays = join_summary(members, hosts, "bucket").where(host >= home)
-    stays = stays.select("node", host["bucket"].alias("host"), (host == home).alias("resident"))
-    return stays.distinct()
+    stays = stays.select(
+        "node", "centrality", host["bucket"].alias("host"), (host == home).alias("resident")
+    )
+    details = nodes.select("node", "copies", "signature", "first.*")
+    texts = docs.select(_row_key().alias("key"), "text").dropDuplicates(["key"])
+    stays = stays.distinct().join(details, "node").join(texts, "key")
+    return work.table(stays.withColumn("text", whole_text("text")), "stays")
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """Send each candidate, with its text, to the tiles (``host``, ``low``, ``high``) of its part.
+def _cores(stays: DataFrame, words: int, closeness: float) -> DataFrame:
+    """Give each node that is so close to the pivot of a crowd the largest such one as ``core``."""
 
-    The parts of residents come first and meet all parts. Those of visitors do not meet each other.
+    @F.arrow_udf("double")
+    def likeness(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        return pa.array(jaccard_by_row(texts, pivots, words))
+
+    most_central = F.max(F.struct("centrality", "node"))["node"]
+    hosts = stays.groupBy("host").agg(F.count("*").alias("count"), most_central.alias("node"))
+    crowds = hosts.where(F.col("count") > MIN_PART_ROWS).join(stays, ["host", "node"])
+    core = F.struct("count", F.col("node").alias("pivot")).alias("core")
+    pivots = crowds.select("host", core, F.col("text").alias("pivot_text"))
+    close = stays.join(pivots, "host").where(likeness("text", "pivot_text") >= closeness)
+    return close.groupBy("node", "copies").agg(F.max("core").alias("core"))
+
+
+def _tiles(stays: DataFrame, cores: DataFrame) -> DataFrame:
+    """Send each node to the tiles (``host``, ``low``, ``high``) in which its part meets another.
+
+    A part's number ends in two bits that give its *sort*: whether it consists of visitors, and
+    whether of the host's largest core. Parts that share one of these have no reason to meet.
     """
-    details = nodes.select("node", "copies", "signature", "first.*")
-    stays = work.table(_stays(nodes, similarity, work).join(details, "node"), "stays")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort, core, sorts = F.col("sort"), F.col("core"), range(4)
 
-    def parts_for(condition: Column) -> Column:
+    def parts_of(number: int) -> Column:
         """Enough parts to give every task a tile, and more only where memory demands it."""
-        rows, size = F.count_if(condition), total(F.when(condition, F.col("bytes")))
+        rows, size = (total(F.when(sort == number, F.col(name))) for name in ("rows", "bytes"))
         wanted = F.least(rows / MIN_PART_ROWS, F.lit(math.sqrt(2 * tasks)))
         return F.ceil(F.greatest(wanted, rows / MAX_PART_ROWS, size / MAX_PART_BYTES))
 
-    resident, own, guest = F.col("resident"), F.col("own_parts"), F.col("guest_parts")
-    layouts = stays.groupBy("host").agg(
-        parts_for(resident).alias("own_parts"), parts_for(~resident).alias("guest_parts")
+    def parts_met(number: int) -> Column:
+        meets = (sort.bitwiseAND(number) == 0) & (F.col("parts")[number] > 0)
+        return F.when(meets, F.sequence(F.lit(number), 4 * F.col("parts")[number] - 1, F.lit(4)))
+
+    sorted_as = 2 * (~F.col("resident")).cast("int") + holds(core == F.col("largest")).cast("int")
+    stays = stays.join(cores, "node", "left")
+    layouts = (
+        stays.groupBy("host", "resident", "core")
+        .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
+        .withColumn("largest", F.max(core).over(Window.partitionBy("host")))
+        .withColumn("sort", sorted_as)
+        .groupBy("host", "largest")
+        .agg(F.array(*map(parts_of, sorts)).alias("parts"))
     )
-    salt = F.xxhash64("key")
-    part = F.when(resident, F.pmod(salt, own)).otherwise(own + F.pmod(salt, guest))
-    partners = F.sequence(F.lit(0), F.when(resident, own + guest).otherwise(own) - 1)
-    texts = docs.select(_row_key().alias("key"), "text").dropDuplicates(["key"])
     return (
         join_summary(stays, layouts, "host")
-        .join(texts, "key")
-        .withColumns({"part": part, "text": whole_text("text")})
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .select("host", "low", "high", "part", "node", "doc_id", "copies", "signature", "text")
+        .withColumn("sort", sorted_as)
+        .withColumn("part", 4 * F.pmod(F.xxhash64("key"), F.col("parts")[sort]) + sort)
+        .withColumn("other", F.explode(F.flatten(F.array_compact(F.array(*map(parts_met, sorts))))))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .withColumn("core", F.coalesce("core.pivot", F.bitwise_not("node")))
+        .select(*_TILE, "part", "node", "core", "doc_id", "copies", "signature", "text")
     )
 
 
@@ -209,13 +257,15 @@ def _compare(tiles: DataFrame, similarity: Similarity, report: _Report, schema:
         data, _ = flat_bytes(tile["signature"].combine_chunks())
         signed = data.view(VALUE_TYPE).reshape(len(tile), -1)
         mates = band_mates(signed[left], signed[right], similarity.bands)
+        cores = tile["core"].to_numpy()
+        mates &= cores[left, None] != cores[right]
         rows, columns = np.nonzero(np.triu(mates, 1) if low == high else mates)
         pairs = prune(np.column_stack([left[rows], right[columns]]), signed, hurdles)
         scores = jaccard(pairs, tile["text"].combine_chunks(), similarity.words)
         linked = scores >= similarity.threshold
         return report(tile, pairs[linked], scores[linked])
 
-    return tiles.groupBy("host", "low", "high").applyInArrow(compare, schema)
+    return tiles.groupBy(*_TILE).applyInArrow(compare, schema)
 
 
 def _list_pairs(tile: pa.Table, pairs: np.ndarray, scores: np.ndarray) -> pa.Table:

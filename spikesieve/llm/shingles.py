@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from spikesieve.llm.hashing import mix64
-from spikesieve.llm.texts import as_list, blocks
+from spikesieve.llm.texts import as_list, block_slices, blocks
 
 # Of each MinHash value 16 bits are kept; unequal values then agree once in 65,536 times.
 VALUE_TYPE = np.dtype("<u2")
@@ -158,6 +158,19 @@ def jaccard(pairs: np.ndarray, texts: pa.Array, words: int) -> np.ndarray:
     return common / (sizes[first] + sizes[second] - common)
 
 
+def jaccard_by_row(texts: pa.Array, others: pa.Array, words: int) -> np.ndarray:
+    """Compute the exact similarity of each text to its counterpart, of which few are distinct."""
+    scores = np.empty(len(texts))
+    for rows in block_slices(texts):
+        distinct = others[rows].dictionary_encode()
+        counterparts = shingle_sets(distinct.dictionary, words)
+        pairs = zip(shingle_sets(texts[rows], words), distinct.indices.to_numpy())
+        for row, (own, number) in enumerate(pairs, rows.start):
+            common = len(np.intersect1d(own, counterparts[number], assume_unique=True))
+            scores[row] = common / (len(own) + len(counterparts[number]) - common)
+    return scores
+
+
 def _sorted_set(hashes: np.ndarray) -> np.ndarray:
     hashes = np.sort(hashes)
     return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]

@@ -58,6 +58,7 @@ def tangled():
 
 @pytest.fixture
 def small_tiles(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MIN_PART_ROWS", 5)
     monkeypatch.setattr(jaccard_join, "MAX_PART_ROWS", 9)
 
 
@@ -66,6 +67,26 @@ def test_classes_and_link_counts_are_exact_across_tiles(spark, tangled, small_ti
     assert found == classes_by_hand(tangled, range(len(tangled)))
 
 
+def test_the_least_id_of_each_class_stays(spark, tangled, small_tiles):
+    found = drop_near_duplicates(texts_table(spark, tangled)).collect()
+    classes = {first for _, first, _ in classes_by_hand(tangled, range(len(tangled)))}
+    assert sorted(row.doc_id for row in found) == sorted(classes)
+
+
+def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
+    compare, sent = jaccard_join._compare, []
+
+    def counted(tiles, *arguments):
+        sent.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counted)
+    flood = [f"{prose(60, 1)} visitor{number}" for number in range(3000)]
+    found = similarity_classes(texts_table(spark, flood)).select("class_id", "links").collect()
+    assert Counter(map(tuple, found)) == {(0, 2999): 3000}
+    assert sent == [0]
+
+
 def test_each_link_between_different_texts_is_listed_once(spark, tangled, small_tiles):
     firsts = {tangled.index(text) for text in tangled}
     expected = [(*pair, score) for pair, score in all_links(tangled).items() if set(pair) <= firsts]
