@@ -22,7 +22,7 @@ from spikesieve.llm.viterbi import merge_step, split_words, unigram_step
 # What SentencePiece writes for a space.
 MARK = "▁"
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 450_000
 
 
 def encode_pieces(rows: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -38,7 +38,7 @@ def encode_pieces(rows: DataFrame, model_path: str, text: str = "text") -> DataF
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in blocks(batches, 4 * BLOCK_BYTES):
+        for texts in blocks(batches, 2 * BLOCK_BYTES):
             ids = codec.get().encode(texts)
             restored = pc.equal(codec.get().decode(ids), texts)
             yield pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"])
