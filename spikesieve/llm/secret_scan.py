@@ -6,6 +6,7 @@ close by in the same paragraph or section. Everything here is built from DataFra
 """
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,19 +40,25 @@ class Kind:
     shortest: int = 1
     cues: tuple[str, ...] = ("",)
 
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the pattern matches anywhere in a text."""
+        return any_of(map(text.contains, self.cues)) & text.rlike(self.pattern)
+
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_NAME = "password|passwd|secret|token|api_?key"
 _ACCOUNT_NAME = "user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id"
 _HOST_NAME = "host(?:name)?|server|endpoint"
 _VALUE = "[A-Za-z0-9+/_.=-]"
-_BASE64 = "[A-Za-z0-9+/]"
+# Java tests a class that lists its characters much faster than one made of ranges.
+_BASE64 = f"[{ascii_letters}{digits}+/]"
+_HEX = f"[{digits}abcdef]"
 _IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}\b"
 
 KINDS = (
     Kind("assign", rf"(?i:{_SECRET_NAME}){_IS}({_VALUE}+)", SECRET, shortest=12, cues=(":", "=")),
     Kind("access", "(AKIA[A-Z0-9]{14,})", IDENTIFIER, cues=("AKIA",)),
-    Kind("hex", "([0-9a-f]{16,})", KEY),
+    Kind("hex", f"({_HEX}{{16,}})", KEY),
     Kind(
         "password",
         rf"""(?i:{_SECRET_NAME}|pwd){_IS}(?!{_VALUE}{{12}}|[<\[{{$*%])([^\s"',;]{{4,}})""",
@@ -159,9 +166,7 @@ def mask_secrets(
 def _may_hold_findings(text: Column) -> Column:
     """Every finding is strong, or belongs to a link of which one end is a secret or a key."""
     decisive = (kind for kind in KINDS if not kind.needs or kind.role in (SECRET, KEY))
-    return holds(
-        any_of(any_of(map(text.contains, k.cues)) & text.rlike(k.pattern) for k in decisive)
-    )
+    return holds(any_of(kind.occurs_in(text) for kind in decisive))
 
 
 def _parts(texts: DataFrame) -> DataFrame:
@@ -174,7 +179,8 @@ def _parts(texts: DataFrame) -> DataFrame:
             "match": F.regexp_extract_all("text", pattern, 0),
             "part": F.regexp_extract_all("text", pattern, 1),
         }
-        return F.arrays_zip(*(F.transform(v, F.length).alias(n) for n, v in pieces.items()))
+        zipped = F.arrays_zip(*(F.transform(v, F.length).alias(n) for n, v in pieces.items()))
+        return F.when(kind.occurs_in(F.col("text")), zipped)
 
     kinds = (*KINDS, _SCOPE_END)
     kind = F.col("kind")
