@@ -265,7 +265,8 @@ def _compare(tiles: DataFrame, similarity: Similarity, report: _Report, schema:
         linked = scores >= similarity.threshold
         return report(tile, pairs[linked], scores[linked])
 
-    return tiles.groupBy(*_TILE).applyInArrow(compare, schema)
+    # Left to itself, Spark would keep the partitioning by host, and with it all its tiles together.
+    return tiles.repartition(*_TILE).groupBy(*_TILE).applyInArrow(compare, schema)
 
 
 def _list_pairs(tile: pa.Table, pairs: np.ndarray, scores: np.ndarray) -> pa.Table:

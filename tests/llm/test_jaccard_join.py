@@ -7,11 +7,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from spikesieve.llm import jaccard_join
 from spikesieve.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from spikesieve.llm.queries import near_duplicate_classes
 from spikesieve.llm.shingles import Similarity, band_mates, jaccard, prune, signatures
+from spikesieve.session import settings
 from tests.llm.corpus import prose, texts_table, with_clashes, words
 
 
@@ -87,6 +89,21 @@ def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark, monke
     assert sent == [0]
 
 
+def test_the_tiles_of_one_host_go_to_many_tasks(spark, small_tiles, monkeypatch):
+    def name_task(tile, *_):
+        return pa.table({"a": [TaskContext.get().partitionId()], "b": [99], "jaccard": [0.0]})
+
+    monkeypatch.setattr(jaccard_join, "_list_pairs", name_task)
+    flood = texts_table(spark, [f"{prose(2000, 1)} visitor{number}" for number in range(60)])
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_if_large):
+        tasks = Counter(row.doc_id for row in similar_pairs(flood).collect())
+    assert max(tasks.values()) < 0.6 * tasks.total()
+
+
 def test_each_link_between_different_texts_is_listed_once(spark, tangled, small_tiles):
     firsts = {tangled.index(text) for text in tangled}
     expected = [(*pair, score) for pair, score in all_links(tangled).items() if set(pair) <= firsts]
