@@ -25,6 +25,7 @@ _FACTS = DataSet(
     extended(FACT_SCHEMA, touched=BooleanType(), old=FACT_SCHEMA),
     "window_timestamp",
     order=("machine_id", "window_timestamp"),
+    optional=("old",),
 )
 _WITHDRAWN = DataSet("withdrawn", FACT_SCHEMA, "window_timestamp")
 
@@ -137,7 +138,7 @@ def _facts(version: Version) -> DataSet:
 
 
 def _inserted(facts: DataFrame) -> DataFrame:
-    return facts.withColumns({"touched": F.lit(True), "old": F.lit(None)})
+    return facts.withColumn("touched", F.lit(True))
 
 
 def _checked_slices(facts: DataFrame, withdrawn: DataFrame | None) -> tuple[list[int], bool]:

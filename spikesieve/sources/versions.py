@@ -58,6 +58,7 @@ class DataSet:
         time: The name of the column that dates a row, or a function that gives such a column.
         order: What files are sorted by, so that Parquet statistics can skip most of them.
         gathered: Whether rows are shuffled into few files per period before they are written.
+        optional: Columns that a write may leave out. They are read as null.
         merge: Shrinks rows that are compacted together.
     """
 
@@ -67,6 +68,7 @@ class DataSet:
     hourly: bool = False
     order: tuple[str, ...] = (_SLICE,)
     gathered: bool = True
+    optional: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def time_column(self) -> Column:
@@ -174,7 +176,9 @@ class Load(Version):
         self._write(data, rows)
 
     def _write(self, data: DataSet, rows: DataFrame, size_class: int = 0) -> DataFrame:
-        rows = conform(rows, data.schema).withColumn(_SLICE, slice_of(data.time_column()))
+        omitted = set(data.optional) - set(rows.columns)
+        rows = conform(rows, StructType([f for f in data.schema if f.name not in omitted]))
+        rows = rows.withColumn(_SLICE, slice_of(data.time_column()))
         rows = rows.withColumn(_PERIOD, data.period_column())
         if data.gathered:
             rows = rows.hint("rebalance", _PERIOD)
