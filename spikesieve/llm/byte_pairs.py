@@ -11,7 +11,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from spikesieve.llm.texts import WordwiseEncoder, flat_bytes
 
 _WORDS_AT_ONCE = 4096
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_300_000
 
 
 class BlockTokenizer:
