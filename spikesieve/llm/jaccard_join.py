@@ -6,6 +6,8 @@
    one home, and a text travels once per home rather than once per band or partner.
 3. In a crowded home, every node is first compared with one central *pivot*. Those close to it form
    a *core*, whose members are known to be linked, so a flood of near copies costs linear time.
+   So does a crowd that only boilerplate has brought together: nodes with too much text of their own
+   to reach the threshold with anyone there leave it.
 4. A home is cut into parts of bounded size, and every two parts that must still meet form a *tile*.
 5. Within a tile, candidates are dropped as soon as their MinHash values make the threshold
    unlikely, and the rest are verified exactly. A tile reports link counts and a spanning forest,
@@ -28,7 +30,7 @@ from spikesieve.llm.shingles import (
     Similarity,
     band_mates,
     jaccard,
-    jaccard_by_row,
+    pivot_profiles,
     prune,
     shingle_sets,
     signatures,
@@ -94,6 +96,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         _, nodes = _collapse(docs, similarity, work)
         no_core = F.lit(None).cast("struct<count: long, pivot: long>").alias("core")
         stays = _stays(docs, nodes, similarity, work)
+        stays = _without_strangers(stays, _profiles(stays, similarity, work), similarity, work)
         tiles = _tiles(stays, nodes.select("node", no_core).limit(0))
         label = docs.schema["doc_id"].dataType.simpleString()
         pairs = _compare(tiles, similarity, _list_pairs, f"a {label}, b {label}, jaccard double")
@@ -142,7 +145,10 @@ def _with_components(
 ) -> DataFrame:
     """Give each node its ``component``, and its ``links`` if all pairs within a core count."""
     stays = _stays(docs, nodes, similarity, work)
-    cores = work.table(_cores(stays, similarity.words, closeness), "cores")
+    profiles = _profiles(stays, similarity, work)
+    close = profiles.where(F.col("likeness") >= closeness)
+    cores = close.groupBy("node").agg(*(F.max(name).alias(name) for name in ("copies", "core")))
+    stays = _without_strangers(stays, profiles, similarity, work)
     tiles = _tiles(stays, cores.select("node", "core"))
     forests = _compare(tiles, similarity, _summarize_links, "node long, root long, links long")
 
@@ -192,20 +198,40 @@ def _stays(docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: Work
     return work.table(stays.withColumn("text", whole_text("text")), "stays")
 
 
-def _cores(stays: DataFrame, words: int, closeness: float) -> DataFrame:
-    """Give each node that is so close to the pivot of a crowd the largest such one as ``core``."""
+def _profiles(stays: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """List the ``pivot_profiles`` of all stays in crowds, with the ``core`` around each pivot."""
 
-    @F.arrow_udf("double")
-    def likeness(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        return pa.array(jaccard_by_row(texts, pivots, words))
+    @F.arrow_udf("likeness double, prefix array<long>, head int")
+    def profile(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        return pivot_profiles(texts, pivots, similarity)
 
     most_central = F.max(F.struct("centrality", "node"))["node"]
     hosts = stays.groupBy("host").agg(F.count("*").alias("count"), most_central.alias("node"))
     crowds = hosts.where(F.col("count") > MIN_PART_ROWS).join(stays, ["host", "node"])
     core = F.struct("count", F.col("node").alias("pivot")).alias("core")
     pivots = crowds.select("host", core, F.col("text").alias("pivot_text"))
-    close = stays.join(pivots, "host").where(likeness("text", "pivot_text") >= closeness)
-    return close.groupBy("node", "copies").agg(F.max("core").alias("core"))
+    compared = stays.join(pivots, "host").withColumn("profile", profile("text", "pivot_text"))
+    return work.table(compared.select("host", "node", "copies", "core", "profile.*"), "profiles")
+
+
+def _without_strangers(
+    stays: DataFrame, profiles: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """Drop the stays of nodes that are proven to have no link within that crowd.
+
+    A link is either to the pivot, and then known, or leaves a *clue*: a shingle that is in the
+    prefix of two other nodes, and in the head of one.
+    """
+    stay, is_far = ["host", "node"], F.col("likeness") < similarity.threshold
+    shingles = profiles.where(F.col("node") != F.col("core.pivot")).select(
+        *stay, "likeness", "head", F.posexplode("prefix").alias("place", "shingle")
+    )
+    shingles = shingles.withColumn("clue", F.xxhash64("host", "shingle"))
+    is_clue = (F.count("*") > 1) & F.bool_or(F.col("place") < F.col("head"))
+    clues = shingles.groupBy("clue").agg(is_clue.alias("is_clue")).where("is_clue").select("clue")
+    suspects = join_summary(shingles.where(is_far), clues, "clue", how="semi").select(*stay)
+    strangers = profiles.where(is_far).select(*stay).join(suspects.distinct(), stay, "anti")
+    return stays.join(work.table(strangers, "strangers"), stay, "anti")
 
 
 def _tiles(stays: DataFrame, cores: DataFrame) -> DataFrame:

@@ -158,17 +158,38 @@ def jaccard(pairs: np.ndarray, texts: pa.Array, words: int) -> np.ndarray:
     return common / (sizes[first] + sizes[second] - common)
 
 
-def jaccard_by_row(texts: pa.Array, others: pa.Array, words: int) -> np.ndarray:
-    """Compute the exact similarity of each text to its counterpart, of which few are distinct."""
-    scores = np.empty(len(texts))
+def pivot_profiles(texts: pa.Array, pivots: pa.Array, similarity: Similarity) -> pa.StructArray:
+    """Compare each text with its pivot, of which few are distinct.
+
+    Gives the exact ``likeness`` to the pivot, the ``prefix`` of the text's shingles when those of
+    the pivot come last, and the length of a shorter prefix, its ``head``. If two texts with one
+    pivot are linked, the head of the smaller meets the prefix of the larger (Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+    words, t = similarity.words, similarity.threshold
+    scores, prefixes, heads = [], [], []
     for rows in block_slices(texts):
-        distinct = others[rows].dictionary_encode()
+        distinct = pivots[rows].dictionary_encode()
         counterparts = shingle_sets(distinct.dictionary, words)
-        pairs = zip(shingle_sets(texts[rows], words), distinct.indices.to_numpy())
-        for row, (own, number) in enumerate(pairs, rows.start):
-            common = len(np.intersect1d(own, counterparts[number], assume_unique=True))
-            scores[row] = common / (len(own) + len(counterparts[number]) - common)
-    return scores
+        for own, number in zip(shingle_sets(texts[rows], words), distinct.indices.to_numpy()):
+            pivot = counterparts[number]
+            is_common = pivot.take(np.searchsorted(pivot, own), mode="clip") == own
+            common = np.count_nonzero(is_common)
+            ordered = np.concatenate([own[~is_common], own[is_common]])
+            scores.append(common / (len(own) + len(pivot) - common))
+            prefixes.append(ordered[: _prefix_length(len(own), t)].astype(np.int64))
+            heads.append(_prefix_length(len(own), 2 * t / (1 + t)))
+    fields = (
+        pa.array(scores, pa.float64()),
+        pa.array(prefixes, pa.list_(pa.int64())),
+        pa.array(heads, pa.int32()),
+    )
+    return pa.StructArray.from_arrays(fields, ["likeness", "prefix", "head"])
+
+
+def _prefix_length(size: int, share: float) -> int:
+    """How many of a set's elements no subset of that share can avoid. Rounding errs upwards."""
+    return size - math.ceil(size * share * (1 - 1e-12)) + 1
 
 
 def _sorted_set(hashes: np.ndarray) -> np.ndarray:

@@ -4,15 +4,24 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from spikesieve.llm import jaccard_join
 from spikesieve.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from spikesieve.llm.queries import near_duplicate_classes
-from spikesieve.llm.shingles import Similarity, band_mates, jaccard, prune, signatures
+from spikesieve.llm.shingles import (
+    Similarity,
+    band_mates,
+    jaccard,
+    pivot_profiles,
+    prune,
+    signatures,
+)
 from spikesieve.session import settings
 from tests.llm.corpus import prose, texts_table, with_clashes, words
 
@@ -64,6 +73,19 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(jaccard_join, "MAX_PART_ROWS", 9)
 
 
+@pytest.fixture
+def sent_to_tiles(monkeypatch):
+    """For each join, the hosts and nodes that were sent to be compared in pairs."""
+    compare, sent = jaccard_join._compare, []
+
+    def noted(tiles, *arguments):
+        sent.append(set(tiles.select("host", "node").collect()))
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_compare", noted)
+    return sent
+
+
 def test_classes_and_link_counts_are_exact_across_tiles(spark, tangled, small_tiles):
     found = sorted(map(tuple, similarity_classes(texts_table(spark, tangled)).collect()))
     assert found == classes_by_hand(tangled, range(len(tangled)))
@@ -75,18 +97,35 @@ def test_the_least_id_of_each_class_stays(spark, tangled, small_tiles):
     assert sorted(row.doc_id for row in found) == sorted(classes)
 
 
-def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
-    compare, sent = jaccard_join._compare, []
-
-    def counted(tiles, *arguments):
-        sent.append(tiles.count())
-        return compare(tiles, *arguments)
-
-    monkeypatch.setattr(jaccard_join, "_compare", counted)
+def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark, sent_to_tiles):
     flood = [f"{prose(60, 1)} visitor{number}" for number in range(3000)]
     found = similarity_classes(texts_table(spark, flood)).select("class_id", "links").collect()
     assert Counter(map(tuple, found)) == {(0, 2999): 3000}
-    assert sent == [0]
+    assert sent_to_tiles == [set()]
+
+
+@pytest.mark.parametrize("own_words", [15, 40])
+def test_shared_boilerplate_is_no_reason_to_compare_pairs(spark, sent_to_tiles, own_words):
+    tails = (" ".join(f"w{n}x{place}" for place in range(own_words)) for n in range(2000))
+    pages = [f"{prose(100, 1)} {tail}" for tail in tails]
+    found = similarity_classes(texts_table(spark, [*pages, f"{pages[7]} more"])).collect()
+    assert sorted(tuple(row) for row in found if row.links) == [(7, 7, 1), (2000, 7, 1)]
+    assert len({row.class_id for row in found}) == len(pages)
+    guests = Counter(host for host, _ in sent_to_tiles[0])
+    assert max(guests.values()) <= jaccard_join.MIN_PART_ROWS
+
+
+@hypothesis.settings(deadline=None, max_examples=500)
+@hypothesis.given(st.lists(st.sets(st.integers(0, 19), max_size=5), min_size=3, max_size=3))
+def test_linked_texts_meet_in_head_and_prefix_whatever_the_pivot(gaps):
+    *pair, pivot = (set(range(20)) - own for own in gaps)
+    small, large = sorted(pair, key=len)
+    texts = [" ".join(map(str, own)) for own in (small, large, pivot, pivot)]
+    found = pivot_profiles(pa.array(texts[:2]), pa.array(texts[2:]), Similarity(words=1))
+    first, second = found.to_pylist()
+    assert first["likeness"] == len(small & pivot) / len(small | pivot)
+    if len(small & large) / len(small | large) >= 0.8:
+        assert set(first["prefix"][: first["head"]]) & set(second["prefix"])
 
 
 def test_the_tiles_of_one_host_go_to_many_tasks(spark, small_tiles, monkeypatch):
