@@ -56,7 +56,7 @@ def load_facts(
     if since is not None:
         computed = computed.where(F.col("window_timestamp") >= plant_time(since))
     with screened(logs, computed, quarantine) as groups:
-        table.upsert(accepted_facts(groups))
+        table.upsert(accepted_facts(groups), unique=True)
 
 
 def recompute_facts(

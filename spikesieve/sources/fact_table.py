@@ -86,6 +86,7 @@ class FactTable(VersionedTable):
         facts: DataFrame,
         refreshed: Collection[str] = RECOMPUTED_COLUMNS,
         withdrawn: DataFrame | None = None,
+        unique: bool = False,
     ) -> None:
         """Merge facts into the table by key, rewriting only the periods that they fall in.
 
@@ -94,11 +95,12 @@ class FactTable(VersionedTable):
                 They are read twice, so costly ones should come from a written table.
             refreshed: The columns that are overwritten where a key is stored already.
             withdrawn: Key and minute of facts that are to leave the table.
+            unique: The caller has made sure that no key repeats, which spares a shuffle of all.
 
         Raises:
             InvalidKeysError, ConcurrentLoadError: Before anything is written.
         """
-        touched, any_withdrawn = _checked_slices(facts, withdrawn)
+        touched, any_withdrawn = _checked_slices(facts, withdrawn, unique)
         self._require_layout()
         rows = conform(facts.withColumn("updated_at", F.localtimestamp()), FACT_SCHEMA)
         with self.load() as load:
@@ -141,19 +143,21 @@ def _inserted(facts: DataFrame) -> DataFrame:
     return facts.withColumn("touched", F.lit(True))
 
 
-def _checked_slices(facts: DataFrame, withdrawn: DataFrame | None) -> tuple[list[int], bool]:
+def _checked_slices(
+    facts: DataFrame, withdrawn: DataFrame | None, unique: bool
+) -> tuple[list[int], bool]:
     """Check the keys of a load; return the slices that it touches and whether it withdraws any."""
     columns = "metric_pk", slice_of(F.col("window_timestamp")).alias("slice")
     keys = facts.select(*columns, F.lit(False).alias("leaves"))
     if withdrawn is not None:
         keys = keys.union(withdrawn.select(*columns, F.lit(True)).distinct())
-    is_bad = (F.col("uses") > 1) | F.col("metric_pk").isNull() | (F.col("slice") == NO_SLICE)
-    bad_keys, slices, leaving = (
-        keys.groupBy("metric_pk")
-        .agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in ("slice", "leaves")))
-        .agg(F.count_if(is_bad), F.collect_set("slice"), F.count_if("leaves"))
-        .first()
-    )
+    is_bad = F.col("metric_pk").isNull() | (F.col("slice") == NO_SLICE)
+    if not unique:
+        least = (F.min(name).alias(name) for name in ("slice", "leaves"))
+        keys = keys.groupBy("metric_pk").agg(F.count("*").alias("uses"), *least)
+        is_bad |= F.col("uses") > 1
+    totals = keys.agg(F.count_if(is_bad), F.collect_set("slice"), F.count_if("leaves"))
+    bad_keys, slices, leaving = totals.first()
     if bad_keys:
         raise InvalidKeysError(f"{bad_keys} keys are null, repeated or without a minute")
     return slices, leaving > 0

@@ -54,6 +54,13 @@ def test_bad_keys_stop_a_load_before_it_writes(spark, table, rows):
         table.read()
 
 
+@pytest.mark.parametrize("missing", ["metric_pk", "window_timestamp"])
+def test_unique_facts_still_need_their_key_and_minute(spark, table, missing):
+    with pytest.raises(InvalidKeysError):
+        table.upsert(facts_frame(spark, [fact(0), fact(1) | {missing: None}]), unique=True)
+    assert not table.exists()
+
+
 def test_withdrawing_the_last_fact_of_a_date(spark, table):
     table.adopt(facts_frame(spark, [fact(0), fact(DAY)]))
     table.upsert(facts_frame(spark, []), withdrawn=facts_frame(spark, [fact(0)]))
