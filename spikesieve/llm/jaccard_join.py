@@ -6,8 +6,10 @@
    one home, and a text travels once per home rather than once per band or partner.
 3. In a crowded home, every node is first compared with one central *pivot*. Those close to it form
    a *core*, whose members are known to be linked, so a flood of near copies costs linear time.
-4. A home is cut into parts of bounded size, and every two parts that must still meet form a *tile*.
-5. Within a tile, candidates are dropped as soon as their MinHash values make the threshold
+4. A crowd is then split into *rooms*, as in step 2, but by a few shingles that the pivot lacks.
+   Texts that only boilerplate has brought together part here, so they cost linear time too.
+5. A home or room is cut into parts of bounded size. Two parts that must still meet form a *tile*.
+6. Within a tile, candidates are dropped as soon as their MinHash values make the threshold
    unlikely, and the rest are verified exactly. A tile reports link counts and a spanning forest,
    so pairs are never shuffled.
 """
@@ -28,7 +30,7 @@ from spikesieve.llm.shingles import (
     Similarity,
     band_mates,
     jaccard,
-    jaccard_by_row,
+    pivot_profiles,
     prune,
     shingle_sets,
     signatures,
@@ -43,6 +45,12 @@ MIN_PART_ROWS = 128
 MAX_PART_ROWS = 1024
 MAX_PART_BYTES = 4 << 20
 
+# A crowded home is merged into a larger one that is home to this share of its bucket.
+_MERGING_SHARE = 1 / 64
+# The bits of a part's sort. Two parts that share one have no reason to meet.
+_IN_CORE, _VISITS_HOME, _VISITS_ROOM = 1, 2, 4
+_SORTS = 8
+
 _TILE = ("host", "low", "high")
 # Turns a tile, its linked pairs of row numbers and their similarities into output rows.
 _Report = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
@@ -94,6 +102,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         _, nodes = _collapse(docs, similarity, work)
         no_core = F.lit(None).cast("struct<count: long, pivot: long>").alias("core")
         stays = _stays(docs, nodes, similarity, work)
+        stays = _in_rooms(stays, _profiles(stays, similarity, work), work)
         tiles = _tiles(stays, nodes.select("node", no_core).limit(0))
         label = docs.schema["doc_id"].dataType.simpleString()
         pairs = _compare(tiles, similarity, _list_pairs, f"a {label}, b {label}, jaccard double")
@@ -142,8 +151,10 @@ def _with_components(
 ) -> DataFrame:
     """Give each node its ``component``, and its ``links`` if all pairs within a core count."""
     stays = _stays(docs, nodes, similarity, work)
-    cores = work.table(_cores(stays, similarity.words, closeness), "cores")
-    tiles = _tiles(stays, cores.select("node", "core"))
+    profiles = _profiles(stays, similarity, work)
+    close = profiles.where(F.col("likeness") >= closeness)
+    cores = work.table(close.groupBy("node", "copies").agg(F.max("core").alias("core")), "cores")
+    tiles = _tiles(_in_rooms(stays, profiles, work), cores.select("node", "core"))
     forests = _compare(tiles, similarity, _summarize_links, "node long, root long, links long")
 
     stars = cores.select("node", "copies", F.col("core.pivot").alias("root"))
@@ -163,59 +174,99 @@ def _with_components(
 
 
 def _stays(docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """List each node, with its text, for every ``host`` that it visits or is a ``resident`` of."""
+    """List each node, with its text, for every ``host`` that is its home or that it visits."""
     width = similarity.band_size * VALUE_TYPE.itemsize
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(similarity.bands)
     )
     members = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    members = _with_crowds_merged(work.table(_with_homes(members), "members"), work)
+    details = nodes.select("node", "copies", "signature", "first.*")
+    texts = docs.select(_row_key().alias("key"), "text").dropDuplicates(["key"])
+    stays = _meetings(members, _VISITS_HOME).join(details, "node").join(texts, "key")
+    stays = stays.withColumns({"stay": F.monotonically_increasing_id(), "text": whole_text("text")})
+    return work.table(stays, "stays")
+
+
+def _with_homes(members: DataFrame) -> DataFrame:
+    """Keep the pairs of ``node`` and ``bucket`` whose bucket is shared, and add the node's home."""
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     own_buckets = Window.partitionBy("node")
-    members = join_summary(members, shared, "bucket").select(
-        "node",
-        "bucket",
+    return join_summary(members, shared, "bucket").select(
+        "*",
         F.max(F.struct("count", "bucket")).over(own_buckets).alias("home"),
         F.sum("count").over(own_buckets).alias("centrality"),
     )
-    members = work.table(members, "members")
 
+
+def _with_crowds_merged(members: DataFrame, work: Workspace) -> DataFrame:
+    """Merge crowded homes that overlap. Any choice of homes finds the same links.
+
+    Boilerplate crowds one bucket in every band, and its texts would otherwise visit all of these.
+    """
+    overlaps = (
+        members.where(F.col("count") > MIN_PART_ROWS)
+        .select(F.col("home").alias("larger"), F.struct("count", "bucket").alias("home"))
+        .groupBy("home", "larger")
+        .count()
+        .where(F.col("count") >= _MERGING_SHARE * F.col("home.count"))
+    )
+    moves = work.table(overlaps.groupBy("home").agg(F.max("larger").alias("larger")), "moves")
+    return members.join(moves, "home", "left").withColumn("home", F.coalesce("larger", "home"))
+
+
+def _meetings(members: DataFrame, visit_bit: int) -> DataFrame:
+    """Give each node as ``host`` its home, and the larger homes of its mates, which it visits."""
     home, host = F.col("home"), F.col("host")
     hosts = members.select("bucket", home.alias("host")).distinct()
     stays = join_summary(members, hosts, "bucket").where(host >= home)
-    stays = stays.select(
-        "node", "centrality", host["bucket"].alias("host"), (host == home).alias("resident")
-    )
-    details = nodes.select("node", "copies", "signature", "first.*")
-    texts = docs.select(_row_key().alias("key"), "text").dropDuplicates(["key"])
-    stays = stays.distinct().join(details, "node").join(texts, "key")
-    return work.table(stays.withColumn("text", whole_text("text")), "stays")
+    visits = F.when(host == home, 0).otherwise(visit_bit).alias("visits")
+    return stays.select("node", "centrality", host["bucket"].alias("host"), visits).distinct()
 
 
-def _cores(stays: DataFrame, words: int, closeness: float) -> DataFrame:
-    """Give each node that is so close to the pivot of a crowd the largest such one as ``core``."""
+def _profiles(stays: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """List the ``pivot_profiles`` of all stays in crowds, with the ``core`` around the pivot."""
 
-    @F.arrow_udf("double")
-    def likeness(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        return pa.array(jaccard_by_row(texts, pivots, words))
+    @F.arrow_udf("likeness double, clues array<long>")
+    def profile(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        return pivot_profiles(texts, pivots, similarity)
 
     most_central = F.max(F.struct("centrality", "node"))["node"]
     hosts = stays.groupBy("host").agg(F.count("*").alias("count"), most_central.alias("node"))
     crowds = hosts.where(F.col("count") > MIN_PART_ROWS).join(stays, ["host", "node"])
     core = F.struct("count", F.col("node").alias("pivot")).alias("core")
     pivots = crowds.select("host", core, F.col("text").alias("pivot_text"))
-    close = stays.join(pivots, "host").where(likeness("text", "pivot_text") >= closeness)
-    return close.groupBy("node", "copies").agg(F.max("core").alias("core"))
+    compared = stays.join(pivots, "host").withColumn("profile", profile("text", "pivot_text"))
+    compared = compared.select("stay", "host", "node", "copies", "core", "profile.*")
+    return work.table(compared, "profiles")
+
+
+def _in_rooms(stays: DataFrame, profiles: DataFrame, work: Workspace) -> DataFrame:
+    """Replace each stay in a crowd by stays in the rooms where it meets those that share a clue."""
+    if profiles.isEmpty():
+        return stays
+    clues = profiles.select("stay", "host", F.explode("clues").alias("clue"))
+    members = clues.select(F.col("stay").alias("node"), F.xxhash64("host", "clue").alias("bucket"))
+    rooms = _meetings(work.table(_with_homes(members), "clues"), _VISITS_ROOM)
+    rooms = rooms.select(F.col("node").alias("stay"), F.struct("host", "visits").alias("room"))
+    rooms = profiles.select("stay", F.lit(True).alias("crowded")).join(rooms, "stay", "left")
+    return (
+        stays.join(work.table(rooms, "rooms"), "stay", "left")
+        .where(F.col("crowded").isNull() | F.col("room").isNotNull())
+        .withColumn("host", F.coalesce("room.host", "host"))
+        .withColumn("visits", F.col("visits") + F.coalesce("room.visits", F.lit(0)))
+    )
 
 
 def _tiles(stays: DataFrame, cores: DataFrame) -> DataFrame:
     """Send each node to the tiles (``host``, ``low``, ``high``) in which its part meets another.
 
-    A part's number ends in two bits that give its *sort*: whether it consists of visitors, and
-    whether of the host's largest core. Parts that share one of these have no reason to meet.
+    A part's number ends in three bits that give its *sort*: whether it consists of visitors to the
+    home, of visitors to the room, and of the host's largest core.
     """
     tasks = int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sort, core, sorts = F.col("sort"), F.col("core"), range(4)
+    sort, core, sorts = F.col("sort"), F.col("core"), range(_SORTS)
 
     def parts_of(number: int) -> Column:
         """Enough parts to give every task a tile, and more only where memory demands it."""
@@ -225,12 +276,13 @@ def _tiles(stays: DataFrame, cores: DataFrame) -> DataFrame:
 
     def parts_met(number: int) -> Column:
         meets = (sort.bitwiseAND(number) == 0) & (F.col("parts")[number] > 0)
-        return F.when(meets, F.sequence(F.lit(number), 4 * F.col("parts")[number] - 1, F.lit(4)))
+        last = _SORTS * F.col("parts")[number] - 1
+        return F.when(meets, F.sequence(F.lit(number), last, F.lit(_SORTS)))
 
-    sorted_as = 2 * (~F.col("resident")).cast("int") + holds(core == F.col("largest")).cast("int")
+    sorted_as = F.col("visits") + _IN_CORE * holds(core == F.col("largest")).cast("int")
     stays = stays.join(cores, "node", "left")
     layouts = (
-        stays.groupBy("host", "resident", "core")
+        stays.groupBy("host", "visits", "core")
         .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
         .withColumn("largest", F.max(core).over(Window.partitionBy("host")))
         .withColumn("sort", sorted_as)
@@ -240,7 +292,7 @@ def _tiles(stays: DataFrame, cores: DataFrame) -> DataFrame:
     return (
         join_summary(stays, layouts, "host")
         .withColumn("sort", sorted_as)
-        .withColumn("part", 4 * F.pmod(F.xxhash64("key"), F.col("parts")[sort]) + sort)
+        .withColumn("part", _SORTS * F.pmod(F.xxhash64("key"), F.col("parts")[sort]) + sort)
         .withColumn("other", F.explode(F.flatten(F.array_compact(F.array(*map(parts_met, sorts))))))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .withColumn("core", F.coalesce("core.pivot", F.bitwise_not("node")))

@@ -21,6 +21,7 @@ VALUE_TYPE = np.dtype("<u2")
 
 _SHINGLES_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 1 << 16
+_PIVOT_CLUE = np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -158,17 +159,36 @@ def jaccard(pairs: np.ndarray, texts: pa.Array, words: int) -> np.ndarray:
     return common / (sizes[first] + sizes[second] - common)
 
 
-def jaccard_by_row(texts: pa.Array, others: pa.Array, words: int) -> np.ndarray:
-    """Compute the exact similarity of each text to its counterpart, of which few are distinct."""
-    scores = np.empty(len(texts))
+def pivot_profiles(texts: pa.Array, pivots: pa.Array, similarity: Similarity) -> pa.StructArray:
+    """Give each text's exact ``likeness`` to its pivot, and its ``clues``. Few pivots differ."""
+    scores, found = [], []
     for rows in block_slices(texts):
-        distinct = others[rows].dictionary_encode()
-        counterparts = shingle_sets(distinct.dictionary, words)
-        pairs = zip(shingle_sets(texts[rows], words), distinct.indices.to_numpy())
-        for row, (own, number) in enumerate(pairs, rows.start):
-            common = len(np.intersect1d(own, counterparts[number], assume_unique=True))
-            scores[row] = common / (len(own) + len(counterparts[number]) - common)
-    return scores
+        distinct = pivots[rows].dictionary_encode()
+        pivot_sets = shingle_sets(distinct.dictionary, similarity.words)
+        own_sets = shingle_sets(texts[rows], similarity.words)
+        for own, number in zip(own_sets, distinct.indices.to_numpy()):
+            pivot = pivot_sets[number]
+            surplus = own[pivot.take(np.searchsorted(pivot, own), mode="clip") != own]
+            scores.append((len(own) - len(surplus)) / (len(pivot) + len(surplus)))
+            found.append(clues(surplus, len(own), similarity).astype(np.int64))
+    fields = pa.array(scores, pa.float64()), pa.array(found, pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays(fields, ["likeness", "clues"])
+
+
+def clues(surplus: np.ndarray, size: int, similarity: Similarity) -> np.ndarray:
+    """Choose keys of which a text shares one with each linked text that has the same pivot.
+
+    ``surplus`` holds, sorted, those of its ``size`` shingles that the pivot lacks. A linked text
+    may lack only so many of them, and hashes fall in random order. So the first few are taken,
+    until the chance that it lacks them all is within the tolerance. Where the pivot's shingles
+    alone could make a link, one more key stands for all of those.
+    """
+    spare = size - math.ceil(size * similarity.threshold * (1 - 1e-12))
+    if len(surplus) <= spare:
+        return np.append(surplus, _PIVOT_CLUE)
+    taken = np.arange(spare)
+    all_lacking = np.cumprod((spare - taken) / (len(surplus) - taken))
+    return surplus[: np.count_nonzero(all_lacking >= similarity.tolerance) + 1]
 
 
 def _sorted_set(hashes: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from spikesieve.llm import jaccard_join
 from spikesieve.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from spikesieve.llm.queries import near_duplicate_classes
-from spikesieve.llm.shingles import Similarity, band_mates, jaccard, prune, signatures
+from spikesieve.llm.shingles import Similarity, band_mates, clues, jaccard, prune, signatures
 from spikesieve.session import settings
 from tests.llm.corpus import prose, texts_table, with_clashes, words
 
@@ -64,6 +64,19 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(jaccard_join, "MAX_PART_ROWS", 9)
 
 
+@pytest.fixture
+def sent(monkeypatch):
+    """The number of rows that each join sends to its tiles."""
+    compare, counts = jaccard_join._compare, []
+
+    def counted(tiles, *arguments):
+        counts.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counted)
+    return counts
+
+
 def test_classes_and_link_counts_are_exact_across_tiles(spark, tangled, small_tiles):
     found = sorted(map(tuple, similarity_classes(texts_table(spark, tangled)).collect()))
     assert found == classes_by_hand(tangled, range(len(tangled)))
@@ -75,20 +88,37 @@ def test_the_least_id_of_each_class_stays(spark, tangled, small_tiles):
     assert sorted(row.doc_id for row in found) == sorted(classes)
 
 
-def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
-    compare, sent = jaccard_join._compare, []
-
-    def counted(tiles, *arguments):
-        sent.append(tiles.count())
-        return compare(tiles, *arguments)
-
-    monkeypatch.setattr(jaccard_join, "_compare", counted)
+def test_a_flood_of_close_copies_is_counted_without_comparing_pairs(spark, sent):
     flood = [f"{prose(60, 1)} visitor{number}" for number in range(3000)]
     found = similarity_classes(texts_table(spark, flood)).select("class_id", "links").collect()
     assert Counter(map(tuple, found)) == {(0, 2999): 3000}
     assert sent == [0]
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared(spark, sent):
+    articles = [" ".join(f"a{number}w{place}" for place in range(40)) for number in range(3000)]
+    texts = [f"{prose(90, 1)} {article}" for article in articles]
+    texts += [f"{text} reposted" for text in texts[:300]]
+    found = sorted(map(tuple, similarity_classes(texts_table(spark, texts)).collect()))
+    assert found == [(n, n % 3000, int(n % 3000 < 300)) for n in range(3300)]
+    assert 600 <= sum(sent) < 660
+
+
+@pytest.mark.parametrize("boilerplate", [0, 30, 60, 79, 80])
+@pytest.mark.parametrize("apart", [(10, 10), (20, 0), (3, 17)])
+def test_texts_right_at_the_threshold_share_a_clue(boilerplate, apart):
+    for hashes in np.random.default_rng(0).integers(1, 2**64, (500, 100), np.uint64):
+        shared, *own = np.split(hashes[boilerplate:], [80 - boilerplate, -apart[1] or 100])
+        first, second = (clues(np.union1d(shared, o), 80 + len(o), Similarity()) for o in own)
+        assert len(np.intersect1d(first, second))
+
+
+def test_a_long_text_needs_few_clues_unless_no_miss_is_tolerated():
+    surplus = np.arange(1, 5001, dtype=np.uint64)
+    assert len(clues(surplus, 10_000, Similarity())) == 16
+    assert len(clues(surplus, 10_000, Similarity(tolerance=0))) == 2001
+
+
 def test_the_tiles_of_one_host_go_to_many_tasks(spark, small_tiles, monkeypatch):
     def name_task(tile, *_):
         return pa.table({"a": [TaskContext.get().partitionId()], "b": [99], "jaccard": [0.0]})
