@@ -23,7 +23,7 @@ def strong_by_hand(text: str) -> list[str]:
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     )
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(kinds)
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
@@ -113,3 +113,13 @@ def test_query_digests_the_strong_spans_without_python(spark, floor_dir, documen
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(","))
     assert "Python" not in findings._jdf.queryExecution().executedPlan().toString()
+
+
+def test_query_reports_whole_assignments_while_masks_keep_their_names(spark, tmp_path):
+    documents = texts_table(spark, [f'😀 my_API_KEY" : "{HEX}"', f"{HEX}apikey={'x' * 12}", None])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:5:33,hex:17:33", "hex:0:17,assign:16:35", ""]
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    assert [row.spans for row in found] == expected
+    assert [row.base_sha256 for row in found] == [sha256(s.encode()).hexdigest() for s in expected]
+    assert min(mask_secrets(documents, mask="#").collect()).text == '😀 my_API_KEY" : "#"'
