@@ -1,5 +1,6 @@
 """Replaying a stored table through a streaming job, to rebuild its output or try it out."""
 
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from spikesieve.session import default_settings
 from spikesieve.sources.files import Location
 from spikesieve.sources.tables import BATCH_BYTES, stream_table
 from spikesieve.streaming.job import StreamJob
+from spikesieve.task_sizes import tasks_for
 
 MIN_BATCHES = 3
 LOG_ARRIVAL = ("received_at", "log_id")
@@ -25,8 +27,9 @@ def replay(
     """Feed all rows, unchanged and in the given order, to a job; return its result.
 
     Rows are divided by position into batches of about ``batch_bytes`` of stored input at most. Each
-    appears as a file in the folder that the job watches, and the job resumes from its checkpoint to
-    take it in. A unique key at the end of ``order`` lets rows of one arrival time be divided too.
+    appears as files of bounded size in the folder that the job watches, and the job resumes from
+    its checkpoint to take it in. A unique key at the end of ``order`` lets rows of one arrival time
+    be divided too.
     """
     if min_batches < 1 or batch_bytes < 1:
         raise ValueError("min_batches and batch_bytes must be positive")
@@ -34,14 +37,18 @@ def replay(
     folder = Location(spark, scratch_folder(spark, "replay"))
     stored_bytes = input_bytes(rows) if rows.inputFiles() else 0
     batches = max(min_batches, ceil(stored_bytes / batch_bytes))
-    rows.repartitionByRange(batches, *order).write.parquet(f"{folder.path}/waiting")
+    files = batches * tasks_for(spark, rows.count() / batches)
+    rows.repartitionByRange(files, *order).write.parquet(f"{folder.path}/waiting")
 
     folder.make("arrived")
-    stream = stream_table(spark, f"{folder.path}/arrived", rows.schema, batch_bytes)
+    # The stream must take a batch whole: it would divide one by the age of its files, not in order.
+    stream = stream_table(spark, f"{folder.path}/arrived", rows.schema, folder.size())
     # Adaptive execution cannot merge partitions that hold state, so there is one for each core.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for number, name in enumerate(folder.matching("waiting/part-*")):
-        folder.move(name, f"arrived/{number}.parquet")
+    names = sorted(folder.matching("waiting/part-*"), key=lambda name: int(name.split("-")[1]))
+    for first, end in pairwise(sorted({n * len(names) // batches for n in range(batches + 1)})):
+        for number in range(first, end):
+            folder.move(names[number], f"arrived/{number}.parquet")
         with default_settings(spark, partitions):
             query = job.start(stream)
         query.awaitTermination()
