@@ -20,6 +20,7 @@ from tests.comparison import assert_same_rows, run_sql
 # For each query, parts of the paths that its bounded steps write to.
 BOUNDED_WRITES = {
     "stream_reading_flags": ["/waiting"],
+    "stream_fact_upsert": ["/waiting"],
 }
 
 
