@@ -4,10 +4,18 @@ A row can come again under its own ``log_id`` (a batch sent twice) or under a ne
 retry). Rows are the same *measurement* if all their log fields are equal, null equal to null.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikesieve.functions.columns import total
 from spikesieve.schemas import LOG_FIELDS, LOG_SCHEMA
+from spikesieve.scratch import is_small
+from spikesieve.task_sizes import task_rows, tasks_for
+
+# So many rows are sampled for each task. A group that takes a quarter of them is a flood.
+SAMPLES_PER_TASK = 200
 
 
 def unlanded_logs(batch: DataFrame, landed: DataFrame) -> DataFrame:
@@ -22,6 +30,32 @@ def unlanded_logs(batch: DataFrame, landed: DataFrame) -> DataFrame:
     return batch.dropDuplicates(["log_id"]).join(known, "log_id", "anti")
 
 
+def merge_repeats(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Like ``groupBy(*keys).agg(*aggregates)``, for rows of which most are alone in their group.
+
+    Merging such rows before the shuffle saves nothing and holds a whole file split in memory, so
+    they are dealt out to tasks of bounded size first. Only a flood of copies, which would swamp one
+    of those, is merged where it is read. A sample sizes the tasks and finds the floods; the result
+    does not depend on it. Large input is read more than once, so it must be repeatable.
+    """
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*aggregates)
+
+    if is_small(rows):
+        return merged(rows)
+    spark, group = rows.sparkSession, F.xxhash64(*keys)
+    share = min(SAMPLES_PER_TASK / task_rows(spark), 1.0)
+    sampled = rows.sample(share, seed=0).groupBy(group.alias("group")).count()
+    # At most four for each task.
+    flood = F.when(F.col("count") >= SAMPLES_PER_TASK // 4, F.col("group"))
+    samples, floods = sampled.agg(total("count"), F.collect_list(flood)).first()
+
+    tasks = max(tasks_for(spark, samples / share), spark.sparkContext.defaultParallelism)
+    dealt = merged(rows.where(~group.isin(floods)).repartition(tasks, *keys))
+    return dealt.union(merged(rows.where(group.isin(floods)))) if floods else dealt
+
+
 def distinct_measurements(logs: DataFrame) -> DataFrame:
     """Keep the row with the smallest ``log_id`` of each measurement, and count its ``copies``."""
     return (

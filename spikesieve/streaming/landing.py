@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from spikesieve.functions.times import parse_time
 from spikesieve.operators.lines import landed_lines, parse_lines, rejected_lines
+from spikesieve.operators.repeats import merge_repeats
 from spikesieve.plans.landing import LoadReport
 from spikesieve.schemas import LANDED_LINE_SCHEMA, LOG_FIELD_SCHEMA, LOG_FIELDS, SERIES, schema_of
 from spikesieve.session import cached, run_together
@@ -75,15 +76,12 @@ class ResendFilter(RememberingJob):
         stored = load.read_slices(_MEASUREMENTS, slices_of(batch, _measured_at()))
         slots = batch.select(_slot()).distinct()
         stored = stored.select(*LOG_FIELDS, _slot()).join(slots, "slot", "semi").drop("slot")
-        # Grouping, unlike a join, merges a flood of copies before the shuffle.
-        fresh = (
-            stored.withColumn("known", F.lit(True))
-            .unionByName(batch.withColumn("known", F.lit(False)))
-            .groupBy(*LOG_FIELDS)
-            .agg(F.bool_or("known").alias("known"))
-            .where(~F.col("known"))
+        both = stored.withColumn("known", F.lit(True)).unionByName(
+            batch.withColumn("known", F.lit(False))
         )
-        load.append(_MEASUREMENTS, fresh)
+        # Grouping, unlike a join, merges a flood of copies before the shuffle.
+        merged = merge_repeats(both, LOG_FIELDS, F.bool_or("known").alias("known"))
+        load.append(_MEASUREMENTS, merged.where(~F.col("known")))
 
     def result(self) -> DataFrame:
         return self.memory.current().read(_MEASUREMENTS)

@@ -1,14 +1,18 @@
 """Steps that hold whole log rows give each task a bounded share, and the same results."""
 
 from collections import Counter
+from math import nan
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from spikesieve.operators.repeats import merge_repeats
 from spikesieve.queries.catalogue import all_queries, equivalent_sql
 from spikesieve.queries.inputs import logs_of
+from spikesieve.schemas import LOG_FIELDS
 from spikesieve.scratch import SMALL_INPUT_SETTING
 from spikesieve.session import settings
 from spikesieve.streaming.job import StreamJob
@@ -21,6 +25,7 @@ from tests.comparison import assert_same_rows, run_sql
 BOUNDED_WRITES = {
     "stream_reading_flags": ["/waiting"],
     "stream_fact_upsert": ["/waiting"],
+    "stream_resend_dedup": ["/waiting"],
 }
 
 
@@ -71,3 +76,21 @@ def test_a_replayed_batch_of_many_files_arrives_whole_and_in_order(spark, tmp_pa
     ids = [row["log_id"] for row in rows]
     assert seen == [ids[:40], ids[40:80], ids[80:]]
     assert largest_task("/waiting") == 10
+
+
+def test_repeats_are_merged_exactly_and_no_flood_goes_to_one_task(spark, monkeypatch):
+    odd = series([0.0, -0.0, nan, -nan, None, None], step=0, lot_id=None)
+    floods = series([0.0, -0.0, nan] * 300, start=-1, step=0)
+    logs = logs_frame(spark, series([5.0] * 1000) + odd + floods)
+    aggregates = F.min("log_id").alias("log_id"), F.count("*").alias("copies")
+    repartition, dealt = type(logs).repartition, []
+
+    def noted(rows, *how):
+        dealt.append(repartition(rows, *how))
+        return dealt[-1]
+
+    monkeypatch.setattr(type(logs), "repartition", noted)
+    with settings(spark, {SMALL_INPUT_SETTING: "0", TASK_ROWS_SETTING: "200"}):
+        merged = merge_repeats(logs, LOG_FIELDS, *aggregates)
+    assert_same_rows(merged, logs.groupBy(*LOG_FIELDS).agg(*aggregates))
+    assert dealt[0].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
