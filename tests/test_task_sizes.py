@@ -26,6 +26,7 @@ BOUNDED_WRITES = {
     "stream_reading_flags": ["/waiting"],
     "stream_fact_upsert": ["/waiting"],
     "stream_resend_dedup": ["/waiting"],
+    "stream_channel_sessions": ["/waiting"],
 }
 
 
