@@ -27,6 +27,7 @@ BOUNDED_WRITES = {
     "stream_fact_upsert": ["/waiting"],
     "stream_resend_dedup": ["/waiting"],
     "stream_channel_sessions": ["/waiting"],
+    "stream_suspect_escalation": ["/waiting"],
 }
 
 
