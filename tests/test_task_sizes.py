@@ -28,6 +28,7 @@ BOUNDED_WRITES = {
     "stream_resend_dedup": ["/waiting"],
     "stream_channel_sessions": ["/waiting"],
     "stream_suspect_escalation": ["/waiting"],
+    "stream_minute_signals": ["/waiting"],
 }
 
 
