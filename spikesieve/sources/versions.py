@@ -21,9 +21,11 @@ from pyspark.sql.types import LongType, StructType
 
 from spikesieve.functions.times import time_cell
 from spikesieve.schemas import extended
+from spikesieve.scratch import is_small
 from spikesieve.sources.claims import ConcurrentLoadError, sole_writer
 from spikesieve.sources.files import Location, WorkFolder
 from spikesieve.sources.tables import conform, read_folders
+from spikesieve.task_sizes import tasks_for
 
 # Rows are looked up by numbered slices of time. Those without a time have a slice to themselves.
 SLICE = timedelta(minutes=10)
@@ -33,7 +35,7 @@ UNDATED = "undated"
 FOLDERS_PER_CLASS = 8
 
 _LAST_SLICE = (datetime.max - datetime.min) // SLICE
-_SLICE, _PERIOD = "slice_no", "period"
+_TIME, _SLICE, _PERIOD = "_time", "slice_no", "period"
 _MANIFEST = "manifest.json"
 _NAMES_SETTING = "spark.spikesieve.namedTables"
 
@@ -58,6 +60,7 @@ class DataSet:
         time: The name of the column that dates a row, or a function that gives such a column.
         order: What files are sorted by, so that Parquet statistics can skip most of them.
         gathered: Whether rows are shuffled into few files per period before they are written.
+            Otherwise they are shuffled only if they are more than one task should sort.
         optional: Columns that a write may leave out. They are read as null.
         merge: Shrinks rows that are compacted together.
     """
@@ -77,7 +80,7 @@ class DataSet:
 
     def period_column(self) -> Column:
         """The period of a row."""
-        text = F.substring(self.time_column().cast("string"), 1, len(self.period_at(datetime.min)))
+        text = F.substring(F.col(_TIME).cast("string"), 1, len(self.period_at(datetime.min)))
         return F.when(F.col(_SLICE) != NO_SLICE, F.translate(text, " ", "T")).otherwise(UNDATED)
 
     def period_at(self, time: datetime) -> str:
@@ -178,10 +181,14 @@ class Load(Version):
     def _write(self, data: DataSet, rows: DataFrame, size_class: int = 0) -> DataFrame:
         omitted = set(data.optional) - set(rows.columns)
         rows = conform(rows, StructType([f for f in data.schema if f.name not in omitted]))
-        rows = rows.withColumn(_SLICE, slice_of(data.time_column()))
-        rows = rows.withColumn(_PERIOD, data.period_column())
+        rows = rows.withColumn(_TIME, data.time_column()).withColumn(_SLICE, slice_of(F.col(_TIME)))
+        rows = rows.withColumn(_PERIOD, data.period_column()).drop(_TIME)
         if data.gathered:
             rows = rows.hint("rebalance", _PERIOD)
+        elif not is_small(rows) and (tasks := tasks_for(self.spark, rows.count())) > 1:
+            # Ranges keep a task to few periods, and the hash divides a slice that is crowded.
+            tasks = max(tasks, self.spark.sparkContext.defaultParallelism)
+            rows = rows.repartitionByRange(tasks, _SLICE, F.xxhash64(*rows.columns))
         folder = WorkFolder(self.spark, f"{self.path}/_data/{data.name}", "load")
         writer = rows.sortWithinPartitions(_PERIOD, *data.order).write.partitionBy(_PERIOD)
         writer.mode("append").parquet(folder.path)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from spikesieve.operators.repeats import merge_repeats
 from spikesieve.queries.catalogue import all_queries, equivalent_sql
-from spikesieve.queries.inputs import logs_of
+from spikesieve.queries.inputs import copy_of_logs, logs_of
 from spikesieve.schemas import LOG_FIELDS
 from spikesieve.scratch import SMALL_INPUT_SETTING
 from spikesieve.session import settings
+from spikesieve.sources.landing_table import LandingTable
 from spikesieve.streaming.job import StreamJob
 from spikesieve.streaming.replay import LOG_ARRIVAL, replay
 from spikesieve.task_sizes import TASK_ROWS_SETTING
@@ -24,7 +25,7 @@ from tests.comparison import assert_same_rows, run_sql
 # For each query, parts of the paths that its bounded steps write to.
 BOUNDED_WRITES = {
     "stream_reading_flags": ["/waiting"],
-    "stream_fact_upsert": ["/waiting"],
+    "stream_fact_upsert": ["/waiting", "/_data/logs/"],
     "stream_resend_dedup": ["/waiting"],
     "stream_channel_sessions": ["/waiting"],
     "stream_suspect_escalation": ["/waiting"],
@@ -97,3 +98,18 @@ def test_repeats_are_merged_exactly_and_no_flood_goes_to_one_task(spark, monkeyp
         merged = merge_repeats(logs, LOG_FIELDS, *aggregates)
     assert_same_rows(merged, logs.groupBy(*LOG_FIELDS).agg(*aggregates))
     assert dealt[0].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
+
+
+def test_a_named_copy_of_the_logs_is_made_by_small_tasks(spark, odd_dir, small_tasks, largest_task):
+    copy_of_logs(spark, odd_dir).register("copied_logs")
+    assert_same_rows(spark.table("copied_logs"), logs_of(spark, odd_dir))
+    assert largest_task("/_data/logs/") <= 2 * small_tasks
+
+
+def test_the_logs_of_a_stuck_clock_are_landed_by_many_tasks(spark, tmp_path, largest_task):
+    logs = logs_frame(spark, series([5.0] * 400, step=0)).coalesce(1)
+    landing = LandingTable(spark, f"{tmp_path}/landing")
+    with settings(spark, {SMALL_INPUT_SETTING: "0", TASK_ROWS_SETTING: "50"}):
+        landing.add_stream_batch(logs, 0)
+    assert_same_rows(landing.read(), logs)
+    assert largest_task("/_data/logs/") == 50
