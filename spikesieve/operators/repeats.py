@@ -58,12 +58,10 @@ def merge_repeats(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 def distinct_measurements(logs: DataFrame) -> DataFrame:
     """Keep the row with the smallest ``log_id`` of each measurement, and count its ``copies``."""
-    return (
-        logs.groupBy(*LOG_FIELDS)
-        .agg(
-            F.min("log_id").alias("log_id"),
-            F.min_by("received_at", "log_id").alias("received_at"),
-            F.count("*").alias("copies"),
-        )
-        .select(*LOG_SCHEMA.names, "copies")
-    )
+    return merge_repeats(
+        logs,
+        LOG_FIELDS,
+        F.min("log_id").alias("log_id"),
+        F.min_by("received_at", "log_id").alias("received_at"),
+        F.count("*").alias("copies"),
+    ).select(*LOG_SCHEMA.names, "copies")

@@ -30,6 +30,7 @@ BOUNDED_WRITES = {
     "stream_channel_sessions": ["/waiting"],
     "stream_suspect_escalation": ["/waiting"],
     "stream_minute_signals": ["/waiting"],
+    "landing_resend_merge": ["/merged-"],
 }
 
 
