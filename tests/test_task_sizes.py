@@ -31,6 +31,7 @@ BOUNDED_WRITES = {
     "stream_suspect_escalation": ["/waiting"],
     "stream_minute_signals": ["/waiting"],
     "landing_resend_merge": ["/merged-"],
+    "repeat_distortion": ["/distinct-"],
 }
 
 
