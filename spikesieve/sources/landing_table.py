@@ -29,6 +29,7 @@ from spikesieve.schemas import (
     SERIES_MINUTE,
     extended,
 )
+from spikesieve.scratch import Workspace
 from spikesieve.sources.files import require_source
 from spikesieve.sources.tables import conform
 from spikesieve.sources.versions import DataSet, Load, Version, VersionedTable
@@ -140,7 +141,7 @@ class LandingTable(VersionedTable):
         if cutoff.second or cutoff.microsecond or cutoff.tzinfo:
             raise ValueError("the cutoff must be a whole minute of plant time")
         is_old = holds(_row_time() < plant_time(cutoff))
-        with self.load() as load:
+        with self.load() as load, Workspace(self.spark, "context") as work:
             self._copy_plain_files(load)
             periods = [day for day in load.periods(_LOGS) if day <= _LOGS.period_at(cutoff)]
             rows = load.read(_LOGS, periods)
@@ -150,7 +151,8 @@ class LandingTable(VersionedTable):
             load.replace(_LOGS, rows.where(~is_old), periods)
 
             earlier = archived.union(load.read(_CONTEXT)).withColumn("raw", F.struct("*"))
-            earlier, order = in_series_order(clean_logs(_labelled(load, earlier)))
+            earlier = _last_minutes(clean_logs(_labelled(load, earlier)), context_rows, work)
+            earlier, order = in_series_order(earlier)
             age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(*map(F.desc, order)))
             latest = earlier.withColumn("age", age).where(F.col("age") <= context_rows)
             load.replace(_CONTEXT, latest.select("raw.*"), load.periods(_CONTEXT))
@@ -208,6 +210,17 @@ def _land(load: Load, logs: DataFrame) -> None:
     load.append(_DAYS, _summed(load.append(_MINUTES, minutes).select(*SERIES, day, "readings")))
 
 
+def _last_minutes(readings: DataFrame, count: int, work: Workspace) -> DataFrame:
+    """Keep the minutes with the last ``count`` readings of each series, so that few need a sort."""
+    readings = with_minute(readings)
+    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("window_timestamp"))
+    later = F.sum("count").over(newest_first) - F.col("count")
+    minutes = readings.groupBy(*SERIES_MINUTE).count().withColumn("later", later)
+    # Once they are written, Spark knows how few they are and need not shuffle the readings.
+    last = work.table(minutes.where(F.col("later") < count).select(*SERIES_MINUTE), "minutes")
+    return readings.join(last, list(SERIES_MINUTE), "semi")
+
+
 def _checksum(logs: DataFrame) -> tuple:
     content = F.xxhash64(*LOG_SCHEMA.names).cast("decimal(20,0)")
     return tuple(logs.agg(F.count("*"), F.sum(content)).first())

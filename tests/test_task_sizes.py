@@ -15,11 +15,12 @@ from spikesieve.queries.inputs import copy_of_logs, logs_of
 from spikesieve.schemas import LOG_FIELDS
 from spikesieve.scratch import SMALL_INPUT_SETTING
 from spikesieve.session import settings
+from spikesieve.sources import landing_table
 from spikesieve.sources.landing_table import LandingTable
 from spikesieve.streaming.job import StreamJob
 from spikesieve.streaming.replay import LOG_ARRIVAL, replay
 from spikesieve.task_sizes import TASK_ROWS_SETTING
-from tests.builders import logs_frame, series
+from tests.builders import at, logs_frame, series
 from tests.comparison import assert_same_rows, run_sql
 
 # For each query, parts of the paths that its bounded steps write to.
@@ -32,6 +33,7 @@ BOUNDED_WRITES = {
     "stream_minute_signals": ["/waiting"],
     "landing_resend_merge": ["/merged-"],
     "repeat_distortion": ["/distinct-"],
+    "landing_archive": ["/_data/logs/", "/_data/archive/"],
 }
 
 
@@ -115,3 +117,19 @@ def test_the_logs_of_a_stuck_clock_are_landed_by_many_tasks(spark, tmp_path, lar
         landing.add_stream_batch(logs, 0)
     assert_same_rows(landing.read(), logs)
     assert largest_task("/_data/logs/") == 50
+
+
+def test_only_the_last_minutes_of_an_archive_are_sorted_for_context(spark, tmp_path, monkeypatch):
+    busy, sparse = series([5.0] * 120, step=10), series([5.0] * 3, step=300, channel_id="C2")
+    landing = LandingTable(spark, f"{tmp_path}/landing")
+    landing.add_stream_batch(logs_frame(spark, busy + sparse), 0)
+    in_series_order, sorted_rows = landing_table.in_series_order, []
+
+    def counted(readings):
+        sorted_rows.append(readings.count())
+        return in_series_order(readings)
+
+    monkeypatch.setattr(landing_table, "in_series_order", counted)
+    landing.archive(at(3600), 10)
+    assert_same_rows(landing.context(), logs_frame(spark, busy[-10:] + sparse))
+    assert sorted_rows == [12 + 3]
