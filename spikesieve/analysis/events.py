@@ -9,6 +9,7 @@ from spikesieve.functions.columns import all_of, any_of, holds
 from spikesieve.functions.flags import above_limit
 from spikesieve.functions.times import elapsed
 from spikesieve.operators.chunks import SeriesChunks
+from spikesieve.operators.repeats import merge_repeats
 from spikesieve.operators.runs import at_run_end, find_runs
 from spikesieve.operators.scoring import chunk_readings, number_and_flag_readings, with_flags
 from spikesieve.rules import PASS, STANDARD_RULES, FlagRules
@@ -52,7 +53,8 @@ def frozen_stretches(readings: DataFrame, at_least: int = 10) -> DataFrame:
     tested in such a stretch were not really tested. A tester's retries of one measurement are equal
     in every log field, and count as one reading.
     """
-    measurements = readings.groupBy(*LOG_FIELDS, "measured_at").agg(F.min("log_id").alias("log_id"))
+    first_id = F.min("log_id").alias("log_id")
+    measurements = merge_repeats(readings, (*LOG_FIELDS, "measured_at"), first_id)
     measurements = measurements.select(*READING_IDENTITY, "voltage", "pass_fail")
     chunks = chunk_readings(reusable(measurements, "measurements"), 2, 1)
     repeats = F.col("voltage") == F.lag("voltage").over(chunks.window)

@@ -34,6 +34,7 @@ BOUNDED_WRITES = {
     "landing_resend_merge": ["/merged-"],
     "repeat_distortion": ["/distinct-"],
     "landing_archive": ["/_data/logs/", "/_data/archive/"],
+    "frozen_sensor_runs": ["/measurements-"],
 }
 
 
