@@ -35,6 +35,7 @@ BOUNDED_WRITES = {
     "repeat_distortion": ["/distinct-"],
     "landing_archive": ["/_data/logs/", "/_data/archive/"],
     "frozen_sensor_runs": ["/measurements-"],
+    "late_rows_backfill": ["/_data/logs/"],
 }
 
 
