@@ -9,6 +9,7 @@ A test floor has few channels with very long histories, and Spark cannot split a
 2. Each row finds its chunk by binary search among the cuts of its series.
 3. Marks are real rows, so the stretch from the n-th mark before a cut up to the cut holds at least
    n rows. That stretch is copied into the next chunk as *context*, and likewise for looking ahead.
+4. The number of marks tells the number of rows, and so how many tasks must share the chunks.
 
 The rows are shuffled and sorted once, and context adds about 5% to a series that is cut. The marks
 decide only how the work is spread; results equal those of a plain window over the whole series.
@@ -17,12 +18,13 @@ decide only how the work is spread; results equal those of a plain window over t
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikesieve.operators.positions import with_position
 from spikesieve.scratch import Workspace, is_small
 from spikesieve.session import cached
+from spikesieve.task_sizes import task_rows, tasks_for
 
 MIN_CHUNK_SETTING = "spark.spikesieve.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 50_000
@@ -30,6 +32,8 @@ DEFAULT_MIN_CHUNK_ROWS = 50_000
 # Chunks grow with the data up to this size, and beyond it only to stay within MAX_CUTS.
 LARGE_CHUNK_ROWS = 2_000_000
 CHUNKS_PER_CORE = 16
+# A hash deals chunks to tasks, which comes out even only if a task has room for several.
+CHUNKS_PER_TASK = 4
 # The bound on everything that is broadcast here, whatever the size of the input.
 MAX_CUTS = 250_000
 # Marks per chunk for each row of context, which keeps context to a twentieth of a chunk.
@@ -74,15 +78,17 @@ class SeriesChunks:
         self._before = before
         self._after = after
 
-        self._cuts, self._most_cuts = (None, 0) if is_small(rows) else self._choose_cuts(rows)
+        layout = (None, 0, 0) if is_small(rows) else self._choose_cuts(rows)
+        self._cuts, self._most_cuts, row_count = layout
         self.is_cut = self._cuts is not None
         if self.is_cut:
             placed, partition = self._place(rows), self.chunk_keys
         else:
             placed, partition = rows.withColumns({CHUNK: F.lit(0), OWN: F.lit(True)}), self.keys
 
+        dealt = _dealt_out(placed, partition, row_count)
         # Spark sorts by the first bytes of the first column, and machine names all begin alike.
-        self.rows = placed.repartition(*partition).withColumn(_SORT_PREFIX, F.xxhash64(*partition))
+        self.rows = dealt.withColumn(_SORT_PREFIX, F.xxhash64(*partition))
         self.window_keys = [_SORT_PREFIX, *partition]
         self.window = Window.partitionBy(*self.window_keys).orderBy(*order)
 
@@ -137,8 +143,8 @@ class SeriesChunks:
             .select(*within_chunk.columns)
         )
 
-    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """Return the sorted cuts of each long series, and the most cuts that one series has."""
+    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int, int]:
+        """Return each long series' sorted cuts, the most cuts of one, and a rough count of rows."""
         spark = rows.sparkSession
         min_rows = int(spark.conf.get(MIN_CHUNK_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
         context = max(self._before + self._after, 2)
@@ -151,19 +157,19 @@ class SeriesChunks:
         candidates = rows.select(*self.keys, *self.order).where(F.pmod(draw, F.lit(stride)) == 0)
         with cached(candidates), Workspace(spark, "marks") as work:
             mark_count = candidates.count()
+            row_count = mark_count * stride
             if mark_count <= spacing:
-                return None, 0
-            chunk_rows = _chunk_rows(mark_count * stride, spark.sparkContext.defaultParallelism)
+                return None, 0, row_count
             marks = candidates
-            if (thinning := chunk_rows // min_rows) > 1:
+            if (thinning := _chunk_rows(spark, row_count) // min_rows) > 1:
                 marks = candidates.where(F.pmod(draw, F.lit(stride * thinning)) == 0)
                 mark_count = marks.count()
             cuts = self._cuts_among(marks, max(spacing, ceil(mark_count / MAX_CUTS)), work)
             # At most MAX_CUTS. Fixing them here gives every later pass and retry the same chunks.
             fixed = cuts.toArrow()
         if fixed.num_rows == 0:
-            return None, 0
-        return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_starts"]))
+            return None, 0, row_count
+        return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_starts"])), row_count
 
     def _cuts_among(self, marks: DataFrame, spacing: int, work: Workspace) -> DataFrame:
         """Cut at every ``spacing``-th mark, noting where the context on either side ends.
@@ -217,11 +223,20 @@ class SeriesChunks:
         return located.select(*rows.columns, F.inline(destinations))
 
 
-def _chunk_rows(total_rows: int, cores: int) -> int:
-    balanced = min(total_rows // (CHUNKS_PER_CORE * cores), LARGE_CHUNK_ROWS)
+def _chunk_rows(spark: SparkSession, total_rows: int) -> int:
+    by_cores = total_rows // (CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    balanced = min(by_cores, task_rows(spark) // CHUNKS_PER_TASK, LARGE_CHUNK_ROWS)
     return max(balanced, total_rows // MAX_CUTS)
 
 
+def _dealt_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle to as many tasks as the rows need. Spark only ever merges a window's partitions."""
+    spark = rows.sparkSession
+    if (tasks := tasks_for(spark, row_count)) == 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def with_running_sums(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **terms: Column
 ) -> DataFrame:

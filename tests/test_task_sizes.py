@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from spikesieve.analysis.feed_quality import distortion_by_repeats
+from spikesieve.operators.chunks import OWN, SeriesChunks
 from spikesieve.operators.repeats import merge_repeats
 from spikesieve.queries.catalogue import all_queries, equivalent_sql
 from spikesieve.queries.inputs import copy_of_logs, logs_of
@@ -63,6 +65,21 @@ def largest_task(monkeypatch):
     return lambda part: max(rows for path, rows in largest.items() if part in path)
 
 
+@pytest.fixture
+def largest_sorts(spark, tiny_chunks, monkeypatch):
+    """Aim at 100 rows for a task, and list the most that one gets in each sort of series."""
+    lay_out, largest = SeriesChunks.__init__, []
+
+    def lay_out_and_count(chunks, *layout):
+        lay_out(chunks, *layout)
+        by_task = chunks.rows.where(OWN).groupBy(F.spark_partition_id()).count()
+        largest.append(by_task.agg(F.max("count")).first()[0])
+
+    monkeypatch.setattr(SeriesChunks, "__init__", lay_out_and_count)
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        yield largest
+
+
 @pytest.mark.parametrize("name", BOUNDED_WRITES)
 def test_query_keeps_its_tasks_small(spark, odd_dir, small_tasks, largest_task, name):
     assert_same_rows(all_queries()[name](spark, odd_dir), run_sql(equivalent_sql(name), odd_dir))
@@ -135,3 +152,11 @@ def test_only_the_last_minutes_of_an_archive_are_sorted_for_context(spark, tmp_p
     landing.archive(at(3600), 10)
     assert_same_rows(landing.context(), logs_frame(spark, busy[-10:] + sparse))
     assert sorted_rows == [12 + 3]
+
+
+def test_a_long_series_is_flagged_by_small_tasks_with_and_without_repeats(spark, largest_sorts):
+    spike, retry = series([5.0] * 600 + [12.0] + [5.0] * 599), series([12.0], start=600)
+    counts = distortion_by_repeats(logs_frame(spark, spike + retry))
+    assert_same_rows(counts, [("M1", 1201, 0, 1, 0, 1200, 1, 0, 0)])
+    assert len(largest_sorts) == 2
+    assert max(largest_sorts) <= 250
