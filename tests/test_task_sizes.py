@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from spikesieve.analysis.feed_quality import distortion_by_repeats
 from spikesieve.operators.chunks import OWN, SeriesChunks
 from spikesieve.operators.repeats import merge_repeats
+from spikesieve.plans.backfill import backfill
+from spikesieve.plans.fact_load import load_facts
 from spikesieve.queries.catalogue import all_queries, equivalent_sql
 from spikesieve.queries.inputs import copy_of_logs, logs_of
 from spikesieve.schemas import LOG_FIELDS
 from spikesieve.scratch import SMALL_INPUT_SETTING
 from spikesieve.session import settings
 from spikesieve.sources import landing_table
+from spikesieve.sources.fact_table import FactTable
 from spikesieve.sources.landing_table import LandingTable
 from spikesieve.streaming.job import StreamJob
 from spikesieve.streaming.replay import LOG_ARRIVAL, replay
@@ -160,3 +163,18 @@ def test_a_long_series_is_flagged_by_small_tasks_with_and_without_repeats(spark,
     assert_same_rows(counts, [("M1", 1201, 0, 1, 0, 1200, 1, 0, 0)])
     assert len(largest_sorts) == 2
     assert max(largest_sorts) <= 250
+
+
+def test_a_long_series_is_loaded_and_backfilled_by_small_tasks(spark, tmp_path, largest_sorts):
+    logs = logs_frame(spark, series(([5.0] * 30 + [12.0] + [5.0] * 29) * 20))
+    late = logs_frame(spark, series([12.0] * 20, start=30.5, step=60))
+    landing = LandingTable(spark, f"{tmp_path}/landing")
+    table = FactTable(spark, f"{tmp_path}/facts")
+    landing.add_stream_batch(logs, 0)
+    load_facts(logs, table, f"{tmp_path}/quarantine")
+    backfill(late, landing, table, f"{tmp_path}/late_quarantine")
+
+    flags = table.read().select("is_noise_intercepted", "is_true_anomaly_triggered")
+    assert_same_rows(flags, [(0, 1)] * 20)
+    assert len(largest_sorts) == 2
+    assert max(largest_sorts) <= 250
