@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikesieve.functions.columns import evaluated_once
+from spikesieve.scratch import is_small
+from spikesieve.task_sizes import count_and_floods, task_rows, tasks_for
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -15,3 +17,35 @@ def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "in
     """
     detached = summary.withColumn(keys[0], evaluated_once(F.col(keys[0])))
     return rows.join(detached, list(keys), how)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, in tasks of bounded size.
+
+    Unless Spark broadcasts the lookup, it sorts both sides in as many tasks as the lookup has
+    partitions, so the lookup is dealt out to as many as both need. The rows of a flooded key stay
+    where they are read. A sample sizes the tasks and finds the floods; the result does not depend
+    on it. Large input is read more than once, so it must be repeatable.
+
+    Args:
+        how: ``inner``, ``left``, ``semi`` or ``anti``.
+    """
+    spark, on = rows.sparkSession, list(keys)
+    if is_small(rows) and is_small(lookup):
+        return rows.join(lookup, on, how)
+    # Equal keys have equal hashes only if they have the same type on both sides.
+    group = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    row_count, floods = count_and_floods(rows, group)
+    key_count = lookup.count()
+    if (tasks := tasks_for(spark, row_count + key_count)) == 1:
+        return rows.join(lookup, on, how)
+
+    dealt = lookup.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    if key_count > task_rows(spark):
+        # Spark chooses a broadcast by the size of files, and keys compress to almost nothing.
+        dealt = dealt.hint("merge")
+    if not floods:
+        return rows.join(dealt, on, how)
+    is_flood = group.isin(floods)
+    flooded = rows.where(is_flood).join(F.broadcast(lookup.where(is_flood)), on, how)
+    return rows.where(~is_flood).join(dealt, on, how).union(flooded)

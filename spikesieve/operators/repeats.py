@@ -9,13 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikesieve.functions.columns import total
+from spikesieve.operators.joins import join_lookup
 from spikesieve.schemas import LOG_FIELDS, LOG_SCHEMA
 from spikesieve.scratch import is_small
-from spikesieve.task_sizes import task_rows, tasks_for
-
-# So many rows are sampled for each task. A group that takes a quarter of them is a flood.
-SAMPLES_PER_TASK = 200
+from spikesieve.task_sizes import count_and_floods, tasks_for
 
 
 def unlanded_logs(batch: DataFrame, landed: DataFrame) -> DataFrame:
@@ -26,8 +23,9 @@ def unlanded_logs(batch: DataFrame, landed: DataFrame) -> DataFrame:
     """
     lowest, highest = batch.agg(F.min("log_id"), F.max("log_id")).first()
     nearby = landed.select("log_id").where(F.col("log_id").between(lowest, highest))
-    known = nearby.join(batch.select("log_id").distinct(), "log_id", "semi")
-    return batch.dropDuplicates(["log_id"]).join(known, "log_id", "anti")
+    logs = distinct_logs(batch)
+    known = join_lookup(nearby, logs.select("log_id"), "log_id", how="semi").distinct()
+    return join_lookup(logs, known, "log_id", how="anti")
 
 
 def merge_repeats(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -45,17 +43,18 @@ def merge_repeats(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     if is_small(rows):
         return merged(rows)
     spark, group = rows.sparkSession, F.xxhash64(*keys)
-    share = min(SAMPLES_PER_TASK / task_rows(spark), 1.0)
-    sampled = rows.sample(share, seed=0).groupBy(group.alias("group")).count()
-    # At most four for each task.
-    flood = F.when(F.col("count") >= SAMPLES_PER_TASK // 4, F.col("group"))
-    samples, floods = sampled.agg(total("count"), F.collect_list(flood)).first()
-
-    tasks = max(tasks_for(spark, samples / share), spark.sparkContext.defaultParallelism)
+    row_count, floods = count_and_floods(rows, group)
+    tasks = max(tasks_for(spark, row_count), spark.sparkContext.defaultParallelism)
     dealt = merged(rows.where(~group.isin(floods)).repartition(tasks, *keys))
     return dealt.union(merged(rows.where(group.isin(floods)))) if floods else dealt
 
 
+def distinct_logs(logs: DataFrame) -> DataFrame:
+    """Keep one row of each ``log_id``."""
+    fields = (F.first(name).alias(name) for name in logs.columns if name != "log_id")
+    return merge_repeats(logs, ["log_id"], *fields).select(*logs.columns)
+
+
 def distinct_measurements(logs: DataFrame) -> DataFrame:
     """Keep the row with the smallest ``log_id`` of each measurement, and count its ``copies``."""
     return merge_repeats(

@@ -15,7 +15,9 @@ from spikesieve.operators.facts import (
     validate_groups,
     with_minute,
 )
+from spikesieve.operators.joins import join_lookup
 from spikesieve.operators.reach import affected_minutes
+from spikesieve.operators.repeats import distinct_logs
 from spikesieve.operators.scoring import flag_readings
 from spikesieve.plans.fact_load import screened
 from spikesieve.rules import STANDARD_RULES, FlagRules
@@ -49,7 +51,7 @@ def rebuilt_groups(
         minutes = work.table(affected_minutes(census, touched, frame), "minutes")
 
         readings = with_minute(clean_logs(landing.read_slices(slices_of(minutes, minute))))
-        flagged = flag_readings(readings.join(minutes, list(SERIES_MINUTE)), rules)
+        flagged = flag_readings(join_lookup(readings, minutes, *SERIES_MINUTE), rules)
         # Keys end in their minute, so only a group of the same minute can share one.
         contemporaries = census.join(minutes.select(minute).distinct(), "window_timestamp", "semi")
         yield validate_groups(downsample(flagged.where("stale"), rules.version), contemporaries)
@@ -75,7 +77,7 @@ def backfill(
     quarantine = f"{quarantine}/{BATCH_ID}={landing.current().number}"
     with (
         rebuilt_groups(landing, batch, rules) as rebuilt,
-        screened(batch.dropDuplicates(["log_id"]), rebuilt, quarantine) as groups,
+        screened(distinct_logs(batch), rebuilt, quarantine) as groups,
     ):
         table.upsert(accepted_facts(groups))
 

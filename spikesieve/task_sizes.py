@@ -6,11 +6,17 @@ what its task has to hold. Steps that hold whole rows therefore divide their wor
 
 from math import ceil
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spikesieve.functions.columns import total
 
 TASK_ROWS_SETTING = "spark.spikesieve.taskRows"
 DEFAULT_TASK_ROWS = 500_000
 
+# So many rows are sampled for each task. A group that takes a quarter of them is a flood.
+SAMPLES_PER_TASK = 200
+
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows aimed at for one task."""
@@ -20,3 +26,13 @@ def task_rows(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, row_count: float) -> int:
     """The number of tasks that so many rows need; at least one."""
     return max(ceil(row_count / task_rows(spark)), 1)
+
+
+def count_and_floods(rows: DataFrame, group: Column) -> tuple[float, list]:
+    """Estimate from a sample the number of rows, and the groups that would swamp a task."""
+    share = min(SAMPLES_PER_TASK / task_rows(rows.sparkSession), 1.0)
+    sampled = rows.sample(share, seed=0).groupBy(group.alias("group")).count()
+    # At most four for each task.
+    flood = F.when(F.col("count") >= SAMPLES_PER_TASK // 4, F.col("group"))
+    samples, floods = sampled.agg(total("count"), F.collect_list(flood)).first()
+    return samples / share, floods

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from spikesieve.analysis.feed_quality import distortion_by_repeats
 from spikesieve.operators.chunks import OWN, SeriesChunks
-from spikesieve.operators.repeats import merge_repeats
+from spikesieve.operators.repeats import merge_repeats, unlanded_logs
+from spikesieve.plans import backfill as late_batches
 from spikesieve.plans.backfill import backfill
 from spikesieve.plans.fact_load import load_facts
 from spikesieve.queries.catalogue import all_queries, equivalent_sql
@@ -42,6 +43,11 @@ BOUNDED_WRITES = {
     "frozen_sensor_runs": ["/measurements-"],
     "late_rows_backfill": ["/_data/logs/"],
 }
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def most_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
 @pytest.fixture
@@ -178,3 +184,55 @@ def test_a_long_series_is_loaded_and_backfilled_by_small_tasks(spark, tmp_path,
     assert_same_rows(flags, [(0, 1)] * 20)
     assert len(largest_sorts) == 2
     assert max(largest_sorts) <= 250
+
+
+@pytest.mark.parametrize("stuck", [0, 600])
+def test_readings_meet_their_minutes_in_small_tasks(spark, tmp_path, monkeypatch, stuck):
+    frozen = series([5.0] * stuck, step=0, channel_id="C2")
+    logs = logs_frame(spark, series(([5.0] * 15 + [12.0] + [5.0] * 4) * 60, step=3) + frozen)
+    late = logs_frame(spark, series([12.0] * 60, start=46, step=60) + frozen[:1])
+    landing = LandingTable(spark, f"{tmp_path}/landing")
+    table = FactTable(spark, f"{tmp_path}/facts")
+    flag_readings, joined = late_batches.flag_readings, []
+
+    def counted(readings, rules):
+        joined.append(most_in_a_task(readings))
+        return flag_readings(readings, rules)
+
+    monkeypatch.setattr(late_batches, "flag_readings", counted)
+    file_per_task = {"spark.sql.files.maxPartitionBytes": "1m"}
+    small = {SMALL_INPUT_SETTING: "0", TASK_ROWS_SETTING: "100"}
+    with settings(spark, NO_BROADCAST | file_per_task | small):
+        landing.add_stream_batch(logs, 0)
+        backfill(late, landing, table, f"{tmp_path}/quarantine")
+
+    facts = table.read().select("channel_id", "total_raw_points", "is_true_anomaly_triggered")
+    assert_same_rows(facts, [("C1", 21, 1)] * 60 + [("C2", stuck, 0)] * bool(stuck))
+    assert 0 < max(joined) <= 250
+
+
+def test_a_large_batch_meets_the_landed_ids_in_small_tasks(spark):
+    rows = series([5.0] * 2400)
+    new, landed = rows[::4], [row for n, row in enumerate(rows) if n % 4]
+    batch = logs_frame(spark, new + landed[::9] + new[:50] + new[:1] * 300)
+    with settings(spark, NO_BROADCAST | {SMALL_INPUT_SETTING: "0", TASK_ROWS_SETTING: "200"}):
+        unlanded = unlanded_logs(batch, logs_frame(spark, landed))
+        assert_same_rows(unlanded, logs_frame(spark, new))
+        assert most_in_a_task(unlanded) <= 200
+
+
+def test_more_ids_than_a_task_should_hold_are_not_broadcast(spark, capsys):
+    rows = series([5.0] * 500)
+    batch, landed = logs_frame(spark, rows[100:]), logs_frame(spark, rows[:400])
+    for limit, is_broadcast in (("500", True), ("200", False)):
+        with settings(spark, {SMALL_INPUT_SETTING: "0", TASK_ROWS_SETTING: limit}):
+            unlanded_logs(batch, landed).explain()
+        assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+
+
+def test_a_flood_of_a_landed_id_is_known_to_a_batch_with_narrower_ids(spark):
+    landed = spark.createDataFrame([(1,)] * 300 + [(2,), (None,)], "log_id long")
+    batch = [(1, "flood"), (2, "known"), (3, "new"), (None, "unnumbered")]
+    with settings(spark, NO_BROADCAST | {SMALL_INPUT_SETTING: "0", TASK_ROWS_SETTING: "200"}):
+        twice = spark.createDataFrame(batch * 2, "log_id int, lot_id string")
+        assert_same_rows(unlanded_logs(twice, landed), batch[2:])
